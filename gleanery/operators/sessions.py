@@ -59,8 +59,14 @@ def session_bounds(
     Sessions are numbered from 1 per key. A pause of exactly ``gap`` does not end one, and events
     without a time belong to none.
     """
-    spans = _spans(_sliced(events, time, gap), key, time, measures)
-    return merge_sessions(spans, key, gap, measures)
+    return merge_sessions(session_spans(events, key, time, gap, measures), key, gap, measures)
+
+
+def session_spans(
+    events: DataFrame, key: str, time: str, gap: timedelta, measures: Sequence[Measure]
+) -> DataFrame:
+    """Summarise events as partial sessions, one per key and slice, for :func:`merge_sessions`."""
+    return _spans(_sliced(events, time, gap), key, time, measures).drop("_slice")
 
 
 def merge_sessions(

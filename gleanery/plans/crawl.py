@@ -98,6 +98,16 @@ def trending_words(monthly_totals: DataFrame, list_size: int = 25) -> DataFrame:
     return ranked.select("period", "rank", "word", "velocity")
 
 
+def report_trending_words(
+    monthly_totals: DataFrame, output_path: str, list_size: int = 25
+) -> DataFrame:
+    """Write one line per month with its trending words in order, and return their ranks."""
+    ranked = materialize(trending_words(monthly_totals, list_size))
+    months = ranked_lists(ranked, ["period"], F.col("word"), "words")
+    write_outputs({"trending_words": months.orderBy("period")}, output_path)
+    return ranked
+
+
 def run_trending_words(
     spark: SparkSession,
     input_path: str,
@@ -109,10 +119,7 @@ def run_trending_words(
     """List the fastest-rising words of each month in news articles, from web archives."""
     pages = load(spark, "crawl", input_path)
     totals = monthly_word_totals(pages, min_paragraph_words, min_word_length)
-    ranked = materialize(trending_words(totals, list_size))
-    months = ranked_lists(ranked, ["period"], F.col("word"), "words")
-    write_outputs({"trending_words": months.orderBy("period")}, output_path)
-    return ranked
+    return report_trending_words(totals, output_path, list_size)
 
 
 def trending_words_by_month(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,7 +27,8 @@ def run_sql(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
             source = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{source}'")
         result = connection.execute(sql)
-        return [column[0] for column in result.description], result.fetchall()
+        columns = [column[0] for column in result.description]
+        return columns, [tuple(map(_plain, row)) for row in result.fetchall()]
 
 
 def rows_of(frame: DataFrame) -> list[tuple]:
