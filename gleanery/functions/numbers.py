@@ -42,6 +42,11 @@ def impute(value: Column, replacement: float = 0) -> Column:
     return F.coalesce(value, F.lit(replacement))
 
 
+def clamp(value: Column, low: float, high: float) -> Column:
+    """Move a value into the range from ``low`` to ``high``."""
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
+
+
 def floor_divide(value: Column, divisor: int) -> Column:
     """Divide integers exactly, rounding down also below zero."""
     return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))

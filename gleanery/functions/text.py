@@ -33,6 +33,11 @@ def matches_whole(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A(?:{pattern})\z")
 
 
+def is_among(word: Column, terms: Collection[str]) -> Column:
+    """Tell whether a word is one of the terms, by a hash lookup."""
+    return word.isin(sorted(terms))
+
+
 def contains_phrase(text: Column, phrases: Collection[str]) -> Column:
     """Tell whether text holds one of the lower-case phrases, other than inside a longer word."""
     if not phrases:
@@ -43,7 +48,7 @@ def contains_phrase(text: Column, phrases: Collection[str]) -> Column:
 
 def contains_piece(text: Column, terms: Collection[str]) -> Column:
     """Tell whether one of the text's :func:`pieces` equals one of the terms."""
-    found = F.exists(pieces(text), lambda piece: piece.isin(sorted(terms)))
+    found = F.exists(pieces(text), lambda piece: is_among(piece, terms))
     return F.coalesce(found, F.lit(False))
 
 

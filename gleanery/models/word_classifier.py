@@ -1,0 +1,44 @@
+"""A classifier of texts by the words they contain, fitted in one pass."""
+
+from __future__ import annotations
+
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Words are hashed, so there is no vocabulary to collect, and scoring needs no join.
+NUM_FEATURES = 2**18
+
+
+def class_chances(
+    rows: DataFrame, words: str, label: str, num_classes: int, smoothing: float
+) -> DataFrame:
+    """Add ``chances``, a list with each row's probability of each class, by naive Bayes.
+
+    The model learns from the rows whose ``label``, a class from 0, is not null. Without any, all
+    classes are equally likely. ``rows`` is read three times, so it should be materialized.
+
+    Smoothing would favour the words of large classes, so the classes are weighted to equal size
+    for the fit, and their true sizes are multiplied back in afterwards.
+    """
+    labelled = F.col(label).isNotNull()
+    sizes = dict(sorted(rows.where(labelled).groupBy(label).count().collect()))
+    if not sizes:
+        return rows.withColumn("chances", F.lit([1 / num_classes] * num_classes))
+
+    hashing = HashingTF(inputCol=words, outputCol="features", numFeatures=NUM_FEATURES, binary=True)
+    featured = hashing.transform(rows)
+    mean_size = sum(sizes.values()) / len(sizes)
+    weights = F.lit([mean_size / sizes.get(number, 1) for number in range(num_classes)])
+    model = NaiveBayes(labelCol=label, weightCol="weight", smoothing=smoothing).fit(
+        featured.where(labelled).withColumn("weight", weights[F.col(label)])
+    )
+
+    # The model knows only the classes that occur, in ascending order.
+    odds = {number: F.col("_even")[slot] * sizes[number] for slot, number in enumerate(sizes)}
+    total = sum(odds.values())
+    chances = F.array(*(odds.get(number, 0.0) / total for number in range(num_classes)))
+    predicted = model.transform(featured).withColumn("_even", vector_to_array(F.col("probability")))
+    return predicted.select(*rows.columns, chances.alias("chances"))

@@ -81,20 +81,21 @@ def monthly_word_totals(
     return word_totals(paragraphs, F.col("words"), by=["period"])
 
 
-def _period_number() -> Column:
+def period_number() -> Column:
+    """Number the month in the column ``period``, so that neighbours differ by one."""
     return month_number(F.col("period").substr(1, 4), F.col("period").substr(6, 2))
 
 
 def word_velocities(monthly_totals: DataFrame) -> DataFrame:
     """Give each word's monthly frequency and its change, falls included."""
-    changes = velocity(word_frequencies(monthly_totals, ["period"]), "word", _period_number())
+    changes = velocity(word_frequencies(monthly_totals, ["period"]), "word", period_number())
     return changes.select("word", "period", "frequency", "abs_vel", "rel_vel", "velocity")
 
 
 def trending_words(monthly_totals: DataFrame, list_size: int = 25) -> DataFrame:
     """Rank the fastest-rising words of each month."""
     frequencies = word_frequencies(monthly_totals, ["period"])
-    ranked = trending(frequencies, "word", "period", _period_number(), list_size)
+    ranked = trending(frequencies, "word", "period", period_number(), list_size)
     return ranked.select("period", "rank", "word", "velocity")
 
 

@@ -140,6 +140,15 @@ def route_leaders(flights: DataFrame, penalty: int = PENALTY_MINUTES) -> DataFra
     )
 
 
+def delay_percentiles(flights: DataFrame, penalty: int = PENALTY_MINUTES) -> DataFrame:
+    """Estimate each carrier's median and tail arrival delays, to 0.02% of its flights."""
+    shares = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+    quantiles = F.percentile_approx("arr", list(shares.values()), accuracy=5000)
+    estimates = (quantiles[index].alias(name) for index, name in enumerate(shares))
+    carriers = flight_delays(flights, penalty).groupBy("carrier")
+    return carriers.agg(F.count("*").alias("num_flights"), *estimates)
+
+
 def run_carrier_delays(
     spark: SparkSession,
     input_path: str,
@@ -187,3 +196,8 @@ def carrier_monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
 def best_carrier_by_route(spark: SparkSession, folder: str) -> DataFrame:
     """Name the most punctual carrier of every route, beside the route's mean delay."""
     return route_leaders(table(spark, folder, "flights"))
+
+
+def approx_delay_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimate each carrier's median and tail arrival delay, which the mean hides."""
+    return delay_percentiles(table(spark, folder, "flights"))
