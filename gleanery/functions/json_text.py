@@ -33,10 +33,12 @@ def parse_json(text: Column, schema: DataType) -> Column:
 def member_values(text: Column, member: str) -> Column:
     """List one member of every object in a JSON array, as text.
 
-    Elements that are not objects or lack the member are skipped. Broken JSON gives null.
+    Elements that lack the member are skipped. Text that is broken or holds no object gives null.
     """
-    elements = F.when(text.contains("{"), parse_json(text, ArrayType(StringType())))
     schema = StructType().add(member, StringType())
-    objects = F.filter(elements, lambda element: element.startswith("{"))
-    values = F.transform(objects, lambda element: F.from_json(element, schema)[member])
-    return F.filter(values, lambda value: value.isNotNull())
+    # One stray element spoils the parse of a whole list, so such lists are parsed piece by piece.
+    one_by_one = F.transform(
+        parse_json(text, ArrayType(StringType())), lambda element: F.from_json(element, schema)
+    )
+    objects = F.coalesce(parse_json(text, ArrayType(schema)), one_by_one)
+    return F.when(text.contains("{"), F.array_compact(objects[member]))

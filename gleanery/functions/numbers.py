@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import IntegralType, LongType
 
 _INTEGER = r"\A[+-]?[0-9]+\z"
 _DECIMAL = r"\A\s*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\s*\z"
-_PLAIN_DECIMAL = r"\A\s*+[+-]?[0-9]++(?:\.[0-9]*+)?\s*\z"
 
 
 def parse_int(text: Column) -> Column:
@@ -16,10 +15,11 @@ def parse_int(text: Column) -> Column:
     return F.when(text.rlike(_INTEGER), text.try_cast("int"))
 
 
-def parse_whole_part(text: Column, integer_type: DataType | str) -> Column:
+def parse_whole_part(text: Column, integer_type: IntegralType) -> Column:
     """Read an integer that may be written with decimals, as spreadsheets do: ``-5.00`` is -5."""
-    whole = F.substring_index(text, ".", 1).try_cast(integer_type)
-    return F.when(text.rlike(_PLAIN_DECIMAL), whole)
+    # A double holds every 32-bit integer exactly, and is much cheaper to parse than a decimal.
+    exact = "decimal(38,18)" if isinstance(integer_type, LongType) else "double"
+    return text.try_cast(exact).try_cast(integer_type)
 
 
 def parse_finite(text: Column) -> Column:

@@ -7,8 +7,12 @@ from dataclasses import dataclass, fields
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gleanery.functions.text import is_among, is_among_sql
+
 MAX_LEXICON_TERMS = 100_000
 
+_MARKS = {"positive": "+", "negative": "-", "intensifier": "i", "negation": "n"}
+
 
 @dataclass(frozen=True)
 class Lexicon:
@@ -46,28 +50,28 @@ class Lexicon:
             raise ValueError(f"unknown kinds of term {unknown}; choose from {self.kinds()}")
         return frozenset().union(*(getattr(self, kind) for kind in kinds))
 
-    def has(self, word: Column, *kinds: str) -> Column:
-        """Tell whether a word is a term of one of the given kinds."""
-        return word.isin(sorted(self.terms(*kinds)))
+    def has(self, column: str, *kinds: str) -> Column:
+        """Tell whether the word in a column is a term of one of the given kinds."""
+        return is_among(column, self.terms(*kinds))
+
+    def other_words(self, words: str) -> Column:
+        """Return the words of a list column that are not terms of any kind."""
+        known = is_among_sql("word", self.terms(*self.kinds()))
+        return F.expr(f"filter(`{words}`, word -> NOT {known})")
 
 
-def sentiment_phrases(words: Column, lexicon: Lexicon) -> Column:
+def sentiment_phrases(words: str, lexicon: Lexicon) -> Column:
     """List each positive or negative word with the unbroken run of modifiers before it.
 
-    A phrase is spelled with one mark per word: ``not very good`` is ``ni+``, and ``bad`` is ``-``.
+    ``words`` names a list column. A phrase is spelled with one mark per word: ``not very good``
+    is ``ni+``, and ``bad`` is ``-``.
     """
-
-    def mark(word: Column) -> Column:
-        return (
-            F.when(lexicon.has(word, "positive"), "+")
-            .when(lexicon.has(word, "negative"), "-")
-            .when(lexicon.has(word, "intensifier"), "i")
-            .when(lexicon.has(word, "negation"), "n")
-            .otherwise(".")
-        )
-
-    marks = F.array_join(F.transform(words, mark), "")
-    return F.regexp_extract_all(marks, F.lit("(?<![in])[in]*+[+-]"), 0)
+    cases = " ".join(
+        f"WHEN {is_among_sql('word', lexicon.terms(kind))} THEN '{mark}'"
+        for kind, mark in _MARKS.items()
+    )
+    marks = F.expr(f"array_join(transform(`{words}`, word -> CASE {cases} ELSE '.' END), '')")
+    return F.regexp_extract_all(marks, F.lit("(?<![in])[in]*[+-]"), 0)
 
 
 def score_phrases(phrases: Column, compat: bool = False) -> Column:
@@ -89,8 +93,8 @@ def score_phrases(phrases: Column, compat: bool = False) -> Column:
     return F.aggregate(phrases, F.lit(0.0), add)
 
 
-def sentiment_score(words: Column, lexicon: Lexicon, compat: bool = False) -> Column:
-    """Score a list of words: above 0 is positive, below 0 negative. No words score 0."""
+def sentiment_score(words: str, lexicon: Lexicon, compat: bool = False) -> Column:
+    """Score a column of words: above 0 is positive, below 0 negative. No words score 0."""
     return score_phrases(sentiment_phrases(words, lexicon), compat)
 
 

@@ -1,17 +1,22 @@
 """Words, phrases and search queries.
 
-White space means ASCII white space. The patterns are possessive, so their cost is linear in the
-length of the text, whatever it holds.
+White space means ASCII white space. Every pattern takes time linear in the length of the text.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Collection
+from string import ascii_lowercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Classes are spelled out, which Java matches by table lookup, twice as fast as by ranges.
+_SPACE = r" \t\n\x0B\f\r"
+_WORD_CHARACTER = f"[{ascii_lowercase}']"
+_PUNCTUATION = f"[^{ascii_lowercase}'{_SPACE}]"
+
 
 def words(text: Column, min_length: int = 1) -> Column:
     """Split text into lower-case words made of letters and apostrophes.
@@ -19,7 +24,8 @@ def words(text: Column, min_length: int = 1) -> Column:
     Other characters are stripped from the edges of a piece (``Totally!!!`` gives ``totally``),
     and a piece with any inside it (``C3P0``, ``well-known``) gives no word.
     """
-    word = rf"(?<!\S)[^a-z'\s]*+([a-z']{{{max(min_length, 1)},}}+)[^a-z'\s]*+(?!\S)"
+    letters = f"{_WORD_CHARACTER}{{{max(min_length, 1)},}}"
+    word = rf"(?<!\S){_PUNCTUATION}*({letters}){_PUNCTUATION}*(?!\S)"
     return F.regexp_extract_all(F.lower(text), F.lit(word), 1)
 
 
@@ -33,9 +39,19 @@ def matches_whole(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A(?:{pattern})\z")
 
 
-def is_among(word: Column, terms: Collection[str]) -> Column:
-    """Tell whether a word is one of the terms, by a hash lookup."""
-    return word.isin(sorted(terms))
+def is_among_sql(operand: str, terms: Collection[str]) -> str:
+    """Return the SQL condition that ``operand`` is one of the terms, which runs as a hash lookup.
+
+    ``Column.isin`` gives the same plan, but takes several calls to the JVM per term to build it.
+    """
+    escaped = (re.sub(r"[\\'$]", lambda found: f"\\u{ord(found[0]):04x}", term) for term in terms)
+    listed = ", ".join(f"'{term}'" for term in sorted(escaped))
+    return f"{operand} IN ({listed})" if listed else "false"
+
+
+def is_among(column: str, terms: Collection[str]) -> Column:
+    """Tell whether the value of a column is one of the terms."""
+    return F.expr(is_among_sql(f"`{column}`", terms))
 
 
 def contains_phrase(text: Column, phrases: Collection[str]) -> Column:
@@ -48,7 +64,7 @@ def contains_phrase(text: Column, phrases: Collection[str]) -> Column:
 
 def contains_piece(text: Column, terms: Collection[str]) -> Column:
     """Tell whether one of the text's :func:`pieces` equals one of the terms."""
-    found = F.exists(pieces(text), lambda piece: is_among(piece, terms))
+    found = F.exists(pieces(text), lambda piece: piece.isin(sorted(terms)))
     return F.coalesce(found, F.lit(False))
 
 

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from gleanery.functions.numbers import floor_divide
 
-_MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
-_MONTH = f"(?:{'|'.join(_MONTHS)})"
+_MONTHS = "Jan,Feb,Mar,Apr,May,Jun,Jul,Aug,Sep,Oct,Nov,Dec"
+_MONTH = r"\w\w\w"
 _YEAR = r"(?!0000)\d{4}"
 _LOG_TIME = rf"\A\d\d/{_MONTH}/{_YEAR}:\d\d:\d\d:\d\d [+-]\d{{4}}\z"
 _POST_TIME = rf"\A[A-Za-z]{{3}} {_MONTH} \d\d \d\d:\d\d:\d\d [+-]\d{{4}} {_YEAR}\z"
@@ -29,7 +29,7 @@ _MAX_EPOCH_SECONDS = 4 * 10**12
 
 
 def _instant(year: Column, month_name: Column, day: Column, clock: Column, zone: Column) -> Column:
-    month = F.call_function("find_in_set", month_name, F.lit(",".join(_MONTHS))).cast("string")
+    month = F.call_function("find_in_set", month_name, F.lit(_MONTHS)).cast("string")
     text = F.concat(F.concat_ws("-", year, month, day), F.lit("T"), clock, zone)
     return text.try_cast("timestamp")
 

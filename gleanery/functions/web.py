@@ -9,6 +9,7 @@ remainder once a closer is found missing, which keeps the cost linear.
 from __future__ import annotations
 
 from collections.abc import Collection
+from string import ascii_lowercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,9 +24,16 @@ _COMPACT_DATE = r"https?://.*/(\d{8})/"
 # The characters that separate the tokens of a paragraph.
 _SEPARATORS = ' ",()*'
 
-_ENTITY_OR_LINE_BREAK = r"&.*?;|(&.*+)?[\r\n]"
-_PARAGRAPH = r"<p(?:(?>.*?(?=>))(>.*?)</p>|.*)"
-_TAG = r"<.*?>|(<.*+)\z"
+# A line break, or "&" up to the next ";" on its line. The groups put back an unclosed remainder.
+_ENTITY_OR_LINE_BREAK = r"[&\r\n](?:(?<!&)|[^;\r\n]*;|(?<=(&))([^\r\n]*)[\r\n]?)"
+
+# "<" up to the next ">". The groups put back an unclosed remainder.
+_TAG = r"<(?:[^>]*>|(?<=(<))([^>]*))"
+
+# "<p" up to the next ">", then up to the next "</p>". The group keeps the ">" before the content,
+# which tells an empty paragraph from an unclosed one.
+_PARAGRAPH = r"<p(?:[^>]*(>(?>[^<]*)(?:<(?!/p>)[^<]*)*+)</p>|(?s:.*))"
+
 _SPACE_AND_CONTROLS = "".join(chr(code) for code in range(0x21))
 
 
@@ -46,15 +54,14 @@ def article_date(url: Column) -> Column:
 
 def paragraphs(html: Column) -> Column:
     """List the content of a page's ``<p>`` elements, with entities and line breaks as spaces."""
-    one_line = F.regexp_replace(F.concat(html, F.lit("\n")), _ENTITY_OR_LINE_BREAK, "$1 ")
-    # A capture keeps the ">" before it, which tells an empty paragraph from an unclosed one.
+    one_line = F.regexp_replace(html, _ENTITY_OR_LINE_BREAK, "$1$2 ")
     captures = F.array_remove(F.regexp_extract_all(one_line, F.lit(_PARAGRAPH), 1), "")
     return F.transform(captures, lambda capture: F.substr(capture, F.lit(2)))
 
 
 def plain_text(paragraph: Column) -> Column:
     """Lower-case a paragraph, replace its tags by spaces and trim it."""
-    untagged = F.regexp_replace(F.lower(paragraph), _TAG, "$1 ")
+    untagged = F.regexp_replace(F.lower(paragraph), _TAG, "$1$2 ")
     return F.btrim(untagged, F.lit(_SPACE_AND_CONTROLS))
 
 
@@ -65,7 +72,7 @@ def tokens(text: Column) -> Column:
 
 def has_tokens(text: Column, count: int) -> Column:
     """Tell whether text has at least ``count`` :func:`tokens`, without listing them."""
-    return text.rlike(rf"\A(?>[{_SEPARATORS}]*+[^{_SEPARATORS}]++){{{max(count, 0)}}}+")
+    return text.rlike(rf"\A(?>[{_SEPARATORS}]*[^{_SEPARATORS}]+){{{max(count, 0)}}}+")
 
 
 def letter_words(text: Column, min_length: int) -> Column:
@@ -73,5 +80,5 @@ def letter_words(text: Column, min_length: int) -> Column:
 
     Unlike :func:`gleanery.functions.text.words`, this makes ``wellknown`` of ``well-known``.
     """
-    letters = F.regexp_replace(text, f"[^a-z{_SEPARATORS}]+", "")
-    return F.regexp_extract_all(letters, F.lit(f"[a-z]{{{max(min_length, 1)},}}"), 0)
+    letters = F.regexp_replace(text, f"[^{ascii_lowercase}{_SEPARATORS}]", "")
+    return F.regexp_extract_all(letters, F.lit(f"[{ascii_lowercase}]{{{max(min_length, 1)},}}"), 0)

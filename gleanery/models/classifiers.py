@@ -1,17 +1,32 @@
-"""A classifier of texts by the words they contain, fitted in one pass."""
+"""The classifiers that several models share."""
 
 from __future__ import annotations
 
-from pyspark.ml.classification import NaiveBayes
+from typing import Any
+
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel, NaiveBayes
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gleanery.storage.scratch import fresh_folder
+
 # Words are hashed, so there is no vocabulary to collect, and scoring needs no join.
 NUM_FEATURES = 2**18
 
 
+def fit_logistic(examples: DataFrame, **settings: Any) -> LogisticRegressionModel:
+    """Fit a logistic regression, save it on shared storage and return the saved model.
+
+    A freshly fitted model holds on to its session, through its training summary. Spark 4.1 fails
+    to send it to executors once anything in that session has observed metrics.
+    """
+    location = fresh_folder(examples.sparkSession, "logistic-model")
+    LogisticRegression(**settings).fit(examples).save(location)
+    return LogisticRegressionModel.load(location)
+
+
 def class_chances(
     rows: DataFrame, words: str, label: str, num_classes: int, smoothing: float
 ) -> DataFrame:

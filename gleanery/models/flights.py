@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel, FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
@@ -10,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.functions.numbers import clamp
+from gleanery.models.classifiers import fit_logistic
 from gleanery.operators.joins import attach_totals
 from gleanery.plans.flights import flight_delays
 from gleanery.sources.datasets import table
@@ -99,10 +99,13 @@ def late_chances(flights: DataFrame) -> DataFrame:
     hasher = FeatureHasher(
         inputCols=traits, categoricalCols=["month"], outputCol="features", numFeatures=2**16
     )
-    regression = LogisticRegression(
-        weightCol="weight", regParam=_LOG_ODDS_PENALTY / total, standardization=False, tol=1e-5
+    model = fit_logistic(
+        hasher.transform(examples),
+        weightCol="weight",
+        regParam=_LOG_ODDS_PENALTY / total,
+        standardization=False,
+        tol=1e-5,
     )
-    model = regression.fit(hasher.transform(examples))
     p_late = clamp(vector_to_array(F.col("probability"))[1], _LEAST_CHANCE, 1 - _LEAST_CHANCE)
     predicted = model.transform(hasher.transform(held_out))
     return predicted.select(*held_out.columns, p_late.alias("p_late"))

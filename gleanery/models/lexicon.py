@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.functions.sentiment import Lexicon
 from gleanery.functions.text import is_among, words
+from gleanery.models.classifiers import fit_logistic
 from gleanery.operators.joins import attach_totals
 from gleanery.operators.ranking import top_k
 from gleanery.sources.datasets import lexicon_table, table
 from gleanery.storage.scratch import materialize
 
 KINDS = ("positive", "negative", "topic")
+_MODIFIERS = ("intensifier", "negation")
 
 _RESULT = "kind STRING, rank INT, word STRING, occurrences BIGINT, score DOUBLE"
 
@@ -44,12 +45,12 @@ def propose_terms(
     described = materialize(
         _describe_words(materialize(pairs))
         .where(F.col("occurrences") >= min_occurrences)
-        .where(~lexicon.has(F.col("word"), "intensifier", "negation"))
+        .where(~lexicon.has("word", *_MODIFIERS))
     )
     if described.select("label").distinct().count() < 2:
         return posts.sparkSession.createDataFrame([], _RESULT)
 
-    model = LogisticRegression(family="multinomial", regParam=1e-4, tol=1e-4).fit(described)
+    model = fit_logistic(described, family="multinomial", regParam=1e-4, tol=1e-4)
     chances = F.slice(vector_to_array(F.col("probability")), 2, len(KINDS))
     unknown = model.transform(described.where("label = 0")).withColumn("chances", chances)
     score = F.array_max("chances")
@@ -62,7 +63,7 @@ def propose_terms(
 def _label(lexicon: Lexicon) -> Column:
     """Number a known word's kind from 1, and give other words 0. A phrase labels its words."""
     known = ({word for term in lexicon.terms(kind) for word in term.split()} for kind in KINDS)
-    labels = (F.when(is_among(F.col("word"), terms), n) for n, terms in enumerate(known, 1))
+    labels = (F.when(is_among("word", terms), n) for n, terms in enumerate(known, 1))
     return F.coalesce(*labels, F.lit(0))
 
 
@@ -70,7 +71,7 @@ def _context_counts(texts: DataFrame, lexicon: Lexicon, reach: int) -> DataFrame
     """Count each word's contexts within ``reach`` words. The view ``self`` counts the word."""
 
     def pooled(word: Column) -> Column:
-        return F.when(lexicon.has(word, "intensifier", "negation"), "<modifier>").otherwise(word)
+        return F.when(word.isin(sorted(lexicon.terms(*_MODIFIERS))), "<modifier>").otherwise(word)
 
     # Shifting the whole list once per offset keeps the work linear in the length of a text.
     offset, size = F.col("offset"), F.size("words")

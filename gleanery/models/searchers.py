@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gleanery.functions.numbers import clamp
 from gleanery.functions.text import pieces
-from gleanery.models.word_classifier import NUM_FEATURES, class_chances
+from gleanery.models.classifiers import NUM_FEATURES, class_chances
 from gleanery.plans.searches import attributed_searches
 from gleanery.sources.datasets import table
 from gleanery.storage.scratch import materialize

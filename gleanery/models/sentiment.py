@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.functions.sentiment import Lexicon
-from gleanery.models.word_classifier import class_chances
+from gleanery.models.classifiers import class_chances
 from gleanery.plans.sentiment import scored_posts
 from gleanery.sources.datasets import lexicon_table, table
 from gleanery.storage.scratch import materialize
@@ -19,12 +19,11 @@ def sentiment_from_context(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
     fifth of the texts, chosen by length, are ``held_out`` so that the model can be checked.
     """
     texts = posts.select("text").where(F.col("text").isNotNull()).distinct()
-    context = F.filter("words", lambda word: ~lexicon.has(word, *lexicon.kinds()))
     examples = scored_posts(texts, lexicon).select(
         "text",
         (F.col("side") == "positive").cast("int").alias("label"),
         (F.length("text") % 5 == 0).alias("held_out"),
-        context.alias("context"),
+        lexicon.other_words("words").alias("context"),
     )
     known = materialize(examples).withColumn("known", F.when(~F.col("held_out"), F.col("label")))
     predicted = class_chances(known, "context", "known", num_classes=2, smoothing=2.5)

@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from datetime import timedelta
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gleanery.functions.times import micros, time_slice
@@ -112,29 +112,33 @@ def sessionize(
 
 
 def transitions(
-    events: DataFrame, key: str, time: str, item: str, gap: timedelta = SESSION_GAP
+    events: DataFrame,
+    key: str,
+    time: str,
+    item: str,
+    gap: timedelta = SESSION_GAP,
+    slice_width: timedelta = timedelta(minutes=30),
 ) -> DataFrame:
     """List each change of ``item`` within a session, as ``key``, ``from_item`` and ``to_item``.
 
-    A key's events are ordered by time, then item. Each slice is ordered by itself, led by a copy
-    of the last event of the slice before; no earlier event can be within the gap.
+    A key's events are ordered by time, then item. Each slice of time is ordered by itself. Only
+    its first and last event go on to a window per key, which pairs them across slices.
     """
-    distinct = _sliced(events.select(key, time, item).distinct(), time, gap)
-    carried = (
-        distinct.groupBy(key, "_slice")
-        .agg(F.max(F.struct(time, item)).alias("_last"))
-        .select(key, "_last.*", (F.col("_slice") + 1).alias("_slice"))
-    )
-    in_order = Window.partitionBy(key, "_slice").orderBy(time, item)
-    pause = F.unix_micros(time) - F.unix_micros(F.lag(time).over(in_order))
-    pairs = distinct.unionByName(carried).select(
-        key,
-        F.lag(item).over(in_order).alias("from_item"),
-        F.col(item).alias("to_item"),
-        pause.alias("_pause"),
+
+    def with_previous(rows: DataFrame, window: WindowSpec) -> DataFrame:
+        pause = F.unix_micros(time) - F.unix_micros(F.lag(time).over(window))
+        return rows.withColumns({"from_item": F.lag(item).over(window), "_pause": pause})
+
+    in_slice = Window.partitionBy(key, "_slice").orderBy(time, item)
+    distinct = _sliced(events.select(key, time, item).dropna().distinct(), time, slice_width)
+    inside = with_previous(distinct, in_slice).withColumns(
+        {"_first": F.col("_pause").isNull(), "_last": F.lead(time).over(in_slice).isNull()}
     )
-    changed = F.col("from_item") != F.col("to_item")
-    return pairs.where(changed & (F.col("_pause") <= micros(gap))).drop("_pause")
+    ends = inside.where(F.col("_first") | F.col("_last"))
+    across = with_previous(ends, Window.partitionBy(key).orderBy(time, item)).where("_first")
+    is_move = (F.col("from_item") != F.col(item)) & (F.col("_pause") <= micros(gap))
+    moves = inside.union(across).where(is_move)
+    return moves.select(key, "from_item", F.col(item).alias("to_item"))
 
 
 def _sliced(events: DataFrame, time: str, width: timedelta) -> DataFrame:

@@ -18,6 +18,7 @@ from gleanery.operators.baselines import (
     margins,
 )
 from gleanery.operators.joins import join_on_keys
+from gleanery.operators.quantiles import integer_quantiles
 from gleanery.operators.ranking import top_k
 from gleanery.operators.trends import in_previous_period
 from gleanery.sources.datasets import load, table, table_path
@@ -141,12 +142,10 @@ def route_leaders(flights: DataFrame, penalty: int = PENALTY_MINUTES) -> DataFra
 
 
 def delay_percentiles(flights: DataFrame, penalty: int = PENALTY_MINUTES) -> DataFrame:
-    """Estimate each carrier's median and tail arrival delays, to 0.02% of its flights."""
+    """Give each carrier's median and tail arrival delays."""
     shares = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-    quantiles = F.percentile_approx("arr", list(shares.values()), accuracy=5000)
-    estimates = (quantiles[index].alias(name) for index, name in enumerate(shares))
-    carriers = flight_delays(flights, penalty).groupBy("carrier")
-    return carriers.agg(F.count("*").alias("num_flights"), *estimates)
+    quantiles = integer_quantiles(flight_delays(flights, penalty), ["carrier"], "arr", shares)
+    return quantiles.withColumnRenamed("num_rows", "num_flights")
 
 
 def run_carrier_delays(
@@ -199,5 +198,5 @@ def best_carrier_by_route(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_delay_percentiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimate each carrier's median and tail arrival delay, which the mean hides."""
+    """Give each carrier's median and tail arrival delay, which the mean hides."""
     return delay_percentiles(table(spark, folder, "flights"))

@@ -28,7 +28,7 @@ SIDES = ("positive", "negative")
 def scored_posts(posts: DataFrame, lexicon: Lexicon, compat: bool = False) -> DataFrame:
     """Add each post's ``words``, its sentiment ``score`` and the ``side`` that puts it on."""
     tokenized = posts.withColumn("words", words(F.col("text")))
-    scored = compute_once(tokenized, "score", sentiment_score(F.col("words"), lexicon, compat))
+    scored = compute_once(tokenized, "score", sentiment_score("words", lexicon, compat))
     return scored.withColumn("side", sentiment_side(F.col("score")))
 
 
@@ -37,7 +37,7 @@ def compare_scorings(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
     phrased = posts.withColumn("words", words(F.col("text"))).select(
         "id_str",
         F.array_size("words").alias("num_words"),
-        sentiment_phrases(F.col("words"), lexicon).alias("phrases"),
+        sentiment_phrases("words", lexicon).alias("phrases"),
     )
     return phrased.select(
         "id_str",
@@ -75,12 +75,9 @@ def sentiment_words(
     """
     scored = scored_posts(posts, lexicon, compat)
     compared = word_associations(scored, F.col("words"), "side", min_frequency, min_length)
-    side, word = F.col("side"), F.col("word")
-    candidates = compared.where(
-        ((side == "positive") & ~lexicon.has(word, "positive"))
-        | ((side == "negative") & ~lexicon.has(word, "negative"))
-    )
-    ranked = top_k(candidates, [strongest_association_first(), word], list_size, by=["side"])
+    positive, negative = ((F.col("side") == side) & ~lexicon.has("word", side) for side in SIDES)
+    candidates = compared.where(positive | negative)
+    ranked = top_k(candidates, [strongest_association_first(), "word"], list_size, by=["side"])
     return ranked.select("side", "rank", *compared.drop("side").columns)
 
 

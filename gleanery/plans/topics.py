@@ -7,7 +7,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleanery.functions.text import contains_phrase, contains_piece, words
+from gleanery.functions.text import contains_phrase, contains_piece, is_among, words
 from gleanery.operators.columns import compute_once
 from gleanery.operators.frequencies import strongest_association_first, word_associations
 from gleanery.operators.ranking import match_rate, top_k
@@ -43,8 +43,8 @@ def topic_words(
     text = F.col("text")
     flagged = compute_once(posts, "on_topic", contains_phrase(text, phrases))
     compared = word_associations(flagged, words(text, min_length), "on_topic", min_frequency)
-    known = sorted({part for phrase in phrases for part in phrase.split(" ")})
-    candidates = compared.where(F.col("on_topic") & ~F.col("word").isin(known))
+    known = {part for phrase in phrases for part in phrase.split(" ")}
+    candidates = compared.where(F.col("on_topic") & ~is_among("word", known))
     order = [strongest_association_first(), F.desc("subset_occurrences"), "word"]
     return top_k(candidates, order, list_size).select(
         "rank", "word", "subset_occurrences", "corpus_occurrences", "rel_frequency"

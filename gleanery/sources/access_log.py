@@ -13,7 +13,7 @@ from gleanery.operators.joins import join_on_keys
 from gleanery.sources.text_files import Reader
 
 # addr logname user [time zone] "method uri proto" status bytes
-_REQUEST_LINE = r'\S++ \S++ \S++ \[\S{20} \S{5}\] "\S++ \S++ \S+" \S++ \S++'
+_REQUEST_LINE = r'\S+ \S+ \S+ \[\S{20} \S{5}\] "\S+ \S+ \S+" \S+ \S+'
 
 
 def read_log_lines(reader: Reader, path: str) -> DataFrame:
@@ -51,23 +51,26 @@ def parse_access_log(lines: DataFrame, line: str = "line", add_offset: bool = Fa
     lines are null. ``status`` and ``bytes`` are null unless they are 32-bit integers. For
     ``add_offset``, see :func:`gleanery.functions.times.parse_log_time`.
     """
-    part = F.col("_parts")
-    valid = F.col("_time").isNotNull()
-    parts = F.when(matches_whole(F.col(line), _REQUEST_LINE), F.split(line, " "))
-    time = F.concat(part[3].substr(2, 20), F.lit(" "), part[4].substr(1, 5))
-    fields: dict[str, Column] = {
-        "addr": part[0],
-        "logname": part[1],
-        "remote_user": part[2],
+    text, valid = F.col(line), F.col("_time").isNotNull()
+
+    def part(number: int, count: int = 1) -> Column:
+        # Unlike a split, this costs nothing for the fields that a query does not use.
+        return F.substring_index(F.substring_index(text, " ", number), " ", -count)
+
+    fields = {
+        "addr": part(1),
+        "logname": part(2),
+        "remote_user": part(3),
         "request_time": F.col("_time"),
-        "method": F.substr(part[5], F.lit(2)),
-        "uri": part[6],
-        "proto": F.left(part[7], F.length(part[7]) - 1),
-        "status": parse_int(part[8]),
-        "bytes": parse_int(part[9]),
+        "method": F.substr(part(6), F.lit(2)),
+        "uri": part(7),
+        "proto": F.left(part(8), F.length(part(8)) - 1),
+        "status": parse_int(part(9)),
+        "bytes": parse_int(part(10)),
     }
-    split = compute_once(lines, "_parts", parts)
-    return compute_once(split, "_time", parse_log_time(time, add_offset)).select(
+    stamp = F.when(matches_whole(text, _REQUEST_LINE), part(5, count=2).substr(2, 26))
+    time = parse_log_time(F.col("_stamp"), add_offset)
+    return compute_once(lines.withColumn("_stamp", stamp), "_time", time).select(
         *lines.columns,
         valid.alias("valid"),
         *(F.when(valid, field).alias(name) for name, field in fields.items()),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
@@ -20,6 +21,9 @@ from gleanery.storage import files
 # Below this size on disk, one task parses an input sooner than a shuffle could share it out.
 _WORTH_SPREADING_BYTES = 512 * 1024
 
+# Spark cuts files into pieces of at least this size.
+_LEAST_SPLIT_BYTES = 4 * 1024 * 1024
+
 
 class Dataset(NamedTuple):
     """A dataset's schema, the reader of its raw files, and whether it is text costly to parse."""
@@ -65,21 +69,28 @@ DATASETS = {
 
 
 def load(spark: SparkSession, name: str, location: str) -> DataFrame:
-    """Read a dataset from a file, folder or glob pattern, telling its format by the file names.
-
-    Text held in a few files that cannot be split, such as one big gzip file, is spread over the
-    cores before it is parsed. An input with enough files or blocks is never shuffled for this.
-    """
+    """Read a dataset from a file, folder or glob pattern, telling its format by the file names."""
     dataset = DATASETS[name]
-    cores = spark.sparkContext.defaultParallelism
-    found = files.first_files(spark, location, cores if dataset.costly else 1)
-    if _is_parquet(location, found):
+    if is_parquet(spark, location):
         rows = spark.read.parquet(location)
     else:
         rows = dataset.read_raw(spark.read, location)
-    if dataset.costly and _leaves_cores_idle(spark, found, cores):
-        return rows.repartition(cores)
-    return rows
+    return spread(rows, location) if dataset.costly else rows
+
+
+def spread(rows: DataFrame, location: str, min_bytes: int = _WORTH_SPREADING_BYTES) -> DataFrame:
+    """Share out the rows read from a location, if its files would leave half the cores idle.
+
+    That happens with a few files that cannot be split, such as one big gzip file. An input with
+    enough files or blocks is never shuffled for this.
+    """
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    found = files.first_files(spark, location, cores // 2 + 1)
+    if 2 * len(found) > cores or sum(file.size for file in found) < min_bytes:
+        return rows
+    busy_cores = sum(_num_splits(spark, file) for file in found)
+    return rows if 2 * busy_cores > cores else rows.repartition(cores)
 
 
 def load_stream(
@@ -118,20 +129,14 @@ def lexicon_table(spark: SparkSession, folder: str) -> Lexicon:
 
 def is_parquet(spark: SparkSession, location: str) -> bool:
     """Tell whether a location holds Parquet files rather than raw ones."""
-    return _is_parquet(location, files.first_files(spark, location, 1))
-
-
-def _is_parquet(location: str, found: list[files.DataFile]) -> bool:
-    names = [location.rstrip("/"), *(file.path for file in found)]
+    names = [location.rstrip("/"), *(file.path for file in files.first_files(spark, location, 1))]
     return any(name.endswith(".parquet") for name in names)
 
 
-def _leaves_cores_idle(spark: SparkSession, found: list[files.DataFile], cores: int) -> bool:
-    def readers(file: files.DataFile) -> int:
-        if file.path.endswith(".parquet"):
-            return files.count_row_groups(spark, file.path)
-        return 1 if file.path.endswith((".gz", ".arc")) else cores
-
-    if 2 * len(found) > cores or sum(file.size for file in found) < _WORTH_SPREADING_BYTES:
-        return False
-    return 2 * sum(readers(file) for file in found) <= cores
+def _num_splits(spark: SparkSession, file: files.DataFile) -> int:
+    if file.path.endswith((".gz", ".arc")):
+        return 1
+    by_size = math.ceil(file.size / _LEAST_SPLIT_BYTES)
+    if by_size > 1 and file.path.endswith(".parquet"):
+        return min(by_size, files.count_row_groups(spark, file.path))
+    return by_size

@@ -91,7 +91,11 @@ class Snapshot:
 
     def read(self, table: Table, partitions: Collection[int] | None = None) -> DataFrame:
         """Read a table, or some of its partitions."""
-        return self.spark.read.schema(table.schema).parquet(*self.folders(table, partitions))
+        folders = self.folders(table, partitions)
+        if not folders:
+            # The limit tells the planner that there are no rows, so that it drops joins with them.
+            return self.spark.createDataFrame([], table.schema).limit(0)
+        return self.spark.read.schema(table.schema).parquet(*folders)
 
 
 class Transaction(Snapshot):
