@@ -67,3 +67,10 @@ GROUP BY origin, dest, carrier
 WINDOW route AS (PARTITION BY origin, dest)
 QUALIFY row_number() OVER (route ORDER BY carrier_delay, carrier_flights DESC, carrier) = 1
 """
+
+EXACT_DELAY_PERCENTILES = f"""
+WITH {DELAYS}
+SELECT carrier, count(*) AS num_flights, quantile_disc(arr, 0.5) AS p50,
+    quantile_disc(arr, 0.9) AS p90, quantile_disc(arr, 0.99) AS p99
+FROM delays GROUP BY carrier
+"""

@@ -86,10 +86,29 @@ def read_lines(folder: Path | str) -> list[list[str]]:
     return [line.split("\t") for line in text.split("\n")[:-1]]
 
 
-def final_plan(frame: DataFrame) -> str:
-    """Run a DataFrame and return the physical plan that adaptive execution settled on."""
-    frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString()
+def final_plan(frame: DataFrame) -> list[str]:
+    """Run a DataFrame and describe each step that ran, from the last to the first.
+
+    A shuffle that several parts of the plan reuse is listed once, with the steps that feed it.
+    """
+    execution = frame._jdf.queryExecution()
+    execution.toRdd().count()
+    steps, seen, pending = [], set(), [execution.executedPlan()]
+    while pending:
+        step = pending.pop()
+        name = step.nodeName()
+        if name == "AdaptiveSparkPlan":
+            pending.append(step.executedPlan())
+        elif name.endswith("QueryStage"):
+            pending.append(step.plan())
+        elif name.startswith("Reused"):
+            pending.append(step.child())
+        elif step.id() not in seen:
+            seen.add(step.id())
+            steps.append(step.simpleString(1000))
+            for inputs in (step.children(), step.subqueries()):
+                pending += [inputs.apply(index) for index in range(inputs.size())]
+    return steps
 
 
 @contextmanager
