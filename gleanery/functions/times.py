@@ -93,6 +93,11 @@ def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
+def shift(instant: Column, span: timedelta) -> Column:
+    """Move an instant by an exact span of time, whatever local clocks do meanwhile."""
+    return F.timestamp_micros(F.unix_micros(instant) + micros(span))
+
+
 def time_slice(instant: Column, width: timedelta) -> Column:
     """Number the slice of time that holds an instant, counting from the epoch."""
     return floor_divide(F.unix_micros(instant), micros(width))

@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleanery.functions.times import micros
+from gleanery.functions.times import shift
 from gleanery.operators.sessions import SESSION_GAP, count_as, merge_sessions, session_spans
 from gleanery.plans.web_sessions import REQUEST_MARKER, user_requests
 from gleanery.sources.datasets import load
@@ -38,10 +38,10 @@ def extend_sessions(
     and it is partitioned by the day a session ends. Sessions that ended more than a gap before
     the earliest new event cannot change, so their days are neither read nor rewritten.
     """
-    earliest = new_events.agg(F.unix_micros(F.min(time))).first()[0]
-    if earliest is None:
+    reached = new_events.select(shift(F.col(time), -gap).alias("session_end"))
+    first_day = min(transaction.partitions_of(table, reached), default=None)
+    if first_day is None:
         return
-    first_day = (earliest - micros(gap)) // micros(timedelta(days=1))
     open_days = [day for day in transaction.partitions(table) if day >= first_day]
     stored = transaction.read(table, open_days)
     key, _, _, size = stored.columns

@@ -10,7 +10,6 @@ Edges are the columns ``src`` and ``dst``; those with a null end are ignored.
 
 from __future__ import annotations
 
-import math
 from functools import reduce
 from itertools import count
 
@@ -21,6 +20,7 @@ from gleanery.operators.joins import join_on_keys
 from gleanery.storage.scratch import WorkArea, WorkTable
 
 _RANK_STEPS_PER_SAVE = 6
+_MAX_EXTRAPOLATIONS = 2
 _MAX_UNITED_TABLES = 16
 
 
@@ -30,47 +30,63 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
     Repeated edges count once, and nodes without outgoing edges share their rank among all nodes.
     Iteration ends when several steps together change no rank by more than the relative
     ``tolerance``.
+
+    Closed loops, such as two nodes that point only to each other, hold convergence down to the
+    damping factor per step. When that rate shows, the error it stands for is cancelled by power
+    extrapolation (Haveliwala, Kamvar, Klein, Manning and Golub, 2003).
     """
-    if not 0 < damping < 1:
-        raise ValueError(f"damping must lie between 0 and 1, not {damping}")
+    if not 0 < damping < 1 or tolerance < 1e-12:
+        raise ValueError("damping must lie between 0 and 1, and tolerance be at least 1e-12")
     work = WorkArea(edges.sparkSession, "page-rank")
     links = work.save(edges.select("src", "dst").dropna().distinct())
-    rank, out_degree = F.col("rank"), F.col("out_degree")
-    masses = {"total": F.sum(rank), "stranded": F.sum(F.when(out_degree == 0, rank).otherwise(0.0))}
-    nodes = work.save(_degrees(links.rows).withColumn("rank", F.lit(1.0)), **masses)
+    uniform = {"rank": F.lit(1.0), "_before": F.lit(0.0)}
+    nodes = _save_ranks(work, _degrees(links.rows).withColumns(uniform))
     if nodes.size == 0:
-        return nodes.rows
+        return nodes.rows.drop("_before")
 
-    senders = nodes.rows.select(F.col("node").alias("src"), "out_degree")
-    weighted = links.rows.join(senders, "src").select("src", "dst", damping / out_degree)
+    share = F.try_divide(F.lit(damping), "out_degree")
+    senders = nodes.rows.select(F.col("node").alias("src"), share)
     # A weightless loop keeps the nodes that nothing points to in each step's result.
     loops = nodes.rows.where("in_degree = 0").select("node", "node", F.lit(0.0))
-    flows = work.save(weighted.union(loops).toDF("node", "dst", "share"))
+    flows = work.save(links.rows.join(senders, "src").union(loops).toDF("node", "dst", "share"))
     work.discard(links)
 
-    # Each step shrinks the error by the damping factor or more, so this many always suffice.
-    smallest_change = tolerance * (1 - damping) / nodes.size
-    for _ in range(0, math.ceil(math.log(smallest_change / 2, damping)), _RANK_STEPS_PER_SAVE):
-        total = nodes.figures["total"]
-        teleport = (1 - damping + damping * nodes.figures["stranded"] / total) / nodes.size
-        before = nodes.rows.withColumn("rank", rank / total)
-        after = before
-        for _ in range(_RANK_STEPS_PER_SAVE):
-            received = join_on_keys(flows.rows, after, ["node"]).groupBy(F.col("dst").alias("node"))
-            after = received.agg((F.sum(rank * F.col("share")) + teleport).alias("rank"))
-        stepped = (
-            before.withColumnRenamed("rank", "_before")
-            .join(after, "node")
-            .withColumn("_change", F.abs(rank / F.col("_before") - 1))
-            .drop("_before")
-        )
-        previous, nodes = nodes, work.save(stepped, change=F.max("_change"), **masses)
+    rank = F.col("rank")
+    rate, slowest_rate, extrapolations = 0.0, damping**_RANK_STEPS_PER_SAVE, 0
+    while nodes.figures["change"] > tolerance:
+        previous = nodes
+        if abs(rate / slowest_rate - 1) < 0.1 and extrapolations < _MAX_EXTRAPOLATIONS:
+            ahead = (rank - slowest_rate * F.col("_before")) / (1 - slowest_rate)
+            nodes = _save_ranks(work, nodes.rows.withColumn("rank", F.greatest(ahead, rank / 2)))
+            extrapolations += 1
+        else:
+            nodes = _save_ranks(work, _step_ranks(nodes, flows.rows, damping))
+        rate = nodes.figures["change"] / previous.figures["change"]
         work.discard(previous)
-        if nodes.figures["change"] <= tolerance:
-            break
     work.discard(flows)
-    share = rank / nodes.figures["total"]
-    return nodes.rows.select("node", "in_degree", "out_degree", share.alias("rank"))
+    return nodes.rows.withColumn("rank", rank / nodes.figures["total"]).drop("_before")
+
+
+def _save_ranks(work: WorkArea, nodes: DataFrame) -> WorkTable:
+    rank = F.col("rank")
+    return work.save(
+        nodes,
+        total=F.sum(rank),
+        stranded=F.sum(F.when(F.col("out_degree") == 0, rank).otherwise(0.0)),
+        change=F.max(F.abs(F.col("_before") / rank - 1)),
+    )
+
+
+def _step_ranks(nodes: WorkTable, flows: DataFrame, damping: float) -> DataFrame:
+    """Plan several steps of the power method, keeping the ranks they start from as ``_before``."""
+    scattered = (1 - damping) * nodes.figures["total"] + damping * nodes.figures["stranded"]
+    # Ranks are scaled so that every node gets exactly 1 of what is scattered over all nodes.
+    scaled = F.col("rank") * (nodes.size / scattered)
+    after = before = nodes.rows.withColumn("rank", scaled).drop("_before")
+    for _ in range(_RANK_STEPS_PER_SAVE):
+        received = join_on_keys(flows, after, ["node"]).groupBy(F.col("dst").alias("node"))
+        after = received.agg((F.sum(F.col("rank") * F.col("share")) + 1).alias("rank"))
+    return before.withColumnRenamed("rank", "_before").join(after, "node")
 
 
 def _degrees(edges: DataFrame) -> DataFrame:
@@ -169,7 +185,7 @@ def shortest_hops(edges: DataFrame, sources: DataFrame) -> DataFrame:
     links = work.save(edges.select(F.col("src").alias("node"), "dst").dropna().distinct())
     start = sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source"))
     levels = [work.save(start.dropna().distinct())]
-    for hops in count(1):
+    while True:
         if len(levels) > _MAX_UNITED_TABLES:
             *older, frontier = levels
             levels = [work.save(_united(older)), frontier]
@@ -177,7 +193,7 @@ def shortest_hops(edges: DataFrame, sources: DataFrame) -> DataFrame:
         reached = (
             links.rows.join(levels[-1].rows, "node")
             .groupBy(F.col("dst").alias("node"))
-            .agg(F.lit(hops).alias("hops"), F.min("source").alias("source"))
+            .agg((F.min("hops") + 1).alias("hops"), F.min("source").alias("source"))
         )
         found = work.save(reached.join(_united(levels), "node", "left_anti"))
         if found.size == 0:

@@ -16,6 +16,8 @@ from gleanery.functions.numbers import floor_divide
 from gleanery.functions.times import time_slice
 from gleanery.operators.joins import join_on_keys
 
+_MANY_LINKS = 16
+
 
 class Intervals(NamedTuple):
     """A table of intervals, with the names of its key, start and end columns."""
@@ -107,6 +109,23 @@ def count_nearby(
 def _join_linked(
     left: DataFrame, left_key: str, right: DataFrame, right_key: str, links: DataFrame
 ) -> DataFrame:
-    """Pair the rows whose keys are linked and whose ``_slice`` is the same."""
+    """Pair the rows whose keys are linked and whose ``_slice`` is the same.
+
+    Rows are copied to the keys they are linked to, normally from left to right. A left key with
+    very many links would have its whole history copied to each of them, so those links are
+    followed from their narrower end instead.
+    """
+
+    def follow(source: DataFrame, key: str, chosen: DataFrame, target: DataFrame) -> DataFrame:
+        copied = join_on_keys(source, chosen.select(left_key, right_key), [key])
+        return join_on_keys(copied, target, [right_key if key == left_key else left_key, "_slice"])
+
     pairs = links.select(left_key, right_key).dropna()
-    return join_on_keys(left, pairs, [left_key]).join(right, [right_key, "_slice"])
+    sized = pairs
+    for key, name in ((left_key, "_left_links"), (right_key, "_right_links")):
+        wide = pairs.groupBy(key).agg(F.count("*").alias(name)).where(F.col(name) > _MANY_LINKS)
+        sized = join_on_keys(sized, wide, [key], "left").fillna(0, name)
+    backward = F.col("_left_links") > F.col("_right_links")
+    return follow(left, left_key, sized.where(~backward), right).unionByName(
+        follow(right, right_key, sized.where(backward), left)
+    )

@@ -158,7 +158,6 @@ def run_carrier_delays(
 ) -> CarrierReport:
     """Rank carriers by airport-adjusted delay and list the worst airports, from flight CSVs."""
     report = carrier_delays(load(spark, "flights", input_path), penalty, list_size, compat)
-    report = CarrierReport(*map(materialize, report))
     outputs = {"ranked_airlines": report.carriers.orderBy("normalized_arrival_delay", "carrier")}
     for direction in ("departure", "arrival"):
         listed = report.airports.where(F.col("direction") == direction).orderBy("rank")

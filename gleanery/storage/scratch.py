@@ -15,6 +15,10 @@ from gleanery.storage import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# A table measured to have no more rows than this is processed in place, as scheduling a shuffle
+# would take longer than the work. The last iterations of most algorithms are this small.
+_FEW_ROWS = 50_000
+
 
 def shared_root(spark: SparkSession) -> str:
     """Return the folder that ``spark.checkpoint.dir`` names, ready for checkpoints.
@@ -41,7 +45,10 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute a result once, onto shared storage, for several later readers."""
     shared_root(rows.sparkSession)
-    return rows.checkpoint()
+    saved = rows.checkpoint()
+    # If the result is so small that it came out as one partition, let the planner know. It then
+    # sorts and groups it in place, instead of shuffling a few rows again for every step.
+    return saved.coalesce(1) if saved.rdd.getNumPartitions() == 1 else saved
 
 
 @dataclass(frozen=True)
@@ -77,7 +84,8 @@ class WorkArea:
         self._written.append(location)
         observed = observation.get
         saved = self._spark.read.schema(rows.schema).parquet(location)
-        return WorkTable(number, saved, observed.pop("size"), observed)
+        size = observed.pop("size")
+        return WorkTable(number, saved.coalesce(1) if size <= _FEW_ROWS else saved, size, observed)
 
     def discard(self, *tables: WorkTable) -> None:
         """Delete tables that this work area saved and that nothing will read again."""

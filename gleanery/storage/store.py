@@ -13,6 +13,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Collection, Sequence
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,8 @@ from gleanery.storage.scratch import materialize
 # A partition that appends have spread over this many folders is rewritten as one.
 MAX_FOLDERS_PER_PARTITION = 16
 
+_LAST_DAY = (date(2100, 1, 1) - date(1970, 1, 1)).days
+
 
 class Table(NamedTuple):
     """A stored table. ``partition`` is a SQL expression that gives each row a non-null integer.
@@ -40,8 +43,11 @@ class Table(NamedTuple):
 
 
 def by_day(instant: str) -> str:
-    """Partition by the UTC day of a timestamp column, counted from the epoch."""
-    return f"floor(unix_seconds({instant}) / 86400)"
+    """Partition by the UTC day of a timestamp column, counted from the epoch.
+
+    Absurd times share the first or the last partition, so they cannot multiply the partitions.
+    """
+    return f"least(greatest(floor(unix_seconds({instant}) / 86400), 0), {_LAST_DAY})"
 
 
 def by_hash(key: str, partitions: int) -> str:
@@ -89,6 +95,18 @@ class Snapshot:
             for write in writes
         ]
 
+    def unused_folders(self) -> list[str]:
+        """List the folders of superseded or abandoned writes.
+
+        The store deletes nothing. These may be deleted while no writer or earlier reader runs.
+        """
+        unused = []
+        for name, partitions in self._folders.items():
+            folder = f"{self.location}/{name}"
+            writes = set(files.list_names(self.spark, folder)).difference(*partitions.values())
+            unused += [f"{folder}/{write}" for write in sorted(writes)]
+        return unused
+
     def read(self, table: Table, partitions: Collection[int] | None = None) -> DataFrame:
         """Read a table, or some of its partitions."""
         folders = self.folders(table, partitions)

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleanery.functions.times import micros, time_slice
+from gleanery.functions.times import shift
 from gleanery.operators.intervals import Instants, count_nearby
 from gleanery.operators.joins import join_on_keys
 from gleanery.plans.web_sessions import (
@@ -81,24 +81,17 @@ def match_failures(
 
     failure_times = transaction.insert_new(FAILURES, arrived("failure")).select("request_time")
     event_times = transaction.insert_new(EVENTS, arrived("event")).select("event_time")
-    days = _days_within(failure_times.union(event_times).toDF("time"), reach)
+    ends = F.array(*(shift(F.col("request_time"), span) for span in (-reach, reach)))
+    reached = failure_times.union(event_times).select(F.explode(ends).alias("request_time"))
+    days = transaction.partitions_of(FAILURES, reached)
     if not days:
         return
-    margin = reach.days + 1
-    nearby_days = {day + step for day in days for step in range(-margin, margin + 1)}
+    nearby_days = {day + step for day in days for step in (-1, 0, 1)}
     failures = Instants(transaction.read(FAILURES, days), "user_id", "request_time")
     events = Instants(transaction.read(EVENTS, nearby_days), "user_email", "event_time")
     transaction.replace(FAILURE_CONTEXT, count_nearby(failures, events, links, "event", reach))
 
 
-def _days_within(times: DataFrame, reach: timedelta) -> set[int]:
-    first, last = (
-        time_slice(F.timestamp_micros(F.unix_micros("time") + micros(shift)), timedelta(days=1))
-        for shift in (-reach, reach)
-    )
-    return {row[0] for row in times.select(F.explode(F.sequence(first, last))).distinct().collect()}
-
-
 def run_error_alerts(
     spark: SparkSession,
     input_path: str,
@@ -129,12 +122,14 @@ def run_error_context(
     interval: str | None = None,
 ) -> DataFrame:
     """Pair each failed web request with what its user did around then, from two streams."""
+    reach = timedelta(seconds=reach_seconds)
+    if not timedelta(0) < reach <= timedelta(hours=12):
+        raise ValueError(f"the reach must be positive and at most 12 hours, not {reach}")
     store = TableStore(spark, store_path)
     links = identity_links(load(spark, "id_map", id_map_path))
     arrivals = failures_and_events(
         user_requests(_failed(load_stream(spark, "app_log", log_path, files_per_batch)), marker),
         tracked_events(load_stream(spark, "user_events", events_path, files_per_batch)),
     )
-    change = partial(match_failures, links=links, reach=timedelta(seconds=reach_seconds))
-    stream_into(store, arrivals, change, interval)
+    stream_into(store, arrivals, partial(match_failures, links=links, reach=reach), interval)
     return store.read(FAILURE_CONTEXT).drop("request_time")

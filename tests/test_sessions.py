@@ -93,6 +93,8 @@ def test_transitions_cross_slice_borders(spark, slice_seconds):
 
 
 LINKS = [("1", "a"), ("1", "b"), ("2", "b"), ("3", "nobody"), (None, "a")]
+# One id is shared so widely that its links are followed from the other end.
+LINKS += [("1", f"idle{number}") for number in range(30)]
 
 
 @pytest.mark.parametrize("equal_starts", [True, False])

@@ -49,6 +49,7 @@ def test_a_stop_before_the_commit_leaves_every_table_as_it_was(store):
     with pytest.raises(InterruptedError):
         store.apply(Batch("two"), add_and_stop, [(1, "a", 2)])
     assert rows_of(store.read(COUNTS)) == rows_of(store.read(SEEN)) == [(1, "a", 1)]
+    assert len(store.snapshot().unused_folders()) == 2
     assert store.apply(Batch("two"), add, [(1, "a", 2)])
     assert rows_of(store.read(COUNTS)) == [(1, "a", 3)]
 
