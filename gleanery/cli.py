@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import argparse
+import importlib
 import inspect
 from collections.abc import Callable, Sequence
 
+from pyspark.sql import SparkSession
+
 from gleanery.incremental.flights import run_flights_reload
 from gleanery.incremental.posts import run_post_upsert
 from gleanery.incremental.sessions import run_sessions_merge
@@ -24,11 +27,28 @@ from gleanery.plans.topics import run_topic_share
 from gleanery.plans.traffic import run_access_log_load, run_daily_traffic, run_daily_visitors
 from gleanery.plans.web_sessions import run_last_web_action
 from gleanery.session import build_session
+from gleanery.sources.sinks import write_parquet
 from gleanery.streaming.errors import run_error_alerts, run_error_context
 from gleanery.streaming.events import run_event_ingest, run_last_action_stream, run_session_stream
 from gleanery.streaming.posts import run_mood_stream, run_topic_share_stream
 from gleanery.streaming.traffic import run_traffic_stream
 
+
+def run_query(spark: SparkSession, name: str, input_path: str, output_path: str) -> None:
+    """Run any query over a folder of datasets, and write its result as Parquet.
+
+    A query is named by its module and function, such as ``plans.traffic.site_visits``.
+    """
+    module, _, function = name.rpartition(".")
+    try:
+        query = getattr(importlib.import_module(f"gleanery.{module}"), function)
+    except (ImportError, AttributeError):
+        query = None
+    if not inspect.isfunction(query) or list(job_parameters(query)) != ["FOLDER"]:
+        raise ParameterError(f"{name} is not a query")
+    write_parquet(query(spark, input_path), f"{output_path}/{function}")
+
+
 JOBS: dict[str, Callable[..., object]] = {
     "all-reports": run_all_reports,
     "carrier-delays": run_carrier_delays,
@@ -60,6 +80,7 @@ JOBS: dict[str, Callable[..., object]] = {
     "session-stream": run_session_stream,
     "topic-share-stream": run_topic_share_stream,
     "traffic-stream": run_traffic_stream,
+    "query": run_query,
 }
 
 

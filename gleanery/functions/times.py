@@ -104,7 +104,7 @@ def time_slice(instant: Column, width: timedelta) -> Column:
 
 
 def slice_start(instant: Column, width: timedelta) -> Column:
-    """Round an instant down to the start of its slice, such as its UTC hour."""
+    """Return the start of the slice that holds an instant, such as its UTC hour."""
     return F.timestamp_micros(time_slice(instant, width) * micros(width))
 
 

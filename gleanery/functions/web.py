@@ -66,7 +66,7 @@ def plain_text(paragraph: Column) -> Column:
 
 
 def tokens(text: Column) -> Column:
-    """Split text at spaces, double quotes, commas, round brackets and asterisks."""
+    """Split text at spaces, double quotes, commas, parentheses and asterisks."""
     return F.regexp_extract_all(text, F.lit(f"[^{_SEPARATORS}]+"), 0)
 
 

@@ -18,7 +18,8 @@ def newest_copies(posts: DataFrame) -> DataFrame:
 
     Ties are settled by the content alone, so the outcome does not depend on the order of arrival.
     """
-    content = F.xxhash64(F.to_json(F.struct(*sorted(posts.columns))))
+    fields = (F.map_entries(name) if "map<" in kind else name for name, kind in posts.dtypes)
+    content = F.xxhash64(*fields)
     order = [F.desc("retweet_count"), F.desc("text"), F.desc("created_at"), content]
     return best_per_group(posts, ["id_str"], order)
 

@@ -19,8 +19,8 @@ _MODIFIERS = ("intensifier", "negation")
 
 _RESULT = "kind STRING, rank INT, word STRING, occurrences BIGINT, score DOUBLE"
 
-# A word's contexts: the word just ``before`` it, and the others that are ``near`` it.
-_VIEWS = ("before", "near")
+# The views of a word's contexts: the word just before it, the others near it, and the word itself.
+_BEFORE, _NEAR, _SELF = range(3)
 
 # Pseudo-counts that keep rare contexts and rare words from looking telling by chance.
 _CONTEXT_PRIOR = 3.0
@@ -68,25 +68,21 @@ def _label(lexicon: Lexicon) -> Column:
 
 
 def _context_counts(texts: DataFrame, lexicon: Lexicon, reach: int) -> DataFrame:
-    """Count each word's contexts within ``reach`` words. The view ``self`` counts the word."""
+    """Count each word's contexts within ``reach`` words, which is linear in a text's length."""
 
-    def pooled(word: Column) -> Column:
-        return F.when(word.isin(sorted(lexicon.terms(*_MODIFIERS))), "<modifier>").otherwise(word)
+    def as_context(word: Column) -> Column:
+        # Modifiers count as one context. Contexts are only ever compared, so hashes will do.
+        return F.when(word.isin(sorted(lexicon.terms(*_MODIFIERS))), 0).otherwise(F.xxhash64(word))
 
-    # Shifting the whole list once per offset keeps the work linear in the length of a text.
-    offset, size = F.col("offset"), F.size("words")
-    overlap = size - F.abs(offset)
-    aligned = F.arrays_zip(
-        F.slice("words", F.greatest(-offset, F.lit(0)) + 1, overlap).alias("word"),
-        F.slice("contexts", F.greatest(offset, F.lit(0)) + 1, overlap).alias("context"),
-    )
-    view = F.when(offset == 0, "self").when(offset == -1, "before").otherwise("near")
+    offset = F.col("offset")
+    view = F.when(offset == 0, _SELF).when(offset == -1, _BEFORE).otherwise(_NEAR)
     return (
         texts.select(words(F.col("text")).alias("words"))
-        .withColumn("contexts", F.transform("words", pooled))
+        .select(F.transform("words", as_context).alias("contexts"), "words")
+        .select("contexts", F.posexplode_outer("words").alias("place", "word"))
         .withColumn("offset", F.explode(F.sequence(F.lit(-reach), F.lit(reach))))
-        .where(overlap > 0)
-        .select(view.alias("view"), F.inline(aligned))
+        .withColumns({"view": view, "context": F.get("contexts", F.col("place") + offset)})
+        .dropna(subset=["context"])
         .groupBy("word", "view", "context")
         .agg(F.count("*").alias("uses"))
     )
@@ -107,18 +103,18 @@ def _describe_words(pairs: DataFrame) -> DataFrame:
     )
     informed = attach_totals(pairs, attach_totals(contexts, views, ["view"]), ["view", "context"])
 
-    def total(view: str, value: Column) -> Column:
+    def total(view: int, value: Column) -> Column:
         return F.sum(F.when(F.col("view") == view, value))
 
-    def typicality(view: str, kind: str) -> Column:
+    def typicality(view: int, kind: str) -> Column:
         seen = F.col(f"{kind}_uses") - own[kind]
         expected = (F.col("all_uses") - uses) * F.col(f"{kind}_share")
         lift = F.log((seen + _CONTEXT_PRIOR) / (expected + _CONTEXT_PRIOR))
         mean_lift = F.coalesce(total(view, uses * lift) / total(view, uses), F.lit(0.0))
         return mean_lift * occurrences / (occurrences + _WORD_PRIOR)
 
-    occurrences = total("self", uses)
-    features = [typicality(view, kind) for view in _VIEWS for kind in KINDS]
+    occurrences = total(_SELF, uses)
+    features = [typicality(view, kind) for view in (_BEFORE, _NEAR) for kind in KINDS]
     return informed.groupBy("word", "label").agg(
         occurrences.alias("occurrences"),
         array_to_vector(F.array(*features, F.log(occurrences))).alias("features"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gleanery.functions.numbers import clamp
 from gleanery.functions.text import pieces
 from gleanery.models.classifiers import NUM_FEATURES, class_chances
-from gleanery.plans.searches import attributed_searches
+from gleanery.plans.searches import age_group_stats, attributed_searches
 from gleanery.sources.datasets import table
 from gleanery.storage.scratch import materialize
 
@@ -68,3 +68,10 @@ def _median_age(chances: Column) -> Column:
 def searcher_age_model(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate every searcher's age, so that users of unknown age can join the age report."""
     return estimate_ages(table(spark, folder, "searches"), table(spark, folder, "search_users"))
+
+
+def search_stats_by_estimated_age(spark: SparkSession, folder: str) -> DataFrame:
+    """Report searches by age group for all searchers, estimating the ages that are not known."""
+    age = F.coalesce("age", F.rint("predicted_age").cast("int")).alias("age")
+    everyone = searcher_age_model(spark, folder).select("user_id", age)
+    return age_group_stats(table(spark, folder, "searches"), everyone)

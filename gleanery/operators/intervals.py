@@ -16,6 +16,7 @@ from gleanery.functions.numbers import floor_divide
 from gleanery.functions.times import time_slice
 from gleanery.operators.joins import join_on_keys
 
+# The most keys that a row is copied to without looking for a cheaper direction.
 _MANY_LINKS = 16
 
 
@@ -120,12 +121,16 @@ def _join_linked(
         copied = join_on_keys(source, chosen.select(left_key, right_key), [key])
         return join_on_keys(copied, target, [right_key if key == left_key else left_key, "_slice"])
 
+    def wide(key: str, name: str) -> DataFrame:
+        return pairs.groupBy(key).agg(F.count("*").alias(name)).where(F.col(name) > _MANY_LINKS)
+
     pairs = links.select(left_key, right_key).dropna()
-    sized = pairs
-    for key, name in ((left_key, "_left_links"), (right_key, "_right_links")):
-        wide = pairs.groupBy(key).agg(F.count("*").alias(name)).where(F.col(name) > _MANY_LINKS)
-        sized = join_on_keys(sized, wide, [key], "left").fillna(0, name)
-    backward = F.col("_left_links") > F.col("_right_links")
+    wide_left, wide_right = wide(left_key, "left_links"), wide(right_key, "right_links")
+    if wide_left.isEmpty():
+        return follow(left, left_key, pairs, right)
+    sized = join_on_keys(pairs, wide_left, [left_key], "left")
+    sized = join_on_keys(sized, wide_right, [right_key], "left").fillna(0)
+    backward = F.col("left_links") > F.col("right_links")
     return follow(left, left_key, sized.where(~backward), right).unionByName(
         follow(right, right_key, sized.where(backward), left)
     )

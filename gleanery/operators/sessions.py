@@ -69,6 +69,14 @@ def session_spans(
     return _spans(_sliced(events, time, gap), key, time, measures).drop("_slice")
 
 
+def pool_spans(
+    spans: DataFrame, key: str, gap: timedelta, measures: Sequence[Measure]
+) -> DataFrame:
+    """Reduce :func:`session_spans` that were given a coarser key to one per key and slice again."""
+    sliced = _sliced(spans, "session_start", gap)
+    return sliced.groupBy(key, "_slice").agg(*_combined(measures)).drop("_slice")
+
+
 def merge_sessions(
     spans: DataFrame, key: str, gap: timedelta = SESSION_GAP, measures: Sequence[Measure] = ()
 ) -> DataFrame:
@@ -76,15 +84,7 @@ def merge_sessions(
 
     Sessions found in separate batches merge into exactly the sessions of all the events.
     """
-    return (
-        _numbered(spans, key, gap)
-        .groupBy(key, "session_id")
-        .agg(
-            F.min("session_start").alias("session_start"),
-            F.max("session_end").alias("session_end"),
-            *(measure.combine(F.col(measure.name)).alias(measure.name) for measure in measures),
-        )
-    )
+    return _numbered(spans, key, gap).groupBy(key, "session_id").agg(*_combined(measures))
 
 
 def sessionize(
@@ -156,6 +156,14 @@ def _spans(sliced: DataFrame, key: str, time: str, measures: Sequence[Measure])
     )
 
 
+def _combined(measures: Sequence[Measure]) -> list[Column]:
+    return [
+        F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"),
+        *(measure.combine(F.col(measure.name)).alias(measure.name) for measure in measures),
+    ]
+
+
 def _numbered(spans: DataFrame, key: str, gap: timedelta) -> DataFrame:
     in_order = Window.partitionBy(key).orderBy("session_start")
     reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))

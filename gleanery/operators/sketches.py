@@ -7,8 +7,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# 2^14 HyperLogLog registers take at most 16 KB and give a standard error of about 0.8%.
-_REGISTER_BITS = 14
+# Keeping the 2^14 smallest hashes takes 128 KB and gives a standard error of about 0.8%.
+_SKETCH_BITS = 14
 
 # A frequent-items sketch that tracks m items miscounts none by more than 3.5 / m of all rows.
 _ERROR_FACTOR = 3.5
@@ -16,8 +16,17 @@ _MERGE_GROUPS = 256
 
 
 def distinct_sketch(value: Column | str) -> Column:
-    """Aggregate values into a HyperLogLog sketch, which can be stored and combined."""
-    return F.hll_sketch_agg(value, _REGISTER_BITS)
+    """Aggregate values into a theta sketch, which can be stored and combined.
+
+    Its estimate depends only on the set of values. That of Spark's HyperLogLog sketch also varies
+    with their order and partitioning, so a rerun would report different figures.
+    """
+    return F.theta_sketch_agg(value, _SKETCH_BITS)
+
+
+def distinct_estimate(sketch: Column | str) -> Column:
+    """Estimate the number of distinct values in a :func:`distinct_sketch`."""
+    return F.theta_sketch_estimate(sketch)
 
 
 def trailing_distinct(daily: DataFrame, day: str, sketch: str, days: int, name: str) -> DataFrame:
@@ -25,7 +34,7 @@ def trailing_distinct(daily: DataFrame, day: str, sketch: str, days: int, name:
     later_days = F.explode(F.sequence(F.lit(0), F.lit(days - 1)))
     covered = daily.select(day, sketch, later_days.alias("_later"))
     estimates = covered.groupBy(F.date_add(day, "_later").alias(day)).agg(
-        F.hll_sketch_estimate(F.hll_union_agg(sketch)).alias(name)
+        distinct_estimate(F.theta_union_agg(sketch, _SKETCH_BITS)).alias(name)
     )
     return daily.join(estimates, day)
 
@@ -35,7 +44,7 @@ def cumulative_distinct(period: str, sketch: str) -> Column:
 
     The window is not partitioned: it sees one small row per period, never the data.
     """
-    return F.hll_sketch_estimate(F.hll_union_agg(sketch).over(Window.orderBy(period)))
+    return distinct_estimate(F.theta_union_agg(sketch, _SKETCH_BITS).over(Window.orderBy(period)))
 
 
 def frequent_items(rows: DataFrame, column: str, min_share: float, max_error: float) -> DataFrame:

@@ -5,7 +5,7 @@ Each module has up to three layers:
 * functions from DataFrames to DataFrames, which hold the logic;
 * ``run_*`` jobs, which take input and output locations and write reports;
 * queries taking ``(spark, folder)``, which apply an analysis with its default settings to a
-  folder of ``<dataset>.parquet`` tables.
+  folder that holds each dataset under its name, as raw files or as ``<name>.parquet``.
 
 The ``*_sql`` module beside each one states the same results in plain DuckDB SQL.
 """

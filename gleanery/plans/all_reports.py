@@ -21,7 +21,7 @@ from gleanery.plans.songs import run_densest_songs, run_hottest_songs
 from gleanery.plans.topics import run_topic_share
 from gleanery.plans.traffic import run_daily_traffic
 from gleanery.plans.web_sessions import run_last_web_action
-from gleanery.sources.datasets import table_path
+from gleanery.sources.datasets import locate
 from gleanery.storage import files
 
 _RECEIPT = "_finished"
@@ -55,7 +55,7 @@ def refresh_report(spark: SparkSession, name: str, input_path: str, output_path:
     written, so a stop at any point leaves the report either complete or due.
     """
     job, datasets = REPORTS[name]
-    inputs = [_locate(spark, input_path, dataset) for dataset in datasets]
+    inputs = [locate(spark, input_path, dataset) for dataset in datasets]
     fingerprint = _fingerprint(spark, inputs)
     receipt = f"{output_path}/{name}/{_RECEIPT}"
     if files.exists(spark, receipt) and files.read_text(spark, receipt) == fingerprint:
@@ -88,11 +88,6 @@ def run_all_reports(
     return outputs.withColumn("refreshed", F.col("report").isin(list(compress(REPORTS, ran))))
 
 
-def _locate(spark: SparkSession, input_path: str, dataset: str) -> str:
-    raw = f"{input_path}/{dataset}"
-    return raw if files.exists(spark, raw) else table_path(input_path, dataset)
-
-
 def _fingerprint(spark: SparkSession, locations: list[str]) -> str:
     """Digest the names, sizes and times of the input files, without reading their content."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(locations)

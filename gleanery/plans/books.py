@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from gleanery.functions.text import matches_whole
 from gleanery.operators.frequencies import word_frequencies
-from gleanery.operators.sketches import cumulative_distinct, distinct_sketch
+from gleanery.operators.sketches import cumulative_distinct, distinct_estimate, distinct_sketch
 from gleanery.operators.trends import trending
-from gleanery.sources.datasets import load, table, table_path
+from gleanery.sources.datasets import load, locate, table
 from gleanery.sources.sinks import write_outputs
 from gleanery.sources.text_files import read_tsv
 from gleanery.storage.scratch import fresh_folder, materialize
@@ -85,7 +85,7 @@ def vocabulary_growth(ngrams: DataFrame) -> DataFrame:
     return years.select(
         "year",
         "total_words",
-        F.hll_sketch_estimate("words").alias("unique_words"),
+        distinct_estimate("words").alias("unique_words"),
         cumulative_distinct("year", "words").alias("unique_words_so_far"),
     )
 
@@ -119,7 +119,7 @@ def run_word_history(spark: SparkSession, input_path: str, output_path: str) ->
 def word_dictionary(spark: SparkSession, folder: str) -> DataFrame:
     """Run the dictionary job and return each word's occurrences and frequency since 2004."""
     output = fresh_folder(spark, "dictionary")
-    return run_dictionary(spark, table_path(folder, "ngrams"), output).words
+    return run_dictionary(spark, locate(spark, folder, "ngrams"), output).words
 
 
 def dictionary_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,7 +130,7 @@ def dictionary_stats(spark: SparkSession, folder: str) -> DataFrame:
 def word_history_export(spark: SparkSession, folder: str) -> DataFrame:
     """Export each word's yearly counts, and return the export as read back from its files."""
     output = fresh_folder(spark, "word-history")
-    return run_word_history(spark, table_path(folder, "ngrams"), output).select(
+    return run_word_history(spark, locate(spark, folder, "ngrams"), output).select(
         "word",
         "total",
         F.col("history.year").alias("years"),

@@ -11,7 +11,7 @@ from gleanery.operators.columns import compute_once
 from gleanery.operators.frequencies import word_frequencies, word_totals
 from gleanery.operators.ranking import latest_per_key, ranked_lists
 from gleanery.operators.trends import trending, velocity
-from gleanery.sources.datasets import load, table, table_path
+from gleanery.sources.datasets import load, locate, table
 from gleanery.sources.sinks import write_outputs
 from gleanery.storage.scratch import fresh_folder, materialize
 
@@ -81,6 +81,15 @@ def monthly_word_totals(
     return word_totals(paragraphs, F.col("words"), by=["period"])
 
 
+def monthly_phrase_totals(pages: DataFrame, min_word_length: int = MIN_WORD_LENGTH) -> DataFrame:
+    """Count each month's uses of two long words in a row, with the phrase as the ``word``."""
+    long_word = f"[a-z]{{{min_word_length},}}+"
+    # The lookahead lets phrases overlap: three long words in a row make two.
+    phrase = F.lit(f"(?<![a-z])(?=({long_word} {long_word}))")
+    phrases = F.regexp_extract_all(F.array_join("words", " "), phrase, 1)
+    return word_totals(article_paragraphs(pages, min_word_length=1), phrases, by=["period"])
+
+
 def period_number() -> Column:
     """Number the month in the column ``period``, so that neighbours differ by one."""
     return month_number(F.col("period").substr(1, 4), F.col("period").substr(6, 2))
@@ -126,7 +135,13 @@ def run_trending_words(
 def trending_words_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Run the trending words job and return the 25 words of each month."""
     output = fresh_folder(spark, "trending-words")
-    return run_trending_words(spark, table_path(folder, "crawl"), output)
+    return run_trending_words(spark, locate(spark, folder, "crawl"), output)
+
+
+def trending_phrases_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """List the 25 fastest-rising two-word phrases of each month, such as names."""
+    ranked = trending_words(monthly_phrase_totals(table(spark, folder, "crawl")))
+    return ranked.withColumnRenamed("word", "phrase")
 
 
 def monthly_word_velocity(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,6 +25,10 @@ paragraphs AS (
         FROM captured)
 )"""
 
+_MONTHLY_VELOCITIES = velocities(
+    "totals", "word", "period", "period[1:4]::INT * 12 + period[6:7]::INT"
+)
+
 _VELOCITIES = f"""{_PARAGRAPHS},
 uses AS (
     SELECT digits[1:4] || '-' || digits[5:6] AS period,
@@ -34,7 +38,7 @@ uses AS (
 totals AS (
     SELECT period, word, count(*) AS occurrences FROM uses WHERE length(word) >= 5 GROUP BY ALL
 ),
-{velocities("totals", "word", "period", "period[1:4]::INT * 12 + period[6:7]::INT")}"""
+{_MONTHLY_VELOCITIES}"""
 
 PAGE_ARTICLE_DATES = f"""
 WITH {_DATED}
@@ -62,6 +66,25 @@ SELECT period, row_number() OVER (PARTITION BY period ORDER BY velocity DESC, wo
 FROM velocities WHERE velocity > 0 QUALIFY rank <= 25
 """
 
+TRENDING_PHRASES_BY_MONTH = f"""
+WITH {_PARAGRAPHS},
+worded AS (
+    SELECT digits[1:4] || '-' || digits[5:6] AS period, list_filter(
+        list_transform(tokens, lambda token: regexp_replace(token, '[^a-z]', '', 'g')),
+        lambda word: word != '') AS words
+    FROM paragraphs WHERE len(tokens) >= 10 AND digits[5:6] BETWEEN '01' AND '12'
+),
+totals AS (
+    SELECT period, one || ' ' || other AS word, count(*) AS occurrences
+    FROM (SELECT period, unnest(words) AS one, unnest(words[2:]) AS other FROM worded)
+    WHERE length(one) >= 5 AND length(other) >= 5 GROUP BY ALL
+),
+{_MONTHLY_VELOCITIES}
+SELECT period, row_number() OVER (PARTITION BY period ORDER BY velocity DESC, word)::INT AS rank,
+    word AS phrase, velocity
+FROM velocities WHERE velocity > 0 QUALIFY rank <= 25
+"""
+
 LATEST_FETCH_PER_URL = """
 SELECT url, fetch_time, status_code, content_length, html,
     count(*) OVER (PARTITION BY url) AS fetches

@@ -21,7 +21,7 @@ from gleanery.operators.joins import join_on_keys
 from gleanery.operators.quantiles import integer_quantiles
 from gleanery.operators.ranking import top_k
 from gleanery.operators.trends import in_previous_period
-from gleanery.sources.datasets import load, table, table_path
+from gleanery.sources.datasets import load, locate, table
 from gleanery.sources.sinks import write_outputs
 from gleanery.storage.scratch import fresh_folder, materialize
 
@@ -168,7 +168,7 @@ def run_carrier_delays(
 
 def _run_on_tables(spark: SparkSession, folder: str, compat: bool = False) -> CarrierReport:
     output = fresh_folder(spark, "carrier-delays")
-    return run_carrier_delays(spark, table_path(folder, "flights"), output, compat=compat)
+    return run_carrier_delays(spark, locate(spark, folder, "flights"), output, compat=compat)
 
 
 def carrier_delay_ranking(spark: SparkSession, folder: str) -> DataFrame:

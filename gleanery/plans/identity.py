@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,19 @@ from pyspark.sql import functions as F
 
 from gleanery.operators.graphs import connected_components
 from gleanery.operators.joins import attach_totals
-from gleanery.plans.web_sessions import REQUEST_MARKER, identity_links
+from gleanery.operators.sessions import (
+    SESSION_GAP,
+    Measure,
+    merge_sessions,
+    pool_spans,
+    session_spans,
+)
+from gleanery.plans.web_sessions import (
+    REQUEST_MARKER,
+    identity_links,
+    tracked_events,
+    user_requests,
+)
 from gleanery.sources.app_log import log_payloads
 from gleanery.sources.datasets import table
 
@@ -60,6 +73,33 @@ def persons(links: DataFrame) -> DataFrame:
     return attach_totals(members, totals, ["component"]).drop("component")
 
 
+def sessions_by_person(
+    requests: DataFrame, events: DataFrame, members: DataFrame, gap: timedelta = SESSION_GAP
+) -> DataFrame:
+    """Build sessions from the requests and events of all the ids and emails of one person.
+
+    ``members`` comes from :func:`persons`; activity of unlinked identities is left out. Each source
+    is summarised before it meets the lookup, and repeated records count once.
+    """
+    activity = (
+        requests.select("user_id", "request_time", "log_id")
+        .distinct()
+        .select(F.lit("id"), "user_id", "request_time")
+        .union(events.distinct().select(F.lit("email"), "user_email", "event_time"))
+        .toDF("kind", "identity", "time")
+    )
+    account = F.concat_ws(":", "kind", "identity").alias("account")
+    measures = [
+        Measure(name, F.sum, (F.col("kind") == kind).cast("long"))
+        for name, kind in (("num_requests", "id"), ("num_events", "email"))
+    ]
+    keyed = activity.select(account, "kind", "time")
+    spans = session_spans(keyed, "account", "time", gap, measures)
+    owned = spans.join(members.select(account, "person_id"), "account")
+    pooled = pool_spans(owned, "person_id", gap, measures)
+    return merge_sessions(pooled, "person_id", gap, measures)
+
+
 def identity_map_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Check the lookup of ids and emails against the application log and the tracked events."""
     links = identity_links(table(spark, folder, "id_map"))
@@ -69,3 +109,12 @@ def identity_map_audit(spark: SparkSession, folder: str) -> DataFrame:
 def identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Resolve the lookup of ids and emails into persons."""
     return persons(identity_links(table(spark, folder, "id_map")))
+
+
+def person_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Give each person one series of sessions, across both sources and all their accounts."""
+    return sessions_by_person(
+        user_requests(table(spark, folder, "app_log")),
+        tracked_events(table(spark, folder, "user_events")),
+        identity_clusters(spark, folder),
+    )

@@ -1,6 +1,6 @@
 """The identity analyses as plain DuckDB SQL, which the tests compare them with."""
 
-from gleanery.plans.web_sessions_sql import PAYLOADS
+from gleanery.plans.web_sessions_sql import PAYLOADS, REQUEST_SESSIONS, TRACKED_SESSIONS, sessions_of
 
 LINKS = "links AS (SELECT DISTINCT * FROM id_map WHERE id IS NOT NULL AND email IS NOT NULL)"
 
@@ -35,3 +35,19 @@ SELECT *, count(*) FILTER (kind = 'id') OVER person AS num_ids,
     count(*) FILTER (kind = 'email') OVER person AS num_emails
 FROM members WINDOW person AS (PARTITION BY person_id)
 """
+
+PERSON_SESSIONS = f"""
+WITH {REQUEST_SESSIONS}, {TRACKED_SESSIONS},
+accounts AS ({IDENTITY_CLUSTERS}),
+activity AS (
+    SELECT person_id, kind, millis FROM requests JOIN accounts ON kind = 'id' AND identity = user_id
+    UNION ALL
+    SELECT person_id, kind, millis
+    FROM tracked JOIN accounts ON kind = 'email' AND identity = user_email
+),
+{sessions_of("activity", "person_id")}
+SELECT person_id, session_id, epoch_ms(min(millis)) AS session_start,
+    epoch_ms(max(millis)) AS session_end, count(*) FILTER (kind = 'id') AS num_requests,
+    count(*) FILTER (kind = 'email') AS num_events
+FROM activity_in_sessions GROUP BY ALL
+"""

@@ -17,7 +17,7 @@ from gleanery.operators.joins import join_on_keys
 from gleanery.operators.profile import profile_fields
 from gleanery.operators.sampling import sample_by_key
 from gleanery.operators.trends import trending
-from gleanery.sources.datasets import is_parquet, load, table, table_path
+from gleanery.sources.datasets import is_parquet, load, locate, table
 from gleanery.sources.inference import read_undeclared_json
 from gleanery.sources.sinks import write_json_lines, write_outputs
 from gleanery.storage.scratch import fresh_folder, materialize
@@ -109,12 +109,13 @@ def run_trial_samples(
 
 def post_field_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Run the profile job on the posts and return one row per field."""
-    return run_field_profile(spark, table_path(folder, "posts"), fresh_folder(spark, "profile"))
+    return run_field_profile(spark, locate(spark, folder, "posts"), fresh_folder(spark, "profile"))
 
 
 def post_trial_samples(spark: SparkSession, folder: str) -> DataFrame:
     """Write the trial samples and return the ids in each, with their number of copies."""
-    samples = run_trial_samples(spark, table_path(folder, "posts"), fresh_folder(spark, "samples"))
+    output = fresh_folder(spark, "samples")
+    samples = run_trial_samples(spark, locate(spark, folder, "posts"), output)
     return samples.groupBy("sample_name", "id_str").agg(F.count("*").alias("copies"))
 
 

@@ -15,7 +15,7 @@ from gleanery.operators.frequencies import word_totals
 from gleanery.operators.ranking import totals_with_top_k
 from gleanery.operators.sessions import SESSION_GAP, transitions
 from gleanery.operators.sketches import frequent_items
-from gleanery.sources.datasets import load, table, table_path
+from gleanery.sources.datasets import load, locate, table
 from gleanery.sources.sinks import write_outputs
 from gleanery.storage.scratch import fresh_folder, materialize
 
@@ -113,7 +113,7 @@ def run_search_stats(
 
 def search_stats_by_age(spark: SparkSession, folder: str) -> DataFrame:
     """Run the search job and return each age group's searches and mean word length."""
-    inputs = table_path(folder, "searches"), table_path(folder, "search_users")
+    inputs = locate(spark, folder, "searches"), locate(spark, folder, "search_users")
     return run_search_stats(spark, *inputs, fresh_folder(spark, "search-stats"))
 
 

@@ -18,7 +18,7 @@ from gleanery.operators.frequencies import strongest_association_first, word_ass
 from gleanery.operators.ranking import top_k
 from gleanery.plans.posts import city_posts
 from gleanery.plans.vocabulary import MIN_FREQUENCY, MIN_WORD_LENGTH
-from gleanery.sources.datasets import lexicon_table, load, load_lexicon, table, table_path
+from gleanery.sources.datasets import lexicon_table, load, load_lexicon, locate, table
 from gleanery.sources.sinks import write_outputs, write_routed
 from gleanery.storage.scratch import fresh_folder, materialize
 
@@ -114,7 +114,7 @@ def run_sentiment_split(
 
 
 def _run_on_tables(spark: SparkSession, folder: str, compat: bool = False) -> DataFrame:
-    inputs = table_path(folder, "posts"), table_path(folder, "lexicon")
+    inputs = locate(spark, folder, "posts"), locate(spark, folder, "lexicon")
     return run_sentiment_words(spark, *inputs, fresh_folder(spark, "sentiment"), compat=compat)
 
 
@@ -130,7 +130,7 @@ def sentiment_word_associations_compat(spark: SparkSession, folder: str) -> Data
 
 def post_sentiment_split(spark: SparkSession, folder: str) -> DataFrame:
     """Route the posts by sentiment and return the contents of both folders."""
-    inputs = table_path(folder, "posts"), table_path(folder, "lexicon")
+    inputs = locate(spark, folder, "posts"), locate(spark, folder, "lexicon")
     return run_sentiment_split(spark, *inputs, fresh_folder(spark, "sentiment-split"))
 
 

@@ -11,7 +11,7 @@ from gleanery.functions.text import list_items
 from gleanery.operators.graphs import shortest_hops
 from gleanery.operators.joins import attach_totals
 from gleanery.operators.ranking import best_per_group, top_k
-from gleanery.sources.datasets import load, table, table_path
+from gleanery.sources.datasets import load, locate, table
 from gleanery.sources.sinks import write_outputs
 from gleanery.storage.scratch import fresh_folder, materialize
 
@@ -89,13 +89,13 @@ def run_densest_songs(
 def hottest_song_by_decade(spark: SparkSession, folder: str) -> DataFrame:
     """Run the hottest songs job and return one song per decade."""
     output = fresh_folder(spark, "hottest-songs")
-    return run_hottest_songs(spark, table_path(folder, "songs"), output)
+    return run_hottest_songs(spark, locate(spark, folder, "songs"), output)
 
 
 def densest_songs(spark: SparkSession, folder: str) -> DataFrame:
     """Run the densest songs job and return its 50 songs."""
     output = fresh_folder(spark, "densest-songs")
-    return run_densest_songs(spark, table_path(folder, "songs"), output)
+    return run_densest_songs(spark, locate(spark, folder, "songs"), output)
 
 
 def top_terms_by_decade(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ from gleanery.operators.frequencies import strongest_association_first, word_ass
 from gleanery.operators.ranking import match_rate, top_k
 from gleanery.plans.posts import city_posts
 from gleanery.plans.vocabulary import MIN_FREQUENCY_FOR_SMALL_SUBSETS, MIN_WORD_LENGTH
-from gleanery.sources.datasets import lexicon_table, load, load_lexicon, table, table_path
+from gleanery.sources.datasets import lexicon_table, load, load_lexicon, locate, table
 from gleanery.sources.sinks import write_outputs
 from gleanery.storage.scratch import fresh_folder, materialize
 
@@ -69,7 +69,7 @@ def run_topic_share(
 
 
 def _run_on_tables(spark: SparkSession, folder: str, compat: bool = False) -> DataFrame:
-    inputs = table_path(folder, "posts"), table_path(folder, "lexicon")
+    inputs = locate(spark, folder, "posts"), locate(spark, folder, "lexicon")
     return run_topic_share(spark, *inputs, fresh_folder(spark, "topic-share"), compat=compat)
 
 

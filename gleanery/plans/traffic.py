@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.functions.numbers import percent
-from gleanery.functions.times import slice_start, utc_date
+from gleanery.functions.times import slice_start, time_slice, utc_date
 from gleanery.functions.web import IMAGE_EXTENSIONS, is_image
 from gleanery.operators import sessions
 from gleanery.operators.ranking import ranked_lists, totals_with_top_k
 from gleanery.operators.sessions import SESSION_GAP
-from gleanery.operators.sketches import distinct_sketch, trailing_distinct
+from gleanery.operators.sketches import distinct_estimate, distinct_sketch, trailing_distinct
 from gleanery.sources.access_log import parse_access_log, read_numbered_log_lines, valid_requests
-from gleanery.sources.datasets import is_parquet, load, table, table_path
+from gleanery.sources.datasets import is_parquet, load, locate, table
 from gleanery.sources.sinks import write_outputs, write_parquet, write_routed
 from gleanery.storage.scratch import fresh_folder, materialize
 
@@ -109,6 +109,30 @@ def error_rates(requests: DataFrame) -> DataFrame:
     )
 
 
+def sleepless_clients(requests: DataFrame, min_hours: int = 20) -> DataFrame:
+    """Find the addresses that on some UTC day made requests in ``min_hours`` different hours.
+
+    People sleep, so these are robots, monitors or proxies. Each comes with its number of such days
+    and its share of all requests, which shows how far it distorts the other reports.
+    """
+    time = F.col("request_time")
+    hour = F.pmod(time_slice(time, timedelta(hours=1)), F.lit(24))
+    # One bit per hour of the day gives the distinct hours without a shuffle of their own.
+    hours = F.bit_count(F.bit_or(F.pow(2, hour).cast("int")))
+    days = requests.groupBy("addr", utc_date(time)).agg(
+        F.count("*").alias("requests"), hours.alias("hours")
+    )
+    clients = materialize(
+        days.groupBy("addr").agg(
+            F.count("*").alias("active_days"),
+            F.count_if(F.col("hours") >= min_hours).alias("sleepless_days"),
+            F.sum("requests").alias("num_requests"),
+        )
+    )
+    share = F.col("num_requests") / clients.agg(F.sum("num_requests")).scalar()
+    return clients.where("sleepless_days > 0").withColumn("share", share)
+
+
 def visitor_summaries(requests: DataFrame) -> DataFrame:
     """Summarise each UTC day as its number of requests and a sketch of its ``addresses``."""
     return requests.groupBy(utc_date(F.col("request_time")).alias("day")).agg(
@@ -119,7 +143,7 @@ def visitor_summaries(requests: DataFrame) -> DataFrame:
 def visitor_estimates(summaries: DataFrame) -> DataFrame:
     """Estimate the visitors of each day and of the week up to it, from daily summaries alone."""
     return trailing_distinct(summaries, "day", "addresses", 7, "visitors_7d").select(
-        "day", "num_requests", F.hll_sketch_estimate("addresses").alias("visitors"), "visitors_7d"
+        "day", "num_requests", distinct_estimate("addresses").alias("visitors"), "visitors_7d"
     )
 
 
@@ -168,7 +192,7 @@ def run_daily_visitors(spark: SparkSession, input_path: str, output_path: str) -
 
 def _run_on_tables(spark: SparkSession, folder: str, **settings: Any) -> DataFrame:
     output = fresh_folder(spark, "daily-traffic")
-    return run_daily_traffic(spark, table_path(folder, "access_log"), output, **settings)
+    return run_daily_traffic(spark, locate(spark, folder, "access_log"), output, **settings)
 
 
 def daily_top_resources(spark: SparkSession, folder: str) -> DataFrame:
@@ -189,13 +213,14 @@ def daily_top_resources_compat(spark: SparkSession, folder: str) -> DataFrame:
 def access_log_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load the access log and return every line's fields, from the table and the quarantine."""
     output = fresh_folder(spark, "access-log")
-    return run_access_log_load(spark, table_path(folder, "access_log"), output).drop("line", "kind")
+    lines = run_access_log_load(spark, locate(spark, folder, "access_log"), output)
+    return lines.drop("line", "kind")
 
 
 def approx_daily_visitors(spark: SparkSession, folder: str) -> DataFrame:
     """Run the visitors job and return the estimates for each day and trailing week."""
     output = fresh_folder(spark, "daily-visitors")
-    return run_daily_visitors(spark, table_path(folder, "access_log"), output)
+    return run_daily_visitors(spark, locate(spark, folder, "access_log"), output)
 
 
 def site_visits(spark: SparkSession, folder: str) -> DataFrame:
@@ -211,3 +236,8 @@ def next_resources(spark: SparkSession, folder: str) -> DataFrame:
 def hourly_error_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Report the share of failed requests in each hour."""
     return error_rates(valid_requests(table(spark, folder, "access_log")))
+
+
+def automated_clients(spark: SparkSession, folder: str) -> DataFrame:
+    """List the addresses that are active at all hours, with their share of the traffic."""
+    return sleepless_clients(valid_requests(table(spark, folder, "access_log")))

@@ -100,6 +100,17 @@ SELECT hour, sum(asked)::BIGINT AS num_requests, sum(failed)::BIGINT AS errors,
 FROM resources GROUP BY hour
 """
 
+AUTOMATED_CLIENTS = f"""
+WITH {REQUESTS},
+days AS (
+    SELECT addr, count(*) AS asked, count(DISTINCT hour(request_time)) AS busy_hours
+    FROM requests GROUP BY addr, request_time::DATE
+)
+SELECT addr, count(*) AS active_days, count(*) FILTER (busy_hours >= 20) AS sleepless_days,
+    sum(asked)::BIGINT AS num_requests, num_requests / (SELECT count(*) FROM requests) AS share
+FROM days GROUP BY addr HAVING sleepless_days > 0
+"""
+
 EXACT_DAILY_VISITORS = f"""
 WITH {REQUESTS},
 days AS (SELECT request_time::DATE AS day, addr FROM requests)

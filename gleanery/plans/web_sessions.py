@@ -8,11 +8,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gleanery.functions.numbers import percent
-from gleanery.functions.times import from_epoch_seconds, iso_text, parse_iso_time
+from gleanery.functions.times import from_epoch_seconds, iso_text, parse_iso_time, utc_date
 from gleanery.operators import sessions
 from gleanery.operators.columns import compute_once
 from gleanery.operators.intervals import Intervals, overlap_join
@@ -20,7 +20,7 @@ from gleanery.operators.ranking import latest_per_key
 from gleanery.operators.sessions import SESSION_GAP, Measure
 from gleanery.sources import schemas
 from gleanery.sources.app_log import log_payloads
-from gleanery.sources.datasets import load, table, table_path
+from gleanery.sources.datasets import load, locate, table
 from gleanery.sources.sinks import write_outputs
 from gleanery.storage.scratch import fresh_folder, materialize
 
@@ -137,6 +137,26 @@ def entries_and_exits(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFr
     return counts.withColumn("exit_pct", percent(F.col("exits"), F.col("num_events")))
 
 
+def weekly_retention(events: DataFrame) -> DataFrame:
+    """Group users by the week of their first event, and count who is active in each later week.
+
+    Weeks start on Monday, in UTC.
+    """
+    week = F.trunc(utc_date(F.col("event_time")), "week").alias("week")
+    # A user has one row per active week here, so the calendar bounds the window.
+    first_week = F.min("week").over(Window.partitionBy("user_email"))
+    active = (
+        events.select("user_email", week)
+        .distinct()
+        .withColumn("cohort_week", first_week)
+        .withColumn("week_no", (F.datediff("week", "cohort_week") / 7).cast("int"))
+        .groupBy("cohort_week", "week_no")
+        .agg(F.count("*").alias("active_users"))
+    )
+    cohort_size = F.max("active_users").over(Window.partitionBy("cohort_week"))
+    return active.withColumn("retained_pct", percent(F.col("active_users"), cohort_size))
+
+
 def users_left_on_error(
     requests: DataFrame, links: DataFrame, gap: timedelta = SESSION_GAP
 ) -> DataFrame:
@@ -179,7 +199,7 @@ def run_last_web_action(
 
 
 def _run_on_tables(spark: SparkSession, folder: str, compat: bool = False) -> DataFrame:
-    inputs = (table_path(folder, name) for name in ("app_log", "user_events", "id_map"))
+    inputs = (locate(spark, folder, name) for name in ("app_log", "user_events", "id_map"))
     return run_last_web_action(spark, *inputs, fresh_folder(spark, "last-actions"), compat=compat)
 
 
@@ -227,3 +247,8 @@ def sessions_ending_in_error(spark: SparkSession, folder: str) -> DataFrame:
     """Find the users whose last web session ended with an error."""
     requests = user_requests(table(spark, folder, "app_log"))
     return users_left_on_error(requests, identity_links(table(spark, folder, "id_map")))
+
+
+def weekly_user_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Find how many of each week's new users come back in the following weeks."""
+    return weekly_retention(tracked_events(table(spark, folder, "user_events")))

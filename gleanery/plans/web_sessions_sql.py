@@ -17,13 +17,15 @@ payloads AS (
         body ->> 'PATH_INFO' AS path,
         CASE WHEN regexp_full_match(body ->> 'timestamp', '{_ISO_TIME}')
             THEN epoch_us(try_cast(
-                regexp_replace(body ->> 'timestamp', '(T[0-9:.]+)$', '\\1Z') AS TIMESTAMPTZ)) // 1000
+                regexp_replace(body ->> 'timestamp', '(T[0-9:.]+)$', '\\1Z') AS TIMESTAMPTZ
+            )) // 1000
         END AS millis
     FROM objects
 )"""
 
 
-def _sessions(source: str, key: str) -> str:
+def sessions_of(source: str, key: str) -> str:
+    """Define ``<source>_in_sessions`` and ``<source>_bounds`` over a table with ``millis``."""
     return f"""
 {source}_in_sessions AS (
     SELECT *, count(*) FILTER (pause IS NULL OR pause > 1800000)
@@ -42,7 +44,7 @@ requests AS (
     SELECT DISTINCT log_id, severity, user_id, path, millis FROM payloads
     WHERE user_id IS NOT NULL AND millis IS NOT NULL
 ),
-{_sessions("requests", "user_id")}"""
+{sessions_of("requests", "user_id")}"""
 
 TRACKED_SESSIONS = f"""
 tracked AS (
@@ -50,7 +52,7 @@ tracked AS (
         strftime(epoch_ms(_t * 1000), '%Y-%m-%dT%H:%M:%S.%gZ') AS iso_time
     FROM user_events WHERE contains(_p, '@') AND _n IS NOT NULL AND _t IS NOT NULL
 ),
-{_sessions("tracked", "user_email")}"""
+{sessions_of("tracked", "user_email")}"""
 
 
 def _overlaps(equal_starts: bool) -> str:
@@ -117,3 +119,15 @@ FROM requests_in_sessions JOIN requests_bounds USING (user_id, session_id)
 QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY millis DESC, log_id DESC) = 1
     AND severity = 'Error'
 """
+
+WEEKLY_USER_RETENTION = f"""
+WITH {TRACKED_SESSIONS},
+weeks AS (SELECT user_email, date_trunc('week', epoch_ms(millis))::DATE AS week FROM tracked),
+cohorts AS (
+    SELECT user_email, min(week) AS cohort_week, count(*) OVER (PARTITION BY min(week)) AS size
+    FROM weeks GROUP BY user_email
+)
+SELECT cohort_week, ((week - cohort_week) // 7)::INT AS week_no,
+    count(DISTINCT user_email) AS active_users, 100 * active_users / max(size) AS retained_pct
+FROM weeks JOIN cohorts USING (user_email) GROUP BY cohort_week, week_no
+"""

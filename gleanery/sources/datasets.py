@@ -112,19 +112,20 @@ def load_lexicon(spark: SparkSession, location: str) -> Lexicon:
     return Lexicon.from_table(load(spark, "lexicon", location))
 
 
-def table_path(folder: str, name: str) -> str:
-    """Return the location of a dataset in a folder of Parquet tables."""
-    return f"{folder}/{name}.parquet"
+def locate(spark: SparkSession, folder: str, name: str) -> str:
+    """Find a dataset in a folder: either the raw files in ``<name>``, or ``<name>.parquet``."""
+    raw = f"{folder}/{name}"
+    return raw if files.exists(spark, raw) else f"{raw}.parquet"
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a dataset from a folder of Parquet tables."""
-    return load(spark, name, table_path(folder, name))
+    """Read a dataset from a folder of datasets."""
+    return load(spark, name, locate(spark, folder, name))
 
 
 def lexicon_table(spark: SparkSession, folder: str) -> Lexicon:
-    """Read the word lists from a folder of Parquet tables."""
-    return load_lexicon(spark, table_path(folder, "lexicon"))
+    """Read the word lists from a folder of datasets."""
+    return load_lexicon(spark, locate(spark, folder, "lexicon"))
 
 
 def is_parquet(spark: SparkSession, location: str) -> bool:

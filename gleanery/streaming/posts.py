@@ -16,7 +16,7 @@ from gleanery.plans.posts import city_posts
 from gleanery.plans.sentiment import mood
 from gleanery.sources.datasets import load_lexicon, load_stream
 from gleanery.storage.store import Table, TableStore, Transaction, by_leading_digits
-from gleanery.streaming.runner import stream_into
+from gleanery.streaming.runner import stream_into, stream_periods_into
 
 # Which posts are in which tally of a state: ``posts``, and also ``hits`` if any copy is on topic.
 COUNTED_POSTS = Table(
@@ -83,12 +83,8 @@ def run_mood_stream(
     interval: str | None = None,
 ) -> DataFrame:
     """Follow the mood of arriving posts over one-hour windows that advance every 15 minutes."""
-
-    def store_windows(transaction: Transaction, windows: DataFrame) -> None:
-        transaction.upsert(MOOD_WINDOWS, windows, ["window_start"])
-
     store = TableStore(spark, store_path)
     posts = load_stream(spark, "posts", input_path, files_per_batch)
     windows = sliding_mood(posts, load_lexicon(spark, lexicon_path))
-    stream_into(store, windows, store_windows, interval)
+    stream_periods_into(store, windows, MOOD_WINDOWS, "window_start", interval)
     return store.read(MOOD_WINDOWS)

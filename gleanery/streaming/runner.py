@@ -6,7 +6,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from gleanery.storage.store import Batch, TableStore, Transaction
+from gleanery.session import session_settings
+from gleanery.storage.store import Batch, Table, TableStore, Transaction
 
 
 def stream_into(
@@ -14,6 +15,7 @@ def stream_into(
     stream: DataFrame,
     change: Callable[[Transaction, DataFrame], object],
     interval: str | None = None,
+    state_partitions: int | None = None,
 ) -> None:
     """Apply each batch of a stream to the store with ``change``, as one transaction.
 
@@ -30,14 +32,32 @@ def stream_into(
             rows.write.format("noop").mode("append").save()
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    query = (
+    writer = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{store.location}/_progress")
         .foreachBatch(apply)
         .trigger(**trigger)
-        .start()
     )
+    # A stream takes its own copy of the settings when it starts.
+    settings = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
+    with session_settings(stream.sparkSession, settings):
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def stream_periods_into(
+    store: TableStore, periods: DataFrame, table: Table, key: str, interval: str | None = None
+) -> None:
+    """Keep a table equal to a streaming aggregate that has one row per period of time.
+
+    Each task sums its own rows before the shuffle, so the state is a row per period whatever the
+    volume, and a few partitions hold it. Every further one would cost files in every batch.
+    """
+
+    def upsert(transaction: Transaction, changed: DataFrame) -> None:
+        transaction.upsert(table, changed, [key])
+
+    stream_into(store, periods, upsert, interval, state_partitions=4)

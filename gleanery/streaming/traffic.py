@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gleanery.plans.traffic import content_requests, traffic_by
 from gleanery.sources.datasets import load_stream
-from gleanery.storage.store import Table, TableStore, Transaction
-from gleanery.streaming.runner import stream_into
+from gleanery.storage.store import Table, TableStore
+from gleanery.streaming.runner import stream_periods_into
 
 DAILY_TRAFFIC = Table("daily_traffic", "day DATE, num_requests BIGINT, num_bytes BIGINT")
 
@@ -20,11 +20,8 @@ def run_traffic_stream(
     interval: str | None = None,
 ) -> DataFrame:
     """Keep each day's non-image requests and bytes current as access logs arrive."""
-
-    def store_days(transaction: Transaction, days: DataFrame) -> None:
-        transaction.upsert(DAILY_TRAFFIC, days, ["day"])
-
     store = TableStore(spark, store_path)
     lines = load_stream(spark, "access_log", input_path, files_per_batch)
-    stream_into(store, traffic_by(content_requests(lines), "day"), store_days, interval)
+    days = traffic_by(content_requests(lines), "day")
+    stream_periods_into(store, days, DAILY_TRAFFIC, "day", interval)
     return store.read(DAILY_TRAFFIC)

@@ -16,6 +16,9 @@ def spark() -> SparkSession:
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
+        # The tests make many tiny tasks and files, which need no large pages and no checksums.
+        "spark.buffer.pageSize": "1m",
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         # No result may depend on the session's zone, so the tests run in an unusual one.
         "spark.sql.session.timeZone": "America/St_Johns",
     }

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable
 from datetime import datetime, timezone
+from functools import partial
 from pathlib import Path
 from typing import Any
 
 import duckdb
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from gleanery.concurrency import run_together
+
 
 def data_folder(name: str) -> str:
     """Return one of the folders of sample tables under ``TEST_DATA_DIR``."""
@@ -74,6 +76,17 @@ def assert_matches_sql(frame: DataFrame, sql: str, folder: str) -> int:
     return len(rows)
 
 
+def assert_query_matches_sql(
+    spark: SparkSession, query: Callable[..., DataFrame], sql: str, folders: list[str]
+) -> list[int]:
+    """Check a query on several folders of tables at once, and return its row count on each."""
+
+    def check(folder: str) -> int:
+        return assert_matches_sql(query(spark, folder), sql, folder)
+
+    return run_together(spark, [partial(check, folder) for folder in folders])
+
+
 def evaluate(spark: SparkSession, expression: Column, values: list, kind: str = "string") -> list:
     """Evaluate an expression of the column ``x`` for each value, in order."""
     rows = spark.createDataFrame([(value,) for value in values], f"x {kind}")
@@ -109,16 +122,3 @@ def final_plan(frame: DataFrame) -> list[str]:
             for inputs in (step.children(), step.subqueries()):
                 pending += [inputs.apply(index) for index in range(inputs.size())]
     return steps
-
-
-@contextmanager
-def session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name) for name in values}
-    try:
-        for name, value in values.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)

@@ -9,7 +9,7 @@ import pkgutil
 import pytest
 
 from gleanery import plans
-from tests.support import assert_matches_sql, data_folder
+from tests.support import assert_query_matches_sql, data_folder
 
 
 def _queries_with_sql() -> list:
@@ -27,20 +27,8 @@ def _queries_with_sql() -> list:
     return pairs
 
 
-each_query = pytest.mark.parametrize(("query", "sql"), _queries_with_sql())
-
-
-@each_query
-def test_sample_tables(spark, query, sql):
-    folder = data_folder("sf0.01")
-    assert assert_matches_sql(query(spark, folder), sql, folder) > 0
-
-
-@each_query
-def test_awkward_tables(spark, awkward_folder, query, sql):
-    assert assert_matches_sql(query(spark, awkward_folder), sql, awkward_folder) > 0
-
-
-@each_query
-def test_empty_tables(spark, empty_folder, query, sql):
-    assert_matches_sql(query(spark, empty_folder), sql, empty_folder)
+@pytest.mark.parametrize(("query", "sql"), _queries_with_sql())
+def test_sample_awkward_and_empty_tables(spark, awkward_folder, empty_folder, query, sql):
+    folders = [data_folder("sf0.01"), awkward_folder, empty_folder]
+    sample_rows, awkward_rows, _ = assert_query_matches_sql(spark, query, sql, folders)
+    assert sample_rows > 0 and awkward_rows > 0

@@ -4,8 +4,16 @@ from __future__ import annotations
 
 import pytest
 
-from gleanery.plans import books, books_sql, flights, flights_sql, searches, searches_sql
-from gleanery.plans import traffic, traffic_sql
+from gleanery.plans import (
+    books,
+    books_sql,
+    flights,
+    flights_sql,
+    searches,
+    searches_sql,
+    traffic,
+    traffic_sql,
+)
 from tests.support import assert_matches_sql, data_folder, rows_of, run_sql
 
 

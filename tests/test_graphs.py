@@ -60,8 +60,8 @@ def test_components_of_a_long_chain_a_hub_and_small_parts(spark):
         *([(f"p{n}", f"q{n}")] * 2 for n in range(20)),
     ]
     edges = [edge for part in parts for edge in part]
-    members = {}
-    for node, component in rows_of(graphs.connected_components(spark.createDataFrame(edges, EDGES))):
+    labels, members = graphs.connected_components(spark.createDataFrame(edges, EDGES)), {}
+    for node, component in rows_of(labels):
         members.setdefault(component, []).append(node)
     expected = ({node for edge in part for node in edge} for part in parts)
     assert sorted(map(sorted, members.values())) == sorted(map(sorted, expected))

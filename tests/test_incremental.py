@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gleanery.incremental import flights, posts, sessions, traffic, word_counts
 from gleanery.plans import crawl
 from gleanery.plans.flights import carrier_delays
-from gleanery.sources.datasets import table, table_path
+from gleanery.sources.datasets import locate, table
 from gleanery.storage.store import Batch, TableStore
 from tests.support import assert_rows, read_lines, rows_of
 
@@ -47,7 +47,7 @@ def test_a_new_crawl_refreshes_trends_and_leaves_other_months(spark, awkward_fol
     def merge(source, name):
         return word_counts.run_word_counts_merge(spark, source, store.location, output, name)
 
-    merge(table_path(awkward_folder, "crawl"), "first")
+    merge(locate(spark, awkward_folder, "crawl"), "first")
     other_months = store.snapshot().folders(word_counts.WORD_COUNTS, [201301, 201303])
     merge(f"{tmp_path}/late", "late")
     trends = merge(f"{tmp_path}/late", "late")

@@ -12,7 +12,7 @@ from gleanery.parameters import ParameterError, bind_settings, job_parameters, p
 from gleanery.plans import all_reports, posts, traffic
 from gleanery.plans.books import run_dictionary
 from gleanery.sources import schemas
-from gleanery.sources.datasets import load, table, table_path
+from gleanery.sources.datasets import load, locate, table
 from tests.awkward_tables import write_awkward_tables
 from tests.support import assert_rows, data_folder, read_lines, rows_of
 
@@ -74,7 +74,8 @@ def test_carrier_delays(run):
 
 
 def test_dictionary_rerun_with_a_file_and_an_override(run, tmp_path):
-    counts = "Tea\t1995\t2\t9\ntea\t1999\t1\npot\t1990\t1\npot\t2000\t7\nnew\t2005\t3\nb2\t1995\t1\n"
+    counts = "Tea\t1995\t2\t9\ntea\t1999\t1\npot\t1990\t1\n"
+    counts += "pot\t2000\t7\nnew\t2005\t3\nb2\t1995\t1\n"
     assert read_lines(run("dictionary", input_path=counts) / "dictionary") == [["new", "3", "1.0"]]
     (tmp_path / "years").write_text("START_YEAR=1990\nEND_YEAR=2008")
     out = run("dictionary", "-f", f"{tmp_path}/years", input_path=counts, end_year=1999)
@@ -129,7 +130,8 @@ def test_trending_words(run):
         response = f"HTTP/1.1 200 OK\r\n\r\n<p>{text}</p><p>brief</p>"
         return f"http://n.example/{date}/ 192.0.2.1 2013 text/html {len(response)}\n{response}\n"
 
-    archive = record("20130101", "storm storm storm quiet") + record("2012/12/01", "quiet quiet storm")
+    archive = record("20130101", "storm storm storm quiet")
+    archive += record("2012/12/01", "quiet quiet storm")
     out = run("trending-words", input_path=archive, min_paragraph_words=2)
     assert read_lines(out / "trending_words") == [
         ["2012-12", '["quiet","storm"]'],
@@ -171,7 +173,8 @@ def test_weekly_visitors_come_from_the_stored_summaries(spark, run):
 
 def test_last_web_action(run):
     log = "".join(
-        f'{n}\t\t\t\t\thit{{"user_id"\t"7", "timestamp"\t"1970-01-01T00:0{n}:00Z"}}\n' for n in (1, 5)
+        f'{n}\t\t\t\t\thit{{"user_id"\t"7", "timestamp"\t"1970-01-01T00:0{n}:00Z"}}\n'
+        for n in (1, 5)
     )
     moments = {"opened": 120, "saved": 400, "later": 9000}
     tracked = json_lines(*({"_p": "a@x.example", "_n": n, "_t": t} for n, t in moments.items()))
@@ -182,16 +185,27 @@ def test_last_web_action(run):
 
 
 def test_field_profile_of_undeclared_json(run):
-    out = run("field-profile", input_path=json_lines({"a": {"b": "1"}, "A": "x"}, {"a": {"b": "2"}}))
+    records = json_lines({"a": {"b": "1"}, "A": "x"}, {"a": {"b": "2"}})
+    out = run("field-profile", input_path=records)
     assert read_lines(out / "field_profile") == [
         ["A", "1", "1", "1", "text"],
         ["a.b", "2", "0", "2", "integer"],
     ]
 
 
+def test_any_query_runs_on_a_folder_of_raw_files(spark, run, tmp_path):
+    (tmp_path / "access_log").mkdir()
+    (tmp_path / "access_log" / "web.log").write_text(ACCESS_LOG)
+    out = run("query", "-p", f"INPUT_PATH={tmp_path}", name="plans.traffic.site_visits")
+    visits = spark.read.parquet(f"{out}/site_visits")
+    assert rows_of(visits.select("addr", "num_requests", "entry_uri")) == [("h", 3, "/")]
+    with pytest.raises(SystemExit):
+        run("query", "-p", f"INPUT_PATH={tmp_path}", name="plans.traffic.visits")
+
+
 def test_samples_hold_whole_posts_that_the_jobs_can_read(spark, tmp_path):
     folder = data_folder("sf0.01")
-    posts.run_trial_samples(spark, table_path(folder, "posts"), str(tmp_path))
+    posts.run_trial_samples(spark, locate(spark, folder, "posts"), str(tmp_path))
     medium, small = (load(spark, "posts", f"{tmp_path}/{name}") for name in ("medium", "small"))
     assert 0 < small.count() < medium.count()
     assert_rows(medium, table(spark, folder, "posts").join(medium, "id_str", "left_semi"))

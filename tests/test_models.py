@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from gleanery.models import article_topics, flights, lexicon, searchers, sentiment, songs
 from gleanery.models.classifiers import class_chances
 from gleanery.plans.flights import flight_delays
+from gleanery.plans.searches import attributed_searches
 from gleanery.sources.datasets import lexicon_table, table
 from tests.support import assert_rows, data_folder, rows_of
 
@@ -90,6 +91,13 @@ def test_queries_tell_ages_without_the_held_out_ones(spark):
     assert_rows(blind.drop("age"), estimates.drop("age"))
 
 
+def test_estimated_ages_bring_every_search_into_the_report_once(spark, awkward_folder):
+    report = searchers.search_stats_by_estimated_age(spark, awkward_folder).toPandas()
+    queries = attributed_searches(table(spark, awkward_folder, "searches"))
+    assert report.num_searches.sum() == queries.count()
+    assert report.age_bucket.str.fullmatch(r"[1-9]0 - [1-9]9").all()
+
+
 def test_sound_tells_years_without_the_held_out_ones(spark):
     tracks = table(spark, data_folder("sf0.01"), "songs")
     estimates = songs.estimate_years(tracks)
@@ -121,7 +129,7 @@ def test_clusters_are_tight_and_settled(spark, scale):
 
 
 def test_equal_songs_share_a_cluster(spark):
-    schema = "track_id string, tempo double, duration double, loudness string, segments_start string"
+    schema = ["track_id", "tempo", "duration", "loudness", "segments_start"]
     tracks = spark.createDataFrame([(f"t{n}", 0.1, 3.0, "-7.3", "1,2") for n in range(7)], schema)
     assert rows_of(songs.sound_clusters(tracks).groupBy("cluster").count()) == [(0, 7)]
 

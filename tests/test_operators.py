@@ -13,7 +13,7 @@ from gleanery.operators.baselines import Baseline, baseline_adjusted_mean
 from gleanery.operators.profile import profile_fields
 from gleanery.operators.quantiles import integer_quantiles
 from gleanery.operators.sampling import sample_by_key
-from gleanery.operators.sketches import frequent_items
+from gleanery.operators.sketches import distinct_estimate, distinct_sketch, frequent_items
 from tests.support import assert_rows, rows_of
 
 
@@ -109,6 +109,14 @@ def test_quantiles_are_exact_across_blocks(spark):
     )
 
 
+def test_distinct_estimates_ignore_repeats_and_partitioning(spark):
+    def estimate(copies, partitions):
+        values = spark.range(50_000 * copies, numPartitions=partitions)
+        return values.agg(distinct_estimate(distinct_sketch(F.col("id") % 50_000))).first()[0]
+
+    assert estimate(1, 1) == estimate(2, 5) == pytest.approx(50_000, rel=0.03)
+
+
 def test_frequent_items_among_far_more_values_than_are_tracked(spark):
     total, error = 300_000, 0.0025
     slot = F.col("id") % 1000

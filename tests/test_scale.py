@@ -9,9 +9,20 @@ from pyspark.sql import functions as F
 
 from gleanery.operators import ranking, sessions
 from gleanery.operators.frequencies import word_frequencies
-from gleanery.plans import books, crawl, flights, posts, searches, sentiment, songs, traffic
-from gleanery.plans import vocabulary, web_sessions
-from tests.support import data_folder, final_plan, session_settings
+from gleanery.plans import (
+    books,
+    crawl,
+    flights,
+    posts,
+    searches,
+    sentiment,
+    songs,
+    traffic,
+    vocabulary,
+    web_sessions,
+)
+from gleanery.session import session_settings
+from tests.support import data_folder, final_plan
 
 # Nothing is broadcast and a few kilobytes count as a hot partition, as gigabytes would at scale.
 AS_IF_LARGE = {

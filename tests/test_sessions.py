@@ -20,8 +20,8 @@ GAP = timedelta(seconds=GAP_SECONDS)
 
 def random_events(seed: int) -> list[tuple[str, int, str]]:
     random = Random(seed)
-    keys = ["robot"] * 6 + ["a", "a", "b"]
-    return [(random.choice(keys), random.randint(-500, 500), random.choice("xyz")) for _ in range(450)]
+    keys = random.choices(["robot", "a", "b"], weights=[6, 2, 1], k=450)
+    return [(key, random.randint(-500, 500), random.choice("xyz")) for key in keys]
 
 
 def as_frame(spark, events):

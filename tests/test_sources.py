@@ -10,6 +10,7 @@ from datetime import datetime
 import pytest
 from pyspark.errors import PythonException
 
+from gleanery.session import session_settings
 from gleanery.sources import schemas, sinks
 from gleanery.sources.access_log import parse_access_log, read_numbered_log_lines
 from gleanery.sources.app_log import log_payloads, read_app_log
@@ -17,7 +18,7 @@ from gleanery.sources.arc import read_arc
 from gleanery.sources.datasets import load, spread
 from gleanery.sources.inference import infer_json_fields
 from gleanery.sources.text_files import read_csv, read_tsv
-from tests.support import assert_rows, read_lines, rows_of, session_settings
+from tests.support import assert_rows, read_lines, rows_of
 
 ARC_DESCRIPTION = b"filedesc://a.arc 0.0.0.0 20130101000000 text/plain 9\n1 0 test\n\n"
 
@@ -168,9 +169,8 @@ def test_a_rerun_replaces_finished_and_half_written_output(spark, tmp_path):
 
 def test_a_rerun_leaves_no_route_of_the_earlier_one(spark, tmp_path):
     rows = spark.createDataFrame([("up", 1), ("down", 2)], "side string, n int")
-    assert_rows(sinks.write_routed(rows, f"{tmp_path}/out", "side"), rows)
-    assert rows_of(sinks.write_routed(rows.where("n = 1"), f"{tmp_path}/out", "side")) == [("up", 1)]
-    assert sinks.write_routed(rows.where("n = 0"), f"{tmp_path}/out", "side").isEmpty()
+    for chosen in (rows, rows.where("n = 1"), rows.where("n = 0")):
+        assert_rows(sinks.write_routed(chosen, f"{tmp_path}/out", "side"), chosen)
 
 
 def test_a_folder_with_other_files_is_never_cleared(spark, tmp_path):

@@ -17,7 +17,7 @@ from gleanery.operators.sessions import count_as, session_bounds
 from gleanery.plans import web_sessions
 from gleanery.plans.posts import city_posts
 from gleanery.plans.traffic import content_requests, traffic_by
-from gleanery.sources.datasets import lexicon_table, table, table_path
+from gleanery.sources.datasets import lexicon_table, locate, table
 from gleanery.storage.store import Transaction
 from gleanery.streaming import errors, events, posts, traffic
 from tests.support import assert_rows, rows_of
@@ -39,8 +39,8 @@ def run_with_stops(spark, awkward_folder, tmp_path, monkeypatch) -> Callable[...
 
     def location(name: str) -> str:
         if name not in STREAMED:
-            return table_path(awkward_folder, name)
-        rows = pq.read_table(table_path(awkward_folder, name))
+            return locate(spark, awkward_folder, name)
+        rows = pq.read_table(locate(spark, awkward_folder, name))
         (tmp_path / name).mkdir()
         for part in range(3):
             share = rows.take(list(range(part, len(rows), 3)))
