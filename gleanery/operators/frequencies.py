@@ -25,7 +25,10 @@ def word_totals(
 def word_frequencies(
     totals: DataFrame, by: Sequence[str] = (), count: str = "occurrences"
 ) -> DataFrame:
-    """Add ``frequency``: each count's share of the overall sum, or of its group's sum."""
+    """Add ``frequency``: each count's share of the overall sum, or of its group's sum.
+
+    With ``by``, the counts are read twice, so materialize them if they are costly to compute.
+    """
     sums = totals.groupBy(*by).agg(F.sum(count).alias("_total"))
     frequency = F.try_divide(F.col(count), F.col("_total"))
     return attach_totals(totals, sums, by).withColumn("frequency", frequency).drop("_total")

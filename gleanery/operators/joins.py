@@ -7,6 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gleanery.storage.scratch import materialize
+
+MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+
 
 def join_on_keys(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -23,12 +27,24 @@ def join_on_keys(
     return rows.join(other.withColumnsRenamed(aliases), same, how).drop(*aliases.values())
 
 
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Compute and measure the small side of a join, and mark it for broadcast if it is small.
+
+    Left to itself, Spark learns the size of an aggregate only after it has shuffled the other side
+    too. A lookup that turns out large stays unmarked, and is joined by shuffle.
+    """
+    saved = materialize(lookup)
+    size = saved.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(saved) if size <= MAX_BROADCAST_BYTES else saved
+
+
 def attach_totals(rows: DataFrame, totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add to each row the columns of its group's row in ``totals``.
 
-    Without ``by``, ``totals`` is a single row whose values become scalar subqueries. Unlike a
-    window over the group, neither form sends a whole group to one task.
+    Without ``by``, ``totals`` is a single row whose values become scalar subqueries. With it, the
+    totals are computed right away, so costly ``rows`` should be materialized. Unlike a window over
+    the group, neither form sends a whole group to one task.
     """
     if by:
-        return join_on_keys(rows, totals, by)
+        return join_on_keys(rows, broadcast_if_small(totals), by)
     return rows.withColumns({name: totals.select(name).scalar() for name in totals.columns})

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gleanery.functions.numbers import percent
-from gleanery.operators.joins import attach_totals
+from gleanery.operators.joins import join_on_keys
 
 Order = Sequence[Column | str]
 
@@ -55,7 +55,7 @@ def totals_with_top_k(
     ``items`` has one row per group and item. ``totals`` maps each sum's name to its column.
     """
     sums = items.groupBy(*by).agg(*(F.sum(column).alias(name) for name, column in totals.items()))
-    return attach_totals(top_k(items, order, k, by), sums, by)
+    return join_on_keys(top_k(items, order, k, by), sums, by)
 
 
 def ranked_lists(ranked: DataFrame, by: Sequence[str], entry: Column, name: str) -> DataFrame:

@@ -60,7 +60,7 @@ def dictionary(totals: DataFrame) -> Dictionary:
 def rising_words(ngrams: DataFrame, min_length: int = 5, list_size: int = 25) -> DataFrame:
     """Rank the words whose frequency rose fastest in each year."""
     totals = _yearly_totals(ngrams.where(F.col("occurrences") > 0), min_length)
-    frequencies = word_frequencies(totals, by=["year"])
+    frequencies = word_frequencies(materialize(totals), by=["year"])
     ranked = trending(frequencies, "word", "year", F.col("year").cast("long"), list_size)
     return ranked.select("year", "rank", "word", "frequency", "velocity")
 

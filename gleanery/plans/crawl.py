@@ -129,7 +129,7 @@ def run_trending_words(
     """List the fastest-rising words of each month in news articles, from web archives."""
     pages = load(spark, "crawl", input_path)
     totals = monthly_word_totals(pages, min_paragraph_words, min_word_length)
-    return report_trending_words(totals, output_path, list_size)
+    return report_trending_words(materialize(totals), output_path, list_size)
 
 
 def trending_words_by_month(spark: SparkSession, folder: str) -> DataFrame:
@@ -140,13 +140,13 @@ def trending_words_by_month(spark: SparkSession, folder: str) -> DataFrame:
 
 def trending_phrases_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """List the 25 fastest-rising two-word phrases of each month, such as names."""
-    ranked = trending_words(monthly_phrase_totals(table(spark, folder, "crawl")))
-    return ranked.withColumnRenamed("word", "phrase")
+    totals = materialize(monthly_phrase_totals(table(spark, folder, "crawl")))
+    return trending_words(totals).withColumnRenamed("word", "phrase")
 
 
 def monthly_word_velocity(spark: SparkSession, folder: str) -> DataFrame:
     """Follow the frequency of every word in the articles from month to month."""
-    return word_velocities(monthly_word_totals(table(spark, folder, "crawl")))
+    return word_velocities(materialize(monthly_word_totals(table(spark, folder, "crawl"))))
 
 
 def page_article_dates(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,7 +17,7 @@ from gleanery.operators.baselines import (
     baseline_means,
     margins,
 )
-from gleanery.operators.joins import join_on_keys
+from gleanery.operators.joins import broadcast_if_small, join_on_keys
 from gleanery.operators.quantiles import integer_quantiles
 from gleanery.operators.ranking import top_k
 from gleanery.operators.trends import in_previous_period
@@ -87,7 +87,7 @@ def carrier_delays(
 
 def _margins_by_origin(delays: DataFrame) -> tuple[DataFrame, DataFrame]:
     origins = delays.select(F.col("origin").alias("dest"), F.lit(True).alias("is_origin"))
-    marked = join_on_keys(delays, materialize(origins.dropna().distinct()), ["dest"], "left")
+    marked = join_on_keys(delays, broadcast_if_small(origins.dropna().distinct()), ["dest"], "left")
     rated = F.col("origin").isNotNull() & F.col("is_origin").isNotNull()
     sums = materialize(margins(marked, "carrier", "arr", AIRPORT_BASELINES, rated=rated))
     departures = sums.where(F.col("baseline") == "departure")

@@ -1,6 +1,11 @@
 """The identity analyses as plain DuckDB SQL, which the tests compare them with."""
 
-from gleanery.plans.web_sessions_sql import PAYLOADS, REQUEST_SESSIONS, TRACKED_SESSIONS, sessions_of
+from gleanery.plans.web_sessions_sql import (
+    PAYLOADS,
+    REQUEST_SESSIONS,
+    TRACKED_SESSIONS,
+    sessions_of,
+)
 
 LINKS = "links AS (SELECT DISTINCT * FROM id_map WHERE id IS NOT NULL AND email IS NOT NULL)"
 

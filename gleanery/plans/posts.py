@@ -40,7 +40,7 @@ def trending_hashtags(posts: DataFrame, list_size: int = 25) -> DataFrame:
         .groupBy("day", F.lower("tag").alias("tag"))
         .agg(F.count_distinct("id_str").alias("num_posts"))
     )
-    frequencies = word_frequencies(totals, ["day"], count="num_posts")
+    frequencies = word_frequencies(materialize(totals), ["day"], count="num_posts")
     ranked = trending(frequencies, "tag", "day", F.unix_date("day"), list_size)
     return ranked.select("day", "rank", "tag", "num_posts", "velocity")
 

@@ -9,7 +9,7 @@ from gleanery.functions.labels import decade, segment_density
 from gleanery.functions.numbers import is_positive, percent
 from gleanery.functions.text import list_items
 from gleanery.operators.graphs import shortest_hops
-from gleanery.operators.joins import attach_totals
+from gleanery.operators.joins import join_on_keys
 from gleanery.operators.ranking import best_per_group, top_k
 from gleanery.sources.datasets import load, locate, table
 from gleanery.sources.sinks import write_outputs
@@ -52,7 +52,7 @@ def decade_styles(songs: DataFrame, list_size: int = 10) -> DataFrame:
     ranked = top_k(terms, [F.desc("num_songs"), "term"], list_size, by=["decade"])
     sizes = dated.groupBy("decade").agg(F.count("*").alias("decade_songs"))
     pct = percent(F.col("num_songs"), F.col("decade_songs")).alias("pct")
-    return attach_totals(ranked, sizes, ["decade"]).select(
+    return join_on_keys(ranked, sizes, ["decade"]).select(
         "decade", "rank", "term", "num_songs", pct, "avg_hotness"
     )
 

@@ -109,11 +109,11 @@ def error_rates(requests: DataFrame) -> DataFrame:
     )
 
 
-def sleepless_clients(requests: DataFrame, min_hours: int = 20) -> DataFrame:
-    """Find the addresses that on some UTC day made requests in ``min_hours`` different hours.
+def client_activity(requests: DataFrame, min_hours: int = 20) -> DataFrame:
+    """Give each address its active days and share of all requests, and flag the ``automated``.
 
-    People sleep, so these are robots, monitors or proxies. Each comes with its number of such days
-    and its share of all requests, which shows how far it distorts the other reports.
+    People sleep, so an address with requests in ``min_hours`` different hours of one UTC day is a
+    robot, a monitor or a proxy. Its share shows how far it distorts the other reports.
     """
     time = F.col("request_time")
     hour = F.pmod(time_slice(time, timedelta(hours=1)), F.lit(24))
@@ -125,12 +125,12 @@ def sleepless_clients(requests: DataFrame, min_hours: int = 20) -> DataFrame:
     clients = materialize(
         days.groupBy("addr").agg(
             F.count("*").alias("active_days"),
-            F.count_if(F.col("hours") >= min_hours).alias("sleepless_days"),
+            F.max("hours").alias("most_hours"),
             F.sum("requests").alias("num_requests"),
         )
     )
     share = F.col("num_requests") / clients.agg(F.sum("num_requests")).scalar()
-    return clients.where("sleepless_days > 0").withColumn("share", share)
+    return clients.withColumns({"share": share, "automated": F.col("most_hours") >= min_hours})
 
 
 def visitor_summaries(requests: DataFrame) -> DataFrame:
@@ -239,5 +239,5 @@ def hourly_error_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def automated_clients(spark: SparkSession, folder: str) -> DataFrame:
-    """List the addresses that are active at all hours, with their share of the traffic."""
-    return sleepless_clients(valid_requests(table(spark, folder, "access_log")))
+    """Tell for each address whether it is active at all hours, as only machines are."""
+    return client_activity(valid_requests(table(spark, folder, "access_log")))

@@ -106,9 +106,10 @@ days AS (
     SELECT addr, count(*) AS asked, count(DISTINCT hour(request_time)) AS busy_hours
     FROM requests GROUP BY addr, request_time::DATE
 )
-SELECT addr, count(*) AS active_days, count(*) FILTER (busy_hours >= 20) AS sleepless_days,
-    sum(asked)::BIGINT AS num_requests, num_requests / (SELECT count(*) FROM requests) AS share
-FROM days GROUP BY addr HAVING sleepless_days > 0
+SELECT addr, count(*) AS active_days, max(busy_hours)::INT AS most_hours,
+    sum(asked)::BIGINT AS num_requests, num_requests / (SELECT count(*) FROM requests) AS share,
+    most_hours >= 20 AS automated
+FROM days GROUP BY addr
 """
 
 EXACT_DAILY_VISITORS = f"""

@@ -9,7 +9,7 @@ from gleanery.functions.numbers import parse_int
 from gleanery.functions.text import matches_whole
 from gleanery.functions.times import parse_log_time
 from gleanery.operators.columns import compute_once
-from gleanery.operators.joins import join_on_keys
+from gleanery.operators.joins import attach_totals
 from gleanery.sources.text_files import Reader
 
 # addr logname user [time zone] "method uri proto" status bytes
@@ -40,7 +40,7 @@ def read_numbered_log_lines(spark: SparkSession, path: str) -> DataFrame:
     )
     last_line_no = F.sum("size").over(Window.partitionBy("log_file").orderBy("block"))
     shift = (last_line_no - F.col("last_serial")).alias("shift")
-    shifted = join_on_keys(lines, blocks.select("log_file", "block", shift), ["log_file", "block"])
+    shifted = attach_totals(lines, blocks.select("log_file", "block", shift), ["log_file", "block"])
     return shifted.select("log_file", (F.col("serial") + F.col("shift")).alias("line_no"), "line")
 
 

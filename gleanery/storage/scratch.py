@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pathlib import Path
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.storage import files
@@ -53,7 +53,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class WorkTable:
-    """A saved intermediate result, with its row count and the figures taken while writing it."""
+    """A saved intermediate result, with its row count and the figures asked for."""
 
     number: int
     rows: DataFrame
@@ -75,17 +75,16 @@ class WorkArea:
         self._written: list[str] = []
 
     def save(self, rows: DataFrame, **figures: Column) -> WorkTable:
-        """Write ``rows``, and compute the aggregates in ``figures`` during the same pass."""
+        """Write ``rows``, and compute the aggregates in ``figures`` over what was written."""
         number = len(self._written)
         location = f"{self._folder}/{number}"
-        observation = Observation()
-        aggregates = [figure.alias(name) for name, figure in figures.items()]
-        rows.observe(observation, F.count("*").alias("size"), *aggregates).write.parquet(location)
+        rows.write.parquet(location)
         self._written.append(location)
-        observed = observation.get
         saved = self._spark.read.schema(rows.schema).parquet(location)
-        size = observed.pop("size")
-        return WorkTable(number, saved.coalesce(1) if size <= _FEW_ROWS else saved, size, observed)
+        size, *values = saved.agg(F.count("*"), *figures.values()).first()
+        if size <= _FEW_ROWS:
+            saved = saved.coalesce(1)
+        return WorkTable(number, saved, size, dict(zip(figures, values)))
 
     def discard(self, *tables: WorkTable) -> None:
         """Delete tables that this work area saved and that nothing will read again."""

@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from gleanery.operators import ranking, sessions
+from gleanery.operators import joins, ranking, sessions
 from gleanery.operators.frequencies import word_frequencies
 from gleanery.plans import (
     books,
@@ -24,7 +24,7 @@ from gleanery.plans import (
 from gleanery.session import session_settings
 from tests.support import data_folder, final_plan
 
-# Nothing is broadcast and a few kilobytes count as a hot partition, as gigabytes would at scale.
+# Spark broadcasts nothing unasked, and kilobytes make a hot partition as gigabytes would at scale.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
@@ -32,6 +32,8 @@ AS_IF_LARGE = {
     "spark.sql.shuffle.partitions": "32",
 }
 
+FLIGHT_COLUMNS = "unique_carrier,origin_airport_id,dest_airport_id,dep_delay_new,arr_delay_new"
+
 
 @pytest.mark.parametrize(
     ("query", "columns_per_scan"),
@@ -40,12 +42,17 @@ AS_IF_LARGE = {
         (crawl.monthly_word_velocity, ["url,html"]),
         (crawl.page_article_dates, ["url"]),
         (flights.approx_delay_percentiles, ["unique_carrier,arr_delay_new"]),
+        (flights.carrier_monthly_trend, [f"year,month,{FLIGHT_COLUMNS}"]),
+        (flights.worst_airports, [FLIGHT_COLUMNS]),
         (posts.trending_hashtags_by_day, ["id_str,created_at,entities"]),
         (searches.approx_frequent_queries, ["query"]),
         (searches.search_refinements, ["user_id,search_time,query"]),
         (searches.top_search_words_by_age, ["user_id,age", "user_id,query"]),
         (sentiment.sentiment_by_state, ["place,text"]),
+        (sentiment.sentiment_word_associations, ["text"]),
+        (songs.densest_songs, ["artist_name,duration,segments_start,title"]),
         (songs.top_terms_by_decade, ["artist_terms,song_hotness,year", "year"]),
+        (traffic.daily_top_resources, ["line"]),
         (traffic.hourly_error_rates, ["line"]),
         (traffic.next_resources, ["line"]),
         (traffic.site_visits, ["line"]),
@@ -55,9 +62,18 @@ AS_IF_LARGE = {
         (web_sessions.sessions_ending_in_error, ["email,id", "log_id,severity,message"]),
     ],
 )
-def test_inputs_are_scanned_once_inside_the_jvm(spark, query, columns_per_scan):
+def test_inputs_are_scanned_once_inside_the_jvm(spark, monkeypatch, query, columns_per_scan):
+    frame_class, steps = type(spark.range(0)), []
+    checkpoint = frame_class.checkpoint
+
+    def recorded_checkpoint(frame):
+        steps.extend(final_plan(frame))
+        return checkpoint(frame)
+
+    monkeypatch.setattr(frame_class, "checkpoint", recorded_checkpoint)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     with session_settings(spark, AS_IF_LARGE):
-        steps = final_plan(query(spark, data_folder("sf0.001")))
+        steps.extend(final_plan(query(spark, data_folder("sf0.001"))))
     scans = [re.match(r"FileScan parquet \[(.*?)\]", step) for step in steps]
     assert sorted(re.sub(r"#\w+", "", scan[1]) for scan in scans if scan) == columns_per_scan
     banned = r"\w*(Python|Pandas|Arrow|Cartesian|Broadcast)"
@@ -88,10 +104,13 @@ def skewed(spark):
     )
 
 
-def test_a_hot_group_is_split_when_totals_are_joined_back(spark, skewed):
+def test_totals_are_broadcast_if_small_and_split_hot_groups_if_not(spark, skewed, monkeypatch):
     with session_settings(spark, AS_IF_LARGE):
-        steps = final_plan(word_frequencies(skewed, by=["key"]))
-    assert any("skew=true" in step for step in steps)
+        small = final_plan(word_frequencies(skewed, by=["key"]))
+        monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 100)
+        large = final_plan(word_frequencies(skewed, by=["key"]))
+    assert not any(step.startswith("Exchange") for step in small)
+    assert any("skew=true" in step for step in large)
 
 
 def test_a_hot_group_is_cut_before_it_is_ranked(skewed):
