@@ -66,11 +66,11 @@ def sentiment_phrases(words: str, lexicon: Lexicon) -> Column:
     ``words`` names a list column. A phrase is spelled with one mark per word: ``not very good``
     is ``ni+``, and ``bad`` is ``-``.
     """
-    cases = " ".join(
-        f"WHEN {is_among_sql('word', lexicon.terms(kind))} THEN '{mark}'"
-        for kind, mark in _MARKS.items()
-    )
-    marks = F.expr(f"array_join(transform(`{words}`, word -> CASE {cases} ELSE '.' END), '')")
+    # Most words are no term at all, which the first case settles with a single lookup.
+    cases = f"WHEN NOT {is_among_sql('word', lexicon.terms(*_MARKS))} THEN '.'"
+    for kind, mark in _MARKS.items():
+        cases += f" WHEN {is_among_sql('word', lexicon.terms(kind))} THEN '{mark}'"
+    marks = F.expr(f"array_join(transform(`{words}`, word -> CASE {cases} END), '')")
     return F.regexp_extract_all(marks, F.lit("(?<![in])[in]*[+-]"), 0)
 
 

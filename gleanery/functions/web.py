@@ -39,7 +39,7 @@ _SPACE_AND_CONTROLS = "".join(chr(code) for code in range(0x21))
 
 def is_image(uri: Column, extensions: Collection[str] = IMAGE_EXTENSIONS) -> Column:
     """Tell whether a resource ends in a dot and exactly one of the extensions."""
-    return uri.contains(".") & F.substring_index(uri, ".", -1).isin(list(extensions))
+    return F.substring_index(uri, ".", -1).isin(list(extensions)) & uri.contains(".")
 
 
 def article_date(url: Column) -> Column:

@@ -13,6 +13,7 @@ from gleanery.functions.numbers import percent
 from gleanery.functions.times import slice_start, time_slice, utc_date
 from gleanery.functions.web import IMAGE_EXTENSIONS, is_image
 from gleanery.operators import sessions
+from gleanery.operators.columns import compute_once
 from gleanery.operators.ranking import ranked_lists, totals_with_top_k
 from gleanery.operators.sessions import SESSION_GAP
 from gleanery.operators.sketches import distinct_estimate, distinct_sketch, trailing_distinct
@@ -33,7 +34,7 @@ def content_requests(
     With ``compat``, as in earlier reports, the zone offset is added to the written time instead of
     subtracted, and resources without a dot are dropped too.
     """
-    requests = valid_requests(lines, add_offset=compat)
+    requests = compute_once(valid_requests(lines, add_offset=compat), "uri", F.col("uri"))
     wanted = ~is_image(F.col("uri"), image_extensions)
     if compat:
         wanted &= F.col("uri").contains(".")

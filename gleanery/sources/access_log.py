@@ -6,14 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gleanery.functions.numbers import parse_int
-from gleanery.functions.text import matches_whole
 from gleanery.functions.times import parse_log_time
 from gleanery.operators.columns import compute_once
 from gleanery.operators.joins import attach_totals
 from gleanery.sources.text_files import Reader
 
 # addr logname user [time zone] "method uri proto" status bytes
-_REQUEST_LINE = r'\S+ \S+ \S+ \[\S{20} \S{5}\] "\S+ \S+ \S+" \S+ \S+'
+_REQUEST_LINE = r'\A\S+ \S+ \S+ \[(\S+ \S+)\] "\S+ \S+ \S+" \S+ \S+\z'
 
 
 def read_log_lines(reader: Reader, path: str) -> DataFrame:
@@ -53,22 +52,22 @@ def parse_access_log(lines: DataFrame, line: str = "line", add_offset: bool = Fa
     """
     text, valid = F.col(line), F.col("_time").isNotNull()
 
-    def part(number: int, count: int = 1) -> Column:
-        # Unlike a split, this costs nothing for the fields that a query does not use.
-        return F.substring_index(F.substring_index(text, " ", number), " ", -count)
+    def part(number: int) -> Column:
+        # Counted from the nearer end. Unlike a split, this costs nothing for unused fields.
+        return F.substring_index(F.substring_index(text, " ", number), " ", -1 if number > 0 else 1)
 
     fields = {
         "addr": part(1),
         "logname": part(2),
         "remote_user": part(3),
         "request_time": F.col("_time"),
-        "method": F.substr(part(6), F.lit(2)),
-        "uri": part(7),
-        "proto": F.left(part(8), F.length(part(8)) - 1),
-        "status": parse_int(part(9)),
-        "bytes": parse_int(part(10)),
+        "method": F.substr(part(-5), F.lit(2)),
+        "uri": part(-4),
+        "proto": F.left(part(-3), F.length(part(-3)) - 1),
+        "status": parse_int(part(-2)),
+        "bytes": parse_int(part(-1)),
     }
-    stamp = F.when(matches_whole(text, _REQUEST_LINE), part(5, count=2).substr(2, 26))
+    stamp = F.regexp_extract(text, _REQUEST_LINE, 1)
     time = parse_log_time(F.col("_stamp"), add_offset)
     return compute_once(lines.withColumn("_stamp", stamp), "_time", time).select(
         *lines.columns,
