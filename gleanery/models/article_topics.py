@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
@@ -9,20 +11,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.operators.frequencies import word_totals
+from gleanery.operators.joins import attach_totals
 from gleanery.operators.trends import in_previous_period
-from gleanery.plans.crawl import article_paragraphs, period_number
+from gleanery.plans.crawl import article_words, period_number
 from gleanery.sources.datasets import table
 from gleanery.storage.scratch import materialize
 
-# A word in more than this share of the paragraphs is filler, whatever the language.
-MAX_PARAGRAPH_SHARE = 0.2
+# A word in more than this share of the articles is filler, whatever the language.
+MAX_ARTICLE_SHARE = 0.2
+
+# To count as coming and going, a word needs this many articles, and this much chi-square for each.
+_MIN_ARTICLES = 10
+_MIN_EFFECT = 0.1
 
 _RESULT = """
-    period STRING, topic INT, terms ARRAY<STRING>, num_paragraphs BIGINT, share DOUBLE,
-    change DOUBLE
+    period STRING, topic INT, terms ARRAY<STRING>, num_articles BIGINT, share DOUBLE, change DOUBLE
 """
+
+# The model is updated this often, each time from a part of the articles, or all if they are few.
 _UPDATES = 20
-_MIN_PARAGRAPHS_PER_UPDATE = 2000
+_MIN_ARTICLES_PER_UPDATE = 2000
 
 
 def monthly_topics(
@@ -32,23 +40,22 @@ def monthly_topics(
     vocabulary_size: int = 20_000,
     seed: int = 1,
 ) -> DataFrame:
-    """Learn topics from article paragraphs, and give one row per month and topic.
+    """Learn topics from the paragraphs of articles, and give one row per month and topic.
 
     ``terms`` are the topic's weightiest words. ``share`` is its mean weight in the month's
-    ``num_paragraphs`` paragraphs, and ``change`` the difference from the month before.
+    ``num_articles`` articles that have any topic, and ``change`` the gain on the month before.
 
     The model is online latent Dirichlet allocation (Hoffman, Blei and Bach, NIPS 2010) over the
-    most widespread words that are not filler. Every paragraph is then assigned its topics.
+    :func:`topical_words`. Every article is then assigned its topics.
     """
-    paragraphs = materialize(article_paragraphs(pages))
-    size = paragraphs.count()
-    vocabulary = _vocabulary(paragraphs, size, vocabulary_size)
+    articles = materialize(article_words(pages))
+    vocabulary = topical_words(articles, num_topics * num_terms, vocabulary_size)
     if not vocabulary:
         return pages.sparkSession.createDataFrame([], _RESULT)
 
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    counted = counter.transform(paragraphs)
-    rate = min(1.0, max(1 / _UPDATES, _MIN_PARAGRAPHS_PER_UPDATE / size))
+    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features", binary=True)
+    counted = counter.transform(articles)
+    rate = min(1.0, max(1 / _UPDATES, _MIN_ARTICLES_PER_UPDATE / articles.count()))
     model = LDA(
         k=num_topics, maxIter=_UPDATES, subsamplingRate=rate, learningOffset=1.0, seed=seed
     ).fit(counted)
@@ -58,27 +65,55 @@ def monthly_topics(
     weights = model.transform(counted).select(
         "period", F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("topic", "weight")
     )
-    # A paragraph without any word of the vocabulary has no weight in any topic.
+    # An article without any word of the vocabulary has no weight in any topic.
     months = (
         weights.where("weight > 0")
         .groupBy("period", "topic")
-        .agg(F.count("*").alias("num_paragraphs"), F.avg("weight").alias("share"))
+        .agg(F.count("*").alias("num_articles"), F.avg("weight").alias("share"))
     )
     change = F.col("share") - in_previous_period("share", "topic", period_number())
     return months.select(
         "period",
         "topic",
         terms[F.col("topic")].alias("terms"),
-        "num_paragraphs",
+        "num_articles",
         "share",
         change.alias("change"),
     )
 
 
-def _vocabulary(paragraphs: DataFrame, num_paragraphs: int, size: int) -> list[str]:
-    spread = word_totals(paragraphs, F.array_distinct("words"))
-    telling = spread.where(F.col("occurrences").between(2, MAX_PARAGRAPH_SHARE * num_paragraphs))
-    return [row.word for row in telling.orderBy(F.desc("occurrences"), "word").take(size)]
+def topical_words(articles: DataFrame, min_size: int, max_size: int) -> list[str]:
+    """Choose the vocabulary of the topics: the most widespread words that come and go over time.
+
+    Everyday words outnumber these by far and would drown the topics. A word counts as coming and
+    going if the chi-square statistic of its articles per month is both far beyond chance and
+    sizeable for its count. If fewer than ``min_size`` do, as in a single month, any word may serve.
+    """
+    uses = F.col("occurrences")
+    monthly = materialize(word_totals(articles, F.array_distinct("words"), by=["period"]))
+    months = monthly.groupBy("period").agg(F.sum(uses).alias("month_uses"))
+    num_months, all_uses = months.agg(F.count("*"), F.sum("month_uses")).first()
+    if not num_months:
+        return []
+
+    chi_square = F.sum(F.pow(uses, 2) / F.col("month_uses")) * all_uses / F.sum(uses) - F.sum(uses)
+    candidates = (
+        attach_totals(monthly, months, ["period"])
+        .groupBy("word")
+        .agg(F.sum(uses).alias("articles"), chi_square.alias("chi_square"))
+        .where(F.col("articles").between(2, MAX_ARTICLE_SHARE * articles.count()))
+    )
+    beyond_chance = num_months + 5 * math.sqrt(2 * num_months)
+    uneven = candidates.where(
+        (F.col("articles") >= _MIN_ARTICLES)
+        & (F.col("chi_square") > beyond_chance + _MIN_EFFECT * F.col("articles"))
+    )
+
+    def most_widespread(words: DataFrame) -> list[str]:
+        return [row.word for row in words.orderBy(F.desc("articles"), "word").take(max_size)]
+
+    vocabulary = most_widespread(uneven)
+    return vocabulary if len(vocabulary) >= min_size else most_widespread(candidates)
 
 
 def article_topics_by_month(spark: SparkSession, folder: str) -> DataFrame:

@@ -52,25 +52,36 @@ def html_paragraphs(pages: DataFrame, html: str = "html") -> DataFrame:
     return paragraphs.withColumn("paragraph", web.plain_text(F.col("paragraph")))
 
 
+def _dated_pages(pages: DataFrame) -> DataFrame:
+    year, month = F.col("date").substr(1, 4), F.col("date").substr(5, 2)
+    return (
+        compute_once(pages, "date", web.article_date(F.col("url")))
+        .where(month.between("01", "12") & F.col("html").isNotNull())
+        .select(F.concat_ws("-", year, month).alias("period"), "html")
+    )
+
+
 def article_paragraphs(
     pages: DataFrame,
     min_paragraph_words: int = MIN_PARAGRAPH_WORDS,
     min_word_length: int = MIN_WORD_LENGTH,
 ) -> DataFrame:
     """Give the ``period`` (yyyy-MM) and ``words`` of each long paragraph of the dated pages."""
-    date, text = F.col("date"), F.col("paragraph")
-    month = date.substr(5, 2)
-    dated = (
-        compute_once(pages, "date", web.article_date(F.col("url")))
-        .where(month.between("01", "12"))
-        .select(F.concat_ws("-", date.substr(1, 4), month).alias("period"), "html")
-    )
+    text = F.col("paragraph")
     is_long = web.has_tokens(text, min_paragraph_words)
     words = F.when(is_long, web.letter_words(text, min_word_length))
-    worded = compute_once(html_paragraphs(dated), "words", words)
+    worded = compute_once(html_paragraphs(_dated_pages(pages)), "words", words)
     return worded.where(F.col("words").isNotNull()).select("period", "words")
 
 
+def article_words(pages: DataFrame) -> DataFrame:
+    """Give each dated page's ``period`` and the ``words`` of all its long paragraphs together."""
+    texts = F.transform(web.paragraphs(F.col("html")), web.plain_text)
+    long_texts = F.filter(texts, lambda text: web.has_tokens(text, MIN_PARAGRAPH_WORDS))
+    words = web.letter_words(F.array_join(long_texts, " "), MIN_WORD_LENGTH)
+    return _dated_pages(pages).select("period", words.alias("words"))
+
+
 def monthly_word_totals(
     pages: DataFrame,
     min_paragraph_words: int = MIN_PARAGRAPH_WORDS,

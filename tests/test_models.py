@@ -151,7 +151,15 @@ def test_planted_topics_are_found_and_followed(spark):
         found[row.period, theme] = row
     assert found["2013-01", "sea"].share == pytest.approx(0.8, abs=0.05)
     assert found["2013-02", "sky"].change == pytest.approx(0.6, abs=0.1)
-    assert {row.num_paragraphs for row in found.values()} == {200}
+    assert {row.num_articles for row in found.values()} == {200}
+
+
+def test_months_of_the_sample_crawl_have_topics_of_their_own(spark):
+    shares = article_topics.article_topics_by_month(spark, data_folder("sf0.1")).toPandas()
+    by_month = shares.groupby("period").share
+    assert by_month.sum().values == pytest.approx(1)
+    assert by_month.max().median() > 0.4
+    assert shares.topic[by_month.idxmax()].nunique() >= 5
 
 
 def test_terms_hidden_from_the_lexicon_are_proposed_again(spark):
