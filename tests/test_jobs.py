@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import gzip
 import json
+from collections import defaultdict
+from itertools import product
 
 import pytest
 
@@ -193,6 +195,31 @@ def test_field_profile_of_undeclared_json(run):
     ]
 
 
+def test_post_profile_equals_a_count_by_hand(spark, awkward_folder):
+    for folder in (data_folder("sf0.01"), awkward_folder):
+        rows = table(spark, folder, "posts")
+        records = rows.collect()
+        values = defaultdict(list)
+        for record, (name, kind) in product(records, rows.dtypes):
+            if kind in ("string", "int"):
+                values[name].append(record[name])
+            elif kind.startswith("map"):
+                for key, value in (record[name] or {}).items():
+                    values[f"{name}.{key}"].append(value)
+        filled = {name: [v for v in found if v is not None] for name, found in values.items()}
+        assert_rows(
+            posts.post_field_profile(spark, folder).drop("inferred_type"),
+            [(name, len(v), len(records) - len(v), len(set(v))) for name, v in filled.items()],
+        )
+
+
+def test_jobs_accept_empty_input(spark, empty_folder, tmp_path):
+    assert posts.post_trial_samples(spark, empty_folder).isEmpty()
+    assert posts.mention_influence_rank(spark, empty_folder).isEmpty()
+    outputs = all_reports.run_all_reports(spark, empty_folder, str(tmp_path))
+    assert rows_of(outputs) == [("dictionary", "stats", 1, True)]
+
+
 def test_any_query_runs_on_a_folder_of_raw_files(spark, run, tmp_path):
     (tmp_path / "access_log").mkdir()
     (tmp_path / "access_log" / "web.log").write_text(ACCESS_LOG)
