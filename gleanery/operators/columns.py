@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,3 +16,8 @@ def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     generator, and this one emits exactly one row per input row.
     """
     return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once and give it to ``body``, even inside a higher-order function."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]

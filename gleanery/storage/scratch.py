@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from pathlib import Path
 from typing import Any
@@ -11,10 +13,13 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gleanery.session import session_settings
 from gleanery.storage import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 # A table measured to have no more rows than this is processed in place, as scheduling a shuffle
 # would take longer than the work. The last iterations of most algorithms are this small.
 _FEW_ROWS = 50_000
@@ -51,6 +56,32 @@ def materialize(rows: DataFrame) -> DataFrame:
     return saved.coalesce(1) if saved.rdd.getNumPartitions() == 1 else saved
 
 
+def save_table(rows: DataFrame, purpose: str) -> DataFrame:
+    """Write a result to shared storage and read it back, for later readers of some of its columns.
+
+    The shuffle files that led to it are released at once, so a job of several steps needs the
+    local disk of its largest step, not that of all steps together.
+    """
+    return _write_and_read(rows, fresh_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def temporary_table(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Save a result as ``save_table`` does, and delete it when the block ends."""
+    location = fresh_folder(rows.sparkSession, purpose)
+    try:
+        yield _write_and_read(rows, location)
+    finally:
+        system, path = files.resolve(rows.sparkSession, location)
+        system.delete(path, True)
+
+
+def _write_and_read(rows: DataFrame, location: str) -> DataFrame:
+    with session_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+        rows.write.parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+
+
 @dataclass(frozen=True)
 class WorkTable:
     """A saved intermediate result, with its row count and the figures asked for."""
