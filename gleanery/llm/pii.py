@@ -228,7 +228,7 @@ _KINDS = (
         r"[\p{L}\d_][\p{L}\d._%+-]{0,63}+@(?:[\p{L}\d-]{1,63}+\.){1,8}\p{L}{2,24}",
         _email,
     ),
-    _Kind("secret", _SECRET_NAME + r"(?=[\w+/=.-]{0,1023}\d)[\w+/=.-]{8,1024}", _secret),
+    _Kind("secret", _SECRET_NAME + r"(?=[\w+/=.-]{0,1023}\d)[\w+/=.-]{7,1023}\w", _secret),
     _Kind("access_key", r"A[KS]IA[A-Z\d]{16}(?![A-Za-z\d])", _access_key),
     _Kind("iban", r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){3,7}(?: ?[A-Z\d]{1,3})?(?![A-Za-z\d])", _iban),
     _Kind(
