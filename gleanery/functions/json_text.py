@@ -18,7 +18,8 @@ def parse_json(text: Column, schema: DataType) -> Column:
 
     ``from_json`` alone returns the readable part of a broken value and ignores whatever follows a
     sound one. So the text is parsed inside an envelope, whose last field is reached only if the
-    value ends where the text does.
+    value is sound. The text must also be the one element of a list: whatever could follow a value
+    in the envelope, such as fields of its own, cannot follow it there.
     """
     envelope = StructType().add("value", schema).add("end", BooleanType()).add("broken", "string")
     wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"end":true}'))
@@ -27,7 +28,8 @@ def parse_json(text: Column, schema: DataType) -> Column:
         F.array(F.from_json(wrapped, envelope, _STRICT)),
         lambda parsed: F.when(parsed["end"] & parsed["broken"].isNull(), parsed["value"]),
     )
-    return checked[0]
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.when(alone, checked[0])
 
 
 def member_values(text: Column, member: str) -> Column:
