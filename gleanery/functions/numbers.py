@@ -49,7 +49,7 @@ def clamp(value: Column, low: float, high: float) -> Column:
 
 def floor_divide(value: Column, divisor: int) -> Column:
     """Divide integers exactly, rounding down also below zero."""
-    return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))
+    return F.call_function("div", value, F.lit(divisor)) - (value % divisor < 0).cast("int")
 
 
 def percent(part: Column, whole: Column) -> Column:

@@ -24,8 +24,9 @@ _ISO_DATE = rf"\A{_YEAR}-\d\d-\d\d"
 _ISO_CLOCK = r"T\d\d:\d\d:\d\d(?:\.\d+)?"
 _ISO_OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 
-# Within this range the difference of any two instants fits 64 bits of microseconds.
-_MAX_EPOCH_SECONDS = 4 * 10**12
+# A timestamp is 64 bits of microseconds, or some 292,000 years either way.
+_MAX_MICROS = 2**63 - 1
+_MAX_EPOCH_SECONDS = _MAX_MICROS // 10**6
 
 
 def _instant(year: Column, month_name: Column, day: Column, clock: Column, zone: Column) -> Column:
@@ -94,8 +95,11 @@ def micros(span: timedelta) -> int:
 
 
 def shift(instant: Column, span: timedelta) -> Column:
-    """Move an instant by an exact span of time, whatever local clocks do meanwhile."""
-    return F.timestamp_micros(F.unix_micros(instant) + micros(span))
+    """Move an instant by an exact span of time, at most to the end of the timestamps' range."""
+    value, step = F.unix_micros(instant), micros(span)
+    end = _MAX_MICROS if step > 0 else -_MAX_MICROS
+    overshoots = value > end - step if step > 0 else value < end - step
+    return F.timestamp_micros(F.when(overshoots, end).otherwise(value + step))
 
 
 def time_slice(instant: Column, width: timedelta) -> Column:

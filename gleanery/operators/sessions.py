@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from gleanery.functions.times import micros, time_slice
+from gleanery.functions.times import shift, time_slice
 
 SESSION_GAP = timedelta(minutes=30)
 
@@ -126,17 +126,17 @@ def transitions(
     """
 
     def with_previous(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        pause = F.unix_micros(time) - F.unix_micros(F.lag(time).over(window))
-        return rows.withColumns({"from_item": F.lag(item).over(window), "_pause": pause})
+        previous = {"from_item": F.lag(item).over(window), "_before": F.lag(time).over(window)}
+        return rows.withColumns(previous)
 
     in_slice = Window.partitionBy(key, "_slice").orderBy(time, item)
     distinct = _sliced(events.select(key, time, item).dropna().distinct(), time, slice_width)
     inside = with_previous(distinct, in_slice).withColumns(
-        {"_first": F.col("_pause").isNull(), "_last": F.lead(time).over(in_slice).isNull()}
+        {"_first": F.col("_before").isNull(), "_last": F.lead(time).over(in_slice).isNull()}
     )
     ends = inside.where(F.col("_first") | F.col("_last"))
     across = with_previous(ends, Window.partitionBy(key).orderBy(time, item)).where("_first")
-    is_move = (F.col("from_item") != F.col(item)) & (F.col("_pause") <= micros(gap))
+    is_move = (F.col("from_item") != F.col(item)) & (F.col(time) <= shift(F.col("_before"), gap))
     moves = inside.union(across).where(is_move)
     return moves.select(key, "from_item", F.col(item).alias("to_item"))
 
@@ -167,6 +167,6 @@ def _combined(measures: Sequence[Measure]) -> list[Column]:
 def _numbered(spans: DataFrame, key: str, gap: timedelta) -> DataFrame:
     in_order = Window.partitionBy(key).orderBy("session_start")
     reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    continues = F.unix_micros("session_start") - F.unix_micros(reached) <= micros(gap)
+    continues = shift(F.col("session_start"), -gap) <= reached
     opened = spans.withColumn("_opens", F.when(continues, 0).otherwise(1))
     return opened.withColumn("session_id", F.sum("_opens").over(in_order)).drop("_opens")
