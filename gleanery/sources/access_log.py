@@ -10,6 +10,7 @@ from gleanery.functions.times import parse_log_time
 from gleanery.operators.columns import compute_once
 from gleanery.operators.joins import attach_totals
 from gleanery.sources.text_files import Reader
+from gleanery.storage.scratch import save_table
 
 # addr logname user [time zone] "method uri proto" status bytes
 _REQUEST_LINE = r'\A\S+ \S+ \S+ \[(\S+ \S+)\] "\S+ \S+ \S+" \S+ \S+\z'
@@ -22,18 +23,26 @@ def read_log_lines(reader: Reader, path: str) -> DataFrame:
     )
 
 
+def list_log_files(spark: SparkSession, path: str) -> DataFrame:
+    """List each ``log_file`` that :func:`read_log_lines` would read, without opening any."""
+    listing = spark.read.format("binaryFile").load(path)
+    return listing.select(F.col("_metadata.file_path").alias("log_file"))
+
+
 def read_numbered_log_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read log files as ``log_file``, ``line_no`` (from 1) and ``line``.
 
-    A big file is read in blocks by many tasks. A first pass counts the lines of each block, so
-    that the second can number them without bringing the file together.
+    A big file is read in blocks by many tasks, and the sizes of its blocks let them number their
+    lines without bringing it together. The files are scanned once and saved, as Spark may cut other
+    blocks the next time, when executors have come or gone.
     """
-    lines = spark.read.text(path).select(
+    scanned = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("log_file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("serial"),
         F.col("value").alias("line"),
     )
+    lines = save_table(scanned, "log-lines")
     blocks = lines.groupBy("log_file", "block").agg(
         F.count("*").alias("size"), F.max("serial").alias("last_serial")
     )
