@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.operators.graphs import connected_components
-from gleanery.operators.joins import attach_totals
+from gleanery.operators.joins import join_on_keys
 from gleanery.operators.sessions import (
     SESSION_GAP,
     Measure,
@@ -70,7 +70,7 @@ def persons(links: DataFrame) -> DataFrame:
         F.count_if(is_id).alias("num_ids"),
         F.count_if(~is_id).alias("num_emails"),
     )
-    return attach_totals(members, totals, ["component"]).drop("component")
+    return join_on_keys(members, totals, ["component"]).drop("component")
 
 
 def sessions_by_person(
@@ -78,8 +78,9 @@ def sessions_by_person(
 ) -> DataFrame:
     """Build sessions from the requests and events of all the ids and emails of one person.
 
-    ``members`` comes from :func:`persons`; activity of unlinked identities is left out. Each source
-    is summarised before it meets the lookup, and repeated records count once.
+    ``members`` comes from :func:`persons`. An id or email outside it is a person of its own, and
+    ``person_kind`` tells which of the two ``person_id`` is. Each source is summarised before it
+    meets the lookup, and repeated records count once.
     """
     activity = (
         requests.select("user_id", "request_time", "log_id")
@@ -95,9 +96,13 @@ def sessions_by_person(
     ]
     keyed = activity.select(account, "kind", "time")
     spans = session_spans(keyed, "account", "time", gap, measures)
-    owned = spans.join(members.select(account, "person_id"), "account")
-    pooled = pool_spans(owned, "person_id", gap, measures)
-    return merge_sessions(pooled, "person_id", gap, measures)
+    owners = members.select(account, F.concat(F.lit("id:"), "person_id").alias("owner"))
+    person = F.coalesce("owner", "account")
+    owned = spans.join(owners, "account", "left").withColumn("person", person)
+    merged = merge_sessions(pool_spans(owned, "person", gap, measures), "person", gap, measures)
+    parts = F.split("person", ":", 2)
+    named = merged.select(parts[0].alias("person_kind"), parts[1].alias("person_id"), "*")
+    return named.drop("person")
 
 
 def identity_map_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -44,14 +44,18 @@ FROM members WINDOW person AS (PARTITION BY person_id)
 PERSON_SESSIONS = f"""
 WITH {REQUEST_SESSIONS}, {TRACKED_SESSIONS},
 accounts AS ({IDENTITY_CLUSTERS}),
-activity AS (
-    SELECT person_id, kind, millis FROM requests JOIN accounts ON kind = 'id' AND identity = user_id
+records AS (
+    SELECT 'id' AS kind, user_id AS identity, millis FROM requests
     UNION ALL
-    SELECT person_id, kind, millis
-    FROM tracked JOIN accounts ON kind = 'email' AND identity = user_email
+    SELECT 'email', user_email, millis FROM tracked
+),
+activity AS (
+    SELECT CASE WHEN person_id IS NULL THEN kind ELSE 'id' END AS person_kind,
+        coalesce(person_id, identity) AS person_id, kind, millis
+    FROM records LEFT JOIN accounts USING (kind, identity)
 ),
-{sessions_of("activity", "person_id")}
-SELECT person_id, session_id, epoch_ms(min(millis)) AS session_start,
+{sessions_of("activity", "person_kind, person_id")}
+SELECT person_kind, person_id, session_id, epoch_ms(min(millis)) AS session_start,
     epoch_ms(max(millis)) AS session_end, count(*) FILTER (kind = 'id') AS num_requests,
     count(*) FILTER (kind = 'email') AS num_events
 FROM activity_in_sessions GROUP BY ALL
