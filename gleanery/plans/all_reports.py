@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from functools import partial
-from itertools import compress
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -73,19 +72,28 @@ def run_all_reports(
 
     ``input_path`` holds a folder of raw files for each dataset, named after it, or its Parquet
     table. Several reports run at a time, so that the small last stages of one overlap with the
-    scans of others. The result lists each output with its number of lines.
+    scans of others. The result lists each output, empty or not, with its number of lines.
     """
     ran = run_together(
         spark,
         [partial(refresh_report, spark, name, input_path, output_path) for name in REPORTS],
         concurrency,
     )
-    lines = spark.read.text([f"{output_path}/{name}/[a-z]*" for name in REPORTS])
+    outputs = [
+        (name, output, refreshed)
+        for name, refreshed in zip(REPORTS, ran)
+        for output in files.list_names(spark, f"{output_path}/{name}")
+        if output[0].isalpha()
+    ]
+    lines = spark.read.text([f"{output_path}/{name}/{output}" for name, output, _ in outputs])
     folders = F.split("_metadata.file_path", "/")
-    outputs = lines.groupBy(
+    counts = lines.groupBy(
         F.element_at(folders, -3).alias("report"), F.element_at(folders, -2).alias("output")
-    ).agg(F.count("*").alias("num_lines"))
-    return outputs.withColumn("refreshed", F.col("report").isin(list(compress(REPORTS, ran))))
+    ).count()
+    listed = spark.createDataFrame(outputs, "report STRING, output STRING, refreshed BOOLEAN")
+    return listed.join(counts, ["report", "output"], "left").select(
+        "report", "output", F.coalesce("count", F.lit(0)).alias("num_lines"), "refreshed"
+    )
 
 
 def _fingerprint(spark: SparkSession, locations: list[str]) -> str:
