@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from gleanery.operators.ranking import best_per_group
 from gleanery.sources import schemas
 from gleanery.sources.datasets import load
-from gleanery.storage.store import Batch, Table, TableStore, Transaction, by_leading_digits
-
-CURRENT_POSTS = Table("posts", schemas.POSTS, by_leading_digits("id_str"))
+from gleanery.sources.text_files import as_struct
+from gleanery.storage.store import Batch, Table, TableStore, Transaction
 
 
 def newest_copies(posts: DataFrame) -> DataFrame:
@@ -24,13 +23,13 @@ def newest_copies(posts: DataFrame) -> DataFrame:
     return best_per_group(posts, ["id_str"], order)
 
 
+CURRENT_POSTS = Table("posts", schemas.POSTS, resolve=newest_copies)
+
+
 def upsert_posts(transaction: Transaction, posts: DataFrame) -> None:
     """Insert new posts and update known ones. An older copy never replaces a newer one."""
-    identified = posts.where(F.col("id_str").isNotNull())
-    touched = transaction.partitions_of(CURRENT_POSTS, identified)
-    stored = transaction.read(CURRENT_POSTS, touched)
-    copies = stored.union(identified.select(*stored.columns))
-    transaction.replace(CURRENT_POSTS, newest_copies(copies))
+    identified = posts.where(F.col("id_str").isNotNull()).to(as_struct(schemas.POSTS))
+    transaction.append(CURRENT_POSTS, newest_copies(identified))
 
 
 def run_post_upsert(

@@ -11,18 +11,41 @@ from gleanery.functions.times import shift
 from gleanery.operators.sessions import SESSION_GAP, count_as, merge_sessions, session_spans
 from gleanery.plans.web_sessions import REQUEST_MARKER, user_requests
 from gleanery.sources.datasets import load
+from gleanery.sources.text_files import as_struct
+from gleanery.storage.scratch import materialize
 from gleanery.storage.store import Batch, Table, TableStore, Transaction, by_day
 
+# Sessions longer than this share one partition, so that the others can be found by their last day.
+_LONG_SESSION = timedelta(hours=12)
+_LONG_SESSIONS = -1
+
+
+def session_table(name: str, key: str, size: str) -> Table:
+    """Declare a table of ``key``, ``session_start``, ``session_end`` and the number of events.
+
+    A session that has changed is cancelled by a row with its bounds and the negative of its size.
+    """
+    seconds = "unix_seconds(session_end) - unix_seconds(session_start)"
+    is_long = f"{seconds} >= {_LONG_SESSION.total_seconds()}"
+    return Table(
+        name,
+        f"{key} STRING, session_start TIMESTAMP, session_end TIMESTAMP, {size} BIGINT",
+        partition=f"if({is_long}, {_LONG_SESSIONS}, {by_day('session_end')})",
+        resolve=_net_sessions,
+    )
+
+
+def _net_sessions(rows: DataFrame) -> DataFrame:
+    *bounds, size = rows.columns
+    return rows.groupBy(*bounds).agg(F.sum(size).alias(size)).where(F.col(size) != 0)
+
+
 # Copies of a request have the same time, so a batch is checked only against its own days.
 SEEN_REQUESTS = Table(
     "seen_requests", "log_id BIGINT, user_id STRING, request_time TIMESTAMP", by_day("request_time")
 )
 
-REQUEST_SESSIONS = Table(
-    "request_sessions",
-    "user_id STRING, session_start TIMESTAMP, session_end TIMESTAMP, num_requests BIGINT",
-    by_day("session_end"),
-)
+REQUEST_SESSIONS = session_table("request_sessions", "user_id", "num_requests")
 
 
 def extend_sessions(
@@ -32,22 +55,22 @@ def extend_sessions(
     time: str,
     gap: timedelta = SESSION_GAP,
 ) -> None:
-    """Merge events that were not seen before into a table of sessions.
+    """Merge events that were not seen before into a :func:`session_table`.
 
-    The table's columns are the key, ``session_start``, ``session_end`` and the number of events,
-    and it is partitioned by the day a session ends. Sessions that ended more than a gap before
-    the earliest new event cannot change, so their days are neither read nor rewritten.
+    Only the days that the events can reach are read, only their keys' sessions there are merged,
+    and only the sessions that change are written.
     """
-    reached = new_events.select(shift(F.col(time), -gap).alias("session_end"))
-    first_day = min(transaction.partitions_of(table, reached), default=None)
-    if first_day is None:
+    key, start, end, size = columns = as_struct(table.schema).names
+    spans = materialize(session_spans(new_events, key, time, gap, [count_as(size)]))
+    ends = {"first": shift(F.col(start), -gap), "last": shift(F.col(end), gap + _LONG_SESSION)}
+    each_day = f"explode(sequence({by_day('first')}, {by_day('last')}))"
+    days = {day for (day,) in spans.withColumns(ends).selectExpr(each_day).distinct().collect()}
+    if not days:
         return
-    open_days = [day for day in transaction.partitions(table) if day >= first_day]
-    stored = transaction.read(table, open_days)
-    key, _, _, size = stored.columns
-    spans = session_spans(new_events, key, time, gap, [count_as(size)])
+    stored = transaction.look_up(table, {_LONG_SESSIONS, *days}, spans, [key])
     merged = merge_sessions(stored.unionByName(spans), key, gap, [count_as(size)])
-    transaction.replace(table, merged, open_days)
+    changes = merged.select(*columns).union(stored.withColumn(size, -F.col(size)))
+    transaction.append(table, _net_sessions(changes))
 
 
 def add_requests(

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gleanery.functions.text import is_among
+from gleanery.operators.joins import matching_rows
 from gleanery.plans.traffic import content_requests, traffic_by
-from gleanery.sources.datasets import load
-from gleanery.storage.store import Batch, Table, TableStore, Transaction
+from gleanery.sources.access_log import list_log_files
+from gleanery.sources.datasets import is_parquet, load
+from gleanery.storage.store import Batch, Table, TableStore, Transaction, sums_by
 
 LOADED_FILES = Table("loaded_files", "log_file STRING")
 
@@ -14,23 +17,47 @@ RESOURCE_TRAFFIC = Table(
     "resource_traffic",
     "day DATE, uri STRING, num_requests BIGINT, num_bytes BIGINT",
     partition="unix_date(day)",
+    resolve=sums_by("day", "uri"),
 )
 
 
-def add_log_files(transaction: Transaction, lines: DataFrame) -> None:
-    """Count the requests of the files not loaded before. Late lines update earlier days."""
-    new_files = transaction.insert_new(LOADED_FILES, lines.select("log_file"))
-    requests = content_requests(lines.join(new_files, "log_file", "left_semi"))
-    transaction.add_up(RESOURCE_TRAFFIC, traffic_by(requests, "day", "uri"), ["day", "uri"])
+def load_log_files(store: TableStore, lines: DataFrame) -> None:
+    """Count the requests in a table of lines, but for the files that were loaded before."""
+    store.apply(_next_run(store), _add_table, lines)
 
 
-def load_log_files(store: TableStore, lines: DataFrame) -> None:
-    """Load whole log files. The record of loaded files makes any repetition harmless."""
-    store.apply(Batch("log files", store.snapshot().version), add_log_files, lines)
+def load_raw_log_files(store: TableStore, path: str) -> None:
+    """Count the requests in the log files at a path. Those loaded before are not even opened."""
+    store.apply(_next_run(store), _add_raw_files, path)
 
 
 def run_traffic_upsert(spark: SparkSession, input_path: str, store_path: str) -> DataFrame:
     """Add the access logs that are not loaded yet to the stored daily traffic per resource."""
     store = TableStore(spark, store_path)
-    load_log_files(store, load(spark, "access_log", input_path))
+    if is_parquet(spark, input_path):
+        load_log_files(store, load(spark, "access_log", input_path))
+    else:
+        load_raw_log_files(store, input_path)
     return store.read(RESOURCE_TRAFFIC)
+
+
+def _next_run(store: TableStore) -> Batch:
+    """Every run is a new batch, as the record of loaded files makes any repetition harmless."""
+    return Batch("log files", store.snapshot().version)
+
+
+def _add_table(transaction: Transaction, lines: DataFrame) -> None:
+    new_files = transaction.insert_new(LOADED_FILES, lines.select("log_file"))
+    _add_lines(transaction, matching_rows(lines, new_files, ["log_file"]))
+
+
+def _add_raw_files(transaction: Transaction, path: str) -> None:
+    new_files = transaction.insert_new(LOADED_FILES, list_log_files(transaction.spark, path))
+    # Spark holds the whole listing anyway, and applies the filter below to it, not to lines.
+    if names := [row.log_file for row in new_files.collect()]:
+        lines = load(transaction.spark, "access_log", path)
+        _add_lines(transaction, lines.where(is_among("log_file", names)))
+
+
+def _add_lines(transaction: Transaction, lines: DataFrame) -> None:
+    transaction.append(RESOURCE_TRAFFIC, traffic_by(content_requests(lines), "day", "uri"))

@@ -6,18 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gleanery.plans.crawl import monthly_word_totals, report_trending_words
 from gleanery.sources.datasets import load
-from gleanery.storage.store import Batch, Table, TableStore, Transaction
+from gleanery.storage.store import Batch, Table, TableStore, Transaction, sums_by
 
 WORD_COUNTS = Table(
     "word_counts",
     "period STRING, word STRING, occurrences BIGINT",
     partition="int(replace(period, '-'))",
+    resolve=sums_by("period", "word"),
 )
 
 
 def add_pages(transaction: Transaction, pages: DataFrame) -> None:
     """Add the words of some pages to the months of their articles, leaving other months alone."""
-    transaction.add_up(WORD_COUNTS, monthly_word_totals(pages), ["period", "word"])
+    transaction.append(WORD_COUNTS, monthly_word_totals(pages))
 
 
 def run_word_counts_merge(

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.functions.numbers import floor_divide
-from gleanery.functions.times import time_slice
-from gleanery.operators.joins import join_on_keys
+from gleanery.functions.times import shift, time_slice
+from gleanery.operators.joins import join_on_keys, matching_rows
 
 # The most keys that a row is copied to without looking for a cheaper direction.
 _MANY_LINKS = 16
@@ -107,6 +107,19 @@ def count_nearby(
     return join_on_keys(covering, counts, window).drop("_from", "_to")
 
 
+def possibly_near(many: Instants, few: Instants, links: DataFrame, reach: timedelta) -> DataFrame:
+    """Narrow a large table to the rows that could lie within ``reach`` of a linked row of a batch.
+
+    ``links`` holds the links of the batch's keys. Both should be saved. If they are small, the
+    large table is filtered where it is read.
+    """
+    ends = (time_slice(shift(F.col(few.time), span), 2 * reach) for span in (-reach, reach))
+    reached = few.rows.select(F.explode(F.array(*ends)).alias("_slice"))
+    sliced = many.rows.withColumn("_slice", time_slice(F.col(many.time), 2 * reach))
+    linked = matching_rows(sliced, links, [many.key])
+    return matching_rows(linked, reached, ["_slice"]).drop("_slice")
+
+
 def _join_linked(
     left: DataFrame, left_key: str, right: DataFrame, right_key: str, links: DataFrame
 ) -> DataFrame:

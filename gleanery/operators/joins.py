@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, StructField, TimestampType
 
 from gleanery.storage.scratch import materialize
 
@@ -33,9 +34,27 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     Left to itself, Spark learns the size of an aggregate only after it has shuffled the other side
     too. A lookup that turns out large stays unmarked, and is joined by shuffle.
     """
-    saved = materialize(lookup)
-    size = saved.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(saved) if size <= MAX_BROADCAST_BYTES else saved
+    return _marked_if_small(materialize(lookup))
+
+
+def matching_rows(rows: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep the rows whose ``keys`` occur in a batch. Against a small batch none is shuffled.
+
+    The batch is read once more to measure it, so it should be saved or cheap.
+    """
+    return join_on_keys(rows, _marked_if_small(batch.select(*keys)), keys, "left_semi")
+
+
+def _marked_if_small(rows: DataFrame) -> DataFrame:
+    size = rows.agg(F.sum(sum(map(_bytes_of, rows.schema)))).first()[0] or 0
+    return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else rows
+
+
+def _bytes_of(field: StructField) -> Column:
+    """Tell roughly what a value takes in a row: a word, and any content of varying size."""
+    if isinstance(field.dataType, (BooleanType, DateType, NumericType, TimestampType)):
+        return F.lit(8)
+    return 8 + F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
 
 
 def attach_totals(rows: DataFrame, totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:

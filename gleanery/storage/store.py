@@ -1,9 +1,11 @@
 """Parquet tables that batches change atomically and exactly once.
 
-Files are never modified. A batch writes only the partitions it touches, into a fresh folder, and
-then publishes one small JSON file that names the current folders of every table and the batches
-applied so far. Until that file appears, readers and restarted jobs see the earlier state; once it
-has, the batch is skipped if it is offered again.
+Files are never modified. A batch writes its changes into a fresh folder, and then publishes one
+small JSON file that names the current folders of every table and the batches applied so far. Until
+that file appears, readers and restarted jobs see the earlier state; once it has, the batch is
+skipped if it is offered again.
+
+Updates are appended and resolved on reading, so a batch writes its own rows and not the history.
 
 A store has one writer at a time. A second one fails at its commit and changes nothing.
 """
@@ -20,12 +22,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gleanery.operators.joins import join_on_keys
+from gleanery.operators.joins import join_on_keys, matching_rows
 from gleanery.storage import files
 from gleanery.storage.scratch import materialize
 
-# A partition that appends have spread over this many folders is rewritten as one.
-MAX_FOLDERS_PER_PARTITION = 16
+# This many folders of one generation in a partition are merged into one of the next. So the number
+# of folders, and of times that a row is rewritten, grows with the logarithm of the batches.
+FOLDERS_PER_GENERATION = 8
 
 _LAST_DAY = (date(2100, 1, 1) - date(1970, 1, 1)).days
 
@@ -33,13 +36,27 @@ _LAST_DAY = (date(2100, 1, 1) - date(1970, 1, 1)).days
 class Table(NamedTuple):
     """A stored table. ``partition`` is a SQL expression that gives each row a non-null integer.
 
-    Partitions are the unit of rewriting, so choose few of them that batches touch selectively,
-    such as days. A large one is written by many tasks.
+    Partitions are the unit of looking up and replacing, so choose few of them that batches touch
+    selectively, such as days. A large one is written by many tasks.
+
+    ``resolve`` reduces the rows of several appends to the current ones. It must give the same
+    answer when applied in stages, and the rows that it combines must share a partition.
     """
 
     name: str
     schema: str
     partition: str = "0"
+    resolve: Callable[[DataFrame], DataFrame] | None = None
+
+
+def sums_by(*keys: str) -> Callable[[DataFrame], DataFrame]:
+    """Resolve a table by adding up, per key, the columns that follow the keys."""
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in rows.columns if name not in keys)
+        return rows.groupBy(*keys).agg(*sums)
+
+    return add_up
 
 
 def by_day(instant: str) -> str:
@@ -81,15 +98,11 @@ class Snapshot:
         """Tell whether a batch has been applied."""
         return self._batches.get(batch.name, -1) >= batch.number
 
-    def partitions(self, table: Table) -> list[int]:
-        """List the partitions that hold rows."""
-        return sorted(map(int, self._folders.get(table.name, {})))
-
     def folders(self, table: Table, partitions: Collection[int] | None = None) -> list[str]:
         """List the Parquet folders that make up a table, or some of its partitions."""
         current = self._folders.get(table.name, {})
         return [
-            f"{self.location}/{table.name}/{write}/part={partition}"
+            self._folder(table, write, partition)
             for partition, writes in current.items()
             if partitions is None or int(partition) in partitions
             for write in writes
@@ -108,8 +121,21 @@ class Snapshot:
         return unused
 
     def read(self, table: Table, partitions: Collection[int] | None = None) -> DataFrame:
-        """Read a table, or some of its partitions."""
+        """Read the current rows of a table, or of some of its partitions."""
+        return _resolved(table, self._scan(table, self.folders(table, partitions)))
+
+    def look_up(
+        self, table: Table, partitions: Collection[int], batch: DataFrame, keys: Sequence[str]
+    ) -> DataFrame:
+        """Read the rows that share their ``keys`` with a saved batch, and shuffle no others."""
         folders = self.folders(table, partitions)
+        stored = self._scan(table, folders)
+        return _resolved(table, matching_rows(stored, batch, keys)) if folders else stored
+
+    def _folder(self, table: Table, write: str, partition: str) -> str:
+        return f"{self.location}/{table.name}/{write}/part={partition}"
+
+    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         if not folders:
             # The limit tells the planner that there are no rows, so that it drops joins with them.
             return self.spark.createDataFrame([], table.schema).limit(0)
@@ -123,36 +149,29 @@ class Transaction(Snapshot):
         """List the partitions of a table that some rows fall into."""
         return [row[0] for row in rows.selectExpr(table.partition).distinct().collect()]
 
-    def replace(self, table: Table, rows: DataFrame, partitions: Collection[int] = ()) -> None:
-        """Make ``rows`` the whole content of their own partitions and of ``partitions``."""
+    def replace(self, table: Table, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of their partitions."""
         write, filled = self._write(table, rows)
         current = self._folders.setdefault(table.name, {})
-        for partition in partitions:
-            current.pop(str(partition), None)
         current.update({partition: [write] for partition in filled})
 
-    def merge(
-        self,
-        table: Table,
-        updates: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-    ) -> None:
-        """Rewrite the partitions that ``updates`` touch as ``combine(stored rows, updates)``."""
+    def append(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Add rows to a table without reading it, and return them as written."""
+        write, filled = self._write(table, rows)
+        current = self._folders.setdefault(table.name, {})
+        for partition in filled:
+            current.setdefault(partition, []).append(write)
+        self._compact(table, filled, generation=0)
+        written = self.spark.read.schema(table.schema).option("recursiveFileLookup", True)
+        return written.parquet(f"{self.location}/{table.name}/{write}")
+
+    def upsert(self, table: Table, updates: DataFrame, keys: Sequence[str]) -> None:
+        """Rewrite a small table's touched partitions, with ``updates`` in place of their keys."""
         updates = materialize(updates)
         touched = self.partitions_of(table, updates)
         if touched:
-            self.replace(table, combine(self.read(table, touched), updates), touched)
-
-    def add_up(self, table: Table, updates: DataFrame, keys: Sequence[str]) -> None:
-        """Add the counts in ``updates`` to those stored under the same keys."""
-        sums = [F.sum(name).alias(name) for name in updates.columns if name not in keys]
-        self.merge(table, updates, lambda old, new: old.unionByName(new).groupBy(*keys).agg(*sums))
-
-    def upsert(self, table: Table, updates: DataFrame, keys: Sequence[str]) -> None:
-        """Insert ``updates``, in place of any stored rows with the same keys."""
-        self.merge(
-            table, updates, lambda old, new: join_on_keys(old, new, keys, "anti").unionByName(new)
-        )
+            others = join_on_keys(self.read(table, touched), updates, keys, "anti")
+            self.replace(table, others.unionByName(updates))
 
     def insert_new(self, table: Table, rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         """Append the distinct rows that the table lacks, and return them.
@@ -160,18 +179,9 @@ class Transaction(Snapshot):
         Rows are compared on ``keys`` or, by default, on all columns. Equal rows must share a
         partition, as only the partitions of ``rows`` are searched.
         """
-        rows = materialize(rows.distinct())
-        touched = self.partitions_of(table, rows)
-        current = self._folders.setdefault(table.name, {})
-        crowded = [p for p in touched if len(current.get(str(p), ())) >= MAX_FOLDERS_PER_PARTITION]
-        if crowded:
-            self.replace(table, self.read(table, crowded))
-        new = join_on_keys(rows, self.read(table, touched), keys or rows.columns, "anti")
-        write, filled = self._write(table, new)
-        for partition in filled:
-            current.setdefault(partition, []).append(write)
-        written = self.spark.read.schema(table.schema).option("recursiveFileLookup", True)
-        return written.parquet(f"{self.location}/{table.name}/{write}")
+        rows, keys = materialize(rows.distinct()), keys or rows.columns
+        known = self.look_up(table, self.partitions_of(table, rows), rows, keys)
+        return self.append(table, join_on_keys(rows, known, keys, "anti"))
 
     def commit(self, batch: Batch) -> None:
         """Publish the changes together with the fact that the batch is applied."""
@@ -179,9 +189,26 @@ class Transaction(Snapshot):
         commit_file = _commit_file(self.location, self.version + 1)
         files.publish_text(self.spark, commit_file, json.dumps(state))
 
-    def _write(self, table: Table, rows: DataFrame) -> tuple[str, list[str]]:
+    def _compact(self, table: Table, partitions: list[str], generation: int) -> None:
+        current, due = self._folders[table.name], {}
+        for partition in partitions:
+            peers = [write for write in current[partition] if write.startswith(f"{generation}-")]
+            if len(peers) >= FOLDERS_PER_GENERATION:
+                due[partition] = peers
+        if not due:
+            return
+        folders = [self._folder(table, write, part) for part in due for write in due[part]]
+        rows = _resolved(table, self._scan(table, folders))
+        merged, filled = self._write(table, rows, generation + 1)
+        for partition, peers in due.items():
+            kept = [write for write in current.pop(partition) if write not in peers]
+            if writes := kept + [merged] * (partition in filled):
+                current[partition] = writes
+        self._compact(table, filled, generation + 1)
+
+    def _write(self, table: Table, rows: DataFrame, generation: int = 0) -> tuple[str, list[str]]:
         """Write rows to a fresh folder, and return its name and the partitions in it."""
-        write = uuid.uuid4().hex
+        write = f"{generation}-{uuid.uuid4().hex}"
         folder = f"{self.location}/{table.name}/{write}"
         typed = rows.to(StructType.fromDDL(table.schema))
         parted = typed.withColumn("part", F.expr(table.partition))
@@ -230,5 +257,9 @@ class TableStore:
         return self._version
 
 
+def _resolved(table: Table, rows: DataFrame) -> DataFrame:
+    return table.resolve(rows) if table.resolve else rows
+
+
 def _commit_file(location: str, version: int) -> str:
     return f"{location}/_commits/{version:012d}.json"

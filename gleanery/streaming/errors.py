@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import timedelta
 from functools import partial
 
@@ -9,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.functions.times import shift
-from gleanery.operators.intervals import Instants, count_nearby
-from gleanery.operators.joins import join_on_keys
+from gleanery.operators.intervals import Instants, count_nearby, possibly_near
+from gleanery.operators.joins import join_on_keys, matching_rows
 from gleanery.plans.web_sessions import (
     ERROR_SEVERITY,
     REQUEST_MARKER,
@@ -20,8 +21,8 @@ from gleanery.plans.web_sessions import (
     web_requests,
 )
 from gleanery.sources.datasets import load, load_stream
-from gleanery.storage.scratch import materialize
-from gleanery.storage.store import Table, TableStore, Transaction, by_day
+from gleanery.storage.scratch import materialize, save_table
+from gleanery.storage.store import Table, TableStore, Transaction, by_day, sums_by
 from gleanery.streaming.events import EVENTS
 from gleanery.streaming.runner import stream_into
 
@@ -39,18 +40,27 @@ FAILURE_CONTEXT = Table(
     "failure_context",
     "log_id BIGINT, request_time TIMESTAMP, event STRING, num_events BIGINT",
     by_day("request_time"),
+    resolve=sums_by("log_id", "request_time", "event"),
 )
 
+_failures = partial(Instants, key="user_id", time="request_time")
+_events = partial(Instants, key="user_email", time="event_time")
+
 
 def _failed(app_log: DataFrame) -> DataFrame:
     return app_log.where(F.col("severity") == ERROR_SEVERITY)
 
 
+def _saved_links(spark: SparkSession, id_map_path: str) -> DataFrame:
+    """Prepare the lookup once for all the batches of a stream."""
+    return save_table(identity_links(load(spark, "id_map", id_map_path)), "links")
+
+
 def raise_alerts(transaction: Transaction, failures: DataFrame, links: DataFrame) -> None:
     """Append one alert per failed request not alerted before, with its user's addresses."""
     failures = materialize(failures.select("log_id", "received_at", "user_id", "path").distinct())
     addresses = (
-        links.join(failures, "user_id", "left_semi")
+        matching_rows(links, failures, ["user_id"])
         .groupBy("user_id")
         .agg(F.sort_array(F.collect_list("user_email")).alias("emails"))
     )
@@ -72,24 +82,30 @@ def match_failures(
 ) -> None:
     """Store a batch of :func:`failures_and_events`, and count the events around each failure.
 
-    Either side of a match may come first, by any delay. So both are kept, and the matches are
-    worked out again for just the days that the batch's new rows can reach.
+    Either side of a match may come first, by any delay, so both are kept. New events meet the
+    earlier failures, and new failures meet all events, so each pair is counted once.
     """
 
     def arrived(side: str) -> DataFrame:
         return arrivals.where(F.col(side).isNotNull()).select(f"{side}.*")
 
-    failure_times = transaction.insert_new(FAILURES, arrived("failure")).select("request_time")
-    event_times = transaction.insert_new(EVENTS, arrived("event")).select("event_time")
-    ends = F.array(*(shift(F.col("request_time"), span) for span in (-reach, reach)))
-    reached = failure_times.union(event_times).select(F.explode(ends).alias("request_time"))
-    days = transaction.partitions_of(FAILURES, reached)
-    if not days:
-        return
-    nearby_days = {day + step for day in days for step in (-1, 0, 1)}
-    failures = Instants(transaction.read(FAILURES, days), "user_id", "request_time")
-    events = Instants(transaction.read(EVENTS, nearby_days), "user_email", "event_time")
-    transaction.replace(FAILURE_CONTEXT, count_nearby(failures, events, links, "event", reach))
+    def days_around(new: Instants) -> list[int]:
+        ends = F.array(*(shift(F.col(new.time), span) for span in (-reach, reach)))
+        reached = new.rows.select(F.explode(ends).alias("request_time"))
+        return transaction.partitions_of(FAILURES, reached)
+
+    def add_matches(new: Instants, table: Table, as_instants: Callable[..., Instants]) -> None:
+        days = days_around(new)
+        if not transaction.folders(table, days):
+            return
+        own_links = materialize(matching_rows(links, new.rows, [new.key]))
+        stored = as_instants(transaction.read(table, days))
+        near = as_instants(possibly_near(stored, new, own_links, reach))
+        sides = (near, new) if table is FAILURES else (new, near)
+        transaction.append(FAILURE_CONTEXT, count_nearby(*sides, own_links, "event", reach))
+
+    add_matches(_events(transaction.insert_new(EVENTS, arrived("event"))), FAILURES, _failures)
+    add_matches(_failures(transaction.insert_new(FAILURES, arrived("failure"))), EVENTS, _events)
 
 
 def run_error_alerts(
@@ -103,7 +119,7 @@ def run_error_alerts(
 ) -> DataFrame:
     """Append an alert with the user's email addresses for every failed web request, once."""
     store = TableStore(spark, store_path)
-    links = identity_links(load(spark, "id_map", id_map_path))
+    links = _saved_links(spark, id_map_path)
     app_log = load_stream(spark, "app_log", input_path, files_per_batch)
     failures = web_requests(_failed(app_log), marker)
     stream_into(store, failures, partial(raise_alerts, links=links), interval)
@@ -126,7 +142,7 @@ def run_error_context(
     if not timedelta(0) < reach <= timedelta(hours=12):
         raise ValueError(f"the reach must be positive and at most 12 hours, not {reach}")
     store = TableStore(spark, store_path)
-    links = identity_links(load(spark, "id_map", id_map_path))
+    links = _saved_links(spark, id_map_path)
     arrivals = failures_and_events(
         user_requests(_failed(load_stream(spark, "app_log", log_path, files_per_batch)), marker),
         tracked_events(load_stream(spark, "user_events", events_path, files_per_batch)),

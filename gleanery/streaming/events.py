@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleanery.incremental.sessions import extend_sessions
+from gleanery.incremental.sessions import extend_sessions, session_table
 from gleanery.plans.web_sessions import tracked_events
 from gleanery.sources.datasets import load_stream
-from gleanery.storage.store import Table, TableStore, Transaction, by_day, by_hash
+from gleanery.storage.store import Table, TableStore, Transaction, by_day
 from gleanery.streaming.runner import stream_into
 
 EVENTS = Table(
@@ -17,16 +17,22 @@ EVENTS = Table(
     by_day("event_time"),
 )
 
-EVENT_SESSIONS = Table(
-    "event_sessions",
-    "user_email STRING, session_start TIMESTAMP, session_end TIMESTAMP, num_events BIGINT",
-    by_day("session_end"),
-)
+EVENT_SESSIONS = session_table("event_sessions", "user_email", "num_events")
+
+
+def _one_per_user(actions: DataFrame) -> DataFrame:
+    newest_first = F.struct(-F.unix_micros("last_time"), "event", "url", "last_time")
+    return (
+        actions.groupBy("user_email")
+        .agg(F.min("first_time").alias("first_time"), F.min(newest_first).alias("last"))
+        .select("user_email", "first_time", "last.last_time", "last.event", "last.url")
+    )
+
 
 LAST_ACTIONS = Table(
     "last_actions",
     "user_email STRING, first_time TIMESTAMP, last_time TIMESTAMP, event STRING, url STRING",
-    by_hash("user_email", 16),
+    resolve=_one_per_user,
 )
 
 
@@ -46,18 +52,7 @@ def update_last_actions(transaction: Transaction, events: DataFrame) -> None:
     actions = events.select(
         "user_email", time.alias("first_time"), time.alias("last_time"), "event", "url"
     )
-    transaction.merge(
-        LAST_ACTIONS, _one_per_user(actions), lambda old, new: _one_per_user(old.unionByName(new))
-    )
-
-
-def _one_per_user(actions: DataFrame) -> DataFrame:
-    newest_first = F.struct(-F.unix_micros("last_time"), "event", "url", "last_time")
-    return (
-        actions.groupBy("user_email")
-        .agg(F.min("first_time").alias("first_time"), F.min(newest_first).alias("last"))
-        .select("user_email", "first_time", "last.last_time", "last.event", "last.url")
-    )
+    transaction.append(LAST_ACTIONS, _one_per_user(actions))
 
 
 def run_event_ingest(

@@ -11,6 +11,7 @@ from pathlib import Path
 from typing import Any
 
 import duckdb
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from gleanery.concurrency import run_together
@@ -18,6 +19,8 @@ from gleanery.concurrency import run_together
 
 def data_folder(name: str) -> str:
     """Return one of the folders of sample tables under ``TEST_DATA_DIR``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
@@ -100,7 +103,12 @@ def read_lines(folder: Path | str) -> list[list[str]]:
 
 
 def final_plan(frame: DataFrame) -> list[str]:
-    """Run a DataFrame and describe each step that ran, from the last to the first.
+    """Run a DataFrame and describe each of its :func:`executed_steps`."""
+    return [step.simpleString(1000) for step in executed_steps(frame)]
+
+
+def executed_steps(frame: DataFrame) -> list[JavaObject]:
+    """Run a DataFrame and list each step that ran, from the last to the first.
 
     A shuffle that several parts of the plan reuse is listed once, with the steps that feed it.
     """
@@ -118,7 +126,7 @@ def final_plan(frame: DataFrame) -> list[str]:
             pending.append(step.child())
         elif step.id() not in seen:
             seen.add(step.id())
-            steps.append(step.simpleString(1000))
+            steps.append(step)
             for inputs in (step.children(), step.subqueries()):
                 pending += [inputs.apply(index) for index in range(inputs.size())]
     return steps

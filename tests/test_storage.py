@@ -10,10 +10,10 @@ import pytest
 
 from gleanery.storage import scratch
 from gleanery.storage import store as store_module
-from gleanery.storage.store import Batch, Table, TableStore
+from gleanery.storage.store import Batch, Table, TableStore, sums_by
 from tests.support import assert_rows, rows_of
 
-COUNTS = Table("counts", "day INT, item STRING, n BIGINT", partition="day")
+COUNTS = Table("counts", "day INT, item STRING, n BIGINT", "day", resolve=sums_by("day", "item"))
 SEEN = Table("seen", "day INT, item STRING, n BIGINT", partition="day")
 
 
@@ -24,7 +24,7 @@ def store(spark, tmp_path):
 
 def add(transaction, rows):
     frame = transaction.spark.createDataFrame(rows, COUNTS.schema)
-    transaction.add_up(COUNTS, transaction.insert_new(SEEN, frame), ["day", "item"])
+    transaction.append(COUNTS, transaction.insert_new(SEEN, frame))
 
 
 def test_a_batch_counts_once_and_touches_only_its_partitions(spark, store):
@@ -71,12 +71,22 @@ def test_the_latest_of_many_commits_is_found(spark, store):
     assert not store.apply(Batch("stream", 20), lambda transaction: None)
 
 
-def test_appends_are_compacted(store, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_FOLDERS_PER_PARTITION", 2)
-    for number in range(4):
+def test_appends_are_compacted_without_rewriting_older_generations(store, monkeypatch):
+    monkeypatch.setattr(store_module, "FOLDERS_PER_GENERATION", 2)
+    folders = []
+    for number in range(6):
         store.apply(Batch("stream", number), add, [(1, "a", number), (1, "a", 0)])
-        assert len(store.snapshot().folders(SEEN)) <= 2
-    assert_rows(store.read(SEEN), [(1, "a", number) for number in range(4)])
+        folders.append(store.snapshot().folders(COUNTS))
+    assert list(map(len, folders)) == [1, 1, 2, 1, 2, 2] and folders[5][0] == folders[3][0]
+    assert_rows(store.read(SEEN), [(1, "a", number) for number in range(6)])
+    assert rows_of(store.read(COUNTS)) == [(1, "a", 15)]
+
+
+def test_a_temporary_table_is_gone_after_its_block(spark):
+    with scratch.temporary_table(spark.range(3), "test") as rows:
+        path = Path(urlparse(rows.inputFiles()[0]).path)
+        kept = scratch.save_table(rows, "test")
+    assert not path.exists() and kept.count() == 3
 
 
 def test_a_work_area_measures_and_discards_its_own_tables(spark):
