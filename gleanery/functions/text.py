@@ -83,3 +83,10 @@ def list_items(text: Column) -> Column:
     """Return the distinct non-empty items of a comma-separated list, trimmed of spaces."""
     items = F.transform(F.split(text, ","), lambda item: F.trim(item))
     return F.array_distinct(F.array_remove(items, ""))
+
+
+def descending(text: Column) -> Column:
+    """Return a key that sorts texts from the greatest to the least, and null last, in a struct."""
+    digits = "0123456789ABCDEF"
+    inverted = F.translate(F.hex(text), digits, digits[::-1])
+    return F.coalesce(F.concat(inverted, F.lit("G")), F.lit("H"))

@@ -34,6 +34,14 @@ _TAG = r"<(?:[^>]*>|(?<=(<))([^>]*))"
 # which tells an empty paragraph from an unclosed one.
 _PARAGRAPH = r"<p(?:[^>]*(>(?>[^<]*)(?:<(?!/p>)[^<]*)*+)</p>|(?s:.*))"
 
+# An entity that stands for a visible character, such as "&amp;".
+_VISIBLE_ENTITY = r"&(?!nbsp;)#?\w{1,32};"
+
+# An anchor's address in double quotes. The second branch steps over an anchor that has none.
+_LINK = r'(?i)<a\s(?:(?:[^>]*?\s)?href="([^"]*)"|[^>]*)'
+
+_ALPHANUMERIC = r"[\p{L}\p{N}]"
+
 _SPACE_AND_CONTROLS = "".join(chr(code) for code in range(0x21))
 
 
@@ -52,6 +60,23 @@ def article_date(url: Column) -> Column:
     return F.coalesce(F.replace(slashed, F.lit("/")), compact)
 
 
+def site(address: Column) -> Column:
+    """Return the scheme and host that a web address begins with, or null."""
+    return F.regexp_substr(address, F.lit(r"\Ahttps?://[^/?#]+"))
+
+
+def link_targets(html: Column, own_site: Column) -> Column:
+    """List once each address that a page links to in full or from the root, without fragments."""
+
+    def target(link: Column) -> Column:
+        address = F.substring_index(link, "#", 1)
+        from_root = link.startswith("/") & ~link.startswith("//")
+        return F.when(from_root, F.concat(own_site, address)).when(site(link).isNotNull(), address)
+
+    links = F.regexp_extract_all(html, F.lit(_LINK), 1)
+    return F.array_compact(F.array_distinct(F.transform(links, target)))
+
+
 def paragraphs(html: Column) -> Column:
     """List the content of a page's ``<p>`` elements, with entities and line breaks as spaces."""
     one_line = F.regexp_replace(html, _ENTITY_OR_LINE_BREAK, "$1$2 ")
@@ -82,3 +107,19 @@ def letter_words(text: Column, min_length: int) -> Column:
     """
     letters = F.regexp_replace(text, f"[^{ascii_lowercase}{_SEPARATORS}]", "")
     return F.regexp_extract_all(letters, F.lit(f"[{ascii_lowercase}]{{{max(min_length, 1)},}}"), 0)
+
+
+def mark_entities(html: Column) -> Column:
+    """Put a comma at each visible entity, which :func:`paragraphs` would turn into a mere space."""
+    return F.regexp_replace(html, _VISIBLE_ENTITY, ",$0")
+
+
+def word_pairs(text: Column, min_length: int) -> Column:
+    """List each two long words that have nothing but white space between them.
+
+    Three words in a row make two pairs. Hyphens and apostrophes inside a word are dropped.
+    """
+    joined = F.regexp_replace(text, f"(?<={_ALPHANUMERIC})[-'](?={_ALPHANUMERIC})", "")
+    word = rf"\p{{L}}{{{max(min_length, 1)},}}+"
+    pair = f"(?<!{_ALPHANUMERIC})(?=({word} {word})(?!{_ALPHANUMERIC}))"
+    return F.regexp_extract_all(F.regexp_replace(joined, r"[\s\p{Z}]+", " "), F.lit(pair), 1)

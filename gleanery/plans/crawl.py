@@ -1,4 +1,4 @@
-"""Crawled news pages: their dates and paragraphs, and the words that trend in them."""
+"""Crawled news pages: their dates, links and paragraphs, and the words that trend in them."""
 
 from __future__ import annotations
 
@@ -6,13 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.functions import web
+from gleanery.functions.text import descending
 from gleanery.functions.times import month_number
 from gleanery.operators.columns import compute_once
 from gleanery.operators.frequencies import word_frequencies, word_totals
-from gleanery.operators.ranking import latest_per_key, ranked_lists
+from gleanery.operators.ranking import ranked_lists
 from gleanery.operators.trends import trending, velocity
+from gleanery.sources.arc import salvage_arc
 from gleanery.sources.datasets import load, locate, table
-from gleanery.sources.sinks import write_outputs
+from gleanery.sources.sinks import write_outputs, write_routed
 from gleanery.storage.scratch import fresh_folder, materialize
 
 # Shorter paragraphs tend to be captions and notices, and shorter words are rarely topics.
@@ -20,15 +22,13 @@ MIN_PARAGRAPH_WORDS = 10
 MIN_WORD_LENGTH = 5
 
 
-def _fetch_counts(pages: DataFrame) -> DataFrame:
-    return pages.where(F.col("url").isNotNull()).groupBy("url").agg(F.count("*").alias("fetches"))
-
-
 def article_dates(pages: DataFrame) -> DataFrame:
     """Give each address its number of fetches and the digits of the date in it, if any."""
     date = F.col("date")
     return (
-        _fetch_counts(pages)
+        pages.where(F.col("url").isNotNull())
+        .groupBy("url")
+        .agg(F.count("*").alias("fetches"))
         .withColumn("date", web.article_date(F.col("url")))
         .withColumns(
             {"year": date.substr(1, 4), "month": date.substr(5, 2), "day": date.substr(7, 2)}
@@ -39,9 +39,34 @@ def article_dates(pages: DataFrame) -> DataFrame:
 
 def latest_fetches(pages: DataFrame) -> DataFrame:
     """Keep the most recent fetch of each address, with the number of its fetches."""
-    details = ["status_code", "content_length", "html"]
-    fetches = pages.select("url", "fetch_time", *details)
-    return latest_per_key(fetches, "url", "fetch_time", details).join(_fetch_counts(pages), "url")
+    details = ["fetch_time", "status_code", "content_length", "html"]
+    newest_first = F.struct(descending(F.col("fetch_time")), *details)
+    fetches = pages.where(F.col("url").isNotNull()).groupBy("url")
+    latest = fetches.agg(F.min(newest_first).alias("latest"), F.count("*").alias("fetches"))
+    return latest.select("url", *(F.col("latest")[name].alias(name) for name in details), "fetches")
+
+
+def inbound_links(pages: DataFrame) -> DataFrame:
+    """Count the pages and sites that link to each ``target``, and tell whether it was crawled.
+
+    Each page is also listed as a link to itself, which marks it as crawled in the same scan. Counts
+    are taken per site first, so a target that every page cites is summed in parallel.
+    """
+    url, site, target = F.col("url"), F.col("site"), F.col("target")
+    sited = pages.select("url", "html", web.site(url).alias("site")).where(site.isNotNull())
+    targets = F.coalesce(web.link_targets(F.col("html"), site), F.array())
+    links = sited.select("url", F.explode(F.array_append(targets, url)).alias("target")).distinct()
+    by_site = links.groupBy("target", web.site(url).alias("site")).agg(
+        F.count_if(url != target).alias("pages"), F.bool_or(url == target).alias("crawled")
+    )
+    external = F.when(site != web.site(target), F.col("pages")).otherwise(0)
+    cited = by_site.groupBy("target").agg(
+        F.sum("pages").alias("num_pages"),
+        F.count_if(F.col("pages") > 0).alias("num_sites"),
+        F.sum(external).alias("external_pages"),
+        F.bool_or("crawled").alias("crawled"),
+    )
+    return cited.where("num_pages > 0")
 
 
 def html_paragraphs(pages: DataFrame, html: str = "html") -> DataFrame:
@@ -94,11 +119,11 @@ def monthly_word_totals(
 
 def monthly_phrase_totals(pages: DataFrame, min_word_length: int = MIN_WORD_LENGTH) -> DataFrame:
     """Count each month's uses of two long words in a row, with the phrase as the ``word``."""
-    long_word = f"[a-z]{{{min_word_length},}}+"
-    # The lookahead lets phrases overlap: three long words in a row make two.
-    phrase = F.lit(f"(?<![a-z])(?=({long_word} {long_word}))")
-    phrases = F.regexp_extract_all(F.array_join("words", " "), phrase, 1)
-    return word_totals(article_paragraphs(pages, min_word_length=1), phrases, by=["period"])
+    marked = _dated_pages(pages).withColumn("html", web.mark_entities(F.col("html")))
+    text = F.col("paragraph")
+    is_long = web.has_tokens(text, MIN_PARAGRAPH_WORDS)
+    phrases = F.when(is_long, web.word_pairs(text, min_word_length))
+    return word_totals(html_paragraphs(marked), phrases, by=["period"])
 
 
 def period_number() -> Column:
@@ -143,6 +168,23 @@ def run_trending_words(
     return report_trending_words(materialize(totals), output_path, list_size)
 
 
+def run_inbound_links(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+    """List the addresses that crawled pages cite most, and whether the crawl has them."""
+    cited = materialize(inbound_links(load(spark, "crawl", input_path)))
+    write_outputs({"inbound_links": cited.orderBy(F.desc("num_pages"), "target")}, output_path)
+    return cited
+
+
+def run_crawl_load(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+    """Load web archives into a table of pages, and list the damaged archives beside it.
+
+    The pages before the damage are kept. The outputs are ``kind=pages`` and ``kind=damaged``.
+    """
+    kind = F.when(F.col("damaged_archive").isNull(), "pages").otherwise("damaged")
+    rows = salvage_arc(spark.read, input_path).withColumn("kind", kind)
+    return write_routed(rows, f"{output_path}/crawl", "kind")
+
+
 def trending_words_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Run the trending words job and return the 25 words of each month."""
     output = fresh_folder(spark, "trending-words")
@@ -174,3 +216,8 @@ def page_paragraphs(spark: SparkSession, folder: str) -> DataFrame:
 def latest_fetch_per_url(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the latest fetch of every crawled address."""
     return latest_fetches(table(spark, folder, "crawl"))
+
+
+def crawl_inbound_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the job that inverts the links of the crawled pages."""
+    return run_inbound_links(spark, locate(spark, folder, "crawl"), fresh_folder(spark, "links"))

@@ -1,6 +1,6 @@
 """The crawl analyses as plain DuckDB SQL, which the tests compare them with."""
 
-from gleanery.plans.shared_sql import velocities
+from gleanery.plans.shared_sql import SPACE, velocities
 
 _DATED = r"""
 dated AS (
@@ -10,10 +10,12 @@ dated AS (
     FROM crawl
 )"""
 
-_PARAGRAPHS = rf"""{_DATED},
+
+def _paragraphs(html: str) -> str:
+    return rf"""{_DATED},
 captured AS (
     SELECT url, fetch_time, digits, regexp_extract_all(
-        regexp_replace(html, '\r|\n|&[^\r\n]*?;', ' ', 'g'), '<p.*?>(.*?)</p>', 1) AS captures
+        regexp_replace({html}, '\r|\n|&[^\r\n]*?;', ' ', 'g'), '<p.*?>(.*?)</p>', 1) AS captures
     FROM dated
 ),
 paragraphs AS (
@@ -25,6 +27,13 @@ paragraphs AS (
         FROM captured)
 )"""
 
+
+_PARAGRAPHS = _paragraphs("html")
+
+_PARAGRAPHS_WITH_ENTITY_MARKS = _paragraphs(
+    r"replace(regexp_replace(html, '&#?\w{1,32};', ',\0', 'g'), ',&nbsp;', '&nbsp;')"
+)
+
 _MONTHLY_VELOCITIES = velocities(
     "totals", "word", "period", "period[1:4]::INT * 12 + period[6:7]::INT"
 )
@@ -66,18 +75,18 @@ SELECT period, row_number() OVER (PARTITION BY period ORDER BY velocity DESC, wo
 FROM velocities WHERE velocity > 0 QUALIFY rank <= 25
 """
 
-TRENDING_PHRASES_BY_MONTH = f"""
-WITH {_PARAGRAPHS},
+TRENDING_PHRASES_BY_MONTH = rf"""
+WITH {_PARAGRAPHS_WITH_ENTITY_MARKS},
 worded AS (
-    SELECT digits[1:4] || '-' || digits[5:6] AS period, list_filter(
-        list_transform(tokens, lambda token: regexp_replace(token, '[^a-z]', '', 'g')),
-        lambda word: word != '') AS words
+    SELECT digits[1:4] || '-' || digits[5:6] AS period, list_transform(
+        regexp_extract_all(paragraph, '[\pL\pN]+(?:[-''][\pL\pN]+)*|[^{SPACE}\pZ]'),
+        lambda token: regexp_replace(token, '[-'']', '', 'g')) AS words
     FROM paragraphs WHERE len(tokens) >= 10 AND digits[5:6] BETWEEN '01' AND '12'
 ),
 totals AS (
     SELECT period, one || ' ' || other AS word, count(*) AS occurrences
     FROM (SELECT period, unnest(words) AS one, unnest(words[2:]) AS other FROM worded)
-    WHERE length(one) >= 5 AND length(other) >= 5 GROUP BY ALL
+    WHERE regexp_full_match(word, '\pL{{5,}} \pL{{5,}}') GROUP BY ALL
 ),
 {_MONTHLY_VELOCITIES}
 SELECT period, row_number() OVER (PARTITION BY period ORDER BY velocity DESC, word)::INT AS rank,
@@ -92,3 +101,21 @@ FROM crawl WHERE url IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY url ORDER BY fetch_time DESC NULLS LAST,
     status_code NULLS FIRST, content_length NULLS FIRST, html NULLS FIRST) = 1
 """
+
+CRAWL_INBOUND_LINKS = f"""
+WITH links AS (
+    SELECT url, regexp_extract(url, '^https?://[^/?#]+') AS site,
+        split_part(unnest(regexp_extract_all(
+            html, '(?i)<a[{SPACE}](?:[^>]*?[{SPACE}])?href="([^"]*)"', 1)), '#', 1) AS link
+    FROM crawl
+),
+targets AS (
+    SELECT DISTINCT url, site, CASE WHEN regexp_matches(link, '^https?://[^/?#]') THEN link
+        WHEN link[1] = '/' AND link[:2] != '//' THEN site || link END AS target
+    FROM links WHERE site != ''
+)
+SELECT target, count(*) AS num_pages, count(DISTINCT site) AS num_sites,
+    count(*) FILTER (site != regexp_extract(target, '^https?://[^/?#]+')) AS external_pages,
+    target IN (SELECT url FROM crawl WHERE url IS NOT NULL) AS crawled
+FROM targets WHERE target != url GROUP BY target
+"""

@@ -3,7 +3,7 @@
 An archive is a run of records, usually gzipped. Each has the header line
 ``url ip_address fetch_time content_type length`` and then ``length`` bytes of HTTP response.
 Records can only be found by walking from the start, so archives are read in parallel, one per
-task, and decompressed bit by bit. An archive may be up to 2 GB, compressed.
+task. Spark hands out only their names, and a task streams its archive, however large it is.
 """
 
 from __future__ import annotations
@@ -11,38 +11,30 @@ from __future__ import annotations
 import gzip
 import io
 import re
-import sys
 import zlib
 from collections.abc import Iterator
+from functools import partial
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
 
+from gleanery.shipping import ship_library
 from gleanery.sources import schemas
-from gleanery.sources.text_files import Reader
+from gleanery.sources.text_files import Reader, as_struct
+from gleanery.storage import byte_streams
 
 _BATCH_BYTES = 16 * 1024 * 1024
+_READ_BYTES = 1024 * 1024
 _GZIP_MAGIC = b"\x1f\x8b"
 _STATUS_LINE = re.compile(rb"HTTP/\S+ +(-?\d{1,10})\b")
 _END_OF_HEADERS = re.compile(rb"\r?\n\r?\n")
 _CHARSET = re.compile(rb"(?im)^content-type:.*charset=\"?([\w-]+)")
 _FILES = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
-_PAGE = pa.schema(
-    {
-        "fetch_time": pa.string(),
-        "content_length": pa.int64(),
-        "content_type": pa.string(),
-        "status_code": pa.int32(),
-        "ip_address": pa.string(),
-        "url": pa.string(),
-        "html": pa.string(),
-    }
-)
 
-# The record walker travels with its tasks, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+# No row could hold more, so a header that announces more is taken for damage.
+_MAX_RECORD_BYTES = 2**31
 
 
 def read_arc(reader: Reader, path: str) -> DataFrame:
@@ -51,39 +43,56 @@ def read_arc(reader: Reader, path: str) -> DataFrame:
     ``html`` is the response's body, decoded by its declared character set or as UTF-8, and
     ``content_length`` is its size in bytes. A damaged archive fails the read and is named.
     """
-    archives = reader.format("binaryFile").schema(_FILES).load(path)
-    return archives.select("path", "content").mapInArrow(_page_batches, schemas.CRAWL)
+    return _scan(reader, path, schemas.CRAWL)
 
 
-def _page_batches(archive_batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pages, size = [], 0
-    for archives in archive_batches:
-        for path, content in zip(archives["path"], archives["content"]):
-            try:
-                for header, response in _records(_opened(content.as_buffer())):
-                    pages.append(_page(header, response))
-                    size += len(response) + len(header[0])
-                    if size >= _BATCH_BYTES:
-                        yield pa.RecordBatch.from_pylist(pages, _PAGE)
-                        pages, size = [], 0
-            except (EOFError, OSError, ValueError, zlib.error) as error:
-                raise ValueError(f"damaged archive {path}: {error}") from error
-    if pages:
-        yield pa.RecordBatch.from_pylist(pages, _PAGE)
+def salvage_arc(reader: Reader, path: str) -> DataFrame:
+    """Read archives as :func:`read_arc` does, but a damaged one only as far as it is sound.
+
+    It then gives one more row, in which only ``damaged_archive`` and its ``problem`` are filled.
+    """
+    return _scan(reader, path, f"{schemas.CRAWL}, damaged_archive STRING, problem STRING")
 
 
-def _opened(content: pa.Buffer) -> BinaryIO:
-    stream = io.BufferedReader(pa.BufferReader(content))
+def _scan(reader: Reader, path: str, schema: str) -> DataFrame:
+    names = reader.format("binaryFile").schema(_FILES).load(path).select("path")
+    ship_library(names.sparkSession)
+    walk = partial(_page_batches, schema=to_arrow_schema(as_struct(schema)))
+    return names.mapInArrow(walk, schema)
+
+
+def _page_batches(names: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    rows, size = [], 0
+    for path in (path for batch in names for path in batch["path"].to_pylist()):
+        with byte_streams.open_input(path) as file:
+            # Other errors, such as a lost connection, fail the task so that Spark retries it.
+            try:
+                for header, response in _records(_unpacked(file)):
+                    rows.append(_page(header, response))
+                    size += len(response) + sum(map(len, header))
+                    if size >= _BATCH_BYTES:
+                        yield pa.RecordBatch.from_pylist(rows, schema)
+                        rows, size = [], 0
+            except (EOFError, ValueError, gzip.BadGzipFile, zlib.error) as error:
+                if "damaged_archive" not in schema.names:
+                    raise ValueError(f"damaged archive {path}: {error}") from error
+                rows.append({"damaged_archive": path, "problem": str(error)})
+    if rows:
+        yield pa.RecordBatch.from_pylist(rows, schema)
+
+
+def _unpacked(file: pa.NativeFile) -> BinaryIO:
+    stream = io.BufferedReader(file, _READ_BYTES)
     return gzip.GzipFile(fileobj=stream) if stream.peek(2).startswith(_GZIP_MAGIC) else stream
 
 
 def _records(archive: BinaryIO) -> Iterator[tuple[list[str], bytes]]:
     """Yield the header fields and the response of each record but the file descriptions."""
-    while line := archive.readline():
+    while line := archive.readline(_READ_BYTES):
         if not line.strip():
             continue
         *header, length = line.decode("utf-8", "replace").rstrip("\r\n").rsplit(" ", 4)
-        if len(header) < 4 or not length.isdigit():
+        if len(header) < 4 or not length.isdigit() or int(length) >= _MAX_RECORD_BYTES:
             raise ValueError(f"no record header in {line[:200]!r}")
         response = archive.read(int(length))
         if len(response) < int(length):

@@ -157,6 +157,7 @@ def _post(random: Random, _: int) -> dict:
 
 def _page(random: Random, _: int) -> dict:
     markup = "<p> <p> </p> </p> </p> <P> <pre> <p <b> < > &amp; & ; (a,b)*".split()
+    markup += ['<a href="/#top">', '<A id=1\nHREF="http://m.example/', '<a href="//m">', '"']
     html = "".join(random.choice(markup) + (_text(random, 9) or "") for _ in range(14))
     dates = "2012/12/31/ 2013/01/01/ 20130105/ 2013/03/09/ 2013/13/01/ 20130001/ 2013/02/13".split()
     path = "".join(random.choices(dates, k=random.randrange(3)))
@@ -259,8 +260,8 @@ def _event(random: Random, _: int) -> dict:
         **_pick(
             random,
             _p=_EMAILS,
-            _n=["opened", "Opened", "saved", "", None],
-            referrer=["r", None],
+            _n=["opened", "Opened", "viewed home", "opened project", "Upgraded Plan", "", None],
+            referrer=["r", None, "HTTP://A.example:80/", "https://app.example", "http://b.example"],
             url=["u", "", None],
         ),
     }

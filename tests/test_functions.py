@@ -193,6 +193,21 @@ def test_json_must_be_whole_and_sound(spark):
     assert evaluate(spark, parsed, broken) == [None] * len(broken)
 
 
+def test_json_cannot_add_or_replace_fields_after_its_end(spark):
+    texts = ['{"a":"2"}, "b":"9"', '{"a":"4"},"end":true} junk', '{"a":"3"},"value":{"a":"other"}']
+    texts += ['{"a":"5"}] junk', '{"a":"6"},{"a":"7"}']
+    parsed = json_text.parse_json(F.col("x"), StructType.fromDDL("a STRING"))
+    assert evaluate(spark, parsed, texts) == [None] * 5
+    tags = json_text.member_values(F.col("x"), "text")
+    assert evaluate(spark, tags, ['[{"text":"a"}],"urls":[]']) == [None]
+
+
+def test_a_descending_key_reverses_the_order_of_texts(spark):
+    texts = ["é", "b", "ab", "a\x00", "a", "", None]
+    keys = evaluate(spark, text.descending(F.col("x")), texts)
+    assert keys == sorted(set(keys))
+
+
 def test_members_survive_stray_elements(spark):
     lists = ['[{"t":"a"},{"u":1},{"t":null}]', '[1,{"t":"a"},[2],"x"]', '{"t":"a"}', '[{"t":"a"},{']
     found = evaluate(spark, json_text.member_values(F.col("x"), "t"), lists)

@@ -10,6 +10,7 @@ from datetime import datetime
 import pytest
 from pyspark.errors import PythonException
 
+from gleanery.plans.crawl import run_crawl_load
 from gleanery.session import session_settings
 from gleanery.sources import schemas, sinks
 from gleanery.sources.access_log import parse_access_log, read_numbered_log_lines
@@ -110,6 +111,14 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
     assert all(line_no == int(line) for _, line_no, line in lines)
 
 
+def test_no_line_is_lost_when_the_blocks_change_before_the_result_is_read(spark, tmp_path):
+    (tmp_path / "plain.log").write_text("".join(f"{number}\n" for number in range(1, 2001)))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        lines = read_numbered_log_lines(spark, str(tmp_path))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1700"}):
+        assert_rows(lines.drop("log_file"), [(number, str(number)) for number in range(1, 2001)])
+
+
 def test_arc_records_plain_and_gzipped_one_by_one(spark, tmp_path):
     tricky = "\r\n\r\né\nhttp://b.example/ 192.0.2.1 20130102030405 text/html 5\n"
     latin = b"HTTP/1.0 404 Gone\nContent-Type: text/html; charset=ISO-8859-1\n\ncaf\xe9"
@@ -140,6 +149,29 @@ def test_a_damaged_archive_is_named(spark, tmp_path):
         read_arc(spark.read, str(tmp_path)).collect()
 
 
+def test_damaged_archives_are_listed_while_the_others_load(spark, tmp_path):
+    record = arc_record("http://a.example/", b"HTTP/1.1 200 OK\r\n\r\nbody")
+    archives = {
+        "sound 100%.arc": record * 2,
+        "cut.arc": record + record[:-4],
+        "cut.arc.gz": gzip.compress(record) + gzip.compress(record)[:20],
+        "vast.arc": record.replace(b" 23\n", b" 99999999999\n"),
+    }
+    for name, content in archives.items():
+        (tmp_path / name).write_bytes(content)
+    run_crawl_load(spark, f"{tmp_path}/*.arc*", f"{tmp_path}/out")
+    assert load(spark, "crawl", f"{tmp_path}/out/crawl/kind=pages").count() == 4
+    damaged = spark.read.parquet(f"{tmp_path}/out/crawl/kind=damaged").collect()
+    assert {row.damaged_archive.rpartition("/")[2] for row in damaged} == set(list(archives)[1:])
+
+
+def test_an_archive_is_never_loaded_as_one_value(spark, tmp_path):
+    record = arc_record("http://a.example/", b"HTTP/1.1 200 OK\r\n\r\n" + b"x" * 1_000_000)
+    (tmp_path / "large.arc.gz").write_bytes(gzip.compress(record) * 40)
+    with session_settings(spark, {"spark.sql.sources.binaryFile.maxLength": "100"}):
+        assert read_arc(spark.read, str(tmp_path)).count() == 40
+
+
 def test_only_inputs_with_few_splits_are_spread(spark, tmp_path):
     cores = spark.sparkContext.defaultParallelism
     for number in range(cores):
