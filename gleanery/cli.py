@@ -17,7 +17,9 @@ from gleanery.incremental.word_counts import run_word_counts_merge
 from gleanery.parameters import ParameterError, job_parameters, run_with_settings
 from gleanery.plans.all_reports import run_all_reports
 from gleanery.plans.books import run_dictionary, run_word_history
-from gleanery.plans.crawl import run_trending_words
+from gleanery.plans.conversions import run_conversion_sources, run_funnel
+from gleanery.plans.crawl import run_crawl_load, run_inbound_links, run_trending_words
+from gleanery.plans.file_profile import run_file_profile
 from gleanery.plans.flights import run_carrier_delays
 from gleanery.plans.posts import run_field_profile, run_trial_samples
 from gleanery.plans.searches import run_search_stats
@@ -61,9 +63,14 @@ JOBS: dict[str, Callable[..., object]] = {
     "daily-traffic": run_daily_traffic,
     "last-web-action": run_last_web_action,
     "sentiment-words": run_sentiment_words,
+    "funnel": run_funnel,
+    "conversion-sources": run_conversion_sources,
+    "inbound-links": run_inbound_links,
     "access-log-load": run_access_log_load,
+    "crawl-load": run_crawl_load,
     "daily-visitors": run_daily_visitors,
     "field-profile": run_field_profile,
+    "file-profile": run_file_profile,
     "sentiment-split": run_sentiment_split,
     "trial-samples": run_trial_samples,
     "word-history": run_word_history,
@@ -117,11 +124,11 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _settings_help(job: Callable[..., object]) -> str:
-    lines = [
-        f"  {name} (required)" if found.default is found.empty else f"  {name}={found.default}"
-        for name, found in job_parameters(job).items()
-    ]
-    return "\n".join(["settings:", *lines])
+    lines = ["settings:"]
+    for name, found in job_parameters(job).items():
+        default = ",".join(found.default) if isinstance(found.default, tuple) else found.default
+        lines.append(f"  {name} (required)" if default is found.empty else f"  {name}={default}")
+    return "\n".join(lines)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -41,7 +41,10 @@ def parse_settings(lines: Iterable[str]) -> dict[str, str]:
 
 
 def bind_settings(job: Callable[..., Any], settings: dict[str, str]) -> dict[str, Any]:
-    """Check settings against a job's arguments and convert them to the declared types."""
+    """Check settings against a job's arguments and convert them to the declared types.
+
+    A tuple is written as its items with commas between them.
+    """
     parameters = job_parameters(job)
     unknown = sorted(settings.keys() - parameters.keys())
     if unknown:
@@ -72,6 +75,8 @@ def _converted(name: str, text: str, annotation: Any) -> Any:
     kind = next(iter(typing.get_args(annotation)), annotation)
     if not text:
         raise ParameterError(f"{name} has no value")
+    if typing.get_origin(annotation) is tuple:
+        return tuple(_converted(name, item.strip(), kind) for item in text.split(","))
     try:
         return _TRUTH_VALUES[text.lower()] if kind is bool else kind(text)
     except (KeyError, ValueError):

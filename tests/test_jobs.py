@@ -213,11 +213,76 @@ def test_post_profile_equals_a_count_by_hand(spark, awkward_folder):
         )
 
 
+@pytest.mark.parametrize(
+    ("loader", "lines", "expected"),
+    [
+        (
+            "csv",
+            '"n","a.b",none\n1," x,",\n-2.5," x,",""\n,,\nragged\n',
+            ["a.b 2 1 1 string 1", "n 2 1 2 decimal 1", "none 0 3 0 empty 1"],
+        ),
+        ("tsv", '1\t"a\n\n01\t\t\n', ["0 2 1 2 integer 0", "1 1 2 1 string 0", "2 0 3 0 empty 0"]),
+        (
+            "json",
+            '{"a": 1, "A": {"b": 2}}\n{"a": "1", "a": 1}\n{}\n\n{"a": 3\n[1]\n',
+            ["A 1 2 1 string 2", "a 2 1 1 integer 2"],
+        ),
+    ],
+)
+def test_files_are_profiled_by_the_chosen_loader(run, loader, lines, expected):
+    out = run("file-profile", loader=loader, input_path=lines)
+    assert list(map(" ".join, read_lines(out / "file_profile"))) == expected
+    run("file-profile", loader=loader, input_path=lines, infer_types="false")
+    assert {line[4] for line in read_lines(out / "file_profile")} <= {"string", "empty"}
+
+
+def test_a_funnel_takes_the_latest_start_and_strictly_later_steps(run):
+    journeys = {
+        "in time@": {0: "a", 200_000: "a", 200_001: "b", 300_000: "a"},
+        "too slow@": {0: "a", 1: "b", 100_001: "a"},
+        "at once@": {5: "ab"},
+        "backwards@": {1: "b", 2: "a"},
+    }
+    events = [
+        {"_p": user, "_t": time, "_n": name}
+        for user, journey in journeys.items()
+        for time, names in journey.items()
+        for name in names
+    ]
+    out = run("funnel", input_path=json_lines(*events), steps="a,b,a,c,a", allowed_seconds=100_000)
+    assert read_lines(out / "funnel") == [
+        ["1", "a", "4", "100.0", ""],
+        ["2", "b", "2", "50.0", "50.0"],
+        ["3", "a", "1", "25.0", "50.0"],
+        ["4", "c", "0", "0.0", "0.0"],
+        ["5", "a", "0", "0.0", ""],
+    ]
+
+
+def test_conversions_are_credited_to_the_first_and_last_outside_site(run):
+    visits = [
+        ("a@", 0, "saw", "HTTP://Old.example:80/x"),
+        ("a@", 900_000, "saw", "http://z.example"),
+        ("a@", 900_000, "paid", "http://y.example?q"),
+        ("a@", 990_000, "paid", "https://own.example/"),
+        ("a@", 990_001, "saw", "http://late.example"),
+        *[("b@", 5, "paid", "ftp://other.example")] * 2,
+    ]
+    events = json_lines(*(dict(zip(("_p", "_t", "_n", "referrer"), visit)) for visit in visits))
+    out = run("conversion-sources", input_path=events, conversion="paid", own_host="own.example")
+    assert read_lines(out / "conversion_sources") == [
+        ["old.example", "2", "0"],
+        ["", "1", "1"],
+        ["y.example", "0", "2"],
+    ]
+
+
 def test_jobs_accept_empty_input(spark, empty_folder, tmp_path):
     assert posts.post_trial_samples(spark, empty_folder).isEmpty()
     assert posts.mention_influence_rank(spark, empty_folder).isEmpty()
     outputs = all_reports.run_all_reports(spark, empty_folder, str(tmp_path))
-    assert rows_of(outputs) == [("dictionary", "stats", 1, True)]
+    assert outputs.count() == 14
+    assert rows_of(outputs.where("num_lines > 0")) == [("dictionary", "stats", 1, True)]
 
 
 def test_any_query_runs_on_a_folder_of_raw_files(spark, run, tmp_path):

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gleanery.operators import sessions
+from gleanery.operators.history import look_back
 from gleanery.operators.intervals import Instants, Intervals, count_nearby, overlap_join
 from tests.support import assert_rows
 
@@ -92,6 +93,19 @@ def test_transitions_cross_slice_borders(spark, slice_seconds):
     assert_rows(found, expected)
 
 
+@pytest.mark.parametrize("inclusive", [True, False])
+def test_looking_back_crosses_slice_borders(spark, inclusive):
+    events, count = random_events(9), [sessions.count_as("n")]
+    rows = as_frame(spark, events)
+    found = look_back(rows, "key", "time", F.col("item") == "x", count, inclusive, GAP)
+    asked = {(key, time) for key, time, item in events if item == "x"}
+    expected = [
+        (key, time, sum(k == key and t < time + inclusive for k, t, _ in events) or None)
+        for key, time in asked
+    ]
+    assert_rows(found.select("key", F.unix_seconds("time"), "n"), expected)
+
+
 LINKS = [("1", "a"), ("1", "b"), ("2", "b"), ("3", "nobody"), (None, "a")]
 # One id is shared so widely that its links are followed from the other end.
 LINKS += [("1", f"idle{number}") for number in range(30)]
