@@ -58,7 +58,7 @@ class Feistel:
 
         def permuted(codes: Column) -> Column:
             digits = F.transform(codes, lambda code: code - _first_of_kind(code))
-            new = let(F.transform(codes, _radix), lambda radices: self.digits(digits, radices, tweak))
+            new = let(F.transform(codes, _radix), lambda own: self.digits(digits, own, tweak))
             return F.zip_with(F.split(text, ""), new, _character)
 
         return F.array_join(let(F.transform(F.split(text, ""), lambda c: F.ascii(c)), permuted), "")

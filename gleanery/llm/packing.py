@@ -23,13 +23,14 @@ _ROW_BITS = 33
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """Give each piece a ``sequence_id`` from 0 and its ``offset`` there, leaving no gaps.
 
-    ``pieces`` has ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``, as ``token_pieces``
-    gives them. Other columns are carried along, but for earlier ones of the two new names. Pieces
+    ``pieces`` has ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``; any other length
+    is refused. Other columns are carried along, but for earlier ones of the two new names. Pieces
     of equal length take their slots in order of id, so the result does not depend on partitioning.
     Repeated rows and null ids get a slot each, and no rows give no rows.
     """
-    whole = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row"))
-    with temporary_table(whole.withColumn("serial", F.monotonically_increasing_id()), "pieces") as rows:
+    serial = F.monotonically_increasing_id().alias("serial")
+    whole = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row"), serial)
+    with temporary_table(whole, "pieces") as rows:
         by_length = rows.groupBy(F.coalesce("row.length", F.lit(0))).count()
         patterns = plan_sequences(dict(by_length.take(capacity + 1)), capacity)
         numbered = _numbered(rows.orderBy("row.length", "row.doc_id", "row.piece", "serial"))

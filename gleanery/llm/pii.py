@@ -136,7 +136,8 @@ def _access_key(value: Column, cipher: Feistel) -> Column:
 
 def _phone(value: Column, cipher: Feistel) -> Column:
     """Permute the last ten digits, so that a number is the same with or without its country."""
-    return _within_separators(value, lambda digits: _after(r"\d*(?=\d{10})", digits, cipher, "phone"))
+    country = r"\d*(?=\d{10})"
+    return _within_separators(value, lambda digits: _after(country, digits, cipher, "phone"))
 
 
 def _card(value: Column, cipher: Feistel) -> Column:
@@ -239,7 +240,11 @@ _KINDS = (
     ),
     _Kind("ssn", _number(r"\d{3}-\d\d-\d{4}"), _ssn),
     _Kind("ip_address", _number(r"\d{1,3}(?:\.\d{1,3}){3}"), _ip_address),
-    _Kind("card", _number(r"\d{13,19}", r"\d{4}(?:[ -]\d{4}){3}", r"\d{4}[ -]\d{6}[ -]\d{5}"), _card),
+    _Kind(
+        "card",
+        _number(r"\d{13,19}", r"\d{4}(?:[ -]\d{4}){3}", r"\d{4}[ -]\d{6}[ -]\d{5}"),
+        _card,
+    ),
     _Kind(
         "phone",
         _number(

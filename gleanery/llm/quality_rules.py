@@ -113,7 +113,8 @@ def _reads_as_prose(line: Column) -> Column:
     upper, lower = (F.regexp_count(line, F.lit(case)) for case in (r"\p{Lu}{2,}", r"\p{Ll}+"))
     words = F.regexp_extract_all(line, F.lit(r"\S+"), 0)
     # The vocabulary of prose grows faster than the square root of its length.
-    varied = F.size(F.array_distinct(words)) >= F.least(F.size(words) / 2, 2 * F.sqrt(F.size(words)))
+    least_vocabulary = F.least(F.size(words) / 2, 2 * F.sqrt(F.size(words)))
+    varied = F.size(F.array_distinct(words)) >= least_vocabulary
     return (symbols <= 0.05 * F.length(line)) & (upper <= lower) & varied
 
 

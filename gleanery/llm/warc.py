@@ -108,10 +108,11 @@ def read_pages(selected: DataFrame, index: DataFrame) -> DataFrame:
     The responses are looked up in the whole ``index``, and each is read once for all its revisits.
     """
     revisit = F.col("record_type") == REVISIT
-    wanted = index.where(~revisit).join(selected.where(revisit).select("digest").distinct(), "digest")
+    responses, revisits = selected.where(~revisit), selected.where(revisit)
+    wanted = index.where(~revisit).join(revisits.select("digest").distinct(), "digest")
     payloads = read_records(wanted.dropDuplicates(["digest"])).select("digest", "payload")
-    revisits = read_records(selected.where(revisit)).drop("payload").join(payloads, "digest", "left")
-    return read_records(selected.where(~revisit)).unionByName(revisits)
+    resolved = read_records(revisits).drop("payload").join(payloads, "digest", "left")
+    return read_records(responses).unionByName(resolved)
 
 
 def coalesce_ranges(ranges: Iterable[Range], max_gap: int, max_span: int) -> Iterator[list[Range]]:
@@ -171,4 +172,4 @@ def _read_ranges(location: str, ranges: Iterable[Range], max_gap: int) -> Iterat
                 try:
                     yield parse_record(fetched[offset - start : offset - start + length])
                 except (EOFError, KeyError, OSError, ValueError, zlib.error) as error:
-                    raise ValueError(f"damaged record at {offset} in {location}: {error}") from error
+                    raise ValueError(f"damaged record at {offset} in {location}") from error
