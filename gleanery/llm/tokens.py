@@ -2,29 +2,37 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from functools import cache, partial
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer, pre_tokenizers
+from pyspark.sql import functions as F
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from gleanery.llm.batches import Columns, map_batches, slices, utf8
 
 ID_TYPE = np.dtype("<u4")
 
-_SLICE_BYTES = 2 * 1024 * 1024
-_ENCODED_AT_ONCE = 4096
-_REMEMBERED_BYTES = 64 * 1024 * 1024
-
-# What Python spends on remembering a word, beside the word and its ids.
-_ENTRY_BYTES = 120
+_SLICE_BYTES = 4 * 1024 * 1024
+_WORDS_PER_CALL = 64
+_REMEMBERED_BYTES = 48 * 1024 * 1024
 
 # The bytes that no white-space character ends in. All of those lie below U+3001.
-_ENDS_VISIBLE = ~np.isin(
-    np.arange(256), [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()]
-)
+_SPACE_ENDS = {chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()}
+_ENDS_VISIBLE = bytes(code not in _SPACE_ENDS for code in range(256))
+
+# The bytes that begin a two-byte character from U+00C0 on, none of which is white space.
+_LEADS_VISIBLE = bytes(0xC3 <= code <= 0xDF for code in range(256))
+
+_ASCII_LETTER = bytes(bytes([code]).isalpha() for code in range(256))
+_BREAKS, _STOPS = b" \n", b".,"
+
+_NO_WORDS = pa.schema({"word": pa.large_binary(), "ids": pa.large_binary()}).empty_table()
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
@@ -39,7 +47,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
     """
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
-    texts = docs.select("doc_id", utf8("text").alias("text"))
+    texts = docs.select("doc_id", utf8(F.make_valid_utf8("text")).alias("text"))
     id_type = texts.schema["doc_id"].dataType.simpleString()
     return map_batches(
         texts,
@@ -51,63 +59,102 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
 class WordwiseEncoder:
     """Gives the ids that a tokenizer gives, but asks it only about words not seen lately.
 
-    A byte-level tokenizer never merges across a space that follows a visible character, so a text
-    can be cut there. Texts for any other kind of tokenizer are left whole.
+    A byte-level tokenizer never merges a visible character with the white space after it, nor a
+    letter with punctuation, so a text can be cut there. Any other kind is given whole texts.
     """
 
     def __init__(self, path: str) -> None:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cuts_at_spaces = _never_merges_across_spaces(self._tokenizer)
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._token_bytes = _token_sizes(self._tokenizer)
+        self._known = _NO_WORDS
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """Return the ids of each UTF-8 text, without added special tokens."""
-        joined = b"".join(texts)
-        data, bounds = np.frombuffer(joined, np.uint8), np.cumsum([0, *map(len, texts)])
-        opens = np.zeros(len(data) + 1, bool)
-        if self._cuts_at_spaces:
-            spaces = np.flatnonzero(data == ord(" "))
-            opens[spaces] = _ENDS_VISIBLE[data[spaces - 1]]
+        if self._token_bytes is None:
+            return [np.array(self._ask(text), ID_TYPE) for text in texts]
+        joined, bounds = b"".join(texts), _bounds(texts)
+        opens = _opens_word(joined)
         opens[bounds] = True
         cuts = np.flatnonzero(opens)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(joined)]
-        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-        encoded = pa.array(self._look_up(words.dictionary.to_pylist()), pa.large_binary())
-        _, offsets, content = encoded.take(words.indices).buffers()
+        words = _byte_strings(joined, cuts).dictionary_encode()
+        _, offsets, content = self._look_up(words.dictionary).take(words.indices).buffers()
         ends = np.frombuffer(offsets, np.int64)[np.searchsorted(cuts, bounds)] // ID_TYPE.itemsize
         return np.split(np.frombuffer(content, ID_TYPE, ends[-1]), ends[1:-1])
 
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        if self._known_bytes > _REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        found = list(map(self._known.get, words))
-        new = [place for place, ids in enumerate(found) if ids is None]
-        for first in range(0, len(new), _ENCODED_AT_ONCE):
-            places = new[first : first + _ENCODED_AT_ONCE]
-            texts = [words[place].decode(errors="replace") for place in places]
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            for place, encoding in zip(places, encodings):
-                found[place] = self._known[words[place]] = np.array(encoding.ids, ID_TYPE).tobytes()
-                self._known_bytes += _ENTRY_BYTES + len(words[place]) + len(found[place])
-        return found
-
-
-def _never_merges_across_spaces(tokenizer: Tokenizer) -> bool:
-    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
-    return (
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """Return the ids of distinct words, and remember those of the new ones."""
+        if self._known.nbytes > _REMEMBERED_BYTES:
+            self._known = _NO_WORDS
+        places = pc.index_in(self._known["word"], words)
+        old = places.drop_null().to_numpy()
+        new = np.flatnonzero(np.bincount(old, minlength=len(words)) == 0)
+        ids = self._encode_words(words.take(new).to_numpy(zero_copy_only=False).tolist())
+        found = pa.concat_arrays([*self._known["ids"].filter(places.is_valid()).chunks, ids])
+        learned = pa.table([words.take(new), ids], schema=_NO_WORDS.schema)
+        self._known = pa.concat_tables([self._known, learned])
+        return found.take(np.argsort(np.append(old, new)))
+
+    def _encode_words(self, words: list[bytes]) -> pa.Array:
+        """Encode many words as one text, wherever that text would be cut between them anyway."""
+        joined, bounds = b"".join(words), _bounds(words)
+        apart = ~_opens_word(joined)[bounds] | (np.arange(len(bounds)) % _WORDS_PER_CALL == 0)
+        parts = (joined[start:end] for start, end in pairwise(bounds[apart]))
+        ids = np.fromiter(chain.from_iterable(map(self._ask, parts)), ID_TYPE)
+        ends = np.searchsorted(np.cumsum(self._token_bytes[ids]), bounds, side="right")
+        return _byte_strings(ids.tobytes(), ends * ID_TYPE.itemsize)
+
+    def _ask(self, text: bytes) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids
+
+
+def _token_sizes(tokenizer: Tokenizer) -> np.ndarray | None:
+    """Count the bytes that each id stands for, or return None unless they are plain bytes."""
+    splitter, model, vocabulary = tokenizer.pre_tokenizer, tokenizer.model, tokenizer.get_vocab()
+    added = tokenizer.get_added_tokens_decoder()
+    if not (
         tokenizer.normalizer is None
         and isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and not any(token.lstrip or token.rstrip or " " in token.content for token in added)
-    )
+        and isinstance(model, models.BPE)
+        and not (model.continuing_subword_prefix or model.end_of_word_suffix)
+        and vocabulary.keys() >= set(splitter.alphabet())
+        and not any(token.lstrip or token.rstrip or token.single_word for token in added.values())
+        and not any(set(token.content.encode()) & set(_BREAKS + _STOPS) for token in added.values())
+    ):
+        return None
+    sizes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
+    sizes[list(added)] = [len(token.content.encode()) for token in added.values()]
+    return sizes
+
+
+def _opens_word(text: bytes) -> np.ndarray:
+    """Tell for each offset, up to the text's length, whether the text can be cut there."""
+
+    def holds(table: bytes, back: int) -> np.ndarray:
+        return np.frombuffer(padded.translate(table), bool, len(text) + 1, 2 - back)
+
+    padded = b"  " + text + b"\0"
+    breaks, stops = (bytes(code in marks for code in range(256)) for marks in (_BREAKS, _STOPS))
+    after_visible = holds(_ENDS_VISIBLE, 1) | holds(_LEADS_VISIBLE, 2)
+    return (holds(breaks, 0) & after_visible) | (holds(stops, 0) & holds(_ASCII_LETTER, 1))
+
+
+def _bounds(texts: list[bytes]) -> np.ndarray:
+    return np.cumsum([0, *map(len, texts)])
+
+
+def _byte_strings(content: bytes, cuts: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(content)]
+    return pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
 
 
 @cache
 def _encoder(path: str) -> WordwiseEncoder:
+    # A task has one core, on which the tokenizer's own threads would only get in each other's way.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return WordwiseEncoder(path)
 
 
