@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gleanery.llm.documents import keyed_rows, keyed_texts
-from gleanery.operators.columns import let
+from gleanery.operators.columns import compute_once, let
 from gleanery.operators.joins import broadcast_if_small, join_on_keys
 from gleanery.storage.scratch import save_table
 
@@ -174,7 +174,7 @@ def _resolution(shared: Column, threshold: float, miss_rate: float) -> Column:
     """Choose the fewest bins at which one of ``shared`` shingles is all but sure to be a minimum.
 
     A matching item and document together have at most the partition's bound over the threshold in
-    shingles. With ``load`` of them per bin, one is its bin's least with chance (1 - e^-load) / load.
+    shingles. With ``load`` of them per bin, one is the least with chance (1 - e^-load) / load.
     """
     loads = (2.0**-resolution / threshold for resolution in _RESOLUTIONS[:-1])
     enough = [math.log(miss_rate) / math.log1p(math.expm1(-load) / load) for load in loads]
@@ -186,11 +186,11 @@ def _candidates(texts: DataFrame, index: DataFrame, shingle_words: int) -> DataF
     index = broadcast_if_small(index)
     finest = index.agg(F.coalesce(F.max("resolution"), F.lit(_RESOLUTIONS[0]))).first()[0]
     hashes = F.col("hashes")
-    ordered = texts.select("document", F.sort_array(_shingles(shingle_words, _hash)).alias("hashes"))
+    ordered = compute_once(texts, "hashes", F.sort_array(_shingles(shingle_words, _hash)))
+    sized = ordered.withColumn("partition", F.ceil(F.log2(F.array_size(hashes))))
     neighbours = F.arrays_zip(hashes, F.concat(F.array(F.lit(None).cast("long")), hashes))
-    entries = ordered.select(
-        "document", F.ceil(F.log2(F.array_size(hashes))).alias("partition"), "hashes"
-    ).select("document", "partition", F.inline(neighbours).alias("hash", "next_lower"))
+    each_hash = F.inline(neighbours).alias("hash", "next_lower")
+    entries = sized.select("document", "partition", each_hash)
     level, partition = _level(F.col("hash"), F.col("next_lower")), F.col("partition")
     signatures = entries.where(level <= partition + finest)
     in_both = F.greatest(level, "item_level") <= partition + F.col("resolution")
