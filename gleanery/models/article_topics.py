@@ -2,72 +2,74 @@
 
 from __future__ import annotations
 
-import math
-
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
+import numpy as np
+from pyspark.ml.clustering import LDA, LDAModel
+from pyspark.ml.feature import ElementwiseProduct, HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.operators.frequencies import word_totals
 from gleanery.operators.joins import attach_totals
+from gleanery.operators.ranking import best_per_group
 from gleanery.operators.trends import in_previous_period
 from gleanery.plans.crawl import article_words, period_number
 from gleanery.sources.datasets import table
 from gleanery.storage.scratch import materialize
 
-# A word in more than this share of the articles is filler, whatever the language.
-MAX_ARTICLE_SHARE = 0.2
+# Unevenness over the months counts only beyond this many standard deviations of chance.
+_CHANCE_DEVIATIONS = 3
+
+# What every word is granted as if it were uneven, so that none is left out.
+_LEAST_UNEVENNESS = 0.001
+
+# The uses that a topic starts with, over all buckets. Many more would let one topic take all.
+_PRIOR_USES = 300
 
-# To count as coming and going, a word needs this many articles, and this much chi-square for each.
-_MIN_ARTICLES = 10
-_MIN_EFFECT = 0.1
+# Each update sees all articles, so the first step is a whole one and the others shrink slowly.
+_FULL_PASSES = {"subsamplingRate": 1.0, "learningOffset": 0.001, "learningDecay": 0.51}
 
 _RESULT = """
     period STRING, topic INT, terms ARRAY<STRING>, num_articles BIGINT, share DOUBLE, change DOUBLE
 """
 
-# The model is updated this often, each time from a part of the articles, or all if they are few.
-_UPDATES = 20
-_MIN_ARTICLES_PER_UPDATE = 2000
-
 
 def monthly_topics(
     pages: DataFrame,
     num_topics: int = 10,
     num_terms: int = 8,
-    vocabulary_size: int = 20_000,
+    num_buckets: int = 2**15,
+    passes: int = 20,
     seed: int = 1,
 ) -> DataFrame:
     """Learn topics from the paragraphs of articles, and give one row per month and topic.
 
-    ``terms`` are the topic's weightiest words. ``share`` is its mean weight in the month's
-    ``num_articles`` articles that have any topic, and ``change`` the gain on the month before.
+    ``terms`` are the topic's weightiest words. ``share`` is its mean weight in all the month's
+    ``num_articles`` articles that have words, and ``change`` the gain on the month before.
 
-    The model is online latent Dirichlet allocation (Hoffman, Blei and Bach, NIPS 2010) over the
-    :func:`topical_words`. Every article is then assigned its topics.
+    The model is latent Dirichlet allocation (Hoffman, Blei and Bach, NIPS 2010), fitted in
+    ``passes`` over every article. All words take part, hashed into ``num_buckets`` features and
+    weighted by :func:`bucket_weights`, so the model's size does not grow with the crawl.
     """
-    articles = materialize(article_words(pages))
-    vocabulary = topical_words(articles, num_topics * num_terms, vocabulary_size)
-    if not vocabulary:
+    articles = materialize(article_words(pages)).where(F.size("words") > 0)
+    hashing = HashingTF(inputCol="words", outputCol="hashed", numFeatures=num_buckets, binary=True)
+    counts = word_totals(articles, F.array_distinct("words"), by=["period"])
+    bucket = F.unwrap_udt("hashed")["indices"][0].alias("bucket")
+    alone = hashing.transform(counts.withColumn("words", F.array("word")))
+    monthly = materialize(alone.select(*counts.columns, bucket))
+    if monthly.isEmpty():
         return pages.sparkSession.createDataFrame([], _RESULT)
 
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features", binary=True)
-    counted = counter.transform(articles)
-    rate = min(1.0, max(1 / _UPDATES, _MIN_ARTICLES_PER_UPDATE / articles.count()))
-    model = LDA(
-        k=num_topics, maxIter=_UPDATES, subsamplingRate=rate, learningOffset=1.0, seed=seed
-    ).fit(counted)
-
-    topics = sorted(model.describeTopics(num_terms).collect())
-    terms = F.lit([[vocabulary[index] for index in topic.termIndices] for topic in topics])
-    weights = model.transform(counted).select(
-        "period", F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("topic", "weight")
-    )
-    # An article without any word of the vocabulary has no weight in any topic.
+    weights = bucket_weights(monthly, articles.count(), num_buckets)
+    weighting = ElementwiseProduct(scalingVec=weights, inputCol="hashed", outputCol="features")
+    featured = weighting.transform(hashing.transform(articles))
+    priors = {"topicConcentration": _PRIOR_USES / num_buckets, "optimizeDocConcentration": False}
+    model = LDA(k=num_topics, maxIter=passes, seed=seed, **_FULL_PASSES, **priors).fit(featured)
+
+    shares = F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("topic", "weight")
     months = (
-        weights.where("weight > 0")
+        model.transform(featured)
+        .select("period", shares)
         .groupBy("period", "topic")
         .agg(F.count("*").alias("num_articles"), F.avg("weight").alias("share"))
     )
@@ -75,45 +77,45 @@ def monthly_topics(
     return months.select(
         "period",
         "topic",
-        terms[F.col("topic")].alias("terms"),
+        F.lit(_topic_terms(model, monthly, num_terms))[F.col("topic")].alias("terms"),
         "num_articles",
         "share",
         change.alias("change"),
     )
 
 
-def topical_words(articles: DataFrame, min_size: int, max_size: int) -> list[str]:
-    """Choose the vocabulary of the topics: the most widespread words that come and go over time.
+def bucket_weights(monthly: DataFrame, num_articles: int, num_buckets: int) -> np.ndarray:
+    """Weigh each bucket of words by its rarity and how it comes and goes. The mean use weighs 1.
 
-    Everyday words outnumber these by far and would drown the topics. A word counts as coming and
-    going if the chi-square statistic of its articles per month is both far beyond chance and
-    sizeable for its count. If fewer than ``min_size`` do, as in a single month, any word may serve.
+    Everyday words outnumber those of the news by far and would drown the topics. Coming and going
+    is the divergence of a bucket's uses per month from those of all words, less what chance would
+    explain. Where nothing comes and goes, as in a single month, rarity alone decides.
     """
     uses = F.col("occurrences")
-    monthly = materialize(word_totals(articles, F.array_distinct("words"), by=["period"]))
     months = monthly.groupBy("period").agg(F.sum(uses).alias("month_uses"))
-    num_months, all_uses = months.agg(F.count("*"), F.sum("month_uses")).first()
-    if not num_months:
-        return []
-
-    chi_square = F.sum(F.pow(uses, 2) / F.col("month_uses")) * all_uses / F.sum(uses) - F.sum(uses)
-    candidates = (
-        attach_totals(monthly, months, ["period"])
-        .groupBy("word")
-        .agg(F.sum(uses).alias("articles"), chi_square.alias("chi_square"))
-        .where(F.col("articles").between(2, MAX_ARTICLE_SHARE * articles.count()))
-    )
-    beyond_chance = num_months + 5 * math.sqrt(2 * num_months)
-    uneven = candidates.where(
-        (F.col("articles") >= _MIN_ARTICLES)
-        & (F.col("chi_square") > beyond_chance + _MIN_EFFECT * F.col("articles"))
-    )
-
-    def most_widespread(words: DataFrame) -> list[str]:
-        return [row.word for row in words.orderBy(F.desc("articles"), "word").take(max_size)]
-
-    vocabulary = most_widespread(uneven)
-    return vocabulary if len(vocabulary) >= min_size else most_widespread(candidates)
+    all_uses, squares = months.agg(F.sum("month_uses"), F.sum(F.pow("month_uses", 2))).first()
+    # Stray dates make many nearly empty months, which leave chance little room.
+    num_months = all_uses**2 / squares
+    by_chance = (num_months + _CHANCE_DEVIATIONS * (2 * num_months) ** 0.5) / 2
+
+    cells = monthly.groupBy("period", "bucket").agg(F.sum(uses).alias("occurrences"))
+    total = F.sum(uses)
+    evidence = F.sum(uses * F.log(uses / F.col("month_uses"))) - total * F.log(total / all_uses)
+    unevenness = F.greatest((evidence - by_chance) / total, F.lit(_LEAST_UNEVENNESS))
+    rarity = F.log((num_articles + 1) / F.least(total, F.lit(num_articles)))
+    by_bucket = attach_totals(cells, months, ["period"]).groupBy("bucket")
+    found = by_bucket.agg(total.alias("uses"), (unevenness * rarity).alias("weight")).toArrow()
+    buckets, totals, weights = (column.to_numpy() for column in found.columns)
+    return np.bincount(buckets, weights / np.average(weights, weights=totals), num_buckets)
+
+
+def _topic_terms(model: LDAModel, monthly: DataFrame, num_terms: int) -> list[list[str]]:
+    """Name each topic's weightiest buckets by their most used word."""
+    topics = [row.termIndices for row in sorted(model.describeTopics(num_terms).collect())]
+    wanted = monthly.where(F.col("bucket").isin(sorted(set().union(*topics))))
+    uses = wanted.groupBy("bucket", "word").agg(F.sum("occurrences").alias("uses"))
+    names = dict(best_per_group(uses, ["bucket"], [F.desc("uses"), "word"]).drop("uses").collect())
+    return [[names[bucket] for bucket in topic if bucket in names] for topic in topics]
 
 
 def article_topics_by_month(spark: SparkSession, folder: str) -> DataFrame:
