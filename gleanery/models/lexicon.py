@@ -1,4 +1,4 @@
-"""New terms for the lexicon: words that posts use the way they use known terms."""
+"""New terms for the lexicon: words and phrases that posts use the way they use known terms."""
 
 from __future__ import annotations
 
@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.functions.sentiment import Lexicon
-from gleanery.functions.text import is_among, words
+from gleanery.functions.text import is_among, is_among_sql, words
 from gleanery.models.classifiers import fit_logistic
-from gleanery.operators.joins import attach_totals
+from gleanery.operators.frequencies import word_totals
+from gleanery.operators.joins import attach_totals, broadcast_if_small, join_on_keys
 from gleanery.operators.ranking import top_k
 from gleanery.sources.datasets import lexicon_table, table
 from gleanery.storage.scratch import materialize
@@ -19,8 +20,11 @@ _MODIFIERS = ("intensifier", "negation")
 
 _RESULT = "kind STRING, rank INT, word STRING, occurrences BIGINT, score DOUBLE"
 
-# The views of a word's contexts: the word just before it, the others near it, and the word itself.
-_BEFORE, _NEAR, _SELF = range(3)
+# The views of a word's contexts: the word just before it, the rest of its post, and itself.
+_BEFORE, _POST, _SELF = range(3)
+
+# Two words are a phrase if at least this share of their uses are together (Dice's coefficient).
+_MIN_COHESION = 0.5
 
 # Pseudo-counts that keep rare contexts and rare words from looking telling by chance.
 _CONTEXT_PRIOR = 3.0
@@ -31,17 +35,20 @@ def propose_terms(
     posts: DataFrame,
     lexicon: Lexicon,
     list_size: int = 25,
-    reach: int = 5,
+    reach: int = 30,
     min_occurrences: int = 3,
 ) -> DataFrame:
-    """Rank, for each kind, the words outside the lexicon that are used most like its terms.
+    """Rank, for each kind, the words and phrases outside the lexicon most like its terms in use.
 
-    Each word is described by how typical its contexts are of each kind's known terms. A logistic
-    regression over the vocabulary then learns which descriptions mark a term, and ``score`` is the
-    probability it gives. A word is proposed for one kind at most. Repeated texts count once.
+    Known two-word terms, and pairs of words that mostly come together, count as one word. Each word
+    is described by how typical its contexts are of each kind's known terms. They are the words
+    within ``reach``, which by default is the whole of an ordinary post. A logistic regression over
+    the vocabulary then learns which descriptions mark a term, and ``score`` is the probability it
+    gives. A word is proposed for one kind at most. Repeated texts count once.
     """
-    texts = posts.select("text").distinct()
-    pairs = _context_counts(texts, lexicon, reach).withColumn("label", _label(lexicon))
+    texts = materialize(posts.select("text").distinct().select(words(F.col("text")).alias("words")))
+    uses = _uses(texts, _phrases(texts, lexicon, min_occurrences), lexicon, reach)
+    pairs = _context_counts(uses).withColumn("label", _label(lexicon))
     described = materialize(
         _describe_words(materialize(pairs))
         .where(F.col("occurrences") >= min_occurrences)
@@ -61,29 +68,68 @@ def propose_terms(
 
 
 def _label(lexicon: Lexicon) -> Column:
-    """Number a known word's kind from 1, and give other words 0. A phrase labels its words."""
-    known = ({word for term in lexicon.terms(kind) for word in term.split()} for kind in KINDS)
-    labels = (F.when(is_among("word", terms), n) for n, terms in enumerate(known, 1))
+    """Number a known word's kind from 1, and give other words 0."""
+    labels = (F.when(lexicon.has("word", kind), n) for n, kind in enumerate(KINDS, 1))
     return F.coalesce(*labels, F.lit(0))
 
 
-def _context_counts(texts: DataFrame, lexicon: Lexicon, reach: int) -> DataFrame:
-    """Count each word's contexts within ``reach`` words, which is linear in a text's length."""
+def _pair_at(place: Column) -> Column:
+    return F.concat(F.get("words", place), F.lit(" "), F.get("words", place + 1))
+
+
+def _phrases(texts: DataFrame, lexicon: Lexicon, min_occurrences: int) -> DataFrame:
+    """List the pairs of words that count as one."""
+    singles = word_totals(texts, F.col("words"))
+    pairs = word_totals(texts, F.transform("words", lambda _, place: _pair_at(place)))
+    known = is_among("word", lexicon.terms(*KINDS))
+    pairs = pairs.where(known | (F.col("occurrences") >= min_occurrences))
+    for side, count in (("first", 1), ("second", -1)):
+        halves = pairs.withColumn(side, F.substring_index("word", " ", count))
+        pairs = join_on_keys(halves, singles.toDF(side, f"{side}_uses"), [side])
+    cohesion = 2 * F.col("occurrences") / (F.col("first_uses") + F.col("second_uses"))
+    return pairs.where(known | (cohesion >= _MIN_COHESION)).select("word")
+
+
+def _uses(texts: DataFrame, phrases: DataFrame, lexicon: Lexicon, reach: int) -> DataFrame:
+    """Give each use of a ``word`` the contexts ``before`` it, nearest first, and ``after`` it.
+
+    All modifiers are one context, and so are the words of each kind's terms. That tells a term from
+    the words that merely accompany terms. Contexts are only ever compared, so hashes will do.
+    """
+    groups = [lexicon.terms(*_MODIFIERS), *(" ".join(lexicon.terms(k)).split() for k in KINDS)]
+    cases = " ".join(f"WHEN {is_among_sql('word', own)} THEN {n}" for n, own in enumerate(groups))
+    contexts = F.expr(f"transform(words, word -> CASE {cases} ELSE xxhash64(word) END)")
+    place = F.col("place")
+    each_word = F.posexplode_outer("words").alias("place", "word")
+    first = F.greatest(place - reach, F.lit(0))
+    uses = (
+        texts.withColumn("contexts", contexts)
+        .select("words", "contexts", each_word)
+        .select(
+            "word",
+            _pair_at(place - 1).alias("closed"),
+            _pair_at(place).alias("opened"),
+            F.reverse(F.slice("contexts", first + 1, place - first)).alias("before"),
+            F.slice("contexts", place + 2, reach).alias("after"),
+        )
+    )
+    phrase, phrases = F.col("phrase"), broadcast_if_small(phrases.toDF("phrase"))
+    rest = F.when(phrase.isNull(), F.col("after")).otherwise(F.slice("after", 2, reach))
+    return (
+        uses.join(phrases, F.col("closed") == phrase, "left_anti")
+        .join(phrases, F.col("opened") == phrase, "left")
+        .select(F.coalesce(phrase, "word").alias("word"), "before", rest.alias("after"))
+    )
 
-    def as_context(word: Column) -> Column:
-        # Modifiers count as one context. Contexts are only ever compared, so hashes will do.
-        return F.when(word.isin(sorted(lexicon.terms(*_MODIFIERS))), 0).otherwise(F.xxhash64(word))
 
-    offset = F.col("offset")
-    view = F.when(offset == 0, _SELF).when(offset == -1, _BEFORE).otherwise(_NEAR)
+def _context_counts(uses: DataFrame) -> DataFrame:
+    place = F.col("place")
+    just_before = (place == 1) & (F.size("before") > 0)
+    view = F.when(place == 0, _SELF).when(just_before, _BEFORE).otherwise(_POST).alias("view")
+    contexts = F.concat(F.array(F.lit(0).cast("long")), "before", "after")
     return (
-        texts.select(words(F.col("text")).alias("words"))
-        .select(F.transform("words", as_context).alias("contexts"), "words")
-        .select("contexts", F.posexplode_outer("words").alias("place", "word"))
-        .withColumn("offset", F.explode(F.sequence(F.lit(-reach), F.lit(reach))))
-        .withColumns({"view": view, "context": F.get("contexts", F.col("place") + offset)})
-        .dropna(subset=["context"])
-        .groupBy("word", "view", "context")
+        uses.select("word", "before", F.posexplode(contexts).alias("place", "context"))
+        .groupBy("word", view, "context")
         .agg(F.count("*").alias("uses"))
     )
 
@@ -101,7 +147,7 @@ def _describe_words(pairs: DataFrame) -> DataFrame:
     views = contexts.groupBy("view").agg(
         *((F.sum(f"{kind}_uses") / F.sum("all_uses")).alias(f"{kind}_share") for kind in KINDS)
     )
-    informed = attach_totals(pairs, attach_totals(contexts, views, ["view"]), ["view", "context"])
+    informed = join_on_keys(pairs, attach_totals(contexts, views, ["view"]), ["view", "context"])
 
     def total(view: int, value: Column) -> Column:
         return F.sum(F.when(F.col("view") == view, value))
@@ -114,7 +160,7 @@ def _describe_words(pairs: DataFrame) -> DataFrame:
         return mean_lift * occurrences / (occurrences + _WORD_PRIOR)
 
     occurrences = total(_SELF, uses)
-    features = [typicality(view, kind) for view in (_BEFORE, _NEAR) for kind in KINDS]
+    features = [typicality(view, kind) for view in (_BEFORE, _POST) for kind in KINDS]
     return informed.groupBy("word", "label").agg(
         occurrences.alias("occurrences"),
         array_to_vector(F.array(*features, F.log(occurrences))).alias("features"),

@@ -11,8 +11,12 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from gleanery.functions.sentiment import Lexicon
+from gleanery.functions.text import words
 from gleanery.models import article_topics, flights, lexicon, searchers, sentiment, songs
 from gleanery.models.classifiers import class_chances
+from gleanery.operators.frequencies import word_totals
+from gleanery.plans.crawl import article_words
 from gleanery.plans.flights import flight_delays
 from gleanery.plans.searches import attributed_searches
 from gleanery.sources.datasets import lexicon_table, table
@@ -69,6 +73,21 @@ def test_context_tells_sentiment(spark, scale, least_area):
     assert (rank_sum - positives * (positives + 1) / 2) / (positives * negatives) >= least_area
 
 
+def test_context_leaves_out_lexicon_words_and_held_out_labels(spark):
+    terms = Lexicon(positive=frozenset({"good"}), negative=frozenset({"poor"}))
+
+    def chances(*held_out: str) -> dict[str, float]:
+        # Made-up posts. Those whose length is a multiple of five are held out.
+        texts = ["good sun", "poor fog", "good sun day", "poor", "good", "sun", "sun poor"]
+        texts += held_out
+        found = sentiment.sentiment_from_context(spark.createDataFrame(zip(texts), ["text"]), terms)
+        return dict(rows_of(found.where("NOT held_out").select("text", "p_positive")))
+
+    plain = chances()
+    assert plain["good"] == plain["poor"] < plain["sun"] == plain["sun poor"]
+    assert chances("poor sun !", "poor sun ?", "good fog !") == pytest.approx(plain)
+
+
 def test_class_chances_fall_back_on_class_sizes(spark):
     labelled = [(["a"], 0)] * 3 + [(["b"], 2)]
     rows = spark.createDataFrame([*labelled, ([], None)], "words array<string>, label int")
@@ -134,7 +153,8 @@ def test_equal_songs_share_a_cluster(spark):
     assert rows_of(songs.sound_clusters(tracks).groupBy("cluster").count()) == [(0, 7)]
 
 
-def test_planted_topics_are_found_and_followed(spark):
+@pytest.mark.parametrize("scale", [1, 100])
+def test_planted_topics_are_found_and_followed(spark, scale):
     random = Random(1)
     themes = {name: [name + a + b for a in "abcdefgh" for b in "xyzuvw"] for name in ("sea", "sky")}
 
@@ -143,7 +163,7 @@ def test_planted_topics_are_found_and_followed(spark):
         return f"http://n.example/2013/{month:02}/01/", f"<p>{' '.join(words)}</p>"
 
     mix = [(1, "sea", 160), (1, "sky", 40), (2, "sea", 40), (2, "sky", 160)]
-    pages = [page(month, theme) for month, theme, size in mix for _ in range(size)]
+    pages = [page(month, theme) for month, theme, size in mix for _ in range(size * scale)]
     rows = spark.createDataFrame(pages, "url string, html string")
     found = {}
     for row in article_topics.monthly_topics(rows, num_topics=2).collect():
@@ -151,11 +171,14 @@ def test_planted_topics_are_found_and_followed(spark):
         found[row.period, theme] = row
     assert found["2013-01", "sea"].share == pytest.approx(0.8, abs=0.05)
     assert found["2013-02", "sky"].change == pytest.approx(0.6, abs=0.1)
-    assert {row.num_articles for row in found.values()} == {200}
+    assert {row.num_articles for row in found.values()} == {200 * scale}
 
 
-def test_months_of_the_sample_crawl_have_topics_of_their_own(spark):
-    shares = article_topics.article_topics_by_month(spark, data_folder("sf0.1")).toPandas()
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_months_of_the_sample_crawl_have_topics_of_their_own(spark, scale):
+    shares = article_topics.article_topics_by_month(spark, data_folder(scale)).toPandas()
+    articles = article_words(table(spark, data_folder(scale), "crawl")).where("size(words) > 0")
+    assert shares.num_articles[shares.topic == 0].sum() == articles.count()
     by_month = shares.groupby("period").share
     assert by_month.sum().values == pytest.approx(1)
     assert by_month.max().median() > 0.4
@@ -170,9 +193,15 @@ def test_terms_hidden_from_the_lexicon_are_proposed_again(spark):
     proposed = lexicon.propose_terms(table(spark, folder, "posts"), reduced).toPandas()
     assert proposed.word.is_unique
     assert not proposed.word.isin(reduced.terms(*reduced.kinds())).any()
-    for kind, least_share in (("positive", 0.8), ("negative", 0.8), ("topic", 0.04)):
-        wanted = {word for term in hidden[kind] for word in term.split()}
-        assert proposed[proposed.kind == kind].word.isin(wanted).mean() >= least_share
+    for kind in ("positive", "negative"):
+        assert proposed[proposed.kind == kind].word.isin(hidden[kind]).mean() >= 0.8
+
+    recalled = hidden["topic"] & set(proposed[proposed.kind == "topic"].word)
+    assert len(recalled) >= 0.8 * len(hidden["topic"]) and any(" " in term for term in recalled)
+    counts = word_totals(table(spark, folder, "posts"), words(F.col("text")))
+    unknown = counts.where(~reduced.has("word", *reduced.kinds()))
+    commonest = {row.word for row in unknown.orderBy(F.desc("occurrences")).take(25)}
+    assert len(hidden["topic"] & commonest) <= 0.2 * len(hidden["topic"])
 
 
 @pytest.mark.parametrize(
