@@ -33,7 +33,7 @@ def test_contamination(spark, folder, texts):
     assert_rows(found, [(doc_id, doc_id in leaks) for doc_id, _ in texts])
 
 
-def test_repeated_strings(spark, folder, texts):
+def test_removed_repeats(spark, folder, texts):
     expected = [
         (doc_id, size, size - len(kept), spans, hashlib.sha256(kept).hexdigest())
         for doc_id, size, spans, kept in test_repeated_strings.brute_force(texts, 400)
