@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from gleanery.llm.documents import keyed_rows, keyed_texts
 from gleanery.operators.columns import compute_once, let
-from gleanery.operators.joins import broadcast_if_small, join_on_keys
+from gleanery.operators.joins import broadcast_if_small, join_on_keys, matching_rows
 from gleanery.storage.scratch import save_table
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
@@ -83,8 +83,8 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, **options: float)
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: float) -> DataFrame:
     """Keep the rows, with all their columns, in which ``find_contamination`` finds no item."""
-    pairs = _verified_pairs(docs, benchmark, **options)
-    return keyed_rows(docs).join(pairs, "document", "left_anti").select("row.*")
+    leaks = broadcast_if_small(_verified_pairs(docs, benchmark, **options).select("document"))
+    return keyed_rows(docs).join(leaks, "document", "left_anti").select("row.*")
 
 
 def _verified_pairs(
@@ -106,7 +106,7 @@ def _verified_pairs(
     shingle = F.explode(as_text).alias("shingle")
     wanted = items.select("item", "size", shingle)
     held = (
-        texts.join(candidates, "document", "left_semi")
+        matching_rows(texts, candidates, ["document"])
         .select("document", shingle)
         .join(broadcast_if_small(wanted.select("shingle").distinct()), "shingle", "left_semi")
     )
