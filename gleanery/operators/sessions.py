@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gleanery.functions.times import shift, time_slice
+from gleanery.storage.scratch import materialize
 
 SESSION_GAP = timedelta(minutes=30)
 
@@ -98,9 +99,10 @@ def sessionize(
     """Label each event with its ``session_id`` and its ``position`` in the session, from 0.
 
     Simultaneous events are ordered by ``ties``, and events without a key or time are dropped.
-    No task sorts more of one key's events than fall into a ``slice_width``.
+    A key's events are sorted one ``slice_width`` at a time, and a burst in several parts.
     """
-    sliced = _sliced(events.where(F.col(key).isNotNull()), time, min(gap, slice_width))
+    keyed = events.where(F.col(key).isNotNull())
+    sliced = _split_bursts(_sliced(keyed, time, min(gap, slice_width)), key, time, *ties)
     spans = _numbered(_spans(sliced, key, time, [count_as("_size")]), key, gap)
     so_far = Window.partitionBy(key, "session_id").orderBy("_slice")
     before = F.sum("_size").over(so_far) - F.col("_size")
@@ -131,7 +133,7 @@ def transitions(
 
     in_slice = Window.partitionBy(key, "_slice").orderBy(time, item)
     distinct = _sliced(events.select(key, time, item).dropna().distinct(), time, slice_width)
-    inside = with_previous(distinct, in_slice).withColumns(
+    inside = with_previous(_split_bursts(distinct, key, time, item), in_slice).withColumns(
         {"_first": F.col("_before").isNull(), "_last": F.lead(time).over(in_slice).isNull()}
     )
     ends = inside.where(F.col("_first") | F.col("_last"))
@@ -148,6 +150,12 @@ def _sliced(events: DataFrame, time: str, width: timedelta) -> DataFrame:
     return timed.withColumn("_slice", time_slice(F.col(time), width))
 
 
+def _split_bursts(sliced: DataFrame, *order: str) -> DataFrame:
+    """Cut slices further by a range sort, as one key may put any number of events into a slice."""
+    part = F.struct("_slice", F.spark_partition_id().alias("range"))
+    return materialize(sliced.repartitionByRange(*order).withColumn("_slice", part))
+
+
 def _spans(sliced: DataFrame, key: str, time: str, measures: Sequence[Measure]) -> DataFrame:
     return sliced.groupBy(key, "_slice").agg(
         F.min(time).alias("session_start"),

@@ -121,3 +121,16 @@ def test_a_hot_group_is_cut_before_it_is_ranked(skewed):
 def test_a_hot_key_reaches_its_window_as_one_row_per_half_hour(skewed):
     spans = sessions.session_spans(skewed, "key", "time", sessions.SESSION_GAP, [])
     assert spans.where("key = -1").count() == 48
+
+
+def test_a_burst_within_one_instant_is_shared_among_tasks(spark, skewed):
+    burst = skewed.where("key = -1").withColumn("time", F.timestamp_seconds(F.lit(0)))
+    small_tasks = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "10k"}
+    with session_settings(spark, AS_IF_LARGE | small_tasks):
+        labelled = sessions.sessionize(burst, "key", "time", ties=["occurrences"])
+        assert labelled.where("session_id != 1 OR 3 * position != occurrences").isEmpty()
+        moves = sessions.transitions(burst, "key", "time", "occurrences")
+        assert moves.where("to_item = from_item + 3").count() == moves.count() == 99_999
+        sliced = sessions._sliced(burst, "time", sessions.SESSION_GAP)
+        sizes = sessions._split_bursts(sliced, *burst.columns).groupBy("_slice").count()
+        assert sizes.agg(F.max("count")).first()[0] < 25_000
