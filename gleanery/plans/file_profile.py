@@ -25,6 +25,8 @@ def csv_records(spark: SparkSession, path: str) -> DataFrame:
     """Read ``cells`` named by the header, which all files must share. A ragged line has null."""
     options = {"header": True, "escape": '"', "enforceSchema": False}
     names = spark.read.csv(path, **options).columns
+    if not names:
+        return _records(spark.range(0), F.lit(None))
     schema = StructType([StructField(name, StringType()) for name in (*names, _UNREADABLE)])
     rows = spark.read.csv(path, schema, columnNameOfCorruptRecord=_UNREADABLE, **options)
     *places, unreadable = (f"_{place}" for place in range(len(schema)))
