@@ -108,7 +108,8 @@ def _text_of(parts: Column, places: Column) -> Column:
 
 def _with_remaining_text(docs: DataFrame, window: int) -> DataFrame:
     rows, text, removed = keyed_rows(docs), F.col("row.text"), F.col("removed")
-    marked = rows.join(_later_occurrences(rows, window), "document", "left")
+    # The lists grow with the corpus, so they are never broadcast, however well they compress.
+    marked = rows.join(_later_occurrences(rows, window).hint("merge"), "document", "left")
 
     def kept(chunks: Column) -> Column:
         return _text_of(chunks, F.array_except(F.sequence(F.lit(0), F.size(chunks) - 1), removed))
