@@ -178,7 +178,7 @@ def run_inbound_links(spark: SparkSession, input_path: str, output_path: str) ->
 def run_crawl_load(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Load web archives into a table of pages, and list the damaged archives beside it.
 
-    The pages before the damage are kept. The outputs are ``kind=pages`` and ``kind=damaged``.
+    The pages before the damage are kept. ``crawl`` gets ``kind=pages`` and ``kind=damaged``.
     """
     kind = F.when(F.col("damaged_archive").isNull(), "pages").otherwise("damaged")
     rows = salvage_arc(spark.read, input_path).withColumn("kind", kind)
