@@ -39,6 +39,7 @@ _RECORDS = """page_id BIGINT, url STRING, record_type STRING, refers_to BIGINT,
 
 # Records within this stretch of a file go to the same task, so one large file occupies many.
 _STRETCH_BYTES = 8 * 1024 * 1024
+_TASK_BYTES = 128 * 1024 * 1024
 _BATCH_BYTES = 4 * 1024 * 1024
 
 Range = tuple[int, int]
@@ -97,7 +98,11 @@ def read_records(selected: DataFrame, max_gap_bytes: int = 64 * 1024) -> DataFra
     read twice, and one with a null location is not. A damaged record fails the read and is named.
     """
     ranges = selected.select("file", "offset", "length").dropna()
-    dealt = ranges.repartition("file", F.floor(F.col("offset") / _STRETCH_BYTES))
+    # Spark would size the tasks by the rows of the index, which are tiny beside their records.
+    size = ranges.agg(F.sum("length")).first()[0] or 0
+    cores = selected.sparkSession.sparkContext.defaultParallelism
+    num_tasks = max(cores, size // _TASK_BYTES + 1)
+    dealt = ranges.repartition(num_tasks, "file", F.floor(F.col("offset") / _STRETCH_BYTES))
     reader = partial(_read_batches, max_gap=max_gap_bytes)
     return map_batches(dealt.sortWithinPartitions("file", "offset"), reader, _RECORDS)
 
