@@ -3,7 +3,8 @@
 A rolling hash runs over the hashes of a document's lines, and a chunk ends wherever it is lower
 than just before and just after. A boundary thus depends only on the lines around it: a block is cut
 the same way wherever it stands, and an inserted line disturbs only its neighbours. Chunks have two
-lines at least and three on average. Blank lines belong to the line before them.
+lines at least and three on average. Blank lines belong to the line before them, and a run of equal
+lines is cut into pairs, counted from its own beginning.
 """
 
 from __future__ import annotations
@@ -74,11 +75,28 @@ def _rolling_hashes(lines: Column, window: int) -> Column:
         return reduce(lambda total, term: total.bitwiseXOR(F.coalesce(term, F.lit(0))), terms)
 
     return let(
-        F.transform(lines, lambda line: F.xxhash64(line)),
+        let(F.transform(lines, lambda line: F.xxhash64(line)), _without_ties),
         lambda hashes: F.transform(hashes, lambda _, index: rolling(hashes, index)),
     )
 
 
+def _without_ties(hashes: Column) -> Column:
+    """Flip a bit in every second hash of a run of equal ones, which would have no local minimum."""
+
+    def differs(index: Column) -> Column:
+        return ~F.get(hashes, index).eqNullSafe(F.get(hashes, index - 1))
+
+    def runs(starts: Column) -> Column:
+        def run(start: Column, number: Column) -> Column:
+            size = F.coalesce(F.get(starts, number + 1), F.size(hashes)) - start
+            equal = F.array_repeat(F.get(hashes, start), size)
+            return F.transform(equal, lambda value, place: value.bitwiseXOR(place % 2))
+
+        return F.flatten(F.transform(starts, run))
+
+    return let(F.filter(F.sequence(F.lit(0), F.size(hashes) - 1), differs), runs)
+
+
 def _rotate(value: Column, bits: int) -> Column:
     return F.shiftleft(value, bits).bitwiseOR(F.shiftrightunsigned(value, -bits % 64))
 

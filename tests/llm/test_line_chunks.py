@@ -58,6 +58,20 @@ def test_only_later_occurrences_go(spark):
     assert all(removed > len(block) / 2 for *_, removed in expected[1:8])
 
 
+def test_a_run_of_equal_lines_is_cut_alike_wherever_it_begins(spark):
+    block = "\n".join([article(4, 6), *["the same line"] * 9, article(5, 6)])
+    found = chunks_of(spark, [f"{article(6, before)}\n{block}" for before in range(1, 5)])
+    (around_run,) = {tuple(chunk for chunk in chunks if "same" in chunk) for chunks in found}
+    assert around_run.count("the same line\nthe same line") >= 2
+
+
+def test_a_run_of_equal_lines_shrinks_to_its_edges(spark):
+    text = "\n".join([article(7), *["the same line"] * 1000, article(8)])
+    ((remaining,),) = rows_of(remove_repeated_chunks(documents(spark, [(1, text)])).select("text"))
+    assert remaining.startswith(article(7)) and remaining.endswith(article(8))
+    assert 2 <= remaining.count("the same line") <= 8
+
+
 def test_equal_hashes_of_different_chunks_remove_nothing(spark, monkeypatch):
     monkeypatch.setattr(F, "xxhash64", lambda value: F.length(value).cast("long"))
     found = remove_repeated_chunks(documents(spark, enumerate(["a\nb", "a\nc", "a\nb"])))
