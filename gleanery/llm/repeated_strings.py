@@ -15,11 +15,12 @@ from collections.abc import Iterator
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.llm.batches import Columns, map_batches, slices, utf8
 from gleanery.llm.suffix_runs import RANGES, RUNS, cut_runs, sort_buckets
+from gleanery.operators.columns import let
 from gleanery.operators.joins import join_on_keys
 from gleanery.storage.scratch import save_table, temporary_table
 
@@ -73,7 +74,8 @@ def _repeated_suffixes(texts: DataFrame, length: int, slack: int, max_runs: int)
     if not rest.isEmpty():
         found = found.union(_repeated_suffixes(rest, length, slack // 8, max_runs))
     placed = runs.drop("size").join(found.toDF("run", "offset", "size"), "run")
-    return placed.select("source", (F.col("start") + F.col("offset")).alias("start"), "size")
+    # A run with an echo is repeated as a whole, and so is all of the echo.
+    return placed.selectExpr("source", "start + offset AS start", "size + echo AS size")
 
 
 def _runs_with_company(texts: DataFrame, length: int, slack: int) -> DataFrame:
@@ -83,7 +85,7 @@ def _runs_with_company(texts: DataFrame, length: int, slack: int) -> DataFrame:
     with temporary_table(cut, "suffix-runs") as runs:
         shared = runs.groupBy("bucket").agg(copies).where("copies > 1").select("bucket")
         chosen = join_on_keys(runs, shared, ["bucket"], "left_semi")
-        merged = chosen.groupBy("source", "start", "size", "bucket", "run").agg(copies)
+        merged = chosen.groupBy("source", "start", "size", "echo", "bucket", "run").agg(copies)
         return save_table(merged, "suffix-runs")
 
 
@@ -93,11 +95,21 @@ def _distinct_runs(runs: DataFrame, texts: DataFrame, length: int) -> DataFrame:
         F.sum("copies").alias("copies"), F.min(F.struct("source", "start")).alias("first")
     )
     sizes = distinct.groupBy("bucket").agg(F.count("*").alias("bucket_runs"))
-    wanted = join_on_keys(distinct, sizes, ["bucket"]).select("*", "first.*")
+    # A text meets all its runs in one row. Joined one by one, each would copy the whole of it.
+    about = F.struct("bucket", "run", "first.start", "size", "copies", "bucket_runs")
+    by_text = join_on_keys(distinct, sizes, ["bucket"]).groupBy("first.source")
+    wanted = by_text.agg(F.collect_list(about).alias("runs"))
     fetched = wanted.join(texts.select("source", "text").dropDuplicates(["source"]), "source")
-    text = F.substring("text", F.col("start") + 1, F.col("size") + length - 1)
-    return fetched.select(
-        "bucket", F.col("run").alias("source"), text.alias("text"), "size", "copies", "bucket_runs"
+
+    def cut_out(text: Column) -> Column:
+        def with_text(run: Column) -> Column:
+            stretch = F.substring(text, run["start"] + 1, run["size"] + length - 1)
+            return run.withField("text", stretch)
+
+        return F.transform("runs", with_text)
+
+    return fetched.select(F.inline(let(F.col("text"), cut_out))).select(
+        "bucket", F.col("run").alias("source"), "text", "size", "copies", "bucket_runs"
     )
 
 

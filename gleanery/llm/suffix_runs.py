@@ -14,7 +14,7 @@ import hashlib
 from collections.abc import Iterable, Iterator
 from functools import cache
 from itertools import groupby
-from operator import attrgetter
+from operator import attrgetter, itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +23,7 @@ import pyarrow as pa
 from gleanery.llm.batches import Columns
 from gleanery.llm.suffix_sort import CoveredText
 
-RUNS = "source BINARY, start INT, size INT, copies BIGINT, bucket BIGINT, run BINARY"
+RUNS = "source BINARY, start INT, size INT, echo INT, copies BIGINT, bucket BIGINT, run BINARY"
 RANGES = "source BINARY, start INT, size INT"
 
 _BASE = 0x9E3779B97F4A7C15
@@ -42,12 +42,18 @@ class _Run(NamedTuple):
 
 
 def cut_runs(batches: Iterator[pa.RecordBatch], length: int, slack: int) -> Iterator[Columns]:
-    """Turn rows of source, text and copies into ``RUNS``, each named by the digest of its text."""
+    """Turn rows of source, text and copies into ``RUNS``, each named by the digest of its text.
+
+    A periodic text has the same short run over and over. Only the first is listed, with the others
+    among its ``copies`` and the number of their suffixes as its ``echo``.
+    """
     rows = []
     for source, text, copies in _rows(batches):
-        for start, size, bucket in _runs_of(text, length, slack):
-            digest = hashlib.blake2b(text[start : start + size + length - 1], digest_size=16)
-            rows.append((source, start, size, copies, bucket, digest.digest()))
+        for stretch, equal in groupby(_runs_of(text, length, slack), itemgetter(0)):
+            _, start, size, bucket = next(equal)
+            again = sum(1 for _ in equal)
+            digest = hashlib.blake2b(stretch, digest_size=16).digest()
+            rows.append((source, start, size, again * size, (1 + again) * copies, bucket, digest))
             if len(rows) == _RUNS_PER_BATCH:
                 yield list(zip(*rows))
                 rows = []
@@ -68,7 +74,8 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             yield from zip(*(column.to_pylist() for column in batch.slice(first, 256).columns))
 
 
-def _runs_of(text: bytes, length: int, slack: int) -> Iterator[tuple[int, int, int]]:
+def _runs_of(text: bytes, length: int, slack: int) -> Iterator[tuple[bytes, int, int, int]]:
+    """Yield the text, start, number of suffixes and bucket of each run, in order."""
     for first in range(0, len(text) - length + 1, _HASHED_AT_ONCE):
         stretch = text[first : first + _HASHED_AT_ONCE + length - 1]
         hashes = _substring_hashes(stretch, length - slack, _HASHED_AT_ONCE + length)
@@ -76,7 +83,8 @@ def _runs_of(text: bytes, length: int, slack: int) -> Iterator[tuple[int, int, i
         leaves_window = hashes[: len(buckets) - 1] == buckets[:-1]
         starts = np.flatnonzero(np.append(True, leaves_window | (buckets[1:] != buckets[:-1])))
         sizes = np.append(starts[1:], len(buckets)) - starts
-        yield from zip((first + starts).tolist(), sizes.tolist(), buckets[starts].tolist())
+        for start, size, bucket in zip(starts.tolist(), sizes.tolist(), buckets[starts].tolist()):
+            yield stretch[start : start + size + length - 1], first + start, size, bucket
 
 
 def _substring_hashes(text: bytes, width: int, max_size: int) -> np.ndarray:

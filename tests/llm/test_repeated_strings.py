@@ -7,11 +7,13 @@ from itertools import compress, groupby
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from gleanery.llm.repeated_strings import remove_repeated_strings
+from gleanery.llm.suffix_runs import cut_runs
 from gleanery.llm.suffix_sort import COVER, PERIOD, CoveredText
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import assert_rows, rows_of
@@ -69,6 +71,26 @@ def test_passages_around_the_length_and_in_crowded_buckets(spark):
     assert_like_brute_force(spark, list(enumerate(texts)), 400, max_bucket_runs=4)
 
 
+@pytest.mark.parametrize(("length", "max_bucket_runs"), [(400, 1024), (60, 1)])
+def test_periodic_stretches_among_other_text(spark, length, max_bucket_runs):
+    random, shared = Random(length), ["-", "=", "ab", "é ", "aab" * 5 + "c"]
+
+    def stretch(seed):
+        unit = random.choice([*shared, prose(seed, 2), chr(seed + 200)])
+        return (unit * 3 * length)[: random.randrange(3 * length)] + prose(seed, seed % 4)
+
+    rows = [(n, "".join(map(stretch, range(3 * n, 3 * n + 3)))) for n in range(30)]
+    assert_like_brute_force(spark, rows, length, max_bucket_runs=max_bucket_runs)
+
+
+@pytest.mark.parametrize("unit", [b"a", b"ab "])
+def test_a_periodic_text_travels_as_a_few_runs(unit):
+    text = unit * 100_000
+    batch = pa.record_batch({"source": [b"1"], "text": [text], "copies": [1]})
+    ((_, _, sizes, echoes, *_),) = cut_runs(iter([batch]), length=400, slack=333)
+    assert len(sizes) < 40 and sum(sizes) + sum(echoes) == len(text) - 399
+
+
 def test_odd_rows(spark):
     assert_like_brute_force(spark, odd_rows(), 400)
 
