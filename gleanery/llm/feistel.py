@@ -18,6 +18,15 @@ from gleanery.operators.columns import let
 
 _PASSES = 10
 
+# The first and last character of each range of Unicode within which a character is permuted.
+_ALPHABETS = (
+    *("09", "AZ", "az"),
+    *("ÀÖ", "ØÞ", "àö", "øþ", "Āɏ", "Ḁỿ"),  # Latin with accents; the last two mix the cases
+    *("ΑΡ", "ΣΩ", "αρ", "σω"),  # Greek
+    *("ЀЏ", "АЯ", "ая", "ѐџ"),  # Cyrillic
+    *("\u05d0\u05ea", "\u0621\u063a", "\u0641\u064a"),  # Hebrew and Arabic
+)
+
 
 @dataclass(frozen=True)
 class Feistel:
@@ -51,29 +60,33 @@ class Feistel:
         return F.aggregate(F.reverse(passes) if self.inverse else passes, start, one_pass)
 
     def characters(self, text: Column, tweak: Column) -> Column:
-        """Permute a text so that ASCII digits stay digits and letters keep their case.
+        """Permute a text so that digits stay digits and letters stay in their alphabet.
 
-        Other characters stay as they are. Texts that differ only in case still do afterwards.
+        Other characters stay as they are. Texts that differ only in case still do afterwards,
+        unless they have letters of the two extended Latin ranges.
         """
 
-        def permuted(codes: Column) -> Column:
-            digits = F.transform(codes, lambda code: code - _first_of_kind(code))
-            new = let(F.transform(codes, _radix), lambda own: self.digits(digits, own, tweak))
-            return F.zip_with(F.split(text, ""), new, _character)
+        def permuted(alphabets: Column) -> Column:
+            new = let(alphabets["radix"], lambda own: self.digits(alphabets["digit"], own, tweak))
+            return F.zip_with(alphabets, new, _character)
 
-        return F.array_join(let(F.transform(F.split(text, ""), lambda c: F.ascii(c)), permuted), "")
+        return F.array_join(let(F.transform(F.split(text, ""), _in_alphabet), permuted), "")
 
 
-def _first_of_kind(code: Column) -> Column:
-    kinds = (F.when(code.between(ord(a), ord(z)), ord(a)) for a, z in ("09", "AZ", "az"))
-    return F.coalesce(*kinds, code)
+def _in_alphabet(old: Column) -> Column:
+    """Describe a character as a ``digit`` of some ``radix``, which is 1 if it has no alphabet."""
+    code = F.ascii(old)
+    ranges = F.lit([[ord(first), ord(last)] for first, last in _ALPHABETS])
+    found = F.get(F.filter(ranges, lambda ends: code.between(ends[0], ends[1])), 0)
 
+    def described(ends: Column) -> Column:
+        digit, radix = code - ends[0], ends[1] - ends[0] + 1
+        return F.struct(old.alias("old"), digit.alias("digit"), radix.alias("radix"))
 
-def _radix(code: Column) -> Column:
-    first = _first_of_kind(code)
-    return F.when(first == ord("0"), 10).when(first.isin(ord("A"), ord("a")), 26).otherwise(1)
+    return let(F.coalesce(found, F.array(code, code)), described)
 
 
-def _character(old: Column, digit: Column) -> Column:
-    code = F.ascii(old)
-    return F.when(_radix(code) > 1, F.char(_first_of_kind(code) + digit)).otherwise(old)
+def _character(before: Column, digit: Column) -> Column:
+    code = F.ascii(before["old"]) - before["digit"] + digit
+    new = F.decode(F.unhex(F.lpad(F.hex(code), 4, "0")), "UTF-16BE")
+    return F.when(before["radix"] > 1, new).otherwise(before["old"])

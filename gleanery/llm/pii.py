@@ -30,10 +30,25 @@ _DATE_LAYOUTS = [
     "MM/dd/yyyy",
     "dd/MM/yyyy",
     "dd.MM.yyyy",
+    "M/d/yyyy",
+    "d/M/yyyy",
+    "d.M.yyyy",
     "MMMM d, yyyy",
     "d MMMM yyyy",
+    "MMM d, yyyy",
+    "d MMM yyyy",
 ]
 
+# The countries whose IBANs end in a full group of four, by length. Only the length tells such a
+# number from a following word in capitals, such as a currency.
+_IBANS_OF_FULL_GROUPS = {
+    16: "BE",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    28: "AL|AZ|BY|CY|DO|GT|HU|LB|NI|PL|SV",
+    32: "LC",
+}
+
 # Social security numbers have an area, a group and a serial, each from 1. Area 666 is not issued.
 _SSN_RADICES = [898, 99, 9999]
 _UNISSUED_AREA = 666
@@ -42,6 +57,10 @@ _STARTS = r"(?<![A-Za-z0-9])"
 _NUMBER_STARTS = r"(?<!\d[.-])"
 _NUMBER_ENDS = r"(?![A-Za-z0-9]|[.-]\d)"
 _SECRET_NAME = r"""(?i:password|passwd|secret|token|api[_-]?key)["']? ?[=:] ?["']?"""
+_NO_YEAR_BEFORE_CARD = r"(?!(?:19|20)\d\d(?:[ -]\d{4}){4})"
+
+# Letters from Latin to Arabic. Scripts without spaces would draw the prose around an email into it.
+_LETTER = r"[\p{L}&&[A-\x{06FF}\x{1E00}-\x{1EFF}]]"
 
 
 class _Kind(NamedTuple):
@@ -58,6 +77,7 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     Covered are payment cards, IBANs, phone and social security numbers, IPv4 addresses, dates from
     1900 to 2099, the local parts of emails, access keys, and values assigned to names such as
     ``password``. Numbers that fail their check stay. Of overlapping values, the first is taken.
+    An email may be in Latin, Greek, Cyrillic, Hebrew or Arabic letters.
 
     Every input row, repeated or with a null id, gives a row of ``doc_id``, ``text``, ``n_replaced``
     and the ``kinds`` of the replaced values, in order. A null text stays null and an empty one
@@ -222,19 +242,30 @@ def _number(*layouts: str) -> str:
     return rf"(?=[\d+(]){_NUMBER_STARTS}(?:{'|'.join(layouts)}){_NUMBER_ENDS}"
 
 
+def _iban_pattern() -> str:
+    group = r"(?: ?[A-Z\d]{4})"
+    exact = (
+        rf"(?:{countries})\d\d{group}{{{length // 4 - 1}}}"
+        for length, countries in _IBANS_OF_FULL_GROUPS.items()
+    )
+    other = rf"[A-Z]{{2}}\d\d{group}{{3,7}}(?: ?[A-Z\d]{{1,3}})?"
+    return rf"(?=[A-Z]{{2}}\d\d)(?:{'|'.join(exact)}|{other})(?![A-Za-z\d])"
+
+
 # Every repetition is bounded, so that matching takes linear time in any text.
 _KINDS = (
     _Kind(
         "email",
-        r"[\p{L}\d_][\p{L}\d._%+-]{0,63}+@(?:[\p{L}\d-]{1,63}+\.){1,8}\p{L}{2,24}",
+        rf"[\d_{_LETTER}][-\d._%+{_LETTER}]{{0,63}}+"
+        rf"@(?:[-\d{_LETTER}]{{1,63}}+\.){{1,8}}{_LETTER}{{2,24}}",
         _email,
     ),
     _Kind("secret", _SECRET_NAME + r"(?=[\w+/=.-]{0,1023}\d)[\w+/=.-]{7,1023}\w", _secret),
     _Kind("access_key", r"A[KS]IA[A-Z\d]{16}(?![A-Za-z\d])", _access_key),
-    _Kind("iban", r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){3,7}(?: ?[A-Z\d]{1,3})?(?![A-Za-z\d])", _iban),
+    _Kind("iban", _iban_pattern(), _iban),
     _Kind(
         "date",
-        r"(?:\d{4}[-/]\d\d[-/]\d\d|\d\d[./]\d\d[./]\d{4}"
+        r"(?:\d{4}[-/]\d\d[-/]\d\d|\d\d[./]\d\d[./]\d{4}|(?<!\d\.)\d\d?[./]\d\d?[./]\d{4}"
         r"|[JFMASOND][a-z]{2,8} \d\d?, \d{4}|\d\d? [JFMASOND][a-z]{2,8} \d{4})(?!\d)",
         _date,
     ),
@@ -242,7 +273,11 @@ _KINDS = (
     _Kind("ip_address", _number(r"\d{1,3}(?:\.\d{1,3}){3}"), _ip_address),
     _Kind(
         "card",
-        _number(r"\d{13,19}", r"\d{4}(?:[ -]\d{4}){3}", r"\d{4}[ -]\d{6}[ -]\d{5}"),
+        _number(
+            r"\d{13,19}",
+            _NO_YEAR_BEFORE_CARD + r"\d{4}(?:[ -]\d{4}){3}",
+            r"\d{4}[ -]\d{6}[ -]\d{5}",
+        ),
         _card,
     ),
     _Kind(
