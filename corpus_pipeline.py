@@ -28,7 +28,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep only the first occurrence of each chunk of lines, and bring ``n_chars`` up to date.
+    """Keep only the first occurrence of each block of lines, and bring ``n_chars`` up to date.
 
     A document that has nothing left goes. Null and empty texts pass unchanged, rows that agree in
     id and text are treated alike, and a null id comes after all others.

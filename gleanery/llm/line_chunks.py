@@ -5,22 +5,24 @@ than just before and just after. A boundary thus depends only on the lines aroun
 the same way wherever it stands, and an inserted line disturbs only its neighbours. Chunks have two
 lines at least and three on average. Blank lines belong to the line before them, and a run of equal
 lines is cut into pairs, counted from its own beginning.
+
+A short block, or the edge of a long one, shares its chunk with the lines around it. So every pair
+of neighbouring lines is compared too, which finds each repeated block from end to end.
 """
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.llm.documents import keyed_rows
+from gleanery.llm.documents import keyed_rows, keyed_texts
 from gleanery.operators.columns import let
 from gleanery.operators.joins import join_on_keys
 from gleanery.storage.scratch import save_table, temporary_table
 
 _BREAK_BEFORE_TEXT = r"\n(?=[^\S\n]*+\S)"
-_WHITE_SPACE = " \t\n\v\f\r"
 
 
 def line_chunks(text: Column, window: int = 2) -> Column:
@@ -28,31 +30,32 @@ def line_chunks(text: Column, window: int = 2) -> Column:
 
     ``window`` is the number of lines in the rolling hash.
     """
-    if not 1 <= window < 64:
-        raise ValueError("window must be 1 to 63 lines")
 
     def chunks(lines: Column) -> Column:
-        return let(let(_rolling_hashes(lines, window), _last_lines), partial(_joined, lines))
+        spans = _chunk_spans(lines, window)
+        return F.transform(spans, lambda span: _text_of(lines, F.sequence(span.first, span.last)))
 
     return let(F.split(text, _BREAK_BEFORE_TEXT), chunks)
 
 
 def remove_repeated_chunks(docs: DataFrame, window: int = 2) -> DataFrame:
-    """Remove each chunk of several lines that equals an earlier one, byte for byte.
+    """Remove each block of two or more lines that equals an earlier one, byte for byte.
 
     The occurrence that stays is the first in the document with the smallest id, a null id coming
     last and equal ids going by a hash of their texts. Rows that agree in id and text are one
-    document, and get the same result.
+    document, and get the same result. Blank lines do not count towards the two, and go with the
+    line before them. A run of equal lines shrinks to its first pair.
 
     Every input row gives a row of ``doc_id``, the remaining ``text``, ``n_removed_chunks`` and
-    ``n_removed_chars``. Null, blank and one-line texts are unchanged. Other columns are ignored,
-    and no rows give no rows.
+    ``n_removed_chars``. Each stretch of lines removed outside the repeated chunks counts as one
+    more chunk. Null, blank and one-line texts are unchanged. Other columns are ignored, and no rows
+    give no rows.
     """
     removed_chars = F.length("row.text") - F.length("remaining")
     return _with_remaining_text(docs.select("doc_id", "text"), window).select(
         "row.doc_id",
         F.col("remaining").alias("text"),
-        F.coalesce(F.array_size("removed"), F.lit(0)).cast("long").alias("n_removed_chunks"),
+        F.coalesce("n_chunks", F.lit(0)).cast("long").alias("n_removed_chunks"),
         F.coalesce(removed_chars, F.lit(0)).cast("long").alias("n_removed_chars"),
     )
 
@@ -60,9 +63,10 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2) -> DataFrame:
 def without_repeated_chunks(docs: DataFrame, window: int = 2) -> DataFrame:
     """Apply ``remove_repeated_chunks`` to ``text``, keeping all the other columns.
 
-    A document that loses every one of its chunks goes.
+    A document goes if it loses every line that is not blank.
     """
-    rows = _with_remaining_text(docs, window).where(~F.col("emptied").eqNullSafe(True))
+    stays = F.col("removed").isNull() | F.col("remaining").rlike(r"\S")
+    rows = _with_remaining_text(docs, window).where(stays)
     edited = F.col("row").withField("text", F.col("remaining"))
     return rows.select(edited.alias("row")).select("row.*")
 
@@ -112,50 +116,101 @@ def _last_lines(rolling: Column) -> Column:
     return F.filter(F.sequence(F.lit(0), final), ends_chunk)
 
 
-def _joined(lines: Column, last_lines: Column) -> Column:
-    def chunk(last: Column, place: Column) -> Column:
-        first = F.coalesce(F.get(last_lines, place - 1) + 1, F.lit(0))
-        return _text_of(lines, F.sequence(first, last))
+def _span(first: Column, last: Column, is_chunk: bool) -> Column:
+    return F.struct(first.alias("first"), last.alias("last"), F.lit(is_chunk).alias("is_chunk"))
+
+
+def _chunk_spans(lines: Column, window: int) -> Column:
+    if not 1 <= window < 64:
+        raise ValueError("window must be 1 to 63 lines")
+
+    def spans(last_lines: Column) -> Column:
+        def span(last: Column, place: Column) -> Column:
+            return _span(F.coalesce(F.get(last_lines, place - 1) + 1, F.lit(0)), last, True)
+
+        return F.transform(last_lines, span)
+
+    return let(let(_rolling_hashes(lines, window), _last_lines), spans)
+
 
-    return F.transform(last_lines, chunk)
+def _compared_spans(lines: Column, window: int) -> Column:
+    """List the chunks and the pairs of neighbours that have text in two lines or more."""
+    pairs = F.transform(lines, lambda _, place: _span(place - 1, place, False))
+    spans = F.concat(_chunk_spans(lines, window), pairs)
+    return let(
+        F.when(F.get(lines, 0).rlike(r"\S"), 0).otherwise(1),
+        lambda start: F.filter(spans, lambda span: span.last > F.greatest(span.first, start)),
+    )
 
 
 def _text_of(parts: Column, places: Column) -> Column:
     return F.array_join(F.transform(places, lambda place: F.get(parts, place)), "\n")
 
 
+def _passage(lines: Column, span: Column) -> Column:
+    """Return a span's text, without the blank lines that may follow it."""
+    ending = F.substring_index(F.get(lines, span.last), "\n", 1)
+    return F.concat_ws("\n", F.slice(lines, span.first + 1, span.last - span.first), ending)
+
+
 def _with_remaining_text(docs: DataFrame, window: int) -> DataFrame:
     rows, text, removed = keyed_rows(docs), F.col("row.text"), F.col("removed")
+    lists = _later_occurrences(keyed_texts(docs), window)
     # The lists grow with the corpus, so they are never broadcast, however well they compress.
-    marked = rows.join(_later_occurrences(rows, window).hint("merge"), "document", "left")
+    marked = rows.join(lists.hint("merge"), "document", "left")
 
-    def kept(chunks: Column) -> Column:
-        return _text_of(chunks, F.array_except(F.sequence(F.lit(0), F.size(chunks) - 1), removed))
+    def kept(lines: Column) -> Column:
+        return _text_of(lines, F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed))
 
-    remaining = F.when(removed.isNull(), text).otherwise(let(line_chunks(text, window), kept))
-    return marked.withColumn("remaining", remaining)
+    shortened = let(F.split(text, _BREAK_BEFORE_TEXT), kept)
+    return marked.withColumn("remaining", F.when(removed.isNull(), text).otherwise(shortened))
 
 
-def _later_occurrences(rows: DataFrame, window: int) -> DataFrame:
-    """List the places of each ``document``'s ``removed`` chunks, and whether it is ``emptied``."""
+def _recurring_passages(texts: DataFrame, window: int) -> DataFrame:
+    """Return each span whose hash recurs, with its ``document`` and its ``passage``.
 
-    def numbered(chunks: Column) -> Column:
-        return F.transform(chunks, lambda chunk, place: F.struct(chunk, place, F.size(chunks)))
+    The spans cover a text three times over, so only those that recur are given their bytes.
+    """
 
-    cut = F.inline(let(line_chunks(F.col("row.text"), window), numbered))
-    chunks = (
-        rows.select("document", cut.alias("chunk", "place", "n_chunks"))
-        .where(F.btrim("chunk", F.lit(_WHITE_SPACE)).contains("\n"))
-        .withColumn("hash", F.xxhash64("chunk"))
-    )
-    recurring = chunks.groupBy("hash").count().where("count > 1").select("hash")
-    candidates = join_on_keys(chunks, recurring, ["hash"], "left_semi")
-    occurrence = F.struct("document", "place")
-    with temporary_table(candidates, "line-chunks") as suspects:
-        firsts = suspects.groupBy("hash", "chunk").agg(F.min(occurrence).alias("first"))
-        compared = join_on_keys(suspects, firsts, ["hash", "chunk"])
-        later = compared.where(occurrence != F.col("first")).groupBy("document", "n_chunks")
-        lists = later.agg(F.collect_set("place").alias("removed")).select(
-            "document", "removed", (F.size("removed") == F.col("n_chunks")).alias("emptied")
+    def hashed(lines: Column) -> Column:
+        return F.transform(
+            _compared_spans(lines, window),
+            lambda span: span.withField("hash", F.xxhash64(_passage(lines, span))),
         )
+
+    def spelled_out(lines: Column) -> Column:
+        return F.transform("spans", lambda span: span.withField("passage", _passage(lines, span)))
+
+    lines, keys = F.split("text", _BREAK_BEFORE_TEXT), ["hash", "is_chunk"]
+    spans = texts.select("document", F.inline(let(lines, hashed)))
+    recurring = spans.groupBy(*keys).count().where("count > 1").select(*keys)
+    candidates = join_on_keys(spans, recurring, keys, "left_semi").groupBy("document")
+    lists = candidates.agg(F.collect_set(F.struct("first", "last", *keys)).alias("spans"))
+    marked = texts.join(lists.hint("merge"), "document")
+    return marked.select("document", F.inline(let(lines, spelled_out)))
+
+
+def _later_occurrences(texts: DataFrame, window: int) -> DataFrame:
+    """List the places of each ``document``'s ``removed`` lines, and the ``n_chunks`` they make."""
+    occurrence, earliest = F.struct("document", "first", "last"), F.col("earliest")
+    keys = ["hash", "is_chunk", "passage"]
+    # In a run of equal lines the second pair overlaps the earliest, which has to stay whole.
+    start = F.greatest("first", F.when(F.col("document") == earliest.document, earliest.last + 1))
+    place = F.explode(F.sequence(start, "last")).alias("place")
+
+    removed = F.collect_set("place")
+    chunks, in_chunks = (
+        F.collect_set(F.when(F.col("is_chunk"), F.col(name))) for name in ("first", "place")
+    )
+    n_chunks = F.size(chunks) + let(F.array_except(removed, in_chunks), _count_stretches)
+
+    with temporary_table(_recurring_passages(texts, window), "line-chunks") as suspects:
+        originals = suspects.groupBy(*keys).agg(F.min(occurrence).alias("earliest"))
+        later = join_on_keys(suspects, originals, keys).where(occurrence != earliest)
+        places = later.select("document", "is_chunk", "first", place).groupBy("document")
+        lists = places.agg(removed.alias("removed"), n_chunks.alias("n_chunks"))
         return save_table(lists, "line-chunks")
+
+
+def _count_stretches(places: Column) -> Column:
+    return F.size(F.array_except(places, F.transform(places, lambda place: place + 1)))

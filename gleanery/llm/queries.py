@@ -85,7 +85,7 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Return each document without the chunks of lines that came earlier in the corpus."""
+    """Return each document without the blocks of lines that came earlier in the corpus."""
     return remove_repeated_chunks(table(spark, folder, "documents"))
 
 

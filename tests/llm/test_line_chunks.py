@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+from itertools import combinations, pairwise, product
 from random import Random
 
 from pyspark.sql import functions as F
@@ -15,16 +17,33 @@ def chunks_of(spark, texts):
     return evaluate(spark, line_chunks(F.col("x")), texts)
 
 
+def repeated_places(lines, seen):
+    """Try every block of any length. ``seen`` has the text and line at which each first ended."""
+    filled = [place for place, line in enumerate(lines) if line.strip()]
+    following = dict(pairwise([*filled, len(lines)]))
+    for first, last in combinations(filled, 2):
+        source, end = seen.setdefault(tuple(lines[first : last + 1]), (lines, last))
+        start = max(first, following[end]) if source is lines else first
+        yield from range(start, following[last])
+
+
 def brute_force(spark, texts):
-    seen = set()
+    seen_blocks, seen_chunks = {}, set()
     for doc_id, (text, chunks) in enumerate(zip(texts, chunks_of(spark, texts))):
-        kept = []
+        lines = text.split("\n")
+        removed = set(repeated_places(lines, seen_blocks))
+        rest, n_chunks, end = set(removed), 0, 0
         for chunk in chunks:
-            if chunk not in seen or "\n" not in chunk.strip():
-                kept.append(chunk)
-            seen.add(chunk)
-        remaining = "\n".join(kept)
-        yield doc_id, remaining, len(chunks) - len(kept), len(text) - len(remaining)
+            start, end = end, end + chunk.count("\n") + 1
+            passage = re.sub(r"\n\s*\Z", "", chunk)
+            if passage in seen_chunks and "\n" in passage.strip():
+                removed.update(range(start, end))
+                rest.difference_update(range(start, end))
+                n_chunks += 1
+            seen_chunks.add(passage)
+        n_chunks += sum(place - 1 not in rest for place in rest)
+        remaining = "\n".join(line for place, line in enumerate(lines) if place not in removed)
+        yield doc_id, remaining, n_chunks, len(text) - len(remaining)
 
 
 def random_texts(count):
@@ -58,6 +77,22 @@ def test_only_later_occurrences_go(spark):
     assert all(removed > len(block) / 2 for *_, removed in expected[1:8])
 
 
+def test_short_passages_inside_different_documents_go_whole(spark):
+    texts, expected = [], []
+    for n, (size, copy) in enumerate(product(range(2, 6), range(26))):
+        before, after = article(1000 + n, 1 + n % 5), article(2000 + n, 1 + n % 3)
+        texts.append(f"{before}\n{article(40 + size, size)}\n{after}")
+        expected.append(f"{before}\n{after}" if copy else texts[-1])
+    found = remove_repeated_chunks(documents(spark, enumerate(texts)))
+    assert_rows(found.select("doc_id", "text"), list(enumerate(expected)))
+
+
+def test_blank_lines_neither_hide_a_passage_nor_make_one(spark):
+    texts = ["a\nb\n\nc", "d\na\nb\ne", " \na\nb\n", "\nb\n\nf", "\nb\n\ng"]
+    kept = without_repeated_chunks(documents(spark, enumerate(texts))).select("doc_id", "text")
+    assert_rows(kept, [(0, texts[0]), (1, "d\ne"), (3, texts[3]), (4, texts[4])])
+
+
 def test_a_run_of_equal_lines_is_cut_alike_wherever_it_begins(spark):
     block = "\n".join([article(4, 6), *["the same line"] * 9, article(5, 6)])
     found = chunks_of(spark, [f"{article(6, before)}\n{block}" for before in range(1, 5)])
