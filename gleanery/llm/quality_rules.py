@@ -29,7 +29,6 @@ REPEAT_WORDS = 8
 # A line's statistics, whether it is the first or the last of several, or a repeat, and a constant.
 _NUM_FEATURES = len(Statistics._fields) + 4
 _SEQUENCE_LINES = 64
-_LONGEST_STOCK_LINE = 200
 _ASSESSMENT = """STRUCT<n_words: BIGINT, word_chars: BIGINT, n_symbols: BIGINT, n_dup_lines: BIGINT,
     n_repeat_words: BIGINT, content_share: DOUBLE, boilerplate: ARRAY<BOOLEAN>, content: STRING>"""
 
@@ -83,8 +82,9 @@ def fit_line_labeller(labelled: DataFrame, max_sequences: int = 4000) -> ChainCr
 def weakly_labelled(docs: DataFrame, max_documents: int = 3000, min_texts: int = 5) -> DataFrame:
     """Label the lines of ``max_documents`` distinct texts, drawn by their hash, to learn from.
 
-    A line is boilerplate if it does not read as prose, repeats a line of its own text, or is a
-    short one that ``min_texts`` different texts of the whole corpus have.
+    A line is boilerplate if it does not read as prose, repeats a line of its own text, or is
+    one that ``min_texts`` different texts of the whole corpus have. Lines are counted by a 64-bit
+    hash, so that a long one takes no more room than a short one.
     """
     texts = docs.select(F.xxhash64("text").alias("draw"), "text").where(F.col("text").rlike(r"\S"))
     draws = texts.select("draw").distinct().orderBy("draw").limit(max_documents)
@@ -94,12 +94,14 @@ def weakly_labelled(docs: DataFrame, max_documents: int = 3000, min_texts: int =
     line = F.col("line")
     each_line = F.posexplode(F.split("text", "\n")).alias("place", "line")
     lines = sample.select("draw", each_line).where(line.rlike(r"\S"))
-    short = F.octet_length(line) <= _LONGEST_STOCK_LINE
-    asked = broadcast_if_small(lines.where(short).select("line").distinct())
-    uses = texts.select("draw", each_line).where(short).join(asked, "line", "left_semi")
-    spread = uses.groupBy("line").agg(F.count_distinct("draw").alias("n_texts"))
+    line_hash = F.xxhash64(line).alias("hash")
+    asked = broadcast_if_small(lines.select(line_hash).distinct())
+    hashes = texts.select("draw", each_line).select("draw", line_hash)
+    uses = hashes.join(asked, "hash", "left_semi")
+    spread = uses.groupBy("hash").agg(F.count_distinct("draw").alias("n_texts"))
     firsts = lines.groupBy("draw", "line").agg(F.min("place").alias("first"))
-    known = join_on_keys(lines.join(firsts, ["draw", "line"]), spread, ["line"], "left")
+    placed = lines.join(firsts, ["draw", "line"]).select("*", line_hash)
+    known = join_on_keys(placed, spread, ["hash"], "left")
 
     stock = F.coalesce("n_texts", F.lit(0)) >= min_texts
     mark = (stock | (F.col("place") > F.col("first")) | ~_reads_as_prose(line)).alias("mark")

@@ -67,7 +67,15 @@ def test_fitting_reaches_the_top_of_the_likelihood():
 def test_weak_labels_count_the_whole_corpus_for_a_bounded_sample(spark):
     texts = [f"{prose(n)}\n\n{junk(n)}\n{prose(n)}\n{prose(0)}\n{FOOTER}" for n in range(1, 9)]
     labelled = weakly_labelled(documents(spark, enumerate(texts * 2)), max_documents=4)
-    assert rows_of(labelled.select("boilerplate")) == [([False, True, True, False, True],)] * 4
+    assert rows_of(labelled.select("boilerplate")) == [([False, True, True, True, True],)] * 4
+
+
+def test_a_recurring_line_of_any_length_is_boilerplate(spark):
+    notice = prose(20, 400)
+    endings = [notice] * 5 + [f"{notice} Amended."] * 4
+    texts = [f"{prose(n)}\n{ending}" for n, ending in enumerate(endings)]
+    labelled = weakly_labelled(documents(spark, enumerate(texts * 2)))
+    assert dict(rows_of(labelled)) == {text: [False, n < 5] for n, text in enumerate(texts)}
 
 
 def test_the_share_of_content_decides_on_unseen_texts(spark):
