@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_BLOCK = 64
+
 
 def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column whose expression runs once per row, however the column is used later.
@@ -21,3 +23,23 @@ def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once and give it to ``body``, even inside a higher-order function."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def running(values: Column, first: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """Fold an array and keep every state: ``first``, and then one after each element.
+
+    Appending copies an array, so the states are gathered in short blocks. ``values`` is read once
+    per block, and should be a plain column or bound by ``let``.
+    """
+
+    def add_state(states: Column, value: Column) -> Column:
+        return F.array_append(states, step(F.element_at(states, -1), value))
+
+    def add_block(blocks: Column, start: Column) -> Column:
+        last = F.slice(F.element_at(blocks, -1), -1, 1)
+        states = F.aggregate(F.slice(values, start, _BLOCK), last, add_state)
+        return F.array_append(blocks, F.slice(states, 2, _BLOCK))
+
+    starts = F.sequence(F.lit(1), F.greatest(F.size(values), F.lit(1)), F.lit(_BLOCK))
+    seed = F.slice(F.array(first, F.lit(None)), 1, 1)
+    return F.flatten(F.aggregate(starts, F.slice(F.array(seed, F.lit(None)), 1, 1), add_block))

@@ -45,9 +45,14 @@ def matching_rows(rows: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Dat
     return join_on_keys(rows, _marked_if_small(batch.select(*keys)), keys, "left_semi")
 
 
-def _marked_if_small(rows: DataFrame) -> DataFrame:
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure a table, and tell whether it is small enough to be sent to every executor."""
     size = rows.agg(F.sum(sum(map(_bytes_of, rows.schema)))).first()[0] or 0
-    return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else rows
+    return size <= MAX_BROADCAST_BYTES
+
+
+def _marked_if_small(rows: DataFrame) -> DataFrame:
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
 def _bytes_of(field: StructField) -> Column:
