@@ -39,17 +39,43 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
         yield from (slice(*bounds) for bounds in pairwise([0, *cuts.tolist(), len(texts)]))
 
 
+def byte_strings(content: bytes | np.ndarray | pa.Buffer, cuts: np.ndarray) -> pa.Array:
+    """Return what lies between each two neighbouring byte offsets, without copying it."""
+    buffers = [None, pa.py_buffer(np.ascontiguousarray(cuts, np.int64)), pa.py_buffer(content)]
+    return pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
+
+
+def joined_numbers(values: pa.Array, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """Read byte strings, laid end to end, as numbers. Return these and the strings' bounds."""
+    values = values.cast(pa.large_binary())
+    _, offsets, content = values.buffers()
+    cuts = np.frombuffer(offsets, np.int64)[values.offset : values.offset + len(values) + 1]
+    numbers = np.frombuffer(memoryview(content or b"")[cuts[0] : cuts[-1]], kind)
+    return numbers, (cuts - cuts[0]) // numbers.itemsize
+
+
 def map_texts(function: Callable[[list[bytes]], Sequence], text: Column | str, kind: str) -> Column:
     """Compute a column of the SQL type ``kind`` by a function from UTF-8 texts to their values."""
+    return map_columns(lambda texts: function(texts.to_pylist()), [utf8(text)], kind)
+
+
+def map_columns(
+    function: Callable[..., Sequence],
+    columns: Sequence[Column | str],
+    kind: str,
+    max_bytes: int = SLICE_BYTES,
+) -> Column:
+    """Compute a column by a function of Arrow arrays, cut into ``slices`` of the first."""
     ship_library(SparkSession.active())
     sql_type = DataType.fromDDL(kind)
     arrow_type = to_arrow_type(sql_type)
 
-    def over_texts(texts: pa.Array) -> pa.Array:
-        parts = [pa.array(function(texts[part].to_pylist()), arrow_type) for part in slices(texts)]
+    def over_slices(*arrays: pa.Array) -> pa.Array:
+        found = (function(*(own[part] for own in arrays)) for part in slices(arrays[0], max_bytes))
+        parts = [pa.array(values, arrow_type) for values in found]
         return pa.chunked_array(parts, arrow_type).combine_chunks()
 
-    return F.arrow_udf(over_texts, sql_type)(utf8(text))
+    return F.arrow_udf(over_slices, sql_type)(*columns)
 
 
 def map_batches(

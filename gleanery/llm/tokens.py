@@ -12,9 +12,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, models, pre_tokenizers
 
-from gleanery.llm.batches import Columns, map_batches, slices, utf8
+from gleanery.llm.batches import Columns, byte_strings, map_batches, slices, utf8
+from gleanery.llm.vocabularies import load_vocabulary, opens_word
 
 ID_TYPE = np.dtype("<u4")
 
@@ -22,16 +22,6 @@ _SLICE_BYTES = 4 * 1024 * 1024
 _WORDS_PER_CALL = 64
 _REMEMBERED_BYTES = 48 * 1024 * 1024
 
-# The bytes that no white-space character ends in. All of those lie below U+3001.
-_SPACE_ENDS = {chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()}
-_ENDS_VISIBLE = bytes(code not in _SPACE_ENDS for code in range(256))
-
-# The bytes that begin a two-byte character from U+00C0 on, none of which is white space.
-_LEADS_VISIBLE = bytes(0xC3 <= code <= 0xDF for code in range(256))
-
-_ASCII_LETTER = bytes(bytes([code]).isalpha() for code in range(256))
-_BREAKS, _STOPS = b" \n", b".,"
-
 _NO_WORDS = pa.schema({"word": pa.large_binary(), "ids": pa.large_binary()}).empty_table()
 
 
@@ -59,26 +49,26 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
 class WordwiseEncoder:
     """Gives the ids that a tokenizer gives, but asks it only about words not seen lately.
 
-    A byte-level tokenizer never merges a visible character with the white space after it, nor a
-    letter with punctuation, so a text can be cut there. Any other kind is given whole texts.
+    Byte-level and most sentencepiece tokenizers never merge a visible character with the white
+    space after it, nor a letter with punctuation, so a text can be cut there. Any other kind is
+    given whole texts.
     """
 
-    def __init__(self, path: str) -> None:
-        self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._token_bytes = _token_sizes(self._tokenizer)
+    def __init__(self, path: str, plain_specials: bool = False) -> None:
+        self.vocabulary = load_vocabulary(path, plain_specials)
+        self._token_bytes = np.fromiter(map(len, self.vocabulary.spellings), np.int64)
         self._known = _NO_WORDS
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """Return the ids of each UTF-8 text, without added special tokens."""
-        if self._token_bytes is None:
-            return [np.array(self._ask(text), ID_TYPE) for text in texts]
+        texts = list(map(self.vocabulary.prepare, texts))
+        if not self.vocabulary.wordwise:
+            return [np.array(self.vocabulary.encode(text), ID_TYPE) for text in texts]
         joined, bounds = b"".join(texts), _bounds(texts)
-        opens = _opens_word(joined)
+        opens = opens_word(joined)
         opens[bounds] = True
         cuts = np.flatnonzero(opens)
-        words = _byte_strings(joined, cuts).dictionary_encode()
+        words = byte_strings(joined, cuts).dictionary_encode()
         _, offsets, content = self._look_up(words.dictionary).take(words.indices).buffers()
         ends = np.frombuffer(offsets, np.int64)[np.searchsorted(cuts, bounds)] // ID_TYPE.itemsize
         return np.split(np.frombuffer(content, ID_TYPE, ends[-1]), ends[1:-1])
@@ -99,63 +89,23 @@ class WordwiseEncoder:
     def _encode_words(self, words: list[bytes]) -> pa.Array:
         """Encode many words as one text, wherever that text would be cut between them anyway."""
         joined, bounds = b"".join(words), _bounds(words)
-        apart = ~_opens_word(joined)[bounds] | (np.arange(len(bounds)) % _WORDS_PER_CALL == 0)
+        apart = ~opens_word(joined)[bounds] | (np.arange(len(bounds)) % _WORDS_PER_CALL == 0)
         parts = (joined[start:end] for start, end in pairwise(bounds[apart]))
-        ids = np.fromiter(chain.from_iterable(map(self._ask, parts)), ID_TYPE)
+        ids = np.fromiter(chain.from_iterable(map(self.vocabulary.encode, parts)), ID_TYPE)
         ends = np.searchsorted(np.cumsum(self._token_bytes[ids]), bounds, side="right")
-        return _byte_strings(ids.tobytes(), ends * ID_TYPE.itemsize)
-
-    def _ask(self, text: bytes) -> list[int]:
-        return self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids
-
-
-def _token_sizes(tokenizer: Tokenizer) -> np.ndarray | None:
-    """Count the bytes that each id stands for, or return None unless they are plain bytes."""
-    splitter, model, vocabulary = tokenizer.pre_tokenizer, tokenizer.model, tokenizer.get_vocab()
-    added = tokenizer.get_added_tokens_decoder()
-    if not (
-        tokenizer.normalizer is None
-        and isinstance(splitter, pre_tokenizers.ByteLevel)
-        and splitter.use_regex
-        and not splitter.add_prefix_space
-        and isinstance(model, models.BPE)
-        and not (model.continuing_subword_prefix or model.end_of_word_suffix)
-        and vocabulary.keys() >= set(splitter.alphabet())
-        and not any(token.lstrip or token.rstrip or token.single_word for token in added.values())
-        and not any(set(token.content.encode()) & set(_BREAKS + _STOPS) for token in added.values())
-    ):
-        return None
-    sizes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
-    sizes[list(added)] = [len(token.content.encode()) for token in added.values()]
-    return sizes
-
-
-def _opens_word(text: bytes) -> np.ndarray:
-    """Tell for each offset, up to the text's length, whether the text can be cut there."""
-
-    def holds(table: bytes, back: int) -> np.ndarray:
-        return np.frombuffer(padded.translate(table), bool, len(text) + 1, 2 - back)
-
-    padded = b"  " + text + b"\0"
-    breaks, stops = (bytes(code in marks for code in range(256)) for marks in (_BREAKS, _STOPS))
-    after_visible = holds(_ENDS_VISIBLE, 1) | holds(_LEADS_VISIBLE, 2)
-    return (holds(breaks, 0) & after_visible) | (holds(stops, 0) & holds(_ASCII_LETTER, 1))
+        return byte_strings(ids.tobytes(), ends * ID_TYPE.itemsize)
 
 
 def _bounds(texts: list[bytes]) -> np.ndarray:
     return np.cumsum([0, *map(len, texts)])
 
 
-def _byte_strings(content: bytes, cuts: np.ndarray) -> pa.Array:
-    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(content)]
-    return pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
-
-
 @cache
-def _encoder(path: str) -> WordwiseEncoder:
+def shared_encoder(path: str, plain_specials: bool = False) -> WordwiseEncoder:
+    """Return this process's encoder of a tokenizer, which remembers words from task to task."""
     # A task has one core, on which the tokenizer's own threads would only get in each other's way.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return WordwiseEncoder(path)
+    return WordwiseEncoder(path, plain_specials)
 
 
 def _pieces(
@@ -163,7 +113,7 @@ def _pieces(
 ) -> Iterator[Columns]:
     for batch in batches:
         for part in slices(batch["text"], _SLICE_BYTES):
-            encoded = _encoder(path).encode(batch["text"][part].to_pylist())
+            encoded = shared_encoder(path).encode(batch["text"][part].to_pylist())
             rows = []
             for doc_id, text_ids in zip(batch["doc_id"][part].to_pylist(), encoded):
                 ids, start = np.append(text_ids, ID_TYPE.type(end_id)), 0
