@@ -22,7 +22,7 @@ CLASHING_NAMES = """
     row document key source count hash score found fingerprint component leader copy copies chunk
     place removed remaining emptied first item item_id size shingle label quality fold statistics
     vector line draw length piece start offset ids sequence_id serial payload digest file ranges
-    kinds kept held_out
+    kinds kept held_out weight rank toxic signature spans path pair n_a n_words
 """.split()
 
 
