@@ -1,7 +1,7 @@
 """Each operator applied, with its production settings, to whole tables in a folder.
 
-The tables are ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality), ``benchmark``
-(item_id, text) and ``pages`` (page_id, url, html).
+The tables are ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality, toxic),
+``benchmark`` (item_id, text) and ``pages`` (page_id, url, html).
 """
 
 from __future__ import annotations
@@ -11,7 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gleanery.llm.alignment import align_tokens, count_pairs, group_listing, score_links
 from gleanery.llm.decontamination import flag_contamination
+from gleanery.llm.importance import fit_importance, resample
 from gleanery.llm.language import fit_language_model
 from gleanery.llm.line_chunks import remove_repeated_chunks
 from gleanery.llm.packing import pack
@@ -21,14 +23,18 @@ from gleanery.llm.quality_rules import apply_quality_rules, fit_line_labeller, w
 from gleanery.llm.repeated_strings import remove_repeated_strings
 from gleanery.llm.simhash import near_duplicate_groups
 from gleanery.llm.tokens import token_pieces
+from gleanery.llm.toxic_labels import mark_toxic_words
+from gleanery.llm.toxicity import fit_toxicity_model
 from gleanery.llm.warc import read_pages, write_warc
 from gleanery.sources.datasets import table
 from gleanery.storage.scratch import fresh_folder
 
 MIN_QUALITY = 0.7
+MIN_TOXICITY = 0.7
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 TOKENIZER_FILE = "byte_bpe_50k.json"
+SECOND_TOKENIZER_FILE = "piece_bpe_32k.model"
 
 PSEUDONYM_KEY_SETTING = "spark.gleanery.pseudonyms.secret"
 _PUBLIC_TRIAL_KEY = "public key for trial runs"
@@ -39,9 +45,14 @@ def parquet_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def held_out() -> Column:
-    """Mark the quarter of the ids that models never learn from. A null id is not among them."""
-    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2).alias("held_out")
+def tokenizer_path(name: str, folder: str | None = None) -> str:
+    """Locate a tokenizer's file in a folder, by default that which ``TOKENIZER_DIR`` names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def held_out(folds: int = 4, fold: int = 2) -> Column:
+    """Mark the fold of the ids that a model never learns from. A null id is not among them."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold).alias("held_out")
 
 
 def quality_model(docs: DataFrame, folder: str) -> QualityModel:
@@ -55,7 +66,7 @@ def packed_pieces(docs: DataFrame, tokenizer_folder: str | None = None) -> DataF
 
     The tokenizer's folder defaults to the environment variable ``TOKENIZER_DIR``.
     """
-    tokenizer = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    tokenizer = tokenizer_path(TOKENIZER_FILE, tokenizer_folder)
     pieces = token_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT)
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
@@ -135,3 +146,29 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Give each document its SimHash fingerprint and the smallest id among its near duplicates."""
     groups = near_duplicate_groups(table(spark, folder, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Weigh each document by its likeness to the benchmark, and rank the tenth that is drawn."""
+    docs = table(spark, folder, "documents")
+    return resample(docs, fit_importance(docs, parquet_table(spark, folder, "benchmark")))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Give each document its chance of being toxic, a verdict of 1 from 0.7, and its spans."""
+    docs, is_held_out = table(spark, folder, "documents"), held_out(folds=3, fold=1)
+    marked = mark_toxic_words(docs.where(~is_held_out), parquet_table(spark, folder, "labels"))
+    assessed = docs.select("doc_id", fit_toxicity_model(marked).assess("text").alias("found"))
+    predicted = (F.col("found.score") >= MIN_TOXICITY).cast("int").alias("predicted")
+    return assessed.select("doc_id", is_held_out, "found.score", predicted, "found.spans")
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """Describe how two tokenizers align on each document, and how usual its links are."""
+    paths = map(tokenizer_path, (TOKENIZER_FILE, SECOND_TOKENIZER_FILE))
+    aligned = align_tokens(table(spark, folder, "documents"), *paths)
+    digest = F.when(F.col("n_links") > 0, F.sha2(group_listing(), 256)).otherwise("")
+    scored = score_links(aligned.withColumn("groups_sha256", digest), count_pairs(aligned))
+    return scored.select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )

@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 
 from gleanery.llm import queries, queries_sql
 from gleanery.sources.datasets import table
-from tests.llm import test_decontamination, test_quality_rules, test_repeated_strings, test_simhash
+from tests.llm import (
+    test_alignment,
+    test_decontamination,
+    test_importance,
+    test_quality_rules,
+    test_repeated_strings,
+    test_simhash,
+)
 from tests.support import assert_matches_sql, assert_rows, data_folder, final_plan, rows_of
 
 
@@ -47,6 +54,16 @@ def test_simhash_groups(spark, folder, texts):
     assert_rows(queries.simhash_groups(spark, folder), expected)
 
 
+def test_resampled_documents(spark, folder, texts):
+    targets = [text for _, text in rows_of(queries.parquet_table(spark, folder, "benchmark"))]
+    expected = test_importance.brute_force(texts, targets)
+    assert_rows(queries.resampled_documents(spark, folder), expected)
+
+
+def test_tokenizer_alignment(spark, folder, texts):
+    assert_rows(queries.tokenizer_alignment(spark, folder), test_alignment.brute_force(texts))
+
+
 def test_archived_pages(spark, folder):
     found = queries.archived_pages(spark, folder)
     assert assert_matches_sql(found, queries_sql.ARCHIVED_PAGES, folder)
@@ -80,23 +97,24 @@ def test_no_address_or_phone_number_survives(spark, folder, texts):
 
 
 @pytest.mark.parametrize(
-    ("query", "source", "truth", "guess"),
+    ("query", "source", "truth", "guess", "split"),
     [
-        (queries.document_languages, "documents", "lang", "lang_pred"),
-        (queries.quality_scores, "labels", "quality", "predicted"),
+        (queries.document_languages, "documents", "lang", "lang_pred", (4, 2)),
+        (queries.quality_scores, "labels", "quality", "predicted", (4, 2)),
+        (queries.toxicity_scores, "labels", "toxic", "predicted", (3, 1)),
     ],
 )
-def test_held_out_rows_are_predicted_unseen(spark, tmp_path, query, source, truth, guess):
-    folder = data_folder("sf0.01")
+def test_held_out_rows_are_predicted_unseen(spark, tmp_path, query, source, truth, guess, split):
+    folder, (folds, fold) = data_folder("sf0.01"), split
     found = query(spark, folder)
     rows = found.join(queries.parquet_table(spark, folder, source), "doc_id").toPandas()
-    assert list(rows.held_out) == [zlib.crc32(b"%d" % n) % 4 == 2 for n in rows.doc_id]
+    assert list(rows.held_out) == [zlib.crc32(b"%d" % n) % folds == fold for n in rows.doc_id]
     assert (rows[truth] == rows[guess])[rows.held_out].mean() > 0.97
 
     for name in ("documents", "labels"):
         blinded = queries.parquet_table(spark, folder, name)
         if name == source:
-            blinded = blinded.withColumn(truth, F.when(~queries.held_out(), F.col(truth)))
+            blinded = blinded.withColumn(truth, F.when(~queries.held_out(*split), F.col(truth)))
         blinded.write.parquet(f"{tmp_path}/{name}.parquet")
     seeing = found.orderBy("doc_id").toPandas()
     blind = query(spark, str(tmp_path)).orderBy("doc_id").toPandas()
