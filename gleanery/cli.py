@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
+from gleanery.incremental.compaction import run_compaction
 from gleanery.incremental.flights import run_flights_reload
 from gleanery.incremental.posts import run_post_upsert
 from gleanery.incremental.sessions import run_sessions_merge
@@ -87,6 +88,7 @@ JOBS: dict[str, Callable[..., object]] = {
     "session-stream": run_session_stream,
     "topic-share-stream": run_topic_share_stream,
     "traffic-stream": run_traffic_stream,
+    "compact": run_compaction,
     "query": run_query,
 }
 

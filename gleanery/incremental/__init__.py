@@ -1,6 +1,6 @@
 """Jobs that fold each new batch into stored tables instead of reading the history again.
 
-Each module has a function that applies one batch within a transaction, and a ``run_*`` job around
-it. A batch is known by its name: one that is offered again is skipped, and one that was stopped
-halfway has left no trace and is simply run again.
+Each module has a function that adds one batch to a store, and a ``run_*`` job around it. A batch is
+known by its name: one that is offered again is skipped, and one that was stopped halfway is
+invisible and is simply run again.
 """

@@ -9,7 +9,7 @@ from gleanery.plans.flights import airport_margins, carrier_ranking, flight_dela
 from gleanery.sources.datasets import load
 from gleanery.sources.sinks import write_outputs
 from gleanery.storage.scratch import materialize
-from gleanery.storage.store import Batch, Table, TableStore, Transaction
+from gleanery.storage.store import Table, TableStore, latest_by
 
 # A month is kept as its sums per carrier and airport, which is all that the ranking needs.
 # Flights without a year or month form months of their own.
@@ -17,14 +17,15 @@ FLIGHT_MONTHS = Table(
     "flight_months",
     """year INT, month INT, carrier STRING, rated BOOLEAN, baseline STRING, level STRING,
     num_rows BIGINT, value_sum BIGINT, baseline_sum BIGINT""",
-    partition="xxhash64(year, isnull(year), month, isnull(month))",
+    partitions={"year": "year", "month": "month"},
+    resolve=latest_by("year", "month"),
 )
 
 
-def replace_months(transaction: Transaction, flights: DataFrame) -> None:
+def replace_months(store: TableStore, batch: str, flights: DataFrame) -> None:
     """Store the months that ``flights`` cover, each in place of any earlier load of it."""
     months = airport_margins(flight_delays(flights), by=["year", "month"])
-    transaction.replace(FLIGHT_MONTHS, months)
+    store.append(batch, {FLIGHT_MONTHS: months})
 
 
 def stored_ranking(store: TableStore) -> DataFrame:
@@ -38,7 +39,7 @@ def run_flights_reload(
 ) -> DataFrame:
     """Load or replace the months in some flight files, and refresh the carrier ranking."""
     store = TableStore(spark, store_path)
-    store.apply(Batch(batch_name), replace_months, load(spark, "flights", input_path))
+    replace_months(store, batch_name, load(spark, "flights", input_path))
     ranking = materialize(stored_ranking(store))
     best_first = ranking.orderBy("normalized_arrival_delay", "carrier")
     write_outputs({"ranked_airlines": best_first}, output_path)

@@ -9,7 +9,7 @@ from gleanery.operators.ranking import best_per_group
 from gleanery.sources import schemas
 from gleanery.sources.datasets import load
 from gleanery.sources.text_files import as_struct
-from gleanery.storage.store import Batch, Table, TableStore, Transaction
+from gleanery.storage.store import Table, TableStore
 
 
 def newest_copies(posts: DataFrame) -> DataFrame:
@@ -17,6 +17,7 @@ def newest_copies(posts: DataFrame) -> DataFrame:
 
     Ties are settled by the content alone, so the outcome does not depend on the order of arrival.
     """
+    posts = posts.drop("batch")
     fields = (F.map_entries(name) if "map<" in kind else name for name, kind in posts.dtypes)
     content = F.xxhash64(*fields)
     order = [F.desc("retweet_count"), F.desc("text"), F.desc("created_at"), content]
@@ -26,10 +27,10 @@ def newest_copies(posts: DataFrame) -> DataFrame:
 CURRENT_POSTS = Table("posts", schemas.POSTS, resolve=newest_copies)
 
 
-def upsert_posts(transaction: Transaction, posts: DataFrame) -> None:
+def upsert_posts(store: TableStore, batch: str, posts: DataFrame) -> None:
     """Insert new posts and update known ones. An older copy never replaces a newer one."""
     identified = posts.where(F.col("id_str").isNotNull()).to(as_struct(schemas.POSTS))
-    transaction.append(CURRENT_POSTS, newest_copies(identified))
+    store.append(batch, {CURRENT_POSTS: newest_copies(identified)})
 
 
 def run_post_upsert(
@@ -37,5 +38,5 @@ def run_post_upsert(
 ) -> DataFrame:
     """Merge a batch of delivered posts into the stored table of current posts."""
     store = TableStore(spark, store_path)
-    store.apply(Batch(batch_name), upsert_posts, load(spark, "posts", input_path))
+    upsert_posts(store, batch_name, load(spark, "posts", input_path))
     return store.read(CURRENT_POSTS)

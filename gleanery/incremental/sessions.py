@@ -3,83 +3,84 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.functions.times import shift
-from gleanery.operators.sessions import SESSION_GAP, count_as, merge_sessions, session_spans
+from gleanery.operators.joins import join_on_keys, matching_rows
+from gleanery.operators.sessions import (
+    SESSION_GAP,
+    Measure,
+    count_as,
+    current_sessions,
+    merge_sessions,
+    session_spans,
+)
 from gleanery.plans.web_sessions import REQUEST_MARKER, user_requests
 from gleanery.sources.datasets import load
-from gleanery.sources.text_files import as_struct
 from gleanery.storage.scratch import materialize
-from gleanery.storage.store import Batch, Table, TableStore, Transaction, by_day
+from gleanery.storage.store import Table, TableStore, days_of, utc_day
 
-# Sessions longer than this share one partition, so that the others can be found by their last day.
+# Sessions of this length or more have no last day, so that the others can be found by theirs.
 _LONG_SESSION = timedelta(hours=12)
-_LONG_SESSIONS = -1
 
 
 def session_table(name: str, key: str, size: str) -> Table:
     """Declare a table of ``key``, ``session_start``, ``session_end`` and the number of events.
 
-    A session that has changed is cancelled by a row with its bounds and the negative of its size.
+    A batch appends the sessions that it changes, whole. They supersede those that they contain.
     """
     seconds = "unix_seconds(session_end) - unix_seconds(session_start)"
-    is_long = f"{seconds} >= {_LONG_SESSION.total_seconds()}"
+    last_day = f"if({seconds} < {_LONG_SESSION.total_seconds()}, {utc_day('session_end')}, NULL)"
     return Table(
         name,
         f"{key} STRING, session_start TIMESTAMP, session_end TIMESTAMP, {size} BIGINT",
-        partition=f"if({is_long}, {_LONG_SESSIONS}, {by_day('session_end')})",
-        resolve=_net_sessions,
+        partitions={"last_day": last_day},
+        resolve=partial(current_sessions, key=key, size=size),
     )
 
 
-def _net_sessions(rows: DataFrame) -> DataFrame:
-    *bounds, size = rows.columns
-    return rows.groupBy(*bounds).agg(F.sum(size).alias(size)).where(F.col(size) != 0)
-
-
-# Copies of a request have the same time, so a batch is checked only against its own days.
-SEEN_REQUESTS = Table(
-    "seen_requests", "log_id BIGINT, user_id STRING, request_time TIMESTAMP", by_day("request_time")
+REQUESTS = Table(
+    "requests",
+    "log_id BIGINT, user_id STRING, request_time TIMESTAMP",
+    partitions={"day": utc_day("request_time")},
 )
 
 REQUEST_SESSIONS = session_table("request_sessions", "user_id", "num_requests")
 
 
-def extend_sessions(
-    transaction: Transaction,
-    table: Table,
-    new_events: DataFrame,
-    time: str,
-    gap: timedelta = SESSION_GAP,
+def add_requests(
+    store: TableStore, batch: str, requests: DataFrame, gap: timedelta = SESSION_GAP
 ) -> None:
-    """Merge events that were not seen before into a :func:`session_table`.
+    """Merge a batch of ``user_requests`` into the sessions, counting each ``log_id`` once.
 
-    Only the days that the events can reach are read, only their keys' sessions there are merged,
+    Only the days that the requests can reach are read, only their users' sessions there are merged,
     and only the sessions that change are written.
     """
-    key, start, end, size = columns = as_struct(table.schema).names
-    spans = materialize(session_spans(new_events, key, time, gap, [count_as(size)]))
-    ends = {"first": shift(F.col(start), -gap), "last": shift(F.col(end), gap + _LONG_SESSION)}
-    each_day = f"explode(sequence({by_day('first')}, {by_day('last')}))"
-    days = {day for (day,) in spans.withColumns(ends).selectExpr(each_day).distinct().collect()}
-    if not days:
+    if store.has(batch):
         return
-    stored = transaction.look_up(table, {_LONG_SESSIONS, *days}, spans, [key])
-    merged = merge_sessions(stored.unionByName(spans), key, gap, [count_as(size)])
-    changes = merged.select(*columns).union(stored.withColumn(size, -F.col(size)))
-    transaction.append(table, _net_sessions(changes))
-
-
-def add_requests(
-    transaction: Transaction, app_log: DataFrame, marker: str = REQUEST_MARKER
-) -> None:
-    """Merge a batch of the application log into the sessions, counting each request once."""
-    requests = user_requests(app_log, marker).select("log_id", "user_id", "request_time")
-    new = transaction.insert_new(SEEN_REQUESTS, requests)
-    extend_sessions(transaction, REQUEST_SESSIONS, new, "request_time")
+    offered = materialize(REQUESTS.partitioned(requests).distinct())
+    # Copies of a request have the same time, so a batch is checked only against its own days.
+    same_days = store.scan(REQUESTS).where(F.col("day").isin(days_of(offered, "day")))
+    known = matching_rows(same_days.select("log_id"), offered, ["log_id"])
+    new = materialize(join_on_keys(offered, known, ["log_id"], "left_anti"))
+    store.append(batch, {REQUESTS: new, REQUEST_SESSIONS: _changed_sessions(store, new, gap)})
+
+
+def _changed_sessions(store: TableStore, new: DataFrame, gap: timedelta) -> DataFrame:
+    measures = [count_as("num_requests"), Measure("is_changed", F.bool_or, F.lit(True))]
+    spans = materialize(session_spans(new, "user_id", "request_time", gap, measures))
+    reach = spans.select(
+        shift(F.col("session_start"), -gap).alias("first"),
+        shift(F.col("session_end"), gap + _LONG_SESSION).alias("last"),
+    )
+    days = days_of(reach, f"explode(sequence({utc_day('first')}, {utc_day('last')}))")
+    near = store.scan(REQUEST_SESSIONS).where(F.col("last_day").isin(days) | F.isnull("last_day"))
+    stored = REQUEST_SESSIONS.current(matching_rows(near, spans, ["user_id"]))
+    both = stored.unionByName(spans, allowMissingColumns=True)
+    return merge_sessions(both, "user_id", gap, measures).where("is_changed")
 
 
 def run_sessions_merge(
@@ -91,5 +92,5 @@ def run_sessions_merge(
 ) -> DataFrame:
     """Merge a batch of the application log into the stored table of web sessions."""
     store = TableStore(spark, store_path)
-    store.apply(Batch(batch_name), add_requests, load(spark, "app_log", input_path), marker)
+    add_requests(store, batch_name, user_requests(load(spark, "app_log", input_path), marker))
     return store.read(REQUEST_SESSIONS)

@@ -2,33 +2,42 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gleanery.functions.text import is_among
-from gleanery.operators.joins import matching_rows
+from gleanery.operators.joins import join_on_keys, matching_rows
 from gleanery.plans.traffic import content_requests, traffic_by
 from gleanery.sources.access_log import list_log_files
 from gleanery.sources.datasets import is_parquet, load
-from gleanery.storage.store import Batch, Table, TableStore, Transaction, sums_by
+from gleanery.storage.scratch import temporary_table
+from gleanery.storage.store import Table, TableStore, sums_by
 
 LOADED_FILES = Table("loaded_files", "log_file STRING")
 
 RESOURCE_TRAFFIC = Table(
     "resource_traffic",
     "day DATE, uri STRING, num_requests BIGINT, num_bytes BIGINT",
-    partition="unix_date(day)",
-    resolve=sums_by("day", "uri"),
+    partitions={"day": "day"},
+    resolve=sums_by(["day", "uri"], "num_requests", "num_bytes"),
 )
 
 
 def load_log_files(store: TableStore, lines: DataFrame) -> None:
     """Count the requests in a table of lines, but for the files that were loaded before."""
-    store.apply(_next_run(store), _add_table, lines)
+    with temporary_table(_not_loaded(store, lines), "log-files") as new_files:
+        _add_lines(store, matching_rows(lines, new_files, ["log_file"]), new_files)
 
 
-def load_raw_log_files(store: TableStore, path: str) -> None:
+def load_raw_log_files(store: TableStore, path: str, files_per_batch: int = 10_000) -> None:
     """Count the requests in the log files at a path. Those loaded before are not even opened."""
-    store.apply(_next_run(store), _add_raw_files, path)
+    spark = store.spark
+    listing, lines = list_log_files(spark, path), load(spark, "access_log", path)
+    while batch := _not_loaded(store, listing).orderBy("log_file").take(files_per_batch):
+        # Spark applies this filter to its list of files, not to their lines.
+        own_lines = lines.where(is_among("log_file", [row.log_file for row in batch]))
+        _add_lines(store, own_lines, spark.createDataFrame(batch, LOADED_FILES.schema))
 
 
 def run_traffic_upsert(spark: SparkSession, input_path: str, store_path: str) -> DataFrame:
@@ -41,23 +50,12 @@ def run_traffic_upsert(spark: SparkSession, input_path: str, store_path: str) ->
     return store.read(RESOURCE_TRAFFIC)
 
 
-def _next_run(store: TableStore) -> Batch:
-    """Every run is a new batch, as the record of loaded files makes any repetition harmless."""
-    return Batch("log files", store.snapshot().version)
-
-
-def _add_table(transaction: Transaction, lines: DataFrame) -> None:
-    new_files = transaction.insert_new(LOADED_FILES, lines.select("log_file"))
-    _add_lines(transaction, matching_rows(lines, new_files, ["log_file"]))
-
-
-def _add_raw_files(transaction: Transaction, path: str) -> None:
-    new_files = transaction.insert_new(LOADED_FILES, list_log_files(transaction.spark, path))
-    # Spark holds the whole listing anyway, and applies the filter below to it, not to lines.
-    if names := [row.log_file for row in new_files.collect()]:
-        lines = load(transaction.spark, "access_log", path)
-        _add_lines(transaction, lines.where(is_among("log_file", names)))
+def _not_loaded(store: TableStore, offered: DataFrame) -> DataFrame:
+    names = offered.select("log_file").distinct()
+    return join_on_keys(names, store.read(LOADED_FILES), ["log_file"], "left_anti")
 
 
-def _add_lines(transaction: Transaction, lines: DataFrame) -> None:
-    transaction.append(RESOURCE_TRAFFIC, traffic_by(content_requests(lines), "day", "uri"))
+def _add_lines(store: TableStore, lines: DataFrame, new_files: DataFrame) -> None:
+    """Every load is a new batch, as the record of loaded files makes any repetition harmless."""
+    traffic = traffic_by(content_requests(lines), "day", "uri")
+    store.append(uuid.uuid4().hex, {LOADED_FILES: new_files, RESOURCE_TRAFFIC: traffic})

@@ -6,19 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gleanery.plans.crawl import monthly_word_totals, report_trending_words
 from gleanery.sources.datasets import load
-from gleanery.storage.store import Batch, Table, TableStore, Transaction, sums_by
+from gleanery.storage.store import Table, TableStore, sums_by
 
 WORD_COUNTS = Table(
     "word_counts",
     "period STRING, word STRING, occurrences BIGINT",
-    partition="int(replace(period, '-'))",
-    resolve=sums_by("period", "word"),
+    partitions={"period": "period"},
+    resolve=sums_by(["period", "word"], "occurrences"),
 )
 
 
-def add_pages(transaction: Transaction, pages: DataFrame) -> None:
+def add_pages(store: TableStore, batch: str, pages: DataFrame) -> None:
     """Add the words of some pages to the months of their articles, leaving other months alone."""
-    transaction.append(WORD_COUNTS, monthly_word_totals(pages))
+    store.append(batch, {WORD_COUNTS: monthly_word_totals(pages)})
 
 
 def run_word_counts_merge(
@@ -26,5 +26,5 @@ def run_word_counts_merge(
 ) -> DataFrame:
     """Add a new crawl to the stored monthly word counts, and refresh the trending words."""
     store = TableStore(spark, store_path)
-    store.apply(Batch(batch_name), add_pages, load(spark, "crawl", input_path))
+    add_pages(store, batch_name, load(spark, "crawl", input_path))
     return report_trending_words(store.read(WORD_COUNTS), output_path)

@@ -88,6 +88,17 @@ def merge_sessions(
     return _numbered(spans, key, gap).groupBy(key, "session_id").agg(*_combined(measures))
 
 
+def current_sessions(versions: DataFrame, key: str, size: str) -> DataFrame:
+    """Of all that a key's sessions have been while events arrived, keep what they are now.
+
+    Sessions only grow and join, so a version is superseded exactly if a larger one contains it.
+    """
+    in_order = Window.partitionBy(key).orderBy("session_start", F.desc(size))
+    reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    marked = versions.withColumn("_reached", reached)
+    return marked.where("_reached IS NULL OR _reached < session_end").drop("_reached")
+
+
 def sessionize(
     events: DataFrame,
     key: str,

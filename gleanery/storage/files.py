@@ -5,7 +5,6 @@ Only names and small control files pass through here. Data is always read and wr
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 from itertools import islice
 from typing import NamedTuple
@@ -119,13 +118,3 @@ def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
         stream.write(content)
     finally:
         stream.close()
-
-
-def publish_text(spark: SparkSession, location: str, text: str) -> None:
-    """Make a new file appear whole or not at all. Fail if it exists already."""
-    folder, _, name = location.rpartition("/")
-    draft = f"{folder}/_{name}.{uuid.uuid4().hex}"
-    write_text(spark, draft, text)
-    system, path = resolve(spark, location)
-    if system.exists(path) or not system.rename(resolve(spark, draft)[1], path):
-        raise FileExistsError(f"{location} was written by someone else")

@@ -66,11 +66,17 @@ def save_table(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 @contextmanager
-def temporary_table(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
-    """Save a result as ``save_table`` does, and delete it when the block ends."""
+def temporary_table(
+    rows: DataFrame, purpose: str, reader: SparkSession | None = None
+) -> Iterator[DataFrame]:
+    """Save a result as ``save_table`` does, and delete it when the block ends.
+
+    It is read back in its own session, or in that of ``reader``.
+    """
     location = fresh_folder(rows.sparkSession, purpose)
     try:
-        yield _write_and_read(rows, location)
+        saved = _write_and_read(rows, location)
+        yield reader.read.schema(saved.schema).parquet(location) if reader else saved
     finally:
         system, path = files.resolve(rows.sparkSession, location)
         system.delete(path, True)

@@ -1,221 +1,88 @@
-"""Parquet tables that batches change atomically and exactly once.
+"""Tables of plain partitioned Parquet, to which each batch adds one folder.
 
-Files are never modified. A batch writes its changes into a fresh folder, and then publishes one
-small JSON file that names the current folders of every table and the batches applied so far. Until
-that file appears, readers and restarted jobs see the earlier state; once it has, the batch is
-skipped if it is offered again.
+    <store>/<table>/batch=<number>-<name>/<column>=<value>/part-*.parquet
+    <store>/_finished/<name>
 
-Updates are appended and resolved on reading, so a batch writes its own rows and not the history.
-
-A store has one writer at a time. A second one fails at its commit and changes nothing.
+The empty marker is written last. Until it exists, readers pass over the batch's folders; once it
+does, the batch is skipped if it is offered again. Spark lists the folders and prunes them by their
+partition columns. Nothing is ever modified or deleted, and a store has one writer at a time.
 """
 
 from __future__ import annotations
 
-import json
+import hashlib
+import re
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 from datetime import date
-from typing import NamedTuple
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from gleanery.operators.joins import join_on_keys, matching_rows
+from gleanery.concurrency import run_together
+from gleanery.operators.joins import join_on_keys
+from gleanery.sources.text_files import as_struct
 from gleanery.storage import files
-from gleanery.storage.scratch import materialize
-
-# This many folders of one generation in a partition are merged into one of the next. So the number
-# of folders, and of times that a row is rewritten, grows with the logarithm of the batches.
-FOLDERS_PER_GENERATION = 8
 
 _LAST_DAY = (date(2100, 1, 1) - date(1970, 1, 1)).days
+_BATCH_FOLDER = re.compile(r"batch=(?P<number>\d+)-(?P<name>.+)")
 
+# The name of a batch that holds a whole table begins so, and no other can.
+_COMPACTED = "compacted."
 
-class Table(NamedTuple):
-    """A stored table. ``partition`` is a SQL expression that gives each row a non-null integer.
 
-    Partitions are the unit of looking up and replacing, so choose few of them that batches touch
-    selectively, such as days. A large one is written by many tasks.
+@dataclass(frozen=True, eq=False)
+class Table:
+    """A stored table's name and columns, and the SQL expression of each partition column.
 
-    ``resolve`` reduces the rows of several appends to the current ones. It must give the same
-    answer when applied in stages, and the rows that it combines must share a partition.
+    A batch appends only what it changes, and ``resolve`` reduces the rows of all batches to the
+    current ones. It may order them by the column ``batch``.
     """
 
     name: str
     schema: str
-    partition: str = "0"
+    partitions: Mapping[str, str] = field(default_factory=dict)
     resolve: Callable[[DataFrame], DataFrame] | None = None
 
+    def partitioned(self, rows: DataFrame) -> DataFrame:
+        """Give rows the table's columns and its partition columns."""
+        derived = {name: F.expr(expression) for name, expression in self.partitions.items()}
+        return rows.to(as_struct(self.schema)).withColumns(derived)
 
-def sums_by(*keys: str) -> Callable[[DataFrame], DataFrame]:
-    """Resolve a table by adding up, per key, the columns that follow the keys."""
-
-    def add_up(rows: DataFrame) -> DataFrame:
-        sums = (F.sum(name).alias(name) for name in rows.columns if name not in keys)
-        return rows.groupBy(*keys).agg(*sums)
-
-    return add_up
-
-
-def by_day(instant: str) -> str:
-    """Partition by the UTC day of a timestamp column, counted from the epoch.
-
-    Absurd times share the first or the last partition, so they cannot multiply the partitions.
-    """
-    return f"least(greatest(floor(unix_seconds({instant}) / 86400), 0), {_LAST_DAY})"
-
-
-def by_hash(key: str, partitions: int) -> str:
-    """Partition evenly by a key that has no useful order."""
-    return f"pmod(xxhash64({key}), {partitions})"
-
+    def current(self, rows: DataFrame) -> DataFrame:
+        """Reduce stored rows to the current ones, in the table's columns."""
+        return (self.resolve(rows) if self.resolve else rows).select(as_struct(self.schema).names)
 
-def by_leading_digits(serial: str) -> str:
-    """Partition by an id that rises with time, so that recent rows share a few partitions."""
-    return by_hash(f"left({serial}, 5)", 1024)
 
+def sums_by(keys: list[str], *values: str) -> Callable[[DataFrame], DataFrame]:
+    """Resolve a table by adding up each key's values."""
+    return lambda rows: rows.groupBy(keys).agg(*(F.sum(name).alias(name) for name in values))
 
-class Batch(NamedTuple):
-    """A batch's identity: a name, or a stream's name with a number that rises batch by batch."""
 
-    name: str
-    number: int = 0
+def latest_by(*keys: str) -> Callable[[DataFrame], DataFrame]:
+    """Resolve a table to each key's rows from the last batch that has the key."""
 
+    def latest(rows: DataFrame) -> DataFrame:
+        last = rows.groupBy(*keys).agg(F.max("batch").alias("batch"))
+        return join_on_keys(rows, last, last.columns, "left_semi")
 
-class Snapshot:
-    """The state of a store after one commit."""
+    return latest
 
-    def __init__(self, spark: SparkSession, location: str, version: int) -> None:
-        self.spark, self.location, self.version = spark, location, version
-        text = files.read_text(spark, _commit_file(location, version)) if version else "{}"
-        state = json.loads(text)
-        self._batches: dict[str, int] = state.get("batches", {})
-        self._folders: dict[str, dict[str, list[str]]] = state.get("tables", {})
 
-    def includes(self, batch: Batch) -> bool:
-        """Tell whether a batch has been applied."""
-        return self._batches.get(batch.name, -1) >= batch.number
+def utc_day(instant: str) -> str:
+    """Return SQL for the date of a timestamp column, to partition by.
 
-    def folders(self, table: Table, partitions: Collection[int] | None = None) -> list[str]:
-        """List the Parquet folders that make up a table, or some of its partitions."""
-        current = self._folders.get(table.name, {})
-        return [
-            self._folder(table, write, partition)
-            for partition, writes in current.items()
-            if partitions is None or int(partition) in partitions
-            for write in writes
-        ]
+    Absurd times share the first or the last day, so they cannot multiply the partitions.
+    """
+    days = f"least(greatest(floor(unix_seconds({instant}) / 86400), 0), {_LAST_DAY})"
+    return f"date_from_unix_date(int({days}))"
 
-    def unused_folders(self) -> list[str]:
-        """List the folders of superseded or abandoned writes.
 
-        The store deletes nothing. These may be deleted while no writer or earlier reader runs.
-        """
-        unused = []
-        for name, partitions in self._folders.items():
-            folder = f"{self.location}/{name}"
-            writes = set(files.list_names(self.spark, folder)).difference(*partitions.values())
-            unused += [f"{folder}/{write}" for write in sorted(writes)]
-        return unused
-
-    def read(self, table: Table, partitions: Collection[int] | None = None) -> DataFrame:
-        """Read the current rows of a table, or of some of its partitions."""
-        return _resolved(table, self._scan(table, self.folders(table, partitions)))
-
-    def look_up(
-        self, table: Table, partitions: Collection[int], batch: DataFrame, keys: Sequence[str]
-    ) -> DataFrame:
-        """Read the rows that share their ``keys`` with a saved batch, and shuffle no others."""
-        folders = self.folders(table, partitions)
-        stored = self._scan(table, folders)
-        return _resolved(table, matching_rows(stored, batch, keys)) if folders else stored
-
-    def _folder(self, table: Table, write: str, partition: str) -> str:
-        return f"{self.location}/{table.name}/{write}/part={partition}"
-
-    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
-        if not folders:
-            # The limit tells the planner that there are no rows, so that it drops joins with them.
-            return self.spark.createDataFrame([], table.schema).limit(0)
-        return self.spark.read.schema(table.schema).parquet(*folders)
-
-
-class Transaction(Snapshot):
-    """One batch's changes to any of a store's tables. It reads its own writes."""
-
-    def partitions_of(self, table: Table, rows: DataFrame) -> list[int]:
-        """List the partitions of a table that some rows fall into."""
-        return [row[0] for row in rows.selectExpr(table.partition).distinct().collect()]
-
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of their partitions."""
-        write, filled = self._write(table, rows)
-        current = self._folders.setdefault(table.name, {})
-        current.update({partition: [write] for partition in filled})
-
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows to a table without reading it, and return them as written."""
-        write, filled = self._write(table, rows)
-        current = self._folders.setdefault(table.name, {})
-        for partition in filled:
-            current.setdefault(partition, []).append(write)
-        self._compact(table, filled, generation=0)
-        written = self.spark.read.schema(table.schema).option("recursiveFileLookup", True)
-        return written.parquet(f"{self.location}/{table.name}/{write}")
-
-    def upsert(self, table: Table, updates: DataFrame, keys: Sequence[str]) -> None:
-        """Rewrite a small table's touched partitions, with ``updates`` in place of their keys."""
-        updates = materialize(updates)
-        touched = self.partitions_of(table, updates)
-        if touched:
-            others = join_on_keys(self.read(table, touched), updates, keys, "anti")
-            self.replace(table, others.unionByName(updates))
-
-    def insert_new(self, table: Table, rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-        """Append the distinct rows that the table lacks, and return them.
-
-        Rows are compared on ``keys`` or, by default, on all columns. Equal rows must share a
-        partition, as only the partitions of ``rows`` are searched.
-        """
-        rows, keys = materialize(rows.distinct()), keys or rows.columns
-        known = self.look_up(table, self.partitions_of(table, rows), rows, keys)
-        return self.append(table, join_on_keys(rows, known, keys, "anti"))
-
-    def commit(self, batch: Batch) -> None:
-        """Publish the changes together with the fact that the batch is applied."""
-        state = {"batches": {**self._batches, batch.name: batch.number}, "tables": self._folders}
-        commit_file = _commit_file(self.location, self.version + 1)
-        files.publish_text(self.spark, commit_file, json.dumps(state))
-
-    def _compact(self, table: Table, partitions: list[str], generation: int) -> None:
-        current, due = self._folders[table.name], {}
-        for partition in partitions:
-            peers = [write for write in current[partition] if write.startswith(f"{generation}-")]
-            if len(peers) >= FOLDERS_PER_GENERATION:
-                due[partition] = peers
-        if not due:
-            return
-        folders = [self._folder(table, write, part) for part in due for write in due[part]]
-        rows = _resolved(table, self._scan(table, folders))
-        merged, filled = self._write(table, rows, generation + 1)
-        for partition, peers in due.items():
-            kept = [write for write in current.pop(partition) if write not in peers]
-            if writes := kept + [merged] * (partition in filled):
-                current[partition] = writes
-        self._compact(table, filled, generation + 1)
-
-    def _write(self, table: Table, rows: DataFrame, generation: int = 0) -> tuple[str, list[str]]:
-        """Write rows to a fresh folder, and return its name and the partitions in it."""
-        write = f"{generation}-{uuid.uuid4().hex}"
-        folder = f"{self.location}/{table.name}/{write}"
-        typed = rows.to(StructType.fromDDL(table.schema))
-        parted = typed.withColumn("part", F.expr(table.partition))
-        # Rebalancing gives a small partition one file and splits a large one among tasks.
-        parted.hint("rebalance", "part").write.partitionBy("part").parquet(folder)
-        names = files.list_names(self.spark, folder)
-        return write, [name.removeprefix("part=") for name in names if name.startswith("part=")]
+def days_of(rows: DataFrame, day: str) -> list[date]:
+    """List the values of a ``utc_day`` expression, by which Spark can prune a table's folders."""
+    return [found for (found,) in rows.selectExpr(day).distinct().collect()]
 
 
 class TableStore:
@@ -223,43 +90,71 @@ class TableStore:
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark, self.location = spark, location.rstrip("/")
-        self._version = 0
 
-    def snapshot(self) -> Snapshot:
-        """Return the current state."""
-        return Snapshot(self.spark, self.location, self._latest_version())
+    def has(self, batch: str) -> bool:
+        """Tell whether the batch of this name was finished."""
+        return files.exists(self.spark, self._marker(_file_name(batch)))
+
+    def append(self, batch: str, changes: Mapping[Table, DataFrame]) -> None:
+        """Add a batch's rows to its tables, unless it was finished before.
+
+        Every attempt at a batch must name the same tables, be it with no rows.
+        """
+        if not self.has(batch):
+            self._add(_file_name(batch), changes)
+
+    def scan(self, table: Table) -> DataFrame:
+        """Read what the finished batches wrote, with ``batch`` and the partition columns."""
+        # The limit tells the planner that there are no rows, so that it drops joins with them.
+        nothing = table.partitioned(self.spark.createDataFrame([], table.schema).limit(0))
+        nothing = nothing.withColumn("batch", F.lit(""))
+        folders = self._finished_folders(table)
+        reader = self.spark.read.schema(nothing.schema).option("basePath", self._folder(table))
+        return reader.parquet(*folders) if folders else nothing
 
     def read(self, table: Table) -> DataFrame:
-        """Read the current content of a table."""
-        return self.snapshot().read(table)
+        """Read the current rows of a table."""
+        return table.current(self.scan(table))
 
-    def apply(self, batch: Batch, change: Callable[..., object], *arguments: object) -> bool:
-        """Commit ``change(transaction, *arguments)``, unless the batch was applied before.
+    def compact(self, table: Table) -> None:
+        """Write a table's current rows as one batch. The folders before it may then be deleted."""
+        if len(self._finished_folders(table)) > 1:
+            self._add(_COMPACTED + uuid.uuid4().hex, {table: self.read(table)})
 
-        Return whether it was applied now.
-        """
-        transaction = Transaction(self.spark, self.location, self._latest_version())
-        if transaction.includes(batch):
-            return False
-        change(transaction, *arguments)
-        transaction.commit(batch)
-        return True
-
-    def _latest_version(self) -> int:
-        """Find the last commit by growing and shrinking steps, without listing them all."""
-        step = 1
-        while step:
-            if files.exists(self.spark, _commit_file(self.location, self._version + step)):
-                self._version += step
-                step *= 2
-            else:
-                step //= 2
-        return self._version
-
-
-def _resolved(table: Table, rows: DataFrame) -> DataFrame:
-    return table.resolve(rows) if table.resolve else rows
-
-
-def _commit_file(location: str, version: int) -> str:
-    return f"{location}/_commits/{version:012d}.json"
+    def _add(self, name: str, changes: Mapping[Table, DataFrame]) -> None:
+        run_together(self.spark, [partial(self._write, *own, name) for own in changes.items()])
+        files.write_text(self.spark, self._marker(name), "")
+
+    def _write(self, table: Table, rows: DataFrame, name: str) -> None:
+        number = max((int(found["number"]) + 1 for found in self._attempts(table)), default=0)
+        folder = f"{self._folder(table)}/batch={number:010d}-{name}"
+        # Rebalancing gives a small partition one file and splits a large one among tasks.
+        balanced = table.partitioned(rows).hint("rebalance", *table.partitions)
+        balanced.write.partitionBy(*table.partitions).parquet(folder)
+
+    def _finished_folders(self, table: Table) -> list[str]:
+        """List the last attempt at each finished batch, back to the last compaction."""
+        folders: dict[str, str] = {}
+        for found in reversed(self._attempts(table)):
+            name = found["name"]
+            if name not in folders and files.exists(self.spark, self._marker(name)):
+                folders[name] = f"{self._folder(table)}/{found[0]}"
+                if name.startswith(_COMPACTED):
+                    break
+        return list(folders.values())
+
+    def _attempts(self, table: Table) -> list[re.Match]:
+        names = files.list_names(self.spark, self._folder(table))
+        return list(filter(None, map(_BATCH_FOLDER.fullmatch, names)))
+
+    def _folder(self, table: Table) -> str:
+        return f"{self.location}/{table.name}"
+
+    def _marker(self, name: str) -> str:
+        return f"{self.location}/_finished/{name}"
+
+
+def _file_name(batch: str) -> str:
+    """Turn any name into one that is safe in a path, and still its own."""
+    readable = "_".join(re.findall("[A-Za-z0-9]+", batch))[:40]
+    return f"{readable}_{hashlib.sha256(batch.encode()).hexdigest()[:16]}"

@@ -1,7 +1,7 @@
 """Structured Streaming jobs that keep stored tables current.
 
-Rows may arrive days late and none may be lost, so no job has a watermark. Where the calendar bounds
-the state, as for totals per day, Spark's own streaming aggregation holds it. State that grows with
-the data, such as the rows seen so far, lives in partitioned tables on shared storage instead of in
-the executors, and each batch reads only the partitions that its rows fall into.
+Rows may arrive days late and none may be lost, so no job has a watermark. What a job has seen, be
+it distinct rows, totals or sessions, is held in Spark's keyed state store, on the executors' disks
+and checkpointed to shared storage. A batch touches only its own keys there, and appends the rows
+that changed to the job's table.
 """

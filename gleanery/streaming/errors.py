@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gleanery.concurrency import run_together
 from gleanery.functions.times import shift
 from gleanery.operators.intervals import Instants, count_nearby, possibly_near
 from gleanery.operators.joins import join_on_keys, matching_rows
@@ -22,25 +22,27 @@ from gleanery.plans.web_sessions import (
 )
 from gleanery.sources.datasets import load, load_stream
 from gleanery.storage.scratch import materialize, save_table
-from gleanery.storage.store import Table, TableStore, Transaction, by_day, sums_by
+from gleanery.storage.store import Table, TableStore, days_of, sums_by, utc_day
 from gleanery.streaming.events import EVENTS
 from gleanery.streaming.runner import stream_into
 
 ALERTS = Table(
     "alerts",
     "log_id BIGINT, received_at TIMESTAMP, user_id STRING, path STRING, emails ARRAY<STRING>",
-    by_day("received_at"),
+    partitions={"day": utc_day("received_at")},
 )
 
 FAILURES = Table(
-    "failures", "log_id BIGINT, user_id STRING, request_time TIMESTAMP", by_day("request_time")
+    "failures",
+    "log_id BIGINT, user_id STRING, request_time TIMESTAMP",
+    partitions={"day": utc_day("request_time")},
 )
 
 FAILURE_CONTEXT = Table(
     "failure_context",
     "log_id BIGINT, request_time TIMESTAMP, event STRING, num_events BIGINT",
-    by_day("request_time"),
-    resolve=sums_by("log_id", "request_time", "event"),
+    partitions={"day": utc_day("request_time")},
+    resolve=sums_by(["log_id", "request_time", "event"], "num_events"),
 )
 
 _failures = partial(Instants, key="user_id", time="request_time")
@@ -56,18 +58,15 @@ def _saved_links(spark: SparkSession, id_map_path: str) -> DataFrame:
     return save_table(identity_links(load(spark, "id_map", id_map_path)), "links")
 
 
-def raise_alerts(transaction: Transaction, failures: DataFrame, links: DataFrame) -> None:
-    """Append one alert per failed request not alerted before, with its user's addresses."""
-    failures = materialize(failures.select("log_id", "received_at", "user_id", "path").distinct())
+def with_addresses(failures: DataFrame, links: DataFrame) -> DataFrame:
+    """Give a batch of failed requests their users' ``emails``, in order."""
     addresses = (
         matching_rows(links, failures, ["user_id"])
         .groupBy("user_id")
         .agg(F.sort_array(F.collect_list("user_email")).alias("emails"))
     )
     alerts = join_on_keys(failures, addresses, ["user_id"], "left")
-    transaction.insert_new(
-        ALERTS, alerts.withColumn("emails", F.coalesce("emails", F.array())), ["log_id"]
-    )
+    return alerts.withColumn("emails", F.coalesce("emails", F.array()))
 
 
 def failures_and_events(requests: DataFrame, events: DataFrame) -> DataFrame:
@@ -78,34 +77,36 @@ def failures_and_events(requests: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def match_failures(
-    transaction: Transaction, arrivals: DataFrame, links: DataFrame, reach: timedelta
-) -> None:
-    """Store a batch of :func:`failures_and_events`, and count the events around each failure.
+    store: TableStore, arrivals: DataFrame, links: DataFrame, reach: timedelta
+) -> dict[Table, DataFrame]:
+    """Return what a batch of new :func:`failures_and_events` adds to each of the three tables.
 
-    Either side of a match may come first, by any delay, so both are kept. New events meet the
-    earlier failures, and new failures meet all events, so each pair is counted once.
+    Either side of a match may come first, by any delay, so both are stored. New events meet the
+    earlier failures, and new failures meet all events, so each pair is counted once. Spark's own
+    join of two streams would form every pair of a busy user's minute, where this one counts them.
     """
+    failures, events = (
+        arrivals.where(F.col(side).isNotNull()).select(f"{side}.*") for side in ("failure", "event")
+    )
 
-    def arrived(side: str) -> DataFrame:
-        return arrivals.where(F.col(side).isNotNull()).select(f"{side}.*")
-
-    def days_around(new: Instants) -> list[int]:
+    def stored_near(new: Instants, table: Table, kind: partial) -> tuple[DataFrame, DataFrame]:
         ends = F.array(*(shift(F.col(new.time), span) for span in (-reach, reach)))
-        reached = new.rows.select(F.explode(ends).alias("request_time"))
-        return transaction.partitions_of(FAILURES, reached)
-
-    def add_matches(new: Instants, table: Table, as_instants: Callable[..., Instants]) -> None:
-        days = days_around(new)
-        if not transaction.folders(table, days):
-            return
+        days = days_of(new.rows.select(F.explode(ends).alias("reached")), utc_day("reached"))
+        stored = table.current(store.scan(table).where(F.col("day").isin(days)))
         own_links = materialize(matching_rows(links, new.rows, [new.key]))
-        stored = as_instants(transaction.read(table, days))
-        near = as_instants(possibly_near(stored, new, own_links, reach))
-        sides = (near, new) if table is FAILURES else (new, near)
-        transaction.append(FAILURE_CONTEXT, count_nearby(*sides, own_links, "event", reach))
+        return possibly_near(kind(stored), new, own_links, reach), own_links
+
+    def for_earlier_failures() -> DataFrame:
+        earlier, own_links = stored_near(_events(events), FAILURES, _failures)
+        return count_nearby(_failures(earlier), _events(events), own_links, "event", reach)
+
+    def for_new_failures() -> DataFrame:
+        earlier, own_links = stored_near(_failures(failures), EVENTS, _events)
+        all_events = _events(earlier.unionByName(events))
+        return count_nearby(_failures(failures), all_events, own_links, "event", reach)
 
-    add_matches(_events(transaction.insert_new(EVENTS, arrived("event"))), FAILURES, _failures)
-    add_matches(_failures(transaction.insert_new(FAILURES, arrived("failure"))), EVENTS, _events)
+    counts = DataFrame.union(*run_together(store.spark, [for_earlier_failures, for_new_failures]))
+    return {FAILURES: failures, EVENTS: events, FAILURE_CONTEXT: counts}
 
 
 def run_error_alerts(
@@ -121,8 +122,9 @@ def run_error_alerts(
     store = TableStore(spark, store_path)
     links = _saved_links(spark, id_map_path)
     app_log = load_stream(spark, "app_log", input_path, files_per_batch)
-    failures = web_requests(_failed(app_log), marker)
-    stream_into(store, failures, partial(raise_alerts, links=links), interval)
+    requests = web_requests(_failed(app_log), marker)
+    new = requests.select("log_id", "received_at", "user_id", "path").dropDuplicates(["log_id"])
+    stream_into(store, new, lambda failures: {ALERTS: with_addresses(failures, links)}, interval)
     return store.read(ALERTS)
 
 
@@ -147,5 +149,6 @@ def run_error_context(
         user_requests(_failed(load_stream(spark, "app_log", log_path, files_per_batch)), marker),
         tracked_events(load_stream(spark, "user_events", events_path, files_per_batch)),
     )
-    stream_into(store, arrivals, partial(match_failures, links=links, reach=reach), interval)
+    changes = partial(match_failures, store, links=links, reach=reach)
+    stream_into(store, arrivals.dropDuplicates(), changes, interval)
     return store.read(FAILURE_CONTEXT).drop("request_time")

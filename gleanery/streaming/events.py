@@ -5,16 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleanery.incremental.sessions import extend_sessions, session_table
+from gleanery.incremental.sessions import session_table
 from gleanery.plans.web_sessions import tracked_events
 from gleanery.sources.datasets import load_stream
-from gleanery.storage.store import Table, TableStore, Transaction, by_day
-from gleanery.streaming.runner import stream_into
+from gleanery.storage.store import Table, utc_day
+from gleanery.streaming.runner import keep_current
+from gleanery.streaming.sessions import session_updates
 
 EVENTS = Table(
     "events",
     "user_email STRING, event_time TIMESTAMP, event STRING, referrer STRING, url STRING",
-    by_day("event_time"),
+    partitions={"day": utc_day("event_time")},
 )
 
 EVENT_SESSIONS = session_table("event_sessions", "user_email", "num_events")
@@ -36,23 +37,10 @@ LAST_ACTIONS = Table(
 )
 
 
-def land_events(transaction: Transaction, events: DataFrame) -> DataFrame:
-    """Append the events that were not seen before, however long ago, and return them."""
-    return transaction.insert_new(EVENTS, events)
-
-
-def add_to_sessions(transaction: Transaction, events: DataFrame) -> None:
-    """Merge the events that were not seen before into their users' sessions."""
-    extend_sessions(transaction, EVENT_SESSIONS, land_events(transaction, events), "event_time")
-
-
-def update_last_actions(transaction: Transaction, events: DataFrame) -> None:
-    """Keep each user's first time and latest event. Older and repeated events change nothing."""
+def first_and_last_actions(events: DataFrame) -> DataFrame:
+    """Give each user's first time and latest event, from a stream or a table."""
     time = F.col("event_time")
-    actions = events.select(
-        "user_email", time.alias("first_time"), time.alias("last_time"), "event", "url"
-    )
-    transaction.append(LAST_ACTIONS, _one_per_user(actions))
+    return _one_per_user(events.withColumns({"first_time": time, "last_time": time}))
 
 
 def run_event_ingest(
@@ -63,10 +51,8 @@ def run_event_ingest(
     interval: str | None = None,
 ) -> DataFrame:
     """Land arriving events in a table exactly once, without anonymous or unnamed ones."""
-    store = TableStore(spark, store_path)
     events = tracked_events(load_stream(spark, "user_events", input_path, files_per_batch))
-    stream_into(store, events, land_events, interval)
-    return store.read(EVENTS)
+    return keep_current(events.dropDuplicates(), EVENTS, store_path, interval)
 
 
 def run_session_stream(
@@ -77,10 +63,9 @@ def run_session_stream(
     interval: str | None = None,
 ) -> DataFrame:
     """Keep users' 30-minute sessions current as events arrive out of order."""
-    store = TableStore(spark, store_path)
     events = tracked_events(load_stream(spark, "user_events", input_path, files_per_batch))
-    stream_into(store, events, add_to_sessions, interval)
-    return store.read(EVENT_SESSIONS)
+    sessions = session_updates(events.dropDuplicates(), "user_email", "event_time", "num_events")
+    return keep_current(sessions, EVENT_SESSIONS, store_path, interval)
 
 
 def run_last_action_stream(
@@ -91,7 +76,5 @@ def run_last_action_stream(
     interval: str | None = None,
 ) -> DataFrame:
     """Keep each user's most recent action current as events arrive."""
-    store = TableStore(spark, store_path)
     events = tracked_events(load_stream(spark, "user_events", input_path, files_per_batch))
-    stream_into(store, events, update_last_actions, interval)
-    return store.read(LAST_ACTIONS)
+    return keep_current(first_and_last_actions(events), LAST_ACTIONS, store_path, interval)

@@ -15,38 +15,32 @@ from gleanery.operators.columns import compute_once
 from gleanery.plans.posts import city_posts
 from gleanery.plans.sentiment import mood
 from gleanery.sources.datasets import load_lexicon, load_stream
-from gleanery.storage.store import Table, TableStore, Transaction, by_leading_digits
-from gleanery.streaming.runner import stream_into, stream_periods_into
+from gleanery.storage.store import Table, latest_by
+from gleanery.streaming.runner import STATE_BY_PERIOD, keep_current
 
-# Which posts are in which tally of a state: ``posts``, and also ``hits`` if any copy is on topic.
-COUNTED_POSTS = Table(
-    "counted_posts", "state STRING, id_str STRING, tally STRING", by_leading_digits("id_str")
+TOPIC_SHARE = Table(
+    "topic_share", "state STRING, hits BIGINT, posts BIGINT, pct DOUBLE", resolve=latest_by("state")
 )
 
-TOPIC_SHARE = Table("topic_share", "state STRING, hits BIGINT, posts BIGINT, pct DOUBLE")
-
 MOOD_WINDOWS = Table(
     "mood_windows",
     "window_start TIMESTAMP, posts BIGINT, positive BIGINT, negative BIGINT, avg_score DOUBLE",
+    resolve=latest_by("window_start"),
 )
 
 
-def topic_tallies(posts: DataFrame, phrases: Collection[str]) -> DataFrame:
-    """List the tallies that each city post with text belongs in."""
+def distinct_topic_share(posts: DataFrame, phrases: Collection[str]) -> DataFrame:
+    """Count each state's distinct city posts and those on the topic, from a stream or a table.
+
+    A post is on the topic if any of its copies is, so it enters each of the two tallies by itself.
+    """
     on_topic = contains_phrase(F.col("text"), phrases)
     tallies = F.when(on_topic, F.lit(["posts", "hits"])).otherwise(F.lit(["posts"]))
     located = city_posts(posts.where("text IS NOT NULL AND id_str IS NOT NULL"))
-    return located.select("state", "id_str", F.explode(tallies).alias("tally"))
-
-
-def add_tallies(transaction: Transaction, tallies: DataFrame) -> None:
-    """Count the posts that were not counted before, and refresh the states' shares."""
-    new = transaction.insert_new(COUNTED_POSTS, tallies)
-    names = ("hits", "posts")
-    gains = new.select("state", *((F.col("tally") == name).cast("long") for name in names))
-    counts = transaction.read(TOPIC_SHARE).select("state", *names).union(gains)
-    totals = counts.groupBy("state").agg(*(F.sum(name).alias(name) for name in names))
-    transaction.replace(TOPIC_SHARE, totals.withColumn("pct", percent(*map(F.col, names))))
+    entries = located.select("state", "id_str", F.explode(tallies).alias("tally")).dropDuplicates()
+    counts = (F.count_if(F.col("tally") == name).alias(name) for name in ("hits", "posts"))
+    shares = entries.groupBy("state").agg(*counts)
+    return shares.withColumn("pct", percent(F.col("hits"), F.col("posts")))
 
 
 def sliding_mood(
@@ -67,11 +61,9 @@ def run_topic_share_stream(
     interval: str | None = None,
 ) -> DataFrame:
     """Keep each state's share of topic posts current, counting a redelivered post once."""
-    store = TableStore(spark, store_path)
     posts = load_stream(spark, "posts", input_path, files_per_batch)
-    tallies = topic_tallies(posts, load_lexicon(spark, lexicon_path).topic)
-    stream_into(store, tallies, add_tallies, interval)
-    return store.read(TOPIC_SHARE)
+    shares = distinct_topic_share(posts, load_lexicon(spark, lexicon_path).topic)
+    return keep_current(shares, TOPIC_SHARE, store_path, interval)
 
 
 def run_mood_stream(
@@ -83,8 +75,6 @@ def run_mood_stream(
     interval: str | None = None,
 ) -> DataFrame:
     """Follow the mood of arriving posts over one-hour windows that advance every 15 minutes."""
-    store = TableStore(spark, store_path)
     posts = load_stream(spark, "posts", input_path, files_per_batch)
     windows = sliding_mood(posts, load_lexicon(spark, lexicon_path))
-    stream_periods_into(store, windows, MOOD_WINDOWS, "window_start", interval)
-    return store.read(MOOD_WINDOWS)
+    return keep_current(windows, MOOD_WINDOWS, store_path, interval, STATE_BY_PERIOD)

@@ -1,45 +1,59 @@
-"""Run a stream into a table store, exactly once."""
+"""Run a stream into stored tables, exactly once."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 
 from gleanery.session import session_settings
-from gleanery.storage.store import Batch, Table, TableStore, Transaction
+from gleanery.storage.scratch import temporary_table
+from gleanery.storage.store import Table, TableStore
+
+# State that grows with the data is kept on disk, and a batch checkpoints only its own changes.
+LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# Tasks sum their own rows first, so totals by period take a row each, whatever the volume. A few
+# partitions hold them, and every further one would cost files in every batch.
+STATE_BY_PERIOD = {"spark.sql.shuffle.partitions": "4"}
 
 
 def stream_into(
     store: TableStore,
     stream: DataFrame,
-    change: Callable[[Transaction, DataFrame], object],
+    changes: Callable[[DataFrame], Mapping[Table, DataFrame]],
     interval: str | None = None,
-    state_partitions: int | None = None,
+    settings: Mapping[str, str] = LARGE_STATE,
 ) -> None:
-    """Apply each batch of a stream to the store with ``change``, as one transaction.
+    """Append the ``changes`` that each batch of a stream makes to the store's tables.
 
     Without ``interval`` the stream stops once it has caught up; with one, such as ``"1 minute"``,
-    it keeps running. A streaming aggregate hands over the rows that each batch changed.
+    it keeps running. A stateful stream hands over the rows that each batch added or changed.
 
-    The stream's progress is kept inside the store. After a stop, Spark offers the unfinished batch
-    again under the same number, and the store skips it if it had already been committed.
+    The stream's progress and state are kept inside the store. After a stop, Spark offers the
+    unfinished batch again under the same number, and it is skipped if it had been stored.
     """
 
-    def apply(rows: DataFrame, number: int) -> None:
-        if not store.apply(Batch("stream", number), change, rows):
-            # Spark saves a batch's own state only if the batch is computed.
-            rows.write.format("noop").mode("append").save()
+    def append(rows: DataFrame, number: int) -> None:
+        # Saving the rows computes the state exactly once, also for a batch that is skipped. They
+        # are read back in the caller's session, as a stateful stream's has no adaptive execution.
+        with temporary_table(rows, "stream-batch", store.spark) as saved:
+            if not store.has(batch := f"stream {number}"):
+                store.append(batch, changes(saved))
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{store.location}/_progress")
-        .foreachBatch(apply)
+        .foreachBatch(append)
         .trigger(**trigger)
     )
     # A stream takes its own copy of the settings when it starts.
-    settings = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
     with session_settings(stream.sparkSession, settings):
         query = writer.start()
     try:
@@ -48,16 +62,14 @@ def stream_into(
         query.stop()
 
 
-def stream_periods_into(
-    store: TableStore, periods: DataFrame, table: Table, key: str, interval: str | None = None
-) -> None:
-    """Keep a table equal to a streaming aggregate that has one row per period of time.
-
-    Each task sums its own rows before the shuffle, so the state is a row per period whatever the
-    volume, and a few partitions hold it. Every further one would cost files in every batch.
-    """
-
-    def upsert(transaction: Transaction, changed: DataFrame) -> None:
-        transaction.upsert(table, changed, [key])
-
-    stream_into(store, periods, upsert, interval, state_partitions=4)
+def keep_current(
+    stream: DataFrame,
+    table: Table,
+    store_path: str,
+    interval: str | None = None,
+    settings: Mapping[str, str] = LARGE_STATE,
+) -> DataFrame:
+    """Run a stream of a table's new and changed rows into it, and then read the table."""
+    store = TableStore(stream.sparkSession, store_path)
+    stream_into(store, stream, lambda rows: {table: rows}, interval, settings)
+    return store.read(table)

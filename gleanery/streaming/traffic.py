@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gleanery.plans.traffic import content_requests, traffic_by
 from gleanery.sources.datasets import load_stream
-from gleanery.storage.store import Table, TableStore
-from gleanery.streaming.runner import stream_periods_into
+from gleanery.storage.store import Table, latest_by
+from gleanery.streaming.runner import STATE_BY_PERIOD, keep_current
 
-DAILY_TRAFFIC = Table("daily_traffic", "day DATE, num_requests BIGINT, num_bytes BIGINT")
+DAILY_TRAFFIC = Table(
+    "daily_traffic", "day DATE, num_requests BIGINT, num_bytes BIGINT", resolve=latest_by("day")
+)
 
 
 def run_traffic_stream(
@@ -20,8 +22,6 @@ def run_traffic_stream(
     interval: str | None = None,
 ) -> DataFrame:
     """Keep each day's non-image requests and bytes current as access logs arrive."""
-    store = TableStore(spark, store_path)
     lines = load_stream(spark, "access_log", input_path, files_per_batch)
     days = traffic_by(content_requests(lines), "day")
-    stream_periods_into(store, days, DAILY_TRAFFIC, "day", interval)
-    return store.read(DAILY_TRAFFIC)
+    return keep_current(days, DAILY_TRAFFIC, store_path, interval, STATE_BY_PERIOD)

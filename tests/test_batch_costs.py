@@ -10,11 +10,13 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from gleanery.incremental import posts, traffic
+from gleanery.incremental import posts, sessions, traffic
 from gleanery.session import session_settings
 from gleanery.sources.datasets import table
-from gleanery.storage.store import Batch, TableStore, Transaction
+from gleanery.storage.scratch import materialize
+from gleanery.storage.store import TableStore
 from gleanery.streaming import errors, events
 from tests.support import assert_rows, data_folder, executed_steps
 
@@ -27,33 +29,56 @@ def store(spark, tmp_path):
     return TableStore(spark, f"{tmp_path}/store")
 
 
+def stored_rows(store) -> int:
+    return sum(pq.read_metadata(path).num_rows for path in Path(store.location).rglob("*.parquet"))
+
+
 @pytest.fixture
 def measured(spark, store, monkeypatch):
-    """Apply a batch with no unasked broadcasts. Return the rows written, shuffled and scanned."""
+    """Add a batch with no unasked broadcasts. Return the rows written, shuffled and scanned."""
 
-    def stored_rows() -> int:
-        return sum(pq.read_metadata(f).num_rows for f in Path(store.location).rglob("*.parquet"))
+    def apply(add, *arguments) -> tuple[int, int, int]:
+        steps, write, before = [], TableStore._write, stored_rows(store)
 
-    def apply(change, *arguments) -> tuple[int, int, int]:
-        steps, write, before = [], Transaction._write, stored_rows()
-
-        def recorded_write(transaction, target, rows, *more):
+        def recorded_write(store, target, rows, *more):
             steps.extend(executed_steps(rows))
-            return write(transaction, target, rows, *more)
+            return write(store, target, rows, *more)
+
+        def recorded_materialize(rows):
+            steps.extend(executed_steps(rows.select("*")))
+            return materialize(rows)
 
         def total(kind: str, metric: str) -> int:
             own = (step for step in steps if re.match(kind, step.nodeName()))
             return sum(step.metrics().apply(metric).value() for step in own)
 
-        monkeypatch.setattr(Transaction, "_write", recorded_write)
+        monkeypatch.setattr(TableStore, "_write", recorded_write)
+        monkeypatch.setattr(sessions, "materialize", recorded_materialize)
         with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-            store.apply(Batch("small"), change, *arguments)
+            add(store, "small", *arguments)
         moved = total("Exchange", "shuffleRecordsWritten"), total("Scan parquet", "numOutputRows")
-        return stored_rows() - before, *moved
+        return stored_rows(store) - before, *moved
 
     return apply
 
 
+@pytest.fixture
+def streamed(spark, store, tmp_path, monkeypatch):
+    """Run a stream job on more events. Return its table, the rows written and the keys updated."""
+    queries, stop = [], StreamingQuery.stop
+    monkeypatch.setattr(StreamingQuery, "stop", lambda query: queries.append(query) or stop(query))
+
+    def run(job, arrivals) -> tuple:
+        names = "user_email AS _p", "unix_seconds(event_time) AS _t", "event AS _n"
+        arrivals.selectExpr(*names).write.mode("append").parquet(f"{tmp_path}/inbox")
+        before = stored_rows(store)
+        result = job(spark, f"{tmp_path}/inbox", store.location)
+        updated = [state.numRowsUpdated for state in queries[-1].lastProgress.stateOperators]
+        return result, stored_rows(store) - before, updated
+
+    return run
+
+
 def visits(spark, users: range, days: range, second: int = 0):
     """One event of each user on each day, at noon."""
     day = F.explode(F.lit(list(days))).alias("day")
@@ -66,34 +91,49 @@ def visits(spark, users: range, days: range, second: int = 0):
     )
 
 
-def test_a_late_event_changes_one_session(spark, store, measured):
-    store.apply(Batch("history"), events.add_to_sessions, visits(spark, range(USERS), range(DAYS)))
-    late = visits(spark, range(1), range(1), second=9)
-    written, shuffled, scanned = measured(events.add_to_sessions, late)
-    assert written == 3 and shuffled < 20 and scanned < 6 * USERS
-    sizes = store.read(events.EVENT_SESSIONS).groupBy("num_events").count()
+def as_requests(tracked):
+    names = "user_email AS user_id", "event_time AS request_time"
+    return tracked.selectExpr("xxhash64(user_email, event_time) AS log_id", *names)
+
+
+def test_a_late_request_changes_one_session(spark, store, measured):
+    sessions.add_requests(store, "history", as_requests(visits(spark, range(USERS), range(DAYS))))
+    late = as_requests(visits(spark, range(1), range(1), second=9))
+    written, shuffled, scanned = measured(sessions.add_requests, late)
+    assert written == 2 and shuffled < 20 and scanned < 6 * USERS
+    sizes = store.read(sessions.REQUEST_SESSIONS).groupBy("num_requests").count()
     assert_rows(sizes, [(1, USERS * DAYS - 1), (2, 1)])
 
 
-def test_a_late_event_finds_a_session_that_ends_days_after_it(spark, store):
+def test_a_late_request_finds_a_session_that_ends_days_after_it(spark, store):
     half_hours = F.timestamp_seconds(F.unix_seconds("event_time") / 48)
     busy = visits(spark, range(1), range(201)).withColumn("event_time", half_hours)
-    store.apply(Batch("history"), events.add_to_sessions, busy)
-    store.apply(Batch("late"), events.add_to_sessions, visits(spark, range(1), range(1), 9))
-    assert_rows(store.read(events.EVENT_SESSIONS).select("num_events"), [(202,)])
+    morning = busy.where(F.unix_seconds("event_time") < DAY // 2)
+    sessions.add_requests(store, "morning", as_requests(morning))
+    sessions.add_requests(store, "history", as_requests(busy))
+    sessions.add_requests(store, "late", as_requests(visits(spark, range(1), range(1), 9)))
+    assert_rows(store.read(sessions.REQUEST_SESSIONS).select("num_requests"), [(202,)])
+
+
+def test_a_late_event_changes_one_session(spark, streamed):
+    streamed(events.run_session_stream, visits(spark, range(USERS), range(DAYS)))
+    late = visits(spark, range(1), range(1), second=9).union(visits(spark, range(5), range(5)))
+    result, written, updated = streamed(events.run_session_stream, late)
+    assert (written, updated) == (1, [1, 1])
+    assert_rows(result.groupBy("num_events").count(), [(1, USERS * DAYS - 1), (2, 1)])
 
 
-def test_last_actions_of_a_few_users(spark, store, measured):
-    store.apply(Batch("history"), events.update_last_actions, visits(spark, range(USERS), range(2)))
-    written, _, scanned = measured(events.update_last_actions, visits(spark, range(100), range(5)))
-    assert (written, scanned) == (100, 0)
-    assert store.read(events.LAST_ACTIONS).count() == USERS
+def test_last_actions_of_a_few_users(spark, streamed):
+    job = events.run_last_action_stream
+    streamed(job, visits(spark, range(USERS), range(2)))
+    result, written, updated = streamed(job, visits(spark, range(100), range(5)))
+    assert (written, updated, result.count()) == (100, [100], USERS)
 
 
 def test_a_few_posts_delivered_again(spark, store, measured):
     history = table(spark, data_folder("sf0.01"), "posts")
     again = history.where(F.pmod(F.xxhash64("id_str"), 200) == 0)
-    store.apply(Batch("history"), posts.upsert_posts, history)
+    posts.upsert_posts(store, "history", history)
     written, _, _ = measured(posts.upsert_posts, again.withColumn("retweet_count", F.lit(10**9)))
     updated = store.read(posts.CURRENT_POSTS).where(f"retweet_count = {10**9}")
     assert 0 < written == updated.count() == again.select("id_str").distinct().count()
@@ -103,15 +143,16 @@ def test_a_late_failure_and_a_late_event_meet_only_their_users_rows(spark, store
     ids = spark.range(USERS)
     links = ids.selectExpr("string(id) AS user_id", "concat(id, '@x.example') AS user_email")
 
-    def arrivals(users: range, second: int):
+    def add(store, batch: str, users: range, second: int):
         tracked = visits(spark, users, range(2), second)
         failures = tracked.join(links, "user_email").selectExpr(
             "xxhash64(user_id, event_time) AS log_id", "user_id", "event_time AS request_time"
         )
-        return errors.failures_and_events(failures, tracked), links, timedelta(seconds=30)
+        arrivals = materialize(errors.failures_and_events(failures, tracked))
+        store.append(batch, errors.match_failures(store, arrivals, links, timedelta(seconds=30)))
 
-    store.apply(Batch("history"), errors.match_failures, *arrivals(range(USERS), 0))
-    written, shuffled, _ = measured(errors.match_failures, *arrivals(range(1), 30))
+    add(store, "history", range(USERS), 0)
+    written, shuffled, _ = measured(add, range(1), 30)
     assert written == 8 and shuffled < 100
     counts = store.read(errors.FAILURE_CONTEXT).groupBy("num_events").count()
     assert_rows(counts, [(1, 2 * USERS - 2), (2, 4)])

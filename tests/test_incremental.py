@@ -5,16 +5,70 @@ from __future__ import annotations
 import json
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from gleanery.incremental import flights, posts, sessions, traffic, word_counts
+from gleanery.incremental.compaction import run_compaction
 from gleanery.plans import crawl
 from gleanery.plans.flights import carrier_delays
+from gleanery.plans.web_sessions import user_requests
 from gleanery.sources.datasets import locate, table
-from gleanery.storage.store import Batch, TableStore
+from gleanery.storage import files
+from gleanery.storage.store import TableStore
 from tests.support import assert_rows, read_lines, rows_of
 
 
+def add_log_files(store, _, lines):
+    traffic.load_log_files(store, lines)
+
+
+def add_app_log(store, batch, app_log):
+    sessions.add_requests(store, batch, user_requests(app_log))
+
+
+@pytest.mark.parametrize(
+    ("source", "unit", "add", "stored"),
+    [
+        ("access_log", "log_file", add_log_files, traffic.RESOURCE_TRAFFIC),
+        ("app_log", "log_id", add_app_log, sessions.REQUEST_SESSIONS),
+        ("crawl", "url", word_counts.add_pages, word_counts.WORD_COUNTS),
+        ("flights", "month", flights.replace_months, flights.FLIGHT_MONTHS),
+        ("posts", "retweet_count", posts.upsert_posts, posts.CURRENT_POSTS),
+    ],
+)
+def test_a_stopped_load_shows_nothing_and_is_repeated(
+    spark, awkward_folder, tmp_path, monkeypatch, source, unit, add, stored
+):
+    def stop(*_):
+        raise InterruptedError
+
+    rows = table(spark, awkward_folder, source)
+    is_late = F.col(unit).eqNullSafe(rows.agg(F.min(unit)).first()[0])
+    at_once, store = (TableStore(spark, f"{tmp_path}/{name}") for name in ("whole", "parts"))
+    add(at_once, "all", rows)
+    add(store, "early", rows.where(~is_late))
+    before = rows_of(store.read(stored))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "write_text", stop)
+        add(store, "late", rows.where(is_late))
+    assert_rows(store.read(stored), before)
+    add(store, "late", rows.where(is_late))
+    run_compaction(spark, store.location)
+    add(store, "late", rows.where(is_late))
+    assert_rows(store.read(stored), at_once.read(stored))
+
+
+def test_many_new_log_files_are_loaded_a_few_at_a_time(spark, tmp_path):
+    for number in range(3):
+        # A made-up request.
+        line = 'h - - [18/May/2013:12:00:00 +0000] "GET /a HTTP/1.0" 200 5\n'
+        (tmp_path / f"{number}.log").write_text(line)
+    store = TableStore(spark, f"{tmp_path}/store")
+    traffic.load_raw_log_files(store, f"{tmp_path}/*.log", files_per_batch=2)
+    assert_rows(store.scan(traffic.RESOURCE_TRAFFIC).select("num_requests"), [(2,), (1,)])
+
+
 def test_log_files_count_once_and_late_lines_reach_earlier_days(spark, tmp_path):
     def arrive(name, *days):
         # Made-up requests.
@@ -34,7 +88,7 @@ def test_the_order_of_post_batches_does_not_matter(spark, awkward_folder, tmp_pa
     for name, order in (("forward", (0, 1, 0)), ("backward", (1, 0))):
         store = TableStore(spark, f"{tmp_path}/{name}")
         for step, number in enumerate(order):
-            store.apply(Batch(f"step {step}"), posts.upsert_posts, batches[number])
+            posts.upsert_posts(store, f"step {step}", batches[number])
         assert_rows(store.read(posts.CURRENT_POSTS), posts.newest_copies(deliveries))
 
 
@@ -48,12 +102,12 @@ def test_a_new_crawl_refreshes_trends_and_leaves_other_months(spark, awkward_fol
         return word_counts.run_word_counts_merge(spark, source, store.location, output, name)
 
     merge(locate(spark, awkward_folder, "crawl"), "first")
-    other_months = store.snapshot().folders(word_counts.WORD_COUNTS, [201301, 201303])
+    other_months = set(tmp_path.rglob("period=2013-0[13]"))
     merge(f"{tmp_path}/late", "late")
     trends = merge(f"{tmp_path}/late", "late")
     assert_rows(trends, crawl.trending_words(crawl.monthly_word_totals(pages.union(late))))
     assert len(other_months) == 2
-    assert store.snapshot().folders(word_counts.WORD_COUNTS, [201301, 201303]) == other_months
+    assert set(tmp_path.rglob("period=2013-0[13]")) == other_months
 
 
 def test_a_corrected_month_replaces_only_itself(spark, awkward_folder, tmp_path):

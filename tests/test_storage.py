@@ -1,20 +1,21 @@
-"""The table store's atomic, exactly-once commits, and scratch space on shared storage."""
+"""Stored tables whose batches count once and whole, and scratch space on shared storage."""
 
 from __future__ import annotations
 
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
 
-from gleanery.storage import scratch
-from gleanery.storage import store as store_module
-from gleanery.storage.store import Batch, Table, TableStore, sums_by
-from tests.support import assert_rows, rows_of
+from gleanery.storage import files, scratch
+from gleanery.storage.store import Table, TableStore, latest_by, sums_by
+from tests.support import assert_rows, executed_steps, rows_of
 
-COUNTS = Table("counts", "day INT, item STRING, n BIGINT", "day", resolve=sums_by("day", "item"))
-SEEN = Table("seen", "day INT, item STRING, n BIGINT", partition="day")
+SCHEMA = "day INT, item STRING, n BIGINT"
+COUNTS = Table("counts", SCHEMA, {"day": "day"}, sums_by(["day", "item"], "n"))
+LATEST = Table("latest", SCHEMA, resolve=latest_by("day"))
 
 
 @pytest.fixture
@@ -22,64 +23,68 @@ def store(spark, tmp_path):
     return TableStore(spark, str(tmp_path))
 
 
-def add(transaction, rows):
-    frame = transaction.spark.createDataFrame(rows, COUNTS.schema)
-    transaction.append(COUNTS, transaction.insert_new(SEEN, frame))
+def add(store, batch, rows):
+    store.append(batch, dict.fromkeys([COUNTS, LATEST], store.spark.createDataFrame(rows, SCHEMA)))
 
 
-def test_a_batch_counts_once_and_touches_only_its_partitions(spark, store):
-    assert store.read(COUNTS).isEmpty()
-    assert store.apply(Batch("one"), add, [(1, "a", 1), (2, None, 2), (2, None, 2)])
-    first_day = store.snapshot().folders(COUNTS, [1])
-    assert store.apply(Batch("two"), add, [(2, None, 2), (2, None, 5), (-3, "a", None)])
-    assert store.apply(Batch("nothing"), add, [])
+def stopped(*_):
+    raise InterruptedError
+
+
+def test_a_batch_counts_once_and_leaves_earlier_files_alone(spark, store):
+    assert store.read(COUNTS).isEmpty() and not store.has("one")
+    add(store, "one", [(1, "a", 1), (2, None, 2), (2, "b", 2), (None, "a", 4)])
+    first_files = set(store.scan(COUNTS).inputFiles())
+    add(store, "../two: 100%*", [(2, None, 5), (-3, "a", None), (None, "c", 1)])
+    add(store, "", [])
 
     reopened = TableStore(spark, store.location)
-    assert not reopened.apply(Batch("one"), add, [(1, "a", 100)])
-    assert_rows(reopened.read(COUNTS), [(1, "a", 1), (2, None, 7), (-3, "a", None)])
-    assert reopened.snapshot().folders(COUNTS, [1]) == first_day
-
-
-def test_a_stop_before_the_commit_leaves_every_table_as_it_was(store):
-    def add_and_stop(transaction, rows):
-        add(transaction, rows)
-        raise InterruptedError
-
-    store.apply(Batch("one"), add, [(1, "a", 1)])
-    with pytest.raises(InterruptedError):
-        store.apply(Batch("two"), add_and_stop, [(1, "a", 2)])
-    assert rows_of(store.read(COUNTS)) == rows_of(store.read(SEEN)) == [(1, "a", 1)]
-    assert len(store.snapshot().unused_folders()) == 2
-    assert store.apply(Batch("two"), add, [(1, "a", 2)])
-    assert rows_of(store.read(COUNTS)) == [(1, "a", 3)]
-
-
-def test_the_slower_of_two_writers_fails(spark, store):
-    def add_after_rival(transaction, rows):
-        TableStore(spark, store.location).apply(Batch("rival"), add, [(1, "a", 1)])
-        add(transaction, rows)
-
-    with pytest.raises(FileExistsError):
-        store.apply(Batch("mine"), add_after_rival, [(1, "a", 2)])
-    assert rows_of(store.read(COUNTS)) == [(1, "a", 1)]
-
-
-def test_the_latest_of_many_commits_is_found(spark, store):
-    for number in range(21):
-        assert store.apply(Batch("stream", number), lambda transaction: None)
-        assert TableStore(spark, store.location).snapshot().version == number + 1
-    assert not store.apply(Batch("stream", 20), lambda transaction: None)
-
-
-def test_appends_are_compacted_without_rewriting_older_generations(store, monkeypatch):
-    monkeypatch.setattr(store_module, "FOLDERS_PER_GENERATION", 2)
-    folders = []
-    for number in range(6):
-        store.apply(Batch("stream", number), add, [(1, "a", number), (1, "a", 0)])
-        folders.append(store.snapshot().folders(COUNTS))
-    assert list(map(len, folders)) == [1, 1, 2, 1, 2, 2] and folders[5][0] == folders[3][0]
-    assert_rows(store.read(SEEN), [(1, "a", number) for number in range(6)])
-    assert rows_of(store.read(COUNTS)) == [(1, "a", 15)]
+    add(reopened, "one", [(1, "a", 100)])
+    unchanged = [(1, "a", 1), (-3, "a", None), (None, "c", 1)]
+    assert_rows(reopened.read(COUNTS), [*unchanged, (2, None, 7), (2, "b", 2), (None, "a", 4)])
+    assert_rows(reopened.read(LATEST), [*unchanged, (2, None, 5)])
+    assert reopened.has("") and first_files < set(reopened.scan(COUNTS).inputFiles())
+
+
+def test_tables_are_plain_parquet_that_spark_prunes(spark, store):
+    for batch in "ab":
+        add(store, batch, [(day, batch, 1) for day in range(5)])
+    scan = executed_steps(store.read(COUNTS).where("day = 3"))[-1]
+    assert scan.metrics().apply("numFiles").value() == 2
+    assert spark.read.parquet(f"{store.location}/counts").count() == 10
+    others = (path for path in Path(store.location).rglob("*") if path.suffix != ".parquet")
+    assert not [path for path in others if path.is_file() and path.stat().st_size]
+
+
+def test_a_stopped_batch_stays_invisible_in_every_table(store, monkeypatch):
+    add(store, "one", [(1, "a", 1)])
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "write_text", stopped)
+        add(store, "two", [(1, "a", 20), (5, "a", 20)])
+    assert rows_of(store.read(COUNTS)) == rows_of(store.read(LATEST)) == [(1, "a", 1)]
+    add(store, "three", [(1, "a", 4)])
+    assert rows_of(store.read(COUNTS)) == [(1, "a", 5)]
+    add(store, "two", [(1, "a", 2)])
+    assert rows_of(store.read(COUNTS)) + rows_of(store.read(LATEST)) == [(1, "a", 7), (1, "a", 2)]
+
+
+def test_compaction_changes_no_row_and_frees_the_earlier_folders(store, monkeypatch):
+    for number in range(3):
+        add(store, f"load {number}", [(1, "a", number), (2 + number, "a", 1)])
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "write_text", stopped)
+        store.compact(COUNTS)
+    for table in (COUNTS, LATEST):
+        before = rows_of(store.read(table))
+        store.compact(table)
+        assert_rows(store.read(table), before)
+        for folder in sorted(Path(store.location, table.name).iterdir())[:-1]:
+            shutil.rmtree(folder)
+    add(store, "load 0", [(1, "a", 100)])
+    add(store, "load 3", [(1, "a", 3)])
+    others = [(day, "a", 1) for day in (2, 3, 4)]
+    assert_rows(store.read(COUNTS), [(1, "a", 6), *others])
+    assert_rows(store.read(LATEST), [(1, "a", 3), *others])
 
 
 def test_a_temporary_table_is_gone_after_its_block(spark):

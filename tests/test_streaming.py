@@ -5,21 +5,26 @@ from __future__ import annotations
 from collections.abc import Callable
 from itertools import count
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.functions.text import contains_phrase
+from gleanery.incremental.compaction import run_compaction
 from gleanery.operators.ranking import latest_per_key, match_rate
 from gleanery.operators.sessions import count_as, session_bounds
 from gleanery.plans import web_sessions
 from gleanery.plans.posts import city_posts
 from gleanery.plans.traffic import content_requests, traffic_by
 from gleanery.sources.datasets import lexicon_table, locate, table
-from gleanery.storage.store import Transaction
+from gleanery.storage import files
 from gleanery.streaming import errors, events, posts, traffic
+from gleanery.streaming.sessions import merge_spans
 from tests.support import assert_rows, rows_of
 
 STREAMED = {"access_log", "app_log", "posts", "user_events"}
@@ -27,13 +32,13 @@ STREAMED = {"access_log", "app_log", "posts", "user_events"}
 
 @pytest.fixture
 def run_with_stops(spark, awkward_folder, tmp_path, monkeypatch) -> Callable[..., DataFrame]:
-    """Run a job over three files per stream. It dies before its second commit, and after it."""
-    commit, attempts = Transaction.commit, count(1)
+    """Run a job over three files per stream. It dies before its second marker, and after it."""
+    write_text, attempts = files.write_text, count(1)
 
-    def unlucky_commit(transaction, batch):
+    def unlucky_marker(*arguments):
         attempt = next(attempts)
         if attempt != 2:
-            commit(transaction, batch)
+            write_text(*arguments)
         if attempt in (2, 3):
             raise RuntimeError("stopped")
 
@@ -52,11 +57,12 @@ def run_with_stops(spark, awkward_folder, tmp_path, monkeypatch) -> Callable[...
         for _ in range(2):
             with pytest.raises(StreamingQueryException, match="stopped"):
                 job(*arguments, files_per_batch=1)
+        run_compaction(spark, arguments[-1])
         result = job(*arguments, files_per_batch=1)
         assert not result.isEmpty()
         return result
 
-    monkeypatch.setattr(Transaction, "commit", unlucky_commit)
+    monkeypatch.setattr(files, "write_text", unlucky_marker)
     return run
 
 
@@ -139,4 +145,20 @@ def test_raw_files_are_picked_up_run_after_run(spark, tmp_path):
         return sorted(rows_of(stored.select(F.unix_seconds("session_end"), "num_events")))
 
     assert arrive("1.json", 0, 3600) == [(0, 1), (3600, 1)]
-    assert arrive("2.json", 1800, 0) == [(3600, 3)]
+    assert arrive("2.json", 10**9) == [(0, 1), (3600, 1), (10**9, 1)]
+    assert arrive("thirty years late.json", 1800, 0) == [(3600, 3), (10**9, 1)]
+
+
+@given(st.lists(st.lists(st.integers(-40, 40), min_size=1), min_size=1))
+def test_spans_merge_into_the_sessions_of_all_events_and_only_changes_are_marked(batches):
+    known, seen = np.empty((0, 3), np.int64), []
+    for batch in batches:
+        seen, expected = sorted(seen + batch), []
+        for time in seen:
+            continues = expected and time - expected[-1][1] <= 3
+            start, _, size = expected.pop() if continues else (time, time, 0)
+            expected.append([start, time, size + 1])
+        before = known.tolist()
+        known, changed = merge_spans(known, np.array([[time, time, 1] for time in batch]), 3)
+        assert known.tolist() == expected
+        assert known[changed].tolist() == [own for own in expected if own not in before]
