@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.llm.feistel import Feistel
-from gleanery.operators.columns import let
+from gleanery.operators.columns import compute_once, let, running
 
 # The calendar's 73,049 days from 1900 to 2099, as two digits.
 _FIRST_DAY = date(1900, 1, 1)
@@ -53,22 +53,49 @@ _IBANS_OF_FULL_GROUPS = {
 _SSN_RADICES = [898, 99, 9999]
 _UNISSUED_AREA = 666
 
-_STARTS = r"(?<![A-Za-z0-9])"
-_NUMBER_STARTS = r"(?<!\d[.-])"
+# Calling codes, by the fewest digits that usually follow them. Other countries count as having 8.
+_PHONE_LENGTHS = {
+    10: "7|30|44|49|52|54|55|57|86|90|91|92|98|234",
+    9: "20|27|31|33|34|39|40|41|43|48|56|61|62|63|81|82|84|212|254|351|380|420|421|966",
+}
+
+# No calling code begins another: they have one digit, these two, or else three.
+_CALLING_CODE = r"(?>[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+
+_WORD_STARTS = r"(?<![A-Za-z0-9])"
+_NUMBER_STARTS = r"(?=[\d+(])(?<!\d[.-])"
 _NUMBER_ENDS = r"(?![A-Za-z0-9]|[.-]\d)"
-_SECRET_NAME = r"""(?i:password|passwd|secret|token|api[_-]?key)["']? ?[=:] ?["']?"""
-_NO_YEAR_BEFORE_CARD = r"(?!(?:19|20)\d\d(?:[ -]\d{4}){4})"
+
+# Of five groups of four digits, a first that begins no card network's numbers is no part of a card.
+_NO_NUMBER_BEFORE_CARD = r"(?!(?:[01789]\d|20)\d\d(?:[ -]\d{4}){4})"
+
+_SECRET_NAME = (
+    r"(?i:pass(?:word|wd|phrase)|pwd|token|secret|(?:api|access|auth|private|secret)[_ -]?key)"
+    r"""["']?[ \t]*+(?>=>|:=|[=:])[ \t]*+"""
+)
+_SECRET_VALUE = r"""(?:"(?:[^"\\\n]++|\\[^\n])*+"|'[^'\n]*+'|\S*[\p{L}\p{N}])"""
+
+# An everyday word, a colon and a plain word are prose, as in "the secret: patience".
+_PROSE = r"(?<![\w-])(?i:secret|token):[ \t]*+\p{L}[\p{L}'’-]*+[^\s\p{L}\p{N}]*+(?!\S)"
 
 # Letters from Latin to Arabic. Scripts without spaces would draw the prose around an email into it.
 _LETTER = r"[\p{L}&&[A-\x{06FF}\x{1E00}-\x{1EFF}]]"
+_IN_LOCAL_PART = rf"[-a-z\d._%+{_LETTER}]"
+
+# Every value but an email or a secret fits in so many characters, with the two that follow it.
+_LONGEST_NUMBER = 48
 
 
 class _Kind(NamedTuple):
-    """What a kind of value looks like, and its pseudonym, which is null if the check fails."""
+    """What a kind of value looks like, and its pseudonym, which is null if the check fails.
+
+    ``context`` is a pattern of no width that must hold where the value begins.
+    """
 
     name: str
     pattern: str
     pseudonym: Callable[[Column, Feistel], Column]
+    context: str = ""
 
 
 def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
@@ -76,52 +103,95 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
 
     Covered are payment cards, IBANs, phone and social security numbers, IPv4 addresses, dates from
     1900 to 2099, the local parts of emails, access keys, and values assigned to names such as
-    ``password``. Numbers that fail their check stay. Of overlapping values, the first is taken.
-    An email may be in Latin, Greek, Cyrillic, Hebrew or Arabic letters.
+    ``password``, up to their closing quote or else to white space. An email may be in Latin, Greek,
+    Cyrillic, Hebrew or Arabic letters. A phone number ends with the group of digits that completes
+    its country's length. Numbers that fail their check stay, and hide no value that overlaps them.
+    Of valid values that overlap, the first is taken.
 
     Every input row, repeated or with a null id, gives a row of ``doc_id``, ``text``, ``n_replaced``
     and the ``kinds`` of the replaced values, in order. A null text stays null and an empty one
-    empty. Other columns are ignored, and no rows give no rows.
+    empty. Texts, emails and secrets may have any length, and take time in proportion to it. Other
+    columns are ignored, and no rows give no rows.
     """
     return _permute_values(docs, Feistel(key))
 
 
 def restore(docs: DataFrame, key: str) -> DataFrame:
-    """Undo ``pseudonymize`` with the same key. A date whose new layout is ambiguous may differ."""
+    """Undo ``pseudonymize`` with the same key.
+
+    A value may differ if its pseudonym reads in two ways: a date whose day and month could be
+    swapped, or digits that pass a check together with the number before them.
+    """
     return _permute_values(docs, Feistel(key, inverse=True))
 
 
 def _permute_values(docs: DataFrame, cipher: Feistel) -> DataFrame:
-    pattern = f"{_STARTS}(?:{'|'.join(kind.pattern for kind in _KINDS)})"
-    text, found = F.col("text"), F.col("found")
-    values = F.regexp_extract_all(text, F.lit(pattern), 0)
-    examined = F.coalesce(F.transform(values, lambda value: _examine(value, cipher)), F.array())
-    rows = docs.select("doc_id", text.cast("string"), examined.alias("found"))
-    kinds = F.array_compact(found["kind"])
-    rewritten = _interleave(F.split(text, pattern), found["value"])
-    return rows.select(
+    text, parts, covered = F.col("text"), F.col("parts"), F.col("covered")
+    rows = compute_once(docs.select("doc_id", text.cast("string")), "parts", _cut(text))
+    rows = compute_once(rows, "parts", _examined(parts, cipher))
+    rows = compute_once(rows, "covered", running(parts, F.lit(0), _overhang))
+
+    def outcome(part: Column, place: Column) -> Column:
+        taken = F.when(covered[place] == 0, part.found)
+        rest = F.substr(part.text, F.coalesce(taken["size"], covered[place]) + 1)
+        return F.struct(taken.kind.alias("kind"), F.concat_ws("", taken.new, rest).alias("text"))
+
+    kinds = F.array_compact("parts.kind")
+    return compute_once(rows, "parts", F.transform(parts, outcome)).select(
         "doc_id",
-        F.when(F.size(kinds) > 0, rewritten).otherwise(text).alias("text"),
+        F.when(F.size(kinds) > 0, F.array_join("parts.text", "")).otherwise(text).alias("text"),
         F.size(kinds).cast("long").alias("n_replaced"),
         kinds.alias("kinds"),
     )
 
 
-def _examine(value: Column, cipher: Feistel) -> Column:
-    """Return the ``kind`` and new ``value`` of a match, or no kind and the match itself."""
+def _cut(text: Column) -> Column:
+    """Cut a text wherever a value may begin, also within a number that has yet to be checked.
+
+    Emails and secrets need no check, so each is a part by itself, and nothing is read twice.
+    """
+    unchecked, numbers = (
+        "|".join(f"{kind.context}(?:{kind.pattern})" for kind in kinds)
+        for kinds in (_OF_ANY_LENGTH, _NUMBERS)
+    )
+    pattern = rf"{unchecked}|(?s:.+?)(?={unchecked}|{_WORD_STARTS}(?:{numbers})|\z)"
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(pattern), 0)
+
+
+def _examined(parts: Column, cipher: Feistel) -> Column:
+    """Give each part's ``text`` the valid value that is ``found`` at its beginning, if any."""
 
-    def as_kind(kind: _Kind) -> Column:
-        def named(new: Column) -> Column:
-            return F.when(new.isNotNull(), _finding(F.lit(kind.name), new))
+    def finding(kind: _Kind, text: Column, ending: str) -> Column:
+        def checked(old: Column) -> Column:
+            def described(new: Column) -> Column:
+                about = F.lit(kind.name).alias("kind"), F.length(old).alias("size")
+                return F.when(new.isNotNull(), F.struct(*about, new.alias("new")))
 
-        fits = value.rlike(rf"\A(?:{kind.pattern})\z")
-        return F.when(fits, let(kind.pseudonym(value, cipher), named))
+            return F.when(old != "", let(kind.pseudonym(old, cipher), described))
 
-    return F.coalesce(*map(as_kind, _KINDS), _finding(F.lit(None).cast("string"), value))
+        return let(F.regexp_extract(text, rf"\A(?:{kind.pattern}){ending}", 0), checked)
 
+    def examine(part: Column, ahead: Column) -> Column:
+        whole = (finding(kind, part, r"\z") for kind in _OF_ANY_LENGTH)
+        number = let(ahead, lambda own: F.coalesce(*(finding(kind, own, "") for kind in _NUMBERS)))
+        return F.struct(part.alias("text"), F.coalesce(*whole, number).alias("found"))
 
-def _finding(kind: Column, value: Column) -> Column:
-    return F.struct(kind.alias("kind"), value.alias("value"))
+    def with_heads(heads: Column) -> Column:
+        def ahead(place: Column) -> Column:
+            return head(F.array_join(F.slice(heads, place + 1, _LONGEST_NUMBER), ""))
+
+        return F.transform(parts, lambda part, place: examine(part, ahead(place)))
+
+    def head(text: Column) -> Column:
+        return F.substring(text, 1, _LONGEST_NUMBER)
+
+    return let(F.transform(parts, head), with_heads)
+
+
+def _overhang(covered: Column, part: Column) -> Column:
+    """Count the characters after a part that belong to a value taken there or earlier."""
+    reach = F.when(covered > 0, covered).otherwise(part.found["size"])
+    return F.greatest(reach - F.length(part.text), F.lit(0))
 
 
 def _interleave(gaps: Column, values: Column) -> Column:
@@ -134,20 +204,27 @@ def _within_separators(value: Column, rewrite: Callable[[Column], Column]) -> Co
     return _interleave(F.split(value, "[A-Za-z0-9]"), F.split(new, ""))
 
 
-def _after(kept: str, value: Column, cipher: Feistel, tweak: str) -> Column:
+def _after(kept: str, value: Column, cipher: Feistel, tweak: Column | str) -> Column:
     """Permute what follows the beginning that the pattern ``kept`` matches."""
     rest = cipher.characters(F.regexp_replace(value, rf"\A{kept}", ""), F.lit(tweak))
     return F.concat(F.regexp_extract(value, rf"\A{kept}", 0), rest)
 
 
 def _email(value: Column, cipher: Feistel) -> Column:
-    domain = F.substring_index(value, "@", -1)
-    local = cipher.characters(F.substring_index(value, "@", 1), F.lower(domain))
-    return F.concat(local, F.lit("@"), domain)
+    local, domain = (F.substring_index(value, "@", side) for side in (1, -1))
+    new = let(F.lower(domain), lambda tweak: _after("[-.%+]*", local, cipher, tweak))
+    return F.concat(new, F.lit("@"), domain)
 
 
 def _secret(value: Column, cipher: Feistel) -> Column:
-    return _after(_SECRET_NAME, value, cipher, "secret")
+    """Leave out the marks at both ends, so that a secret is the same with or without quotes."""
+    lead = _SECRET_NAME + r"[^\p{L}\p{N}]*+"
+
+    def rewrite(start: Column) -> Column:
+        rest = F.substr(value, F.length(start) + 1)
+        return F.when(start != "", F.concat(_after(lead, start, cipher, "secret"), rest))
+
+    return let(F.regexp_extract(value, rf"(?s)\A{lead}.*[\p{{L}}\p{{N}}]", 0), rewrite)
 
 
 def _access_key(value: Column, cipher: Feistel) -> Column:
@@ -155,9 +232,11 @@ def _access_key(value: Column, cipher: Feistel) -> Column:
 
 
 def _phone(value: Column, cipher: Feistel) -> Column:
-    """Permute the last ten digits, so that a number is the same with or without its country."""
-    country = r"\d*(?=\d{10})"
-    return _within_separators(value, lambda digits: _after(country, digits, cipher, "phone"))
+    """Keep the calling code, so that a number is the same with or without it."""
+    code = rf"\A(?:\+{_CALLING_CODE}(?: ?\(0\))?|1[.-])"
+    national = F.regexp_replace(value, code, "")
+    new = _within_separators(national, lambda digits: cipher.characters(digits, F.lit("phone")))
+    return F.concat(F.regexp_extract(value, code, 0), new)
 
 
 def _card(value: Column, cipher: Feistel) -> Column:
@@ -239,7 +318,19 @@ def _date(value: Column, cipher: Feistel) -> Column:
 
 
 def _number(*layouts: str) -> str:
-    return rf"(?=[\d+(]){_NUMBER_STARTS}(?:{'|'.join(layouts)}){_NUMBER_ENDS}"
+    return f"(?:{'|'.join(layouts)}){_NUMBER_ENDS}"
+
+
+def _phone_pattern() -> str:
+    digit = r"(?:[ .()-]{0,2}\d)"
+    usual = (rf"\+(?:{codes}){digit}{{{least},12}}?" for least, codes in _PHONE_LENGTHS.items())
+    return _number(
+        r"(?:1[.-])?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}",
+        r"\+1[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}",
+        *usual,
+        rf"\+(?!1){_CALLING_CODE}{digit}{{8,12}}?",
+        rf"\+[2-9]{digit}{{7,14}}",
+    )
 
 
 def _iban_pattern() -> str:
@@ -252,15 +343,19 @@ def _iban_pattern() -> str:
     return rf"(?=[A-Z]{{2}}\d\d)(?:{'|'.join(exact)}|{other})(?![A-Za-z\d])"
 
 
-# Every repetition is bounded, so that matching takes linear time in any text.
-_KINDS = (
+# An email is tried once in each run of its characters, or where another email ended, so that
+# matching takes linear time in any text.
+_OF_ANY_LENGTH = (
     _Kind(
         "email",
-        rf"[\d_{_LETTER}][-\d._%+{_LETTER}]{{0,63}}+"
-        rf"@(?:[-\d{_LETTER}]{{1,63}}+\.){{1,8}}{_LETTER}{{2,24}}",
+        rf"[-.%+]*+{_IN_LOCAL_PART}++@(?:[-\d{_LETTER}]++\.){{1,126}}{_LETTER}{{2,}}+",
         _email,
+        rf"(?:(?<!{_IN_LOCAL_PART})|\G(?=[-._%]))",
     ),
-    _Kind("secret", _SECRET_NAME + r"(?=[\w+/=.-]{0,1023}\d)[\w+/=.-]{7,1023}\w", _secret),
+    _Kind("secret", _SECRET_NAME + _SECRET_VALUE, _secret, f"(?=[APSTapst])(?!{_PROSE})"),
+)
+
+_NUMBERS = (
     _Kind("access_key", r"A[KS]IA[A-Z\d]{16}(?![A-Za-z\d])", _access_key),
     _Kind("iban", _iban_pattern(), _iban),
     _Kind(
@@ -269,23 +364,22 @@ _KINDS = (
         r"|[JFMASOND][a-z]{2,8} \d\d?, \d{4}|\d\d? [JFMASOND][a-z]{2,8} \d{4})(?!\d)",
         _date,
     ),
-    _Kind("ssn", _number(r"\d{3}-\d\d-\d{4}"), _ssn),
-    _Kind("ip_address", _number(r"\d{1,3}(?:\.\d{1,3}){3}"), _ip_address),
+    _Kind("ssn", _number(r"\d{3}-\d\d-\d{4}"), _ssn, _NUMBER_STARTS),
+    _Kind(
+        "ip_address",
+        r"\d{1,3}(?:\.\d{1,3}){3}(?![A-Za-z0-9]|\.\d)",
+        _ip_address,
+        r"(?=\d)(?<!\d\.)",
+    ),
     _Kind(
         "card",
         _number(
             r"\d{13,19}",
-            _NO_YEAR_BEFORE_CARD + r"\d{4}(?:[ -]\d{4}){3}",
+            _NO_NUMBER_BEFORE_CARD + r"\d{4}(?:[ -]\d{4}){3}",
             r"\d{4}[ -]\d{6}[ -]\d{5}",
         ),
         _card,
+        _NUMBER_STARTS,
     ),
-    _Kind(
-        "phone",
-        _number(
-            r"(?:\+1[ .-]?|1[.-])?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}",
-            r"\+\d(?:[ .()-]{0,2}\d){7,14}",
-        ),
-        _phone,
-    ),
+    _Kind("phone", _phone_pattern(), _phone, _NUMBER_STARTS),
 )
