@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gleanery.operators.joins import fits_broadcast
+
 
 def document_key() -> Column:
     """Identify a document by its ``doc_id`` and ``text``: rows that agree in both are one.
@@ -23,3 +25,21 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
 def keyed_rows(docs: DataFrame) -> DataFrame:
     """Return ``document`` and the whole ``row``, in which no column can clash with another."""
     return docs.select(document_key().alias("document"), F.struct("*").alias("row"))
+
+
+def with_findings(rows: DataFrame, findings: DataFrame, keep_others: bool = True) -> DataFrame:
+    """Join rows by ``document`` to a saved table of findings, null for those that have none.
+
+    Findings grow with the corpus, so they are joined by shuffle however well they compress. If the
+    hashes of their documents are few enough to broadcast, no other text takes part in that shuffle.
+    """
+    findings, how = findings.hint("merge"), "left" if keep_others else "inner"
+    hashes = findings.select(F.col("document.text_hash").alias("listed"))
+    if not fits_broadcast(hashes):
+        return rows.join(findings, "document", how)
+    listed, others = (
+        rows.join(F.broadcast(hashes), F.col("document.text_hash") == F.col("listed"), kind)
+        for kind in ("left_semi", "left_anti")
+    )
+    found = listed.join(findings, "document", how)
+    return found.unionByName(others, allowMissingColumns=True) if keep_others else found

@@ -6,18 +6,18 @@ the same way wherever it stands, and an inserted line disturbs only its neighbou
 lines at least and three on average. Blank lines belong to the line before them, and a run of equal
 lines is cut into pairs, counted from its own beginning.
 
-A short block, or the edge of a long one, shares its chunk with the lines around it. So every pair
-of neighbouring lines is compared too, which finds each repeated block from end to end.
+Repeated chunks go first. A short block, or the edge of a long one, shares its chunk with the lines
+around it, so the pairs of neighbouring lines outside the removed chunks are compared after them.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.llm.documents import keyed_rows, keyed_texts
+from gleanery.llm.documents import keyed_rows, keyed_texts, with_findings
 from gleanery.operators.columns import let
 from gleanery.operators.joins import join_on_keys
 from gleanery.storage.scratch import save_table, temporary_table
@@ -46,16 +46,17 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2) -> DataFrame:
     document, and get the same result. Blank lines do not count towards the two, and go with the
     line before them. A run of equal lines shrinks to its first pair.
 
-    Every input row gives a row of ``doc_id``, the remaining ``text``, ``n_removed_chunks`` and
-    ``n_removed_chars``. Each stretch of lines removed outside the repeated chunks counts as one
-    more chunk. Null, blank and one-line texts are unchanged. Other columns are ignored, and no rows
-    give no rows.
+    Every input row gives a row of ``doc_id``, the remaining ``text``, ``n_removed_chunks``, the
+    ``n_chunk_lines`` in those, the ``n_edge_lines`` removed outside them, and ``n_removed_chars``.
+    Null, blank and one-line texts are unchanged. A text is split whole, in a few times its size of
+    memory. Other columns are ignored, and no rows give no rows.
     """
     removed_chars = F.length("row.text") - F.length("remaining")
+    counts = ("n_removed_chunks", "n_chunk_lines", "n_edge_lines")
     return _with_remaining_text(docs.select("doc_id", "text"), window).select(
         "row.doc_id",
         F.col("remaining").alias("text"),
-        F.coalesce("n_chunks", F.lit(0)).cast("long").alias("n_removed_chunks"),
+        *(F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in counts),
         F.coalesce(removed_chars, F.lit(0)).cast("long").alias("n_removed_chars"),
     )
 
@@ -116,8 +117,8 @@ def _last_lines(rolling: Column) -> Column:
     return F.filter(F.sequence(F.lit(0), final), ends_chunk)
 
 
-def _span(first: Column, last: Column, is_chunk: bool) -> Column:
-    return F.struct(first.alias("first"), last.alias("last"), F.lit(is_chunk).alias("is_chunk"))
+def _span(first: Column, last: Column) -> Column:
+    return F.struct(first.alias("first"), last.alias("last"))
 
 
 def _chunk_spans(lines: Column, window: int) -> Column:
@@ -126,21 +127,32 @@ def _chunk_spans(lines: Column, window: int) -> Column:
 
     def spans(last_lines: Column) -> Column:
         def span(last: Column, place: Column) -> Column:
-            return _span(F.coalesce(F.get(last_lines, place - 1) + 1, F.lit(0)), last, True)
+            return _span(F.coalesce(F.get(last_lines, place - 1) + 1, F.lit(0)), last)
 
         return F.transform(last_lines, span)
 
     return let(let(_rolling_hashes(lines, window), _last_lines), spans)
 
 
-def _compared_spans(lines: Column, window: int) -> Column:
-    """List the chunks and the pairs of neighbours that have text in two lines or more."""
-    pairs = F.transform(lines, lambda _, place: _span(place - 1, place, False))
-    spans = F.concat(_chunk_spans(lines, window), pairs)
-    return let(
-        F.when(F.get(lines, 0).rlike(r"\S"), 0).otherwise(1),
-        lambda start: F.filter(spans, lambda span: span.last > F.greatest(span.first, start)),
-    )
+def _hashed_chunks(lines: Column, *, window: int) -> Column:
+    """List the chunks that have text in two lines or more, each with its ``hash``.
+
+    ``pairs`` has the hash of each of its lines together with the line before, if that has text.
+    """
+
+    def from_line(start: Column) -> Column:
+        def pair_hash(last: Column) -> Column:
+            return F.when(last > start, F.xxhash64(_passage(lines, _span(last - 1, last))))
+
+        def hashed(span: Column) -> Column:
+            pairs = F.transform(F.sequence(span.first, span.last), pair_hash).alias("pairs")
+            whole = F.xxhash64(_passage(lines, span)).alias("hash")
+            return F.struct(span.first.alias("first"), span.last.alias("last"), whole, pairs)
+
+        spans = F.filter(_chunk_spans(lines, window), lambda span: span.last > start)
+        return F.transform(spans, hashed)
+
+    return let(F.when(F.get(lines, 0).rlike(r"\S"), 0).otherwise(1), from_line)
 
 
 def _text_of(parts: Column, places: Column) -> Column:
@@ -155,9 +167,7 @@ def _passage(lines: Column, span: Column) -> Column:
 
 def _with_remaining_text(docs: DataFrame, window: int) -> DataFrame:
     rows, text, removed = keyed_rows(docs), F.col("row.text"), F.col("removed")
-    lists = _later_occurrences(keyed_texts(docs), window)
-    # The lists grow with the corpus, so they are never broadcast, however well they compress.
-    marked = rows.join(lists.hint("merge"), "document", "left")
+    marked = with_findings(rows, _later_occurrences(keyed_texts(docs), window))
 
     def kept(lines: Column) -> Column:
         return _text_of(lines, F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed))
@@ -166,51 +176,67 @@ def _with_remaining_text(docs: DataFrame, window: int) -> DataFrame:
     return marked.withColumn("remaining", F.when(removed.isNull(), text).otherwise(shortened))
 
 
-def _recurring_passages(texts: DataFrame, window: int) -> DataFrame:
-    """Return each span whose hash recurs, with its ``document`` and its ``passage``.
+def _occurrence() -> Column:
+    return F.struct("document", "first", "last")
+
 
-    The spans cover a text three times over, so only those that recur are given their bytes.
+def _recurring_spans(texts: DataFrame, window: int) -> DataFrame:
+    """List each ``document``'s ``spans`` whose hash recurs: chunks, and pairs outside their copies.
+
+    A pair within a later copy of a chunk goes with that copy, and was seen first in the earliest.
     """
+    hashed = let(F.split("text", _BREAK_BEFORE_TEXT), partial(_hashed_chunks, window=window))
+    with temporary_table(texts.select("document", F.inline(hashed)), "line-chunks") as unmarked:
+        figures = F.min(_occurrence()).alias("earliest"), F.count("*").alias("count")
+        repeated = unmarked.groupBy("hash").agg(*figures).where("count > 1")
+        marked = join_on_keys(unmarked, repeated, ["hash"], "left")
+        is_copy = (_occurrence() != F.col("earliest")).alias("is_copy")
+        chunks = save_table(marked.select(*unmarked.columns, is_copy), "line-chunks")
+
+    uncovered = F.when(F.col("is_copy"), F.slice("pairs", 1, 1)).otherwise(F.col("pairs"))
+    pairs = (
+        chunks.select("document", "first", F.posexplode(uncovered).alias("step", "hash"))
+        .where("hash IS NOT NULL")
+        .selectExpr("document", "first + step - 1 AS first", "first + step AS last", "hash")
+    )
+    recurring = pairs.groupBy("hash").count().where("count > 1").select("hash")
+    edges = join_on_keys(pairs, recurring, ["hash"], "left_semi")
+    whole = chunks.where("is_copy IS NOT NULL").select(*pairs.columns)
+    spans = whole.selectExpr("*", "true AS is_chunk").union(edges.selectExpr("*", "false"))
+    listed = F.collect_set(F.struct("first", "last", "hash", "is_chunk")).alias("spans")
+    return save_table(spans.groupBy("document").agg(listed), "line-chunks")
 
-    def hashed(lines: Column) -> Column:
-        return F.transform(
-            _compared_spans(lines, window),
-            lambda span: span.withField("hash", F.xxhash64(_passage(lines, span))),
-        )
 
-    def spelled_out(lines: Column) -> Column:
+def _spelled_out(texts: DataFrame, lists: DataFrame) -> DataFrame:
+    """Return a row for each of the listed spans, with its ``passage``."""
+
+    def with_passages(lines: Column) -> Column:
         return F.transform("spans", lambda span: span.withField("passage", _passage(lines, span)))
 
-    lines, keys = F.split("text", _BREAK_BEFORE_TEXT), ["hash", "is_chunk"]
-    spans = texts.select("document", F.inline(let(lines, hashed)))
-    recurring = spans.groupBy(*keys).count().where("count > 1").select(*keys)
-    candidates = join_on_keys(spans, recurring, keys, "left_semi").groupBy("document")
-    lists = candidates.agg(F.collect_set(F.struct("first", "last", *keys)).alias("spans"))
-    marked = texts.join(lists.hint("merge"), "document")
-    return marked.select("document", F.inline(let(lines, spelled_out)))
+    passages = let(F.split("text", _BREAK_BEFORE_TEXT), with_passages)
+    return with_findings(texts, lists, keep_others=False).select("document", F.inline(passages))
 
 
 def _later_occurrences(texts: DataFrame, window: int) -> DataFrame:
-    """List the places of each ``document``'s ``removed`` lines, and the ``n_chunks`` they make."""
-    occurrence, earliest = F.struct("document", "first", "last"), F.col("earliest")
-    keys = ["hash", "is_chunk", "passage"]
+    """List the places of each ``document``'s ``removed`` lines, and count how they were found."""
+    earliest, keys = F.col("earliest"), ["hash", "is_chunk", "passage"]
     # In a run of equal lines the second pair overlaps the earliest, which has to stay whole.
     start = F.greatest("first", F.when(F.col("document") == earliest.document, earliest.last + 1))
     place = F.explode(F.sequence(start, "last")).alias("place")
 
     removed = F.collect_set("place")
     chunks, in_chunks = (
-        F.collect_set(F.when(F.col("is_chunk"), F.col(name))) for name in ("first", "place")
+        F.size(F.collect_set(F.when(F.col("is_chunk"), F.col(name)))) for name in ("first", "place")
     )
-    n_chunks = F.size(chunks) + let(F.array_except(removed, in_chunks), _count_stretches)
-
-    with temporary_table(_recurring_passages(texts, window), "line-chunks") as suspects:
-        originals = suspects.groupBy(*keys).agg(F.min(occurrence).alias("earliest"))
-        later = join_on_keys(suspects, originals, keys).where(occurrence != earliest)
-        places = later.select("document", "is_chunk", "first", place).groupBy("document")
-        lists = places.agg(removed.alias("removed"), n_chunks.alias("n_chunks"))
+    passages = _spelled_out(texts, _recurring_spans(texts, window))
+    with temporary_table(passages, "line-chunks") as suspects:
+        originals = suspects.groupBy(*keys).agg(F.min(_occurrence()).alias("earliest"))
+        later = join_on_keys(suspects, originals, keys).where(_occurrence() != earliest)
+        places = later.select("document", "is_chunk", "first", place)
+        lists = places.groupBy("document").agg(
+            removed.alias("removed"),
+            chunks.alias("n_removed_chunks"),
+            in_chunks.alias("n_chunk_lines"),
+            (F.size(removed) - in_chunks).alias("n_edge_lines"),
+        )
         return save_table(lists, "line-chunks")
-
-
-def _count_stretches(places: Column) -> Column:
-    return F.size(F.array_except(places, F.transform(places, lambda place: place + 1)))

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import re
-from itertools import combinations, pairwise, product
+from itertools import combinations, groupby, pairwise, product
 from random import Random
 
+import pytest
+import xxhash
 from pyspark.sql import functions as F
 
+from gleanery.llm import line_chunks as chunking
 from gleanery.llm.line_chunks import line_chunks, remove_repeated_chunks, without_repeated_chunks
 from tests.llm.corpus import article, documents, odd_rows
 from tests.support import assert_rows, evaluate, rows_of
@@ -27,23 +30,35 @@ def repeated_places(lines, seen):
         yield from range(start, following[last])
 
 
-def brute_force(spark, texts):
+def plain_chunks(text):
+    """Cut where the rolling hash of two lines has a local minimum, and list each chunk's lines."""
+    lines = re.split(r"\n(?=[ \t\v\f\r]*[^ \t\n\v\f\r])", text)
+    runs = groupby(xxhash.xxh64_intdigest(line.encode(), 42) for line in lines)
+    hashes = [value ^ place % 2 for _, run in runs for place, value in enumerate(run)]
+    mixed = (own ^ (before << 1 | before >> 63) for before, own in pairwise([0, *hashes]))
+    rolling = [(value + 2**63) % 2**64 for value in mixed]
+    inner = range(1, len(lines) - 2)
+    cuts = [at + 1 for at in inner if rolling[at - 1] > rolling[at] < rolling[at + 1]]
+    return [lines[start:end] for start, end in pairwise([0, *cuts, len(lines)])]
+
+
+def brute_force(rows):
     seen_blocks, seen_chunks = {}, set()
-    for doc_id, (text, chunks) in enumerate(zip(texts, chunks_of(spark, texts))):
+    for doc_id, text in sorted(rows):
         lines = text.split("\n")
-        removed = set(repeated_places(lines, seen_blocks))
-        rest, n_chunks, end = set(removed), 0, 0
-        for chunk in chunks:
-            start, end = end, end + chunk.count("\n") + 1
-            passage = re.sub(r"\n\s*\Z", "", chunk)
+        removed, copies, starts, end = set(repeated_places(lines, seen_blocks)), [], set(), 0
+        for chunk in plain_chunks(text):
+            start, passage = end, re.sub(r"\n\s*\Z", "", "\n".join(chunk))
+            for line in chunk:
+                starts.add(end)
+                end += line.count("\n") + 1
             if passage in seen_chunks and "\n" in passage.strip():
                 removed.update(range(start, end))
-                rest.difference_update(range(start, end))
-                n_chunks += 1
+                copies.append(len(chunk))
             seen_chunks.add(passage)
-        n_chunks += sum(place - 1 not in rest for place in rest)
         remaining = "\n".join(line for place, line in enumerate(lines) if place not in removed)
-        yield doc_id, remaining, n_chunks, len(text) - len(remaining)
+        counts = len(copies), sum(copies), len(removed & starts) - sum(copies)
+        yield doc_id, remaining, *counts, len(text) - len(remaining)
 
 
 def random_texts(count):
@@ -56,6 +71,7 @@ def test_chunks_give_the_text_back_and_have_several_lines(spark):
     texts = [*random_texts(50), article(1, 300)]
     found = chunks_of(spark, texts)
     assert ["\n".join(chunks) for chunks in found] == texts
+    assert found == [list(map("\n".join, plain_chunks(text))) for text in texts]
     assert min(chunk.count("\n") for chunk in found[-1]) == 1
     assert 80 < len(found[-1]) < 120
 
@@ -67,16 +83,31 @@ def test_an_inserted_line_disturbs_only_its_neighbours(spark):
     assert all(len(set(original) - set(chunks)) <= 3 for chunks in edited)
 
 
-def test_only_later_occurrences_go(spark):
+@pytest.mark.parametrize("broadcast_bytes", [0, 10**6])
+def test_only_later_occurrences_go(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr("gleanery.operators.joins.MAX_BROADCAST_BYTES", broadcast_bytes)
     block = article(3, 20)
     texts = [f"{article(10 + n, n)}\n{block}\n{article(30 + n, 3)}" for n in range(1, 9)]
     texts += random_texts(60)
-    expected = list(brute_force(spark, texts))
+    expected = list(brute_force(enumerate(texts)))
     assert_rows(remove_repeated_chunks(documents(spark, enumerate(texts))), expected)
     assert expected[0][1] == texts[0]
     assert all(removed > len(block) / 2 for *_, removed in expected[1:8])
 
 
+def test_chunks_remove_a_long_block_and_pairs_only_its_edges(spark, monkeypatch):
+    block = article(3, 60)
+    docs = documents(spark, [(n, f"{article(10 + n)}\n{block}\n{article(20 + n)}") for n in (1, 2)])
+    copy = remove_repeated_chunks(docs).where("doc_id = 2").first()
+    assert copy.text == f"{article(12)}\n{article(22)}"
+    assert copy.n_chunk_lines >= 48 and copy.n_chunk_lines + copy.n_edge_lines == 60
+
+    spell = chunking._spelled_out
+    monkeypatch.setattr(chunking, "_spelled_out", lambda *both: spell(*both).where("NOT is_chunk"))
+    by_pairs_alone = remove_repeated_chunks(docs).where("doc_id = 2").first()
+    assert by_pairs_alone.n_edge_lines < 50
+
+
 def test_short_passages_inside_different_documents_go_whole(spark):
     texts, expected = [], []
     for n, (size, copy) in enumerate(product(range(2, 6), range(26))):
