@@ -17,7 +17,7 @@ from itertools import chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.llm.batches import Columns, map_batches, slices, utf8
@@ -29,8 +29,9 @@ from gleanery.llm.warc_records import (
     page_record,
     parse_record,
 )
-from gleanery.operators.joins import join_on_keys
+from gleanery.operators.joins import broadcast_if_small, join_on_keys
 from gleanery.storage import byte_streams, files
+from gleanery.storage.scratch import save_table
 
 _INDEX = """file STRING, offset BIGINT, length BIGINT, url STRING, digest STRING, page_id BIGINT,
     record_type STRING"""
@@ -42,6 +43,8 @@ _STRETCH_BYTES = 8 * 1024 * 1024
 _TASK_BYTES = 128 * 1024 * 1024
 _BATCH_BYTES = 4 * 1024 * 1024
 
+_LOCATION = ["file", "offset", "length"]
+
 Range = tuple[int, int]
 
 
@@ -60,8 +63,9 @@ def write_warc(
     last, and ties go by URL. Rows that equal the response in all three columns are responses too.
 
     Null html is empty. In a record, a missing URL is ``about:blank`` and characters that a URI
-    cannot hold are percent-encoded; the index has the URL as given. Other columns are ignored, and
-    no rows give an empty index.
+    cannot hold are percent-encoded; the index has the URL as given. A page is held whole, a few
+    times over, while it is written or read. Other columns are ignored, and no rows give an empty
+    index.
     """
     spark = pages.sparkSession
     date = (captured_at or datetime.now(timezone.utc)).astimezone(timezone.utc)
@@ -72,7 +76,8 @@ def write_warc(
     large = rows.where(F.octet_length("payload") >= min_revisit_bytes).groupBy("digest")
     shared = large.agg(F.min(page).alias("first"), F.count("*").alias("copies")).where("copies > 1")
     original = F.when(page != F.col("first"), F.col("first")).alias("original")
-    planned = join_on_keys(rows, shared, ["digest"], "left").select(*rows.columns, original)
+    marked = join_on_keys(rows, broadcast_if_small(shared), ["digest"], "left")
+    planned = marked.select(*rows.columns, original)
     writer = partial(
         _write_archives,
         folder=files.qualified(spark, f"{folder}/archives"),
@@ -97,27 +102,31 @@ def read_records(selected: DataFrame, max_gap_bytes: int = 64 * 1024) -> DataFra
     a response's ``payload``, and the page that a revisit ``refers_to``. A row selected twice is
     read twice, and one with a null location is not. A damaged record fails the read and is named.
     """
-    ranges = selected.select("file", "offset", "length").dropna()
-    # Spark would size the tasks by the rows of the index, which are tiny beside their records.
-    size = ranges.agg(F.sum("length")).first()[0] or 0
-    cores = selected.sparkSession.sparkContext.defaultParallelism
-    num_tasks = max(cores, size // _TASK_BYTES + 1)
-    dealt = ranges.repartition(num_tasks, "file", F.floor(F.col("offset") / _STRETCH_BYTES))
-    reader = partial(_read_batches, max_gap=max_gap_bytes)
-    return map_batches(dealt.sortWithinPartitions("file", "offset"), reader, _RECORDS)
+    ranges = selected.select(*_LOCATION).dropna()
+    return map_batches(_deal(ranges), partial(_read_batches, max_gap=max_gap_bytes), _RECORDS)
 
 
-def read_pages(selected: DataFrame, index: DataFrame) -> DataFrame:
+def read_pages(selected: DataFrame, index: DataFrame, max_gap_bytes: int = 64 * 1024) -> DataFrame:
     """Read records as ``read_records`` does, and give revisits their response's ``payload`` too.
 
-    The responses are looked up in the whole ``index``, and each is read once for all its revisits.
+    A revisit looks up where its response lies in the whole ``index``, and its task reads it from
+    there, so no payload is shuffled or broadcast. The revisits of a common payload are shared out
+    among as many tasks as their bytes call for. A revisit without a response has a null payload.
     """
     revisit = F.col("record_type") == REVISIT
     responses, revisits = selected.where(~revisit), selected.where(revisit)
-    wanted = index.where(~revisit).join(revisits.select("digest").distinct(), "digest")
-    payloads = read_records(wanted.dropDuplicates(["digest"])).select("digest", "payload")
-    resolved = read_records(revisits).drop("payload").join(payloads, "digest", "left")
-    return read_records(responses).unionByName(resolved)
+    wanted = join_on_keys(index.where(~revisit), revisits.groupBy("digest").count(), ["digest"])
+    shares = F.ceil(F.col("count") * F.col("length") / _BATCH_BYTES).alias("shares")
+    locations = wanted.select("digest", *_LOCATION, shares).dropna().dropDuplicates(["digest"])
+    heads = read_records(revisits, max_gap_bytes).drop("payload")
+    located = save_table(join_on_keys(heads, locations, ["digest"], "left"), "warc-revisits")
+
+    share = F.pmod(F.xxhash64("page_id", "url", "_metadata.row_index"), "shares")
+    dealt = _deal(located.where("file IS NOT NULL"), share).select(*heads.columns, *_LOCATION)
+    resolved = map_batches(dealt, partial(_add_payloads, max_gap=max_gap_bytes), _RECORDS)
+    orphans = located.where("file IS NULL").select(*heads.columns)
+    pages = read_records(responses, max_gap_bytes).union(resolved)
+    return pages.unionByName(orphans, allowMissingColumns=True)
 
 
 def coalesce_ranges(ranges: Iterable[Range], max_gap: int, max_span: int) -> Iterator[list[Range]]:
@@ -134,6 +143,15 @@ def coalesce_ranges(ranges: Iterable[Range], max_gap: int, max_span: int) -> Ite
         yield request
 
 
+def _deal(rows: DataFrame, *shares: Column) -> DataFrame:
+    """Give tasks the rows of whole stretches of files, in the order of their bytes."""
+    # Spark would size the tasks by the rows of the index, which are tiny beside their records.
+    size = rows.agg(F.sum("length")).first()[0] or 0
+    num_tasks = max(rows.sparkSession.sparkContext.defaultParallelism, size // _TASK_BYTES + 1)
+    dealt = rows.repartition(num_tasks, "file", F.floor(F.col("offset") / _STRETCH_BYTES), *shares)
+    return dealt.sortWithinPartitions("file", "offset")
+
+
 def _write_archives(
     batches: Iterator[pa.RecordBatch], folder: str, date: str, max_file_bytes: int
 ) -> Iterator[Columns]:
@@ -155,7 +173,7 @@ def _write_archives(
                     break
 
 
-def _read_batches(batches: Iterator[pa.RecordBatch], max_gap: int) -> Iterator[Columns]:
+def _read_batches(batches: Iterable[pa.RecordBatch], max_gap: int) -> Iterator[Columns]:
     rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
     records, size = [], 0
     for location, own in groupby(rows, itemgetter(0)):
@@ -168,6 +186,14 @@ def _read_batches(batches: Iterator[pa.RecordBatch], max_gap: int) -> Iterator[C
     yield list(zip(*records))
 
 
+def _add_payloads(batches: Iterator[pa.RecordBatch], max_gap: int) -> Iterator[Columns]:
+    for batch in batches:
+        waiting = batch.drop_columns(_LOCATION)
+        for *_, payloads in filter(None, _read_batches([batch.select(_LOCATION)], max_gap)):
+            yield *waiting[: len(payloads)].columns, payloads
+            waiting = waiting[len(payloads) :]
+
+
 def _read_ranges(location: str, ranges: Iterable[Range], max_gap: int) -> Iterator[Record]:
     with byte_streams.open_input(location) as archive:
         for request in coalesce_ranges(ranges, max_gap, _STRETCH_BYTES):

@@ -8,10 +8,12 @@ from email.parser import BytesHeaderParser
 
 import pytest
 from pyspark.errors import AnalysisException, PythonException
+from pyspark.sql import functions as F
 
+from gleanery.llm import queries, warc
 from gleanery.llm.warc import coalesce_ranges, read_index, read_pages, read_records, write_warc
 from tests.llm.corpus import article, frame, with_clashes
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, executed_steps, rows_of
 
 LARGE, SMALL = "é" * 50, "e" * 99
 PAGES = [
@@ -64,6 +66,30 @@ def test_files_are_warc_and_revisits_name_their_response(spark, tmp_path):
     assert whole == head + LARGE.encode()
 
 
+def test_many_revisits_move_no_payload_and_use_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "_BATCH_BYTES", 16 * 1024)
+    rows = [(n, f"http://a.example/{n}", article(n % 200 if n % 3 else 999)) for n in range(1200)]
+    index = write(spark, rows, tmp_path / "warc")
+    pages = read_pages(index, index)
+    exchanges = [step for step in executed_steps(pages) if "Exchange" in step.nodeName()]
+    assert exchanges and not [step for step in exchanges if "payload" in step.output().toString()]
+    assert pages.where("refers_to = 0").select(F.spark_partition_id()).distinct().count() > 1
+
+    firsts, expected = {}, []
+    for page_id, _, html in rows:
+        first = firsts.setdefault(html, page_id)
+        kind = ("response", None) if first == page_id else ("revisit", first)
+        expected.append((page_id, len(html), hashlib.sha256(html.encode()).hexdigest(), *kind))
+    table = frame(spark, rows, "page_id BIGINT, url STRING, html STRING")
+    table.write.parquet(f"{tmp_path}/pages.parquet")
+    assert_rows(queries.archived_pages(spark, str(tmp_path)), expected)
+
+
+def test_a_revisit_without_its_response_has_no_payload(spark, tmp_path):
+    index = write(spark, PAGES, tmp_path).where("page_id = 9")
+    assert rows_of(read_pages(index, index).select("refers_to", "payload")) == [(3, None)]
+
+
 def test_near_ranges_share_a_request():
     ranges = [(0, 10), (10, 10), (25, 5), (36, 4), (40, 70), (110, 30), (140, 500)]
     assert list(coalesce_ranges(ranges, max_gap=5, max_span=100)) == [
