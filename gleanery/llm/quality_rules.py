@@ -1,12 +1,13 @@
 """Quality rules: plain counts reject the worst texts, and their share of content decides the rest.
 
-A conditional random field marks each line as content or boilerplate, from its own statistics and
-its neighbours' marks. It learns from labelled lines. Where nobody has labelled any,
-``weakly_labelled`` derives labels from the corpus.
+A conditional random field marks each line as content or boilerplate, from its own statistics, the
+number of texts in the corpus that have it, and its neighbours' marks. It learns from labelled
+lines. Where nobody has labelled any, ``weakly_labelled`` derives labels from the corpus.
 """
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterator
 from functools import partial
@@ -14,11 +15,12 @@ from itertools import chain, compress, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gleanery.llm.batches import Columns, map_batches, map_texts, slices, utf8
+from gleanery.llm.batches import Columns, map_batches, slices, utf8
 from gleanery.llm.crf import ChainCrf, fit_crf
+from gleanery.llm.documents import keyed_texts, with_findings
 from gleanery.llm.text_statistics import Statistics, measure
 from gleanery.operators.joins import broadcast_if_small, join_on_keys
 from gleanery.storage.scratch import save_table
@@ -26,16 +28,34 @@ from gleanery.storage.scratch import save_table
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WORDS = 8
 
-# A line's statistics, whether it is the first or the last of several, or a repeat, and a constant.
-_NUM_FEATURES = len(Statistics._fields) + 4
+# Whether a line is the first or the last of several, or a repeat; its recurrence; and a constant.
+_NUM_CONTEXTS = 5
+_NUM_FEATURES = len(Statistics._fields) + _NUM_CONTEXTS
 _SEQUENCE_LINES = 64
-_ASSESSMENT = """STRUCT<n_words: BIGINT, word_chars: BIGINT, n_symbols: BIGINT, n_dup_lines: BIGINT,
-    n_repeat_words: BIGINT, content_share: DOUBLE, boilerplate: ARRAY<BOOLEAN>, content: STRING>"""
+_RECURRENCE = "ARRAY<STRUCT<place: INT, n_texts: BIGINT>>"
+_ASSESSMENT = """n_words BIGINT, word_chars BIGINT, n_symbols BIGINT, n_dup_lines BIGINT,
+    n_repeat_words BIGINT, content_share DOUBLE, boilerplate ARRAY<BOOLEAN>, content STRING"""
+
+
+def recurring_lines(docs: DataFrame, min_texts: int = 5) -> DataFrame:
+    """Save the lines that ``min_texts`` different texts have, as ``hash`` and ``n_texts``.
+
+    ``first`` is the key of the document with the smallest id among them. Lines are counted by a
+    64-bit hash, so that a long one takes no more room than a short one.
+    """
+    holders = _lines(keyed_texts(docs)).groupBy("hash", "document.text_hash")
+    counted = (
+        holders.agg(F.min("document").alias("first"))
+        .groupBy("hash")
+        .agg(F.count("*").alias("n_texts"), F.min("first").alias("first"))
+    )
+    return save_table(counted.where(F.col("n_texts") >= min_texts), "recurring-lines")
 
 
 def apply_quality_rules(
     docs: DataFrame,
     labeller: ChainCrf,
+    recurring: DataFrame | None = None,
     min_words: int = 20,
     max_repeat_percent: int = 30,
     min_content_share: float = 0.5,
@@ -52,11 +72,23 @@ def apply_quality_rules(
     * ``content_share``, of the bytes in lines with a word; ``boilerplate``, a mark for each such
       line; and the ``content`` lines as a text.
 
-    A null text is empty: its counts are 0 and it fails. A line whose two labels tie is content.
-    Other columns are ignored, and no rows give no rows.
+    ``recurring`` holds the ``recurring_lines`` of a corpus, by default of these documents. A line
+    is judged by its looks alone in the first document that has it, so that a much copied article
+    is not lost together with its copies.
+
+    A null text is empty: its counts are 0 and it fails. A line whose two labels tie is content. A
+    text is read whole, in some forty times its size of memory. Other columns are ignored, and no
+    rows give no rows.
     """
-    found = map_texts(partial(_assess, labeller=labeller), "text", _ASSESSMENT)
-    rows = docs.select("doc_id", found.alias("found")).select("doc_id", "found.*")
+    texts = keyed_texts(docs)
+    uses = _recurring_uses(texts, recurring_lines(docs) if recurring is None else recurring)
+    lists = uses.where("document != first").groupBy("document").agg(_recurrence_list())
+    known = with_findings(texts, save_table(lists, "recurring-lines"))
+    rows = map_batches(
+        known.select("document.doc_id", utf8("text").alias("text"), "recurrence"),
+        partial(_assess, labeller=labeller),
+        f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {_ASSESSMENT}",
+    )
     words = F.col("n_words")
     failed = (words < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * words)
     kept = ~failed & (F.col("content_share") >= min_content_share)
@@ -68,10 +100,14 @@ def apply_quality_rules(
 def fit_line_labeller(labelled: DataFrame, max_sequences: int = 4000) -> ChainCrf:
     """Learn from ``text`` and ``boilerplate``, an array with a mark for each line that has a word.
 
+    An optional column ``recurrence`` lists the ``place`` and ``n_texts`` of the recurring lines.
     Documents are cut into sequences of 64 lines, of which ``max_sequences`` are drawn by their
-    hash. Rows with a null are left out. Without rows, every line will be content.
+    hash. Rows without a text or marks are left out. Without rows, every line will be content.
     """
-    examples = labelled.select("text", "boilerplate").dropna().withColumn("text", utf8("text"))
+    recurrence = F.col("recurrence") if "recurrence" in labelled.columns else F.lit(None)
+    examples = labelled.where("text IS NOT NULL AND boilerplate IS NOT NULL").select(
+        utf8("text").alias("text"), "boilerplate", recurrence.cast(_RECURRENCE).alias("recurrence")
+    )
     sequences = map_batches(examples, _sequences, "features ARRAY<DOUBLE>, labels ARRAY<BOOLEAN>")
     drawn = sequences.orderBy(F.xxhash64("features", "labels")).take(max_sequences)
     features = np.fromiter(chain.from_iterable(row.features for row in drawn), float)
@@ -79,34 +115,41 @@ def fit_line_labeller(labelled: DataFrame, max_sequences: int = 4000) -> ChainCr
     return fit_crf(features.reshape(-1, _NUM_FEATURES), labels, [len(row.labels) for row in drawn])
 
 
-def weakly_labelled(docs: DataFrame, max_documents: int = 3000, min_texts: int = 5) -> DataFrame:
+def weakly_labelled(
+    docs: DataFrame, recurring: DataFrame | None = None, max_documents: int = 3000
+) -> DataFrame:
     """Label the lines of ``max_documents`` distinct texts, drawn by their hash, to learn from.
 
-    A line is boilerplate if it does not read as prose, repeats a line of its own text, or is
-    one that ``min_texts`` different texts of the whole corpus have. Lines are counted by a 64-bit
-    hash, so that a long one takes no more room than a short one.
+    A line is boilerplate if it does not read as prose, repeats a line of its own text, or is among
+    the ``recurring_lines`` of the whole corpus. The columns suit ``fit_line_labeller``.
     """
     texts = docs.select(F.xxhash64("text").alias("draw"), "text").where(F.col("text").rlike(r"\S"))
     draws = texts.select("draw").distinct().orderBy("draw").limit(max_documents)
     drawn = texts.where(F.col("draw") <= draws.agg(F.max("draw")).scalar())
-    sample = save_table(drawn.dropDuplicates(["draw"]), "line-sample")
-
-    line = F.col("line")
-    each_line = F.posexplode(F.split("text", "\n")).alias("place", "line")
-    lines = sample.select("draw", each_line).where(line.rlike(r"\S"))
-    line_hash = F.xxhash64(line).alias("hash")
-    asked = broadcast_if_small(lines.select(line_hash).distinct())
-    hashes = texts.select("draw", each_line).select("draw", line_hash)
-    uses = hashes.join(asked, "hash", "left_semi")
-    spread = uses.groupBy("hash").agg(F.count_distinct("draw").alias("n_texts"))
-    firsts = lines.groupBy("draw", "line").agg(F.min("place").alias("first"))
-    placed = lines.join(firsts, ["draw", "line"]).select("*", line_hash)
-    known = join_on_keys(placed, spread, ["hash"], "left")
-
-    stock = F.coalesce("n_texts", F.lit(0)) >= min_texts
-    mark = (stock | (F.col("place") > F.col("first")) | ~_reads_as_prose(line)).alias("mark")
-    marks = F.sort_array(F.collect_list(F.struct("place", mark)))["mark"].alias("boilerplate")
-    return sample.join(known.groupBy("draw").agg(marks), "draw").drop("draw")
+    sample = save_table(drawn.dropDuplicates(["draw"]).toDF("document", "text"), "line-sample")
+
+    recurring = recurring_lines(docs) if recurring is None else recurring
+    uses = _recurring_uses(sample, recurring, "left")
+    is_repeat = F.row_number().over(Window.partitionBy("document", "line").orderBy("place")) > 1
+    mark = F.col("n_texts").isNotNull() | is_repeat | ~_reads_as_prose(F.col("line"))
+    marks = F.sort_array(F.collect_list(F.struct("place", "mark")))["mark"].alias("boilerplate")
+    by_text = uses.withColumn("mark", mark).groupBy("document").agg(marks, _recurrence_list())
+    return sample.join(by_text, "document").drop("document")
+
+
+def _lines(texts: DataFrame) -> DataFrame:
+    """List each ``document``'s lines that have a word, by ``place`` among all its lines."""
+    lines = texts.select("document", F.posexplode(F.split("text", "\n")).alias("place", "line"))
+    return lines.where(F.col("line").rlike(r"\S")).withColumn("hash", F.xxhash64("line"))
+
+
+def _recurring_uses(texts: DataFrame, recurring: DataFrame, how: str = "inner") -> DataFrame:
+    return join_on_keys(_lines(texts), broadcast_if_small(recurring), ["hash"], how)
+
+
+def _recurrence_list() -> Column:
+    entry = F.when(F.col("n_texts").isNotNull(), F.struct("place", "n_texts"))
+    return F.collect_set(entry).alias("recurrence")
 
 
 def _reads_as_prose(line: Column) -> Column:
@@ -124,28 +167,32 @@ def _lines_with_words(text: bytes) -> list[bytes]:
     return [line for line in text.split(b"\n") if line.strip()]
 
 
-def _line_features(documents: list[list[bytes]]) -> list[np.ndarray]:
-    """Return one row of features for each line of each document."""
+def _line_features(rows: pa.RecordBatch) -> Iterator[tuple[bytes, list[bytes], np.ndarray]]:
+    """Yield each text, its lines that have a word, and a row of features for each of those."""
+    texts = rows["text"].to_pylist()
+    documents = list(map(_lines_with_words, texts))
     statistics = measure(list(chain.from_iterable(documents)))
-    context = np.array([row for lines in documents for row in _context(lines)]).reshape(-1, 4)
-    features = np.column_stack([*statistics, context])
+    context = chain.from_iterable(map(_context, texts, rows["recurrence"].to_pylist()))
+    features = np.column_stack([*statistics, np.reshape(list(context), (-1, _NUM_CONTEXTS))])
     bounds = np.cumsum([0, *map(len, documents)])
-    return [features[start:end] for start, end in pairwise(bounds)]
+    return zip(texts, documents, (features[start:end] for start, end in pairwise(bounds)))
 
 
-def _context(lines: list[bytes]) -> Iterator[tuple[bool, ...]]:
-    seen = set()
-    for place, line in enumerate(lines):
-        yield 0 == place < len(lines) - 1, 0 < place == len(lines) - 1, line in seen, True
+def _context(text: bytes, recurrence: list[dict] | None) -> Iterator[tuple[float, ...]]:
+    counts = {entry["place"]: entry["n_texts"] for entry in recurrence or ()}
+    lines = [(line, place) for place, line in enumerate(text.split(b"\n")) if line.strip()]
+    seen, last = set(), len(lines) - 1
+    for number, (line, place) in enumerate(lines):
+        spread = math.log(counts.get(place, 1))
+        yield 0 == number < last, 0 < number == last, line in seen, spread, True
         seen.add(line)
 
 
 def _sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in batches:
         for part in slices(batch["text"]):
-            documents = [_lines_with_words(text) for text in batch["text"][part].to_pylist()]
-            rows = []
-            for features, marks in zip(_line_features(documents), batch["boilerplate"][part]):
+            rows, labels = [], batch["boilerplate"][part]
+            for (*_, features), marks in zip(_line_features(batch[part]), labels):
                 if len(marks) != len(features) or marks.values.null_count:
                     raise ValueError("boilerplate needs one mark for each line that has a word")
                 for first in range(0, len(marks), _SEQUENCE_LINES):
@@ -154,16 +201,17 @@ def _sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             yield list(zip(*rows))
 
 
-def _assess(texts: list[bytes], labeller: ChainCrf) -> list[tuple]:
-    documents = [_lines_with_words(text) for text in texts]
-    found = []
-    for text, lines, features in zip(texts, documents, _line_features(documents)):
-        marks = labeller.decode(features)
-        content = list(compress(lines, (not mark for mark in marks)))
-        share = sum(map(len, content)) / max(sum(map(len, lines)), 1)
-        remaining = b"\n".join(content).decode(errors="replace")
-        found.append((*_base_counts(text, lines), share, marks, remaining))
-    return found
+def _assess(batches: Iterator[pa.RecordBatch], labeller: ChainCrf) -> Iterator[Columns]:
+    for batch in batches:
+        for part in slices(batch["text"]):
+            found = []
+            for text, lines, features in _line_features(batch[part]):
+                marks = labeller.decode(features)
+                content = list(compress(lines, (not mark for mark in marks)))
+                share = sum(map(len, content)) / max(sum(map(len, lines)), 1)
+                remaining = b"\n".join(content).decode(errors="replace")
+                found.append((*_base_counts(text, lines), share, marks, remaining))
+            yield batch["doc_id"][part], *zip(*found)
 
 
 def _base_counts(text: bytes, lines: list[bytes]) -> tuple[int, ...]:

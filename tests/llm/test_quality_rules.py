@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import pairwise, product
 
 import numpy as np
@@ -11,7 +11,13 @@ import pytest
 from pyspark.errors import PythonException
 
 from gleanery.llm.crf import ChainCrf, fit_crf
-from gleanery.llm.quality_rules import apply_quality_rules, fit_line_labeller, weakly_labelled
+from gleanery.llm.quality_rules import (
+    apply_quality_rules,
+    fit_line_labeller,
+    recurring_lines,
+    weakly_labelled,
+)
+from gleanery.llm.text_statistics import measure
 from tests.llm.corpus import article, documents, frame, junk, odd_rows, prose
 from tests.support import assert_rows, rows_of
 
@@ -39,6 +45,29 @@ def base_counts(text):
     )
 
 
+def plain_verdicts(rows, labeller):
+    """Yield each document's id, whether it is kept, and its share of content."""
+    holders = defaultdict(dict)
+    for doc_id, text in sorted(rows):
+        for line in text.encode().split(b"\n"):
+            holders[line].setdefault(text, doc_id)
+    for doc_id, text in rows:
+        lines, best = [line for line in text.encode().split(b"\n") if line.split()], [(0.0, ())]
+        for place, line in enumerate(lines):
+            recurs = len(holders[line]) >= 5 and doc_id != min(holders[line].values())
+            edges = (len(lines) > 1 and place == edge for edge in (0, len(lines) - 1))
+            context = [*edges, line in lines[:place], recurs * np.log(len(holders[line])), 1]
+            own = np.append(measure([line]), context) @ labeller.weights
+            moves = {(): (0, 0), (0,): labeller.transitions[0], (1,): labeller.transitions[1]}
+            best = [
+                max((gain + moves[past[-1:]][tag] + tag * own, (*past, tag)) for gain, past in best)
+                for tag in (0, 1)
+            ]
+        content = sum(len(line) for line, mark in zip(lines, max(best)[1]) if not mark)
+        share = content / max(sum(map(len, lines)), 1)
+        yield doc_id, share >= 0.5 and not base_counts(text)[-1], share
+
+
 @pytest.mark.parametrize("length", range(8))
 def test_decoding_finds_the_best_of_all_labellings(length):
     random = np.random.default_rng(length)
@@ -75,16 +104,19 @@ def test_a_recurring_line_of_any_length_is_boilerplate(spark):
     endings = [notice] * 5 + [f"{notice} Amended."] * 4
     texts = [f"{prose(n)}\n{ending}" for n, ending in enumerate(endings)]
     labelled = weakly_labelled(documents(spark, enumerate(texts * 2)))
-    assert dict(rows_of(labelled)) == {text: [False, n < 5] for n, text in enumerate(texts)}
+    marks = dict(rows_of(labelled.select("text", "boilerplate")))
+    assert marks == {text: [False, n < 5] for n, text in enumerate(texts)}
 
 
 def test_the_share_of_content_decides_on_unseen_texts(spark):
     corpus = [f"{article(n, 1 + n % 4)}\n{FOOTER}" for n in range(40)]
     corpus += [f"{junk(n)}\n{junk(n + 4)}\n{article(50 + n, n % 3)}" for n in range(24)]
-    labeller = fit_line_labeller(weakly_labelled(documents(spark, enumerate(corpus))))
+    known = documents(spark, enumerate(corpus))
+    recurring = recurring_lines(known)
+    labeller = fit_line_labeller(weakly_labelled(known, recurring))
     good, menus = article(200), "\n".join(junk(202 + 4 * n) for n in range(3))
     texts = [good, f"{junk(302)}\n{good}\n{FOOTER}", f"{prose(7)}\n{menus}", prose(8, 19)]
-    found = apply_quality_rules(documents(spark, enumerate(texts)), labeller)
+    found = apply_quality_rules(documents(spark, enumerate(texts)), labeller, recurring)
     assert sorted(rows_of(found.select("doc_id", "base_failed", "kept", "content"))) == [
         (0, False, True, good),
         (1, False, True, good),
@@ -93,6 +125,25 @@ def test_the_share_of_content_decides_on_unseen_texts(spark):
     ]
 
 
+def test_recurring_prose_is_marked_in_unseen_texts_but_a_copied_article_stays_once(spark):
+    def corpus(first):
+        for n in range(first, first + 60):
+            lines = article(n, 6).split("\n")
+            lines.insert(n % 7, prose(first + n % 10, 40))
+            yield "\n".join(lines)
+
+    labeller = fit_line_labeller(weakly_labelled(documents(spark, enumerate(corpus(1)))))
+    copies = [f"{article(500)}\n{prose(600 + n, 40)}" for n in range(6)]
+    rows = list(enumerate([*corpus(100), *copies]))
+    found = apply_quality_rules(documents(spark, rows), labeller)
+    marks = dict(rows_of(found.select("doc_id", "boilerplate")))
+    for n in range(60):
+        assert marks[n] == [n >= 10 and place == (100 + n) % 7 for place in range(7)]
+    expected = list(plain_verdicts(rows, labeller))
+    assert [kept for _, kept, _ in expected] == [True] * 61 + [False] * 5
+    assert_rows(found.select("doc_id", "kept", "content_share"), expected)
+
+
 def test_odd_rows_and_the_edges_of_the_base_rules(spark):
     phrase = prose(1, 9)
     texts = [prose(2, 20), f"{phrase} {prose(3, 42)} {phrase}", f"{phrase} {prose(3, 41)} {phrase}"]
