@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, StringType, StructType
+
+from gleanery.operators.columns import let, running
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -12,6 +14,12 @@ _STRICT = {
     "columnNameOfCorruptRecord": "broken",
 }
 
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_WHITE_SPACE = " \t\r\n"
+
+# A stretch of JSON up to the next bracket or comma outside its strings.
+_STRETCH = rf'(?:{_STRING}|[^"{{}}\[\],]++)*+[{{}}\[\],]'
+
 
 def parse_json(text: Column, schema: DataType) -> Column:
     """Parse text that is exactly one JSON value of the given type. Anything else gives null.
@@ -44,3 +52,61 @@ def member_values(text: Column, member: str) -> Column:
     )
     objects = F.coalesce(parse_json(text, ArrayType(schema)), one_by_one)
     return F.when(text.contains("{"), F.array_compact(objects[member]))
+
+
+def members_as_written(text: Column) -> Column:
+    """Map each key of a JSON object to its value's own text. Anything but an object gives null.
+
+    Spark's parser prints values anew, so that ``1.50`` becomes ``1.5`` and ``0.0001`` ``1.0E-4``.
+    Here numbers, truth values, lists and objects keep every character of their source. A string
+    gives its content, and ``null`` gives null. Of a repeated key, the first value counts.
+    """
+
+    def as_map(members: Column) -> Column:
+        def first_of_each(keys: Column) -> Column:
+            firsts = F.filter(members, lambda own, at: F.array_position(keys, own.key) == at + 1)
+            return F.when(F.size(F.array_distinct(keys)) == F.size(keys), members).otherwise(firsts)
+
+        return F.map_from_entries(let(members["key"], first_of_each))
+
+    stretches = F.regexp_extract_all(F.btrim(text, F.lit(_WHITE_SPACE)), F.lit(_STRETCH), 0)
+    members = F.transform(let(stretches, _member_sources), _member)
+    is_object = parse_json(text, MapType(StringType(), StringType())).isNotNull()
+    return F.when(is_object, let(members, as_map))
+
+
+def _member_sources(stretches: Column) -> Column:
+    """Join a sound object's stretches, and cut them at the commas of its own level."""
+
+    def deeper(depth: Column, stretch: Column) -> Column:
+        opens = stretch.endswith("{") | stretch.endswith("[")
+        return depth + F.when(opens, 1).when(stretch.endswith(","), 0).otherwise(-1)
+
+    def cut(depths: Column) -> Column:
+        def marked(stretch: Column, place: Column) -> Column:
+            # No JSON text holds a NUL, so it can stand for the object's own brackets and commas.
+            ended = F.concat(F.left(stretch, F.length(stretch) - 1), F.lit("\0"))
+            return F.when(depths[place] + depths[place + 1] <= 2, ended).otherwise(stretch)
+
+        joined = F.array_join(F.transform(stretches, marked), "")
+        return F.regexp_extract_all(joined, F.lit(r'"[^\x00]*+'), 0)
+
+    return let(running(stretches, F.lit(0), deeper), cut)
+
+
+def _member(source: Column) -> Column:
+    def split(head: Column) -> Column:
+        value = F.btrim(F.substr(source, F.length(head) + 1), F.lit(_WHITE_SPACE))
+        key = F.rtrim(head, F.lit(f":{_WHITE_SPACE}"))
+        return F.struct(let(key, _content).alias("key"), let(value, _content).alias("value"))
+
+    return let(F.regexp_extract(source, rf"\A{_STRING}\s*+:", 0), split)
+
+
+def _content(source: Column) -> Column:
+    unescaped = F.from_json(F.concat(F.lit("["), source, F.lit("]")), "ARRAY<STRING>")[0]
+    return (
+        F.when(~source.startswith('"'), F.when(source != "null", source))
+        .when(source.contains("\\"), unescaped)
+        .otherwise(F.substr(source, F.lit(2), F.length(source) - 2))
+    )

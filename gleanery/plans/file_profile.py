@@ -4,52 +4,43 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType, StructField, StructType
 
-from gleanery.functions.json_text import parse_json
 from gleanery.functions.text import matches_whole
-from gleanery.operators.columns import let
 from gleanery.operators.joins import attach_totals
 from gleanery.parameters import ParameterError
+from gleanery.sources.csv_records import read_csv_with_headers
+from gleanery.sources.inference import read_json_as_written
 from gleanery.sources.sinks import write_outputs
 from gleanery.storage.scratch import materialize
 
 _CELLS = "array<struct<field:string,value:string>>"
-_UNREADABLE = "_unreadable line"
 
 # What all of a field's values must look like for it to have a type, from the narrowest type.
 _TYPES = {"integer": "-?[0-9]++", "decimal": r"-?[0-9]++(?:\.[0-9]++)?"}
 
 
 def csv_records(spark: SparkSession, path: str) -> DataFrame:
-    """Read ``cells`` named by the header, which all files must share. A ragged line has null."""
-    options = {"header": True, "escape": '"', "enforceSchema": False}
-    names = spark.read.csv(path, **options).columns
-    if not names:
-        return _records(spark.range(0), F.lit(None))
-    schema = StructType([StructField(name, StringType()) for name in (*names, _UNREADABLE)])
-    rows = spark.read.csv(path, schema, columnNameOfCorruptRecord=_UNREADABLE, **options)
-    *places, unreadable = (f"_{place}" for place in range(len(schema)))
-    cells = F.arrays_zip(F.lit(names), F.array(*places))
-    return _records(rows.toDF(*places, unreadable), F.when(F.isnull(unreadable), cells))
+    """Read ``cells`` named by each file's own header. A ragged record is not ``readable``.
+
+    A header is no record, and only declares its fields. A blank line is an empty record in a file
+    of one column, and is skipped in any other.
+    """
+    rows, size, width = read_csv_with_headers(spark.read, path), F.size("fields"), F.size("names")
+    readable = F.when(~F.col("is_header"), F.greatest(size, F.lit(1)) == width)
+    cells = F.arrays_zip("names", F.when(readable, F.col("fields")).otherwise(F.array()))
+    return _records(rows.where((size > 0) | (width == 1)), cells, readable)
 
 
 def tsv_records(spark: SparkSession, path: str) -> DataFrame:
     """Read the ``cells`` of unquoted tab-separated lines, named by their position from 0."""
     cells = F.transform(F.split("value", "\t"), lambda value, place: F.struct(place, value))
-    return _records(spark.read.text(path), cells)
+    return _records(spark.read.text(path), cells, F.lit(True))
 
 
 def json_records(spark: SparkSession, path: str) -> DataFrame:
-    """Read the ``cells`` of each non-blank line by key. A line that is no object has null."""
-
-    def entries(members: Column) -> Column:
-        keys = F.array_distinct(F.map_keys(members))
-        return F.transform(keys, lambda key: F.struct(key, members[key]))
-
-    lines = spark.read.text(path).where(F.col("value").rlike(r"\S"))
-    parsed = parse_json(F.col("value"), MapType(StringType(), StringType()))
-    return _records(lines, let(parsed, entries))
+    """Read the ``cells`` of each non-blank line by key. Only an object is ``readable``."""
+    lines = read_json_as_written(spark, path)
+    return _records(lines, F.map_entries("members"), F.isnotnull("members"))
 
 
 LOADERS = {"csv": csv_records, "tsv": tsv_records, "json": json_records}
@@ -62,7 +53,7 @@ def profile_records(records: DataFrame, infer_types: bool = True) -> DataFrame:
     """
     value, uses = F.col("value"), F.col("uses")
     # Each line is itself counted as a cell without a field, whose value tells if it was readable.
-    line = F.array(F.struct(F.lit(None), F.isnotnull("cells"))).cast(_CELLS)
+    line = F.array(F.struct(F.lit(None), "readable")).cast(_CELLS)
     cells = records.select(F.inline(F.concat(line, F.coalesce("cells", F.array()))))
     values = cells.groupBy("field", "value").agg(F.count("*").alias("uses"))
 
@@ -98,8 +89,8 @@ def run_file_profile(
     return profile
 
 
-def _records(rows: DataFrame, cells: Column) -> DataFrame:
-    return rows.select(cells.cast(_CELLS).alias("cells"))
+def _records(rows: DataFrame, cells: Column, readable: Column) -> DataFrame:
+    return rows.select(cells.cast(_CELLS).alias("cells"), readable.alias("readable"))
 
 
 def _sum_where(condition: Column, value: Column) -> Column:

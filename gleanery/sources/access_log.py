@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.functions.numbers import parse_int
 from gleanery.functions.times import parse_log_time
 from gleanery.operators.columns import compute_once
-from gleanery.operators.joins import attach_totals
+from gleanery.sources.lines import number_lines
 from gleanery.sources.text_files import Reader
-from gleanery.storage.scratch import save_table
 
 # addr logname user [time zone] "method uri proto" status bytes
 _REQUEST_LINE = r'\A\S+ \S+ \S+ \[(\S+ \S+)\] "\S+ \S+ \S+" \S+ \S+\z'
@@ -30,26 +29,8 @@ def list_log_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_numbered_log_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read log files as ``log_file``, ``line_no`` (from 1) and ``line``.
-
-    A big file is read in blocks by many tasks, and the sizes of its blocks let them number their
-    lines without bringing it together. The files are scanned once and saved, as Spark may cut other
-    blocks the next time, when executors have come or gone.
-    """
-    scanned = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("log_file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("serial"),
-        F.col("value").alias("line"),
-    )
-    lines = save_table(scanned, "log-lines")
-    blocks = lines.groupBy("log_file", "block").agg(
-        F.count("*").alias("size"), F.max("serial").alias("last_serial")
-    )
-    last_line_no = F.sum("size").over(Window.partitionBy("log_file").orderBy("block"))
-    shift = (last_line_no - F.col("last_serial")).alias("shift")
-    shifted = attach_totals(lines, blocks.select("log_file", "block", shift), ["log_file", "block"])
-    return shifted.select("log_file", (F.col("serial") + F.col("shift")).alias("line_no"), "line")
+    """Read log files as ``log_file``, ``line_no`` (from 1) and ``line``."""
+    return number_lines(spark.read.text(path)).withColumnRenamed("file", "log_file")
 
 
 def parse_access_log(lines: DataFrame, line: str = "line", add_offset: bool = False) -> DataFrame:

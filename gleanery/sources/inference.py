@@ -5,8 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
+from gleanery.functions.json_text import members_as_written
+from gleanery.operators.columns import compute_once
 from gleanery.sources.text_files import read_json
 
 # The JSON name of each type that Spark infers. Integers too big for 64 bits come as decimals.
@@ -41,6 +44,16 @@ def read_undeclared_json(spark: SparkSession, path: str) -> DataFrame:
     return read_json(exact.read, path)
 
 
+def read_json_as_written(spark: SparkSession, path: str) -> DataFrame:
+    """Read each non-blank ``line`` with its ``members``, a map that is null unless it is an object.
+
+    No schema is declared or inferred, and no value is printed anew: see ``members_as_written``.
+    """
+    lines = spark.read.text(path).select(F.col("value").alias("line"))
+    filled = lines.where(F.col("line").rlike(r"\S"))
+    return compute_once(filled, "members", members_as_written(F.col("line")))
+
+
 def infer_json_fields(spark: SparkSession, path: str) -> DataFrame:
     """List the ``path`` and ``json_type`` of every leaf field that any line has, however rare."""
     schema = read_undeclared_json(spark, path).schema

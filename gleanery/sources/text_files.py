@@ -21,6 +21,7 @@ from pyspark.sql.types import (
 
 from gleanery.functions.numbers import parse_whole_part
 from gleanery.operators.columns import compute_once
+from gleanery.sources.csv_records import read_csv_records, read_csv_with_headers
 
 Reader = DataFrameReader | DataStreamReader
 
@@ -54,11 +55,16 @@ def read_csv(
     """Read spreadsheet-style CSV by position: quoted text, with inner quotes doubled.
 
     With ``header`` the first line of every file is skipped. With ``multiline`` quoted text may
-    hold line breaks, at the price that a file can no longer be split between tasks.
+    hold line breaks, at the price of a shuffle or, in a stream, of one task per file.
     """
     fields = as_struct(schema).fields
     as_text = StructType([StructField(field.name, StringType()) for field in fields])
-    rows = reader.schema(as_text).csv(path, header=header, escape='"', multiLine=multiline)
+    if multiline and isinstance(reader, DataFrameReader):
+        records = (read_csv_with_headers if header else read_csv_records)(reader, path)
+        data = records.where("size(fields) > 0" + " AND NOT is_header" * header)
+        rows = data.select(*(F.get("fields", at).alias(own.name) for at, own in enumerate(fields)))
+    else:
+        rows = reader.schema(as_text).csv(path, header=header, escape='"', multiLine=multiline)
     return rows.select(
         *(
             _typed(F.nullif(rows[field.name], F.lit("")), field.dataType).alias(field.name)

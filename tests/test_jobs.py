@@ -221,6 +221,20 @@ def test_post_profile_equals_a_count_by_hand(spark, awkward_folder):
             '"n","a.b",none\n1," x,",\n-2.5," x,",""\n,,\nragged\n',
             ["a.b 2 1 1 string 1", "n 2 1 2 decimal 1", "none 0 3 0 empty 1"],
         ),
+        ("csv", ",a,b\n0,x,\n", ["0 1 0 1 integer 0", "a 1 0 1 string 0", "b 0 1 0 empty 0"]),
+        (
+            "csv",
+            "id,ID,id\n1,x,1.5\n\n",
+            ["ID 1 0 1 string 0", "id 1 0 1 integer 0", "id_2 1 0 1 decimal 0"],
+        ),
+        ("csv", "x\n1\n\n2\n", ["x 2 1 2 integer 0"]),
+        ("csv", '\r\nx\r\n"1\r\n\r\n2"\r\n', ["x 1 0 1 string 0"]),
+        ("csv", "only,header\n", ["header 0 0 0 empty 0", "only 0 0 0 empty 0"]),
+        (
+            "json",
+            '{"n": 12345678.5}\n{"n": 0.0001}\n{"n": 1.50}\n{"n": 1.5}\n{"n": null}\n',
+            ["n 4 1 4 decimal 0"],
+        ),
         ("tsv", '1\t"a\n\n01\t\t\n', ["0 2 1 2 integer 0", "1 1 2 1 string 0", "2 0 3 0 empty 0"]),
         (
             "json",
