@@ -1,127 +1,170 @@
-"""Web archives in the ARC format.
+"""Web archives in the ARC format, as a Spark data source.
 
-An archive is a run of records, usually gzipped. Each has the header line
-``url ip_address fetch_time content_type length`` and then ``length`` bytes of HTTP response.
-Records can only be found by walking from the start, so archives are read in parallel, one per
-task. Spark hands out only their names, and a task streams its archive, however large it is.
+Archives are usually gzipped record by record, and then a large one is shared among many tasks. Any
+other is streamed by one task, however large it is. Filters on the fields of a record's header are
+applied before its body is decoded.
 """
 
 from __future__ import annotations
 
-import gzip
-import io
-import re
+import json
+import math
+import operator
 import zlib
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
-from typing import BinaryIO
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, datasource
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from gleanery.shipping import ship_library
 from gleanery.sources import schemas
+from gleanery.sources.arc_records import HEADER_FIELDS, begins_with_record, read_pages
+from gleanery.sources.gzip_members import open_split
 from gleanery.sources.text_files import Reader, as_struct
 from gleanery.storage import byte_streams
 
+SPLIT_BYTES = 32 * 1024 * 1024
+
 _BATCH_BYTES = 16 * 1024 * 1024
-_READ_BYTES = 1024 * 1024
-_GZIP_MAGIC = b"\x1f\x8b"
-_STATUS_LINE = re.compile(rb"HTTP/\S+ +(-?\d{1,10})\b")
-_END_OF_HEADERS = re.compile(rb"\r?\n\r?\n")
-_CHARSET = re.compile(rb"(?im)^content-type:.*charset=\"?([\w-]+)")
 _FILES = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
-# No row could hold more, so a header that announces more is taken for damage.
-_MAX_RECORD_BYTES = 2**31
+_COMPARISONS = {
+    datasource.EqualTo: operator.eq,
+    datasource.GreaterThan: operator.gt,
+    datasource.GreaterThanOrEqual: operator.ge,
+    datasource.LessThan: operator.lt,
+    datasource.LessThanOrEqual: operator.le,
+    datasource.In: lambda value, choices: value in choices,
+    datasource.StringStartsWith: str.startswith,
+    datasource.StringEndsWith: str.endswith,
+    datasource.StringContains: operator.contains,
+}
 
 
-def read_arc(reader: Reader, path: str) -> DataFrame:
-    """Read plain or gzipped ARC archives as one row per page.
+def read_arc(
+    reader: Reader, path: str, where: Column | str = "true", split_bytes: int = SPLIT_BYTES
+) -> DataFrame:
+    """Read plain or gzipped ARC archives as one row per page, keeping those ``where`` it says.
 
     ``html`` is the response's body, decoded by its declared character set or as UTF-8, and
-    ``content_length`` is its size in bytes. A damaged archive fails the read and is named.
+    ``content_length`` is its size in bytes. Spark pushes the plain comparisons in ``where`` down
+    to the source, for which this switches pushdown on in the session. A damaged archive fails the
+    read and is named.
     """
-    return _scan(reader, path, schemas.CRAWL)
+    return _sealed(_scan(reader, path, schemas.CRAWL, split_bytes).where(where))
 
 
-def salvage_arc(reader: Reader, path: str) -> DataFrame:
-    """Read archives as :func:`read_arc` does, but a damaged one only as far as it is sound.
+def salvage_arc(reader: Reader, path: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """Read archives as :func:`read_arc` does, but a damaged split only as far as it is sound.
 
     It then gives one more row, in which only ``damaged_archive`` and its ``problem`` are filled.
     """
-    return _scan(reader, path, f"{schemas.CRAWL}, damaged_archive STRING, problem STRING")
+    schema = f"{schemas.CRAWL}, damaged_archive STRING, problem STRING"
+    return _sealed(_scan(reader, path, schema, split_bytes))
+
+
+@dataclass
+class _Split(datasource.InputPartition):
+    path: str
+    number: int
+    size: int
+
+
+class _ArcSource(datasource.DataSource):
+    @classmethod
+    def name(cls) -> str:
+        return "arc"
+
+    def reader(self, schema: StructType) -> _ArcReader:
+        sizes = json.loads(self.options["archives"])
+        return _ArcReader(schema, sizes, int(self.options["split_bytes"]))
+
+
+class _ArcReader(datasource.DataSourceReader):
+    def __init__(self, schema: StructType, sizes: dict[str, int], split_bytes: int) -> None:
+        self._schema, self._sizes, self._split_bytes = to_arrow_schema(schema), sizes, split_bytes
+        self._filters: list[datasource.Filter] = []
+
+    def pushFilters(self, filters: list[datasource.Filter]) -> list[datasource.Filter]:
+        """Take the filters on header fields. Spark applies all again, as a damage row has none."""
+        self._filters = list(filter(_is_on_header, filters))
+        return filters
+
+    def partitions(self) -> list[_Split]:
+        splits = []
+        for path, size in self._sizes.items():
+            count = 1 if path.endswith(".arc") else math.ceil(size / self._split_bytes)
+            splits += [_Split(path, number, size // count + 1) for number in range(count)]
+        return splits
+
+    def read(self, split: _Split | None) -> Iterator[pa.RecordBatch]:
+        return _read_split(split, self._schema, self._filters) if split else iter(())
+
+
+def _scan(reader: Reader, path: str, schema: str, split_bytes: int) -> DataFrame:
+    listing = reader.format("binaryFile").schema(_FILES).load(path).select("path", "length")
+    spark = listing.sparkSession
+    ship_library(spark)
+    if listing.isStreaming:
+        whole = partial(_read_arriving, schema=to_arrow_schema(as_struct(schema)))
+        return listing.mapInArrow(whole, schema)
+    spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
+    spark.dataSource.register(_ArcSource)
+    options = {"archives": json.dumps(dict(listing.collect())), "split_bytes": split_bytes}
+    return spark.read.format(_ArcSource.name()).schema(schema).options(**options).load()
+
+
+def _sealed(pages: DataFrame) -> DataFrame:
+    """Keep later filters from the source, by a generator that gives each row back.
+
+    Spark 4.1 remembers the filters last pushed to a Python source for all uses of its DataFrame, so
+    one query's filter would take rows from the next query.
+    """
+    return pages.select(F.inline(F.array(F.struct(*pages.columns))))
+
 
+def _read_arriving(listed: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    for file in (file for batch in listed for file in batch.to_pylist()):
+        yield from _read_split(_Split(file["path"], 0, file["length"] + 1), schema, [])
 
-def _scan(reader: Reader, path: str, schema: str) -> DataFrame:
-    names = reader.format("binaryFile").schema(_FILES).load(path).select("path")
-    ship_library(names.sparkSession)
-    walk = partial(_page_batches, schema=to_arrow_schema(as_struct(schema)))
-    return names.mapInArrow(walk, schema)
 
+def _read_split(
+    split: _Split, schema: pa.Schema, filters: list[datasource.Filter]
+) -> Iterator[pa.RecordBatch]:
+    def is_wanted(header: dict[str, str]) -> bool:
+        return all(_passes(condition, header) for condition in filters)
 
-def _page_batches(names: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
-    for path in (path for batch in names for path in batch["path"].to_pylist()):
-        with byte_streams.open_input(path) as file:
-            # Other errors, such as a lost connection, fail the task so that Spark retries it.
-            try:
-                for header, response in _records(_unpacked(file)):
-                    rows.append(_page(header, response))
-                    size += len(response) + sum(map(len, header))
-                    if size >= _BATCH_BYTES:
-                        yield pa.RecordBatch.from_pylist(rows, schema)
-                        rows, size = [], 0
-            except (EOFError, ValueError, gzip.BadGzipFile, zlib.error) as error:
-                if "damaged_archive" not in schema.names:
-                    raise ValueError(f"damaged archive {path}: {error}") from error
-                rows.append({"damaged_archive": path, "problem": str(error)})
+    with byte_streams.open_input(split.path) as file:
+        # Other errors, such as a lost connection, fail the task so that Spark retries it.
+        try:
+            archive = open_split(file, split.number, split.size, begins_with_record)
+            for page in read_pages(archive, is_wanted):
+                rows.append(page)
+                size += page["content_length"] + sum(len(page[name]) for name in HEADER_FIELDS)
+                if size >= _BATCH_BYTES:
+                    yield pa.RecordBatch.from_pylist(rows, schema)
+                    rows, size = [], 0
+        except (EOFError, ValueError, zlib.error) as error:
+            if "damaged_archive" not in schema.names:
+                raise ValueError(f"damaged archive {split.path}: {error}") from error
+            rows.append({"damaged_archive": split.path, "problem": str(error)})
     if rows:
         yield pa.RecordBatch.from_pylist(rows, schema)
 
 
-def _unpacked(file: pa.NativeFile) -> BinaryIO:
-    stream = io.BufferedReader(file, _READ_BYTES)
-    return gzip.GzipFile(fileobj=stream) if stream.peek(2).startswith(_GZIP_MAGIC) else stream
-
-
-def _records(archive: BinaryIO) -> Iterator[tuple[list[str], bytes]]:
-    """Yield the header fields and the response of each record but the file descriptions."""
-    while line := archive.readline(_READ_BYTES):
-        if not line.strip():
-            continue
-        *header, length = line.decode("utf-8", "replace").rstrip("\r\n").rsplit(" ", 4)
-        if len(header) < 4 or not length.isdigit() or int(length) >= _MAX_RECORD_BYTES:
-            raise ValueError(f"no record header in {line[:200]!r}")
-        response = archive.read(int(length))
-        if len(response) < int(length):
-            raise EOFError(f"the record of {header[0]} is cut off")
-        if _STATUS_LINE.match(response) or not header[0].startswith("filedesc:"):
-            yield header, response
-
-
-def _page(header: list[str], response: bytes) -> dict[str, object]:
-    url, ip_address, fetch_time, content_type = header
-    status = _STATUS_LINE.match(response)
-    head, body = b"", response
-    if status:
-        head, *rest = _END_OF_HEADERS.split(response, maxsplit=1)
-        body = b"".join(rest)
-    return {
-        "fetch_time": fetch_time,
-        "content_length": len(body),
-        "content_type": content_type,
-        "status_code": int(status[1]) if status and -(2**31) <= int(status[1]) < 2**31 else None,
-        "ip_address": ip_address,
-        "url": url,
-        "html": _decoded(head, body),
-    }
-
-
-def _decoded(head: bytes, body: bytes) -> str:
-    declared = _CHARSET.search(head)
-    try:
-        return body.decode(declared[1].decode() if declared else "utf-8", "replace")
-    except (LookupError, UnicodeError):
-        return body.decode("utf-8", "replace")
+def _is_on_header(condition: datasource.Filter) -> bool:
+    if isinstance(condition, datasource.Not):
+        return _is_on_header(condition.child)
+    return type(condition) in _COMPARISONS and condition.attribute[0] in HEADER_FIELDS
+
+
+def _passes(condition: datasource.Filter, header: dict[str, str]) -> bool:
+    if isinstance(condition, datasource.Not):
+        return not _passes(condition.child, header)
+    return _COMPARISONS[type(condition)](header[condition.attribute[0]], condition.value)
