@@ -4,14 +4,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass, fields
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gleanery.functions.text import is_among, is_among_sql
+from gleanery.functions.text import is_among_sql
 
-MAX_LEXICON_TERMS = 100_000
-
-_MARKS = {"positive": "+", "negative": "-", "intensifier": "i", "negation": "n"}
+MARKS = {"positive": "+", "negative": "-", "intensifier": "i", "negation": "n"}
 
 
 @dataclass(frozen=True)
@@ -33,16 +31,6 @@ class Lexicon:
         """Return the names of the lists."""
         return [field.name for field in fields(cls)]
 
-    @classmethod
-    def from_table(cls, terms: DataFrame, max_terms: int = MAX_LEXICON_TERMS) -> Lexicon:
-        """Build the lists from ``(term, kind)`` rows, refusing a table too big to be a lexicon."""
-        rows = terms.select("term", "kind").dropna().limit(max_terms + 1).collect()
-        if len(rows) > max_terms:
-            raise ValueError(f"a lexicon may hold at most {max_terms} terms")
-        return cls(
-            **{name: frozenset(term for term, kind in rows if kind == name) for name in cls.kinds()}
-        )
-
     def terms(self, *kinds: str) -> frozenset[str]:
         """Return the terms of the given kinds."""
         unknown = sorted(set(kinds) - set(self.kinds()))
@@ -50,15 +38,6 @@ class Lexicon:
             raise ValueError(f"unknown kinds of term {unknown}; choose from {self.kinds()}")
         return frozenset().union(*(getattr(self, kind) for kind in kinds))
 
-    def has(self, column: str, *kinds: str) -> Column:
-        """Tell whether the word in a column is a term of one of the given kinds."""
-        return is_among(column, self.terms(*kinds))
-
-    def other_words(self, words: str) -> Column:
-        """Return the words of a list column that are not terms of any kind."""
-        known = is_among_sql("word", self.terms(*self.kinds()))
-        return F.expr(f"filter(`{words}`, word -> NOT {known})")
-
 
 def sentiment_phrases(words: str, lexicon: Lexicon) -> Column:
     """List each positive or negative word with the unbroken run of modifiers before it.
@@ -67,10 +46,14 @@ def sentiment_phrases(words: str, lexicon: Lexicon) -> Column:
     is ``ni+``, and ``bad`` is ``-``.
     """
     # Most words are no term at all, which the first case settles with a single lookup.
-    cases = f"WHEN NOT {is_among_sql('word', lexicon.terms(*_MARKS))} THEN '.'"
-    for kind, mark in _MARKS.items():
+    cases = f"WHEN NOT {is_among_sql('word', lexicon.terms(*MARKS))} THEN '.'"
+    for kind, mark in MARKS.items():
         cases += f" WHEN {is_among_sql('word', lexicon.terms(kind))} THEN '{mark}'"
-    marks = F.expr(f"array_join(transform(`{words}`, word -> CASE {cases} END), '')")
+    return find_phrases(F.expr(f"array_join(transform(`{words}`, word -> CASE {cases} END), '')"))
+
+
+def find_phrases(marks: Column) -> Column:
+    """List the phrases in a text that has one of the ``MARKS``, or a dot, for each word."""
     return F.regexp_extract_all(marks, F.lit("(?<![in])[in]*[+-]"), 0)
 
 

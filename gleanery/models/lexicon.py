@@ -6,12 +6,12 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleanery.functions.sentiment import Lexicon
-from gleanery.functions.text import is_among, is_among_sql, words
+from gleanery.functions.text import words
 from gleanery.models.classifiers import fit_logistic
 from gleanery.operators.frequencies import word_totals
 from gleanery.operators.joins import attach_totals, broadcast_if_small, join_on_keys
 from gleanery.operators.ranking import top_k
+from gleanery.operators.terms import AnyLexicon, classify_words, flag_terms, words_of
 from gleanery.sources.datasets import lexicon_table, table
 from gleanery.storage.scratch import materialize
 
@@ -33,7 +33,7 @@ _WORD_PRIOR = 5.0
 
 def propose_terms(
     posts: DataFrame,
-    lexicon: Lexicon,
+    lexicon: AnyLexicon,
     list_size: int = 25,
     reach: int = 30,
     min_occurrences: int = 3,
@@ -48,12 +48,10 @@ def propose_terms(
     """
     texts = materialize(posts.select("text").distinct().select(words(F.col("text")).alias("words")))
     uses = _uses(texts, _phrases(texts, lexicon, min_occurrences), lexicon, reach)
-    pairs = _context_counts(uses).withColumn("label", _label(lexicon))
-    described = materialize(
-        _describe_words(materialize(pairs))
-        .where(F.col("occurrences") >= min_occurrences)
-        .where(~lexicon.has("word", *_MODIFIERS))
-    )
+    pairs = _labelled(_context_counts(uses), lexicon)
+    frequent = _describe_words(materialize(pairs)).where(F.col("occurrences") >= min_occurrences)
+    flagged = flag_terms(frequent, "word", lexicon.terms(*_MODIFIERS), "is_modifier")
+    described = materialize(flagged.where("NOT is_modifier"))
     if described.select("label").distinct().count() < 2:
         return posts.sparkSession.createDataFrame([], _RESULT)
 
@@ -67,21 +65,23 @@ def propose_terms(
     return ranked.select("kind", "rank", "word", "occurrences", "score")
 
 
-def _label(lexicon: Lexicon) -> Column:
-    """Number a known word's kind from 1, and give other words 0."""
-    labels = (F.when(lexicon.has("word", kind), n) for n, kind in enumerate(KINDS, 1))
-    return F.coalesce(*labels, F.lit(0))
+def _labelled(rows: DataFrame, lexicon: AnyLexicon) -> DataFrame:
+    """Number a known word's kind from 1 as its ``label``, and give other words 0."""
+    for kind in KINDS:
+        rows = flag_terms(rows, "word", lexicon.terms(kind), kind)
+    labels = (F.when(F.col(kind), number) for number, kind in enumerate(KINDS, 1))
+    return rows.withColumn("label", F.coalesce(*labels, F.lit(0))).drop(*KINDS)
 
 
 def _pair_at(place: Column) -> Column:
     return F.concat(F.get("words", place), F.lit(" "), F.get("words", place + 1))
 
 
-def _phrases(texts: DataFrame, lexicon: Lexicon, min_occurrences: int) -> DataFrame:
+def _phrases(texts: DataFrame, lexicon: AnyLexicon, min_occurrences: int) -> DataFrame:
     """List the pairs of words that count as one."""
     singles = word_totals(texts, F.col("words"))
     pairs = word_totals(texts, F.transform("words", lambda _, place: _pair_at(place)))
-    known = is_among("word", lexicon.terms(*KINDS))
+    pairs, known = flag_terms(pairs, "word", lexicon.terms(*KINDS), "known"), F.col("known")
     pairs = pairs.where(known | (F.col("occurrences") >= min_occurrences))
     for side, count in (("first", 1), ("second", -1)):
         halves = pairs.withColumn(side, F.substring_index("word", " ", count))
@@ -90,20 +90,20 @@ def _phrases(texts: DataFrame, lexicon: Lexicon, min_occurrences: int) -> DataFr
     return pairs.where(known | (cohesion >= _MIN_COHESION)).select("word")
 
 
-def _uses(texts: DataFrame, phrases: DataFrame, lexicon: Lexicon, reach: int) -> DataFrame:
+def _uses(texts: DataFrame, phrases: DataFrame, lexicon: AnyLexicon, reach: int) -> DataFrame:
     """Give each use of a ``word`` the contexts ``before`` it, nearest first, and ``after`` it.
 
     All modifiers are one context, and so are the words of each kind's terms. That tells a term from
     the words that merely accompany terms. Contexts are only ever compared, so hashes will do.
     """
-    groups = [lexicon.terms(*_MODIFIERS), *(" ".join(lexicon.terms(k)).split() for k in KINDS)]
-    cases = " ".join(f"WHEN {is_among_sql('word', own)} THEN {n}" for n, own in enumerate(groups))
-    contexts = F.expr(f"transform(words, word -> CASE {cases} ELSE xxhash64(word) END)")
+    groups = [lexicon.terms(*_MODIFIERS), *(words_of(lexicon.terms(kind)) for kind in KINDS)]
+    contexts = F.zip_with("groups", "words", lambda own, word: F.coalesce(own, F.xxhash64(word)))
     place = F.col("place")
     each_word = F.posexplode_outer("words").alias("place", "word")
     first = F.greatest(place - reach, F.lit(0))
     uses = (
-        texts.withColumn("contexts", contexts)
+        classify_words(texts, "words", groups, "groups")
+        .withColumn("contexts", contexts)
         .select("words", "contexts", each_word)
         .select(
             "word",

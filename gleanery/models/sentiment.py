@@ -7,23 +7,26 @@ from pyspark.sql import functions as F
 
 from gleanery.functions.sentiment import Lexicon
 from gleanery.models.classifiers import class_chances
+from gleanery.operators.terms import AnyLexicon, classify_words
 from gleanery.plans.sentiment import scored_posts
 from gleanery.sources.datasets import lexicon_table, table
 from gleanery.storage.scratch import materialize
 
 
-def sentiment_from_context(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
+def sentiment_from_context(posts: DataFrame, lexicon: AnyLexicon) -> DataFrame:
     """Give each distinct text ``p_positive``, judged only by its words outside the lexicon.
 
     The lexicon score supplies the ``label`` to learn from: 1, 0, or null for neutral texts. A
     fifth of the texts, chosen by length, are ``held_out`` so that the model can be checked.
     """
     texts = posts.select("text").where(F.col("text").isNotNull()).distinct()
-    examples = scored_posts(texts, lexicon).select(
+    all_terms = lexicon.terms(*Lexicon.kinds())
+    unlisted = F.zip_with("words", "groups", lambda word, group: F.when(group.isNull(), word))
+    examples = classify_words(scored_posts(texts, lexicon), "words", [all_terms], "groups").select(
         "text",
         (F.col("side") == "positive").cast("int").alias("label"),
         (F.length("text") % 5 == 0).alias("held_out"),
-        lexicon.other_words("words").alias("context"),
+        F.array_compact(unlisted).alias("context"),
     )
     known = materialize(examples).withColumn("known", F.when(~F.col("held_out"), F.col("label")))
     predicted = class_chances(known, "context", "known", num_classes=2, smoothing=2.5)

@@ -131,7 +131,8 @@ def _join_linked(
     """
 
     def follow(source: DataFrame, key: str, chosen: DataFrame, target: DataFrame) -> DataFrame:
-        copied = join_on_keys(source, chosen.select(left_key, right_key), [key])
+        # A plain join, as that can use the buckets of a stored lookup.
+        copied = source.join(chosen.select(left_key, right_key), key)
         return join_on_keys(copied, target, [right_key if key == left_key else left_key, "_slice"])
 
     def wide(key: str, name: str) -> DataFrame:

@@ -5,17 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleanery.functions.sentiment import (
-    Lexicon,
-    score_phrases,
-    sentiment_phrases,
-    sentiment_score,
-    sentiment_side,
-)
+from gleanery.functions.sentiment import score_phrases, sentiment_side
 from gleanery.functions.text import words
 from gleanery.operators.columns import compute_once
 from gleanery.operators.frequencies import strongest_association_first, word_associations
 from gleanery.operators.ranking import top_k
+from gleanery.operators.terms import (
+    AnyLexicon,
+    TermTable,
+    flag_phrases,
+    flag_terms,
+    with_sentiment_phrases,
+)
 from gleanery.plans.posts import city_posts
 from gleanery.plans.vocabulary import MIN_FREQUENCY, MIN_WORD_LENGTH
 from gleanery.sources.datasets import lexicon_table, load, load_lexicon, locate, table
@@ -25,29 +26,28 @@ from gleanery.storage.scratch import fresh_folder, materialize
 SIDES = ("positive", "negative")
 
 
-def scored_posts(posts: DataFrame, lexicon: Lexicon, compat: bool = False) -> DataFrame:
+def _phrased(posts: DataFrame, lexicon: AnyLexicon) -> DataFrame:
+    return with_sentiment_phrases(posts.withColumn("words", words(F.col("text"))), "words", lexicon)
+
+
+def scored_posts(posts: DataFrame, lexicon: AnyLexicon, compat: bool = False) -> DataFrame:
     """Add each post's ``words``, its sentiment ``score`` and the ``side`` that puts it on."""
-    tokenized = posts.withColumn("words", words(F.col("text")))
-    scored = compute_once(tokenized, "score", sentiment_score("words", lexicon, compat))
+    score = score_phrases(F.col("phrases"), compat)
+    scored = compute_once(_phrased(posts, lexicon), "score", score).drop("phrases")
     return scored.withColumn("side", sentiment_side(F.col("score")))
 
 
-def compare_scorings(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
+def compare_scorings(posts: DataFrame, lexicon: AnyLexicon) -> DataFrame:
     """Score each post both ways, to show where earlier reports judged it differently."""
-    phrased = posts.withColumn("words", words(F.col("text"))).select(
+    return _phrased(posts.select("id_str", "text"), lexicon).select(
         "id_str",
         F.array_size("words").alias("num_words"),
-        sentiment_phrases("words", lexicon).alias("phrases"),
-    )
-    return phrased.select(
-        "id_str",
-        "num_words",
         score_phrases(F.col("phrases")).alias("score"),
         score_phrases(F.col("phrases"), compat=True).alias("score_compat"),
     )
 
 
-def mood(posts: DataFrame, lexicon: Lexicon, group: Column | str) -> DataFrame:
+def mood(posts: DataFrame, lexicon: AnyLexicon, group: Column | str) -> DataFrame:
     """Count each group's posts with text, in all and on each side, and average their scores."""
     return (
         scored_posts(posts.where(F.col("text").isNotNull()), lexicon)
@@ -62,7 +62,7 @@ def mood(posts: DataFrame, lexicon: Lexicon, group: Column | str) -> DataFrame:
 
 def sentiment_words(
     posts: DataFrame,
-    lexicon: Lexicon,
+    lexicon: AnyLexicon,
     min_length: int = MIN_WORD_LENGTH,
     min_frequency: float = MIN_FREQUENCY,
     list_size: int = 100,
@@ -73,10 +73,12 @@ def sentiment_words(
     A side's own lexicon words are left out, as they are what put posts there: the lists show what
     people feel good or bad about. Short words count towards the scores, but are not listed.
     """
-    scored = scored_posts(posts, lexicon, compat)
+    scored = scored_posts(posts.select("text"), lexicon, compat)
     compared = word_associations(scored, F.col("words"), "side", min_frequency, min_length)
-    positive, negative = ((F.col("side") == side) & ~lexicon.has("word", side) for side in SIDES)
-    candidates = compared.where(positive | negative)
+    candidates = compared.where(F.col("side").isNotNull())
+    for side in SIDES:
+        flagged = flag_terms(candidates, "word", lexicon.terms(side), "is_term")
+        candidates = flagged.where(~F.col("is_term") | (F.col("side") != side))
     ranked = top_k(candidates, [strongest_association_first(), "word"], list_size, by=["side"])
     return ranked.select("side", "rank", *compared.drop("side").columns)
 
@@ -142,3 +144,11 @@ def post_sentiment_scores(spark: SparkSession, folder: str) -> DataFrame:
 def sentiment_by_state(spark: SparkSession, folder: str) -> DataFrame:
     """Measure how positive each state's city posts are."""
     return mood(city_posts(table(spark, folder, "posts")), lexicon_table(spark, folder), "state")
+
+
+def post_labels_by_term_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Give every post its score and topic flag by joins, as suits a lexicon of any size."""
+    lexicon = TermTable(table(spark, folder, "lexicon"))
+    scored = scored_posts(table(spark, folder, "posts").select("id_str", "text"), lexicon)
+    flagged = flag_phrases(scored.drop("words", "side"), "text", lexicon.topic, "on_topic")
+    return flagged.drop("text")

@@ -42,3 +42,5 @@ SENTIMENT_BY_STATE = f"""
 WITH {SCORED_POSTS}
 SELECT state, {MOOD} FROM scored WHERE state IS NOT NULL AND text IS NOT NULL GROUP BY state
 """
+
+POST_LABELS_BY_TERM_JOIN = f"WITH {SCORED_POSTS} SELECT id_str, score, on_topic FROM scored"

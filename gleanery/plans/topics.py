@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleanery.functions.text import contains_phrase, contains_piece, is_among, words
-from gleanery.operators.columns import compute_once
+from gleanery.functions.text import words
 from gleanery.operators.frequencies import strongest_association_first, word_associations
 from gleanery.operators.ranking import match_rate, top_k
+from gleanery.operators.terms import Terms, flag_phrases, flag_terms, words_of
 from gleanery.plans.posts import city_posts
 from gleanery.plans.vocabulary import MIN_FREQUENCY_FOR_SMALL_SUBSETS, MIN_WORD_LENGTH
 from gleanery.sources.datasets import lexicon_table, load, load_lexicon, locate, table
@@ -18,33 +16,30 @@ from gleanery.sources.sinks import write_outputs
 from gleanery.storage.scratch import fresh_folder, materialize
 
 
-def topic_share(
-    posts: DataFrame, group: str, phrases: Collection[str], compat: bool = False
-) -> DataFrame:
+def topic_share(posts: DataFrame, group: str, phrases: Terms, compat: bool = False) -> DataFrame:
     """Give each group its number of ``posts`` with text, and how many of them use a phrase.
 
     With ``compat``, as in earlier reports, a phrase must equal a whole piece of the text, so one
     of several words, or one with punctuation attached, is not found.
     """
-    text = F.col("text")
-    on_topic = contains_piece(text, phrases) if compat else contains_phrase(text, phrases)
-    flagged = posts.select(group, F.when(text.isNotNull(), on_topic).alias("on_topic"))
-    return match_rate(flagged, [group], "on_topic", total="posts")
+    flagged = flag_phrases(posts.select(group, "text"), "text", phrases, "on_topic", compat)
+    counted = flagged.withColumn("on_topic", F.when(F.isnotnull("text"), F.col("on_topic")))
+    return match_rate(counted, [group], "on_topic", total="posts")
 
 
 def topic_words(
     posts: DataFrame,
-    phrases: Collection[str],
+    phrases: Terms,
     min_length: int = MIN_WORD_LENGTH,
     min_frequency: float = MIN_FREQUENCY_FOR_SMALL_SUBSETS,
     list_size: int = 100,
 ) -> DataFrame:
     """Rank the words most over-represented in posts on the topic, other than its own phrases."""
     text = F.col("text")
-    flagged = compute_once(posts, "on_topic", contains_phrase(text, phrases))
+    flagged = flag_phrases(posts.select("text"), "text", phrases, "on_topic")
     compared = word_associations(flagged, words(text, min_length), "on_topic", min_frequency)
-    known = {part for phrase in phrases for part in phrase.split(" ")}
-    candidates = compared.where(F.col("on_topic") & ~is_among("word", known))
+    marked = flag_terms(compared, "word", words_of(phrases), "is_known")
+    candidates = marked.where("on_topic AND NOT is_known")
     order = [strongest_association_first(), F.desc("subset_occurrences"), "word"]
     return top_k(candidates, order, list_size).select(
         "rank", "word", "subset_occurrences", "corpus_occurrences", "rel_frequency"

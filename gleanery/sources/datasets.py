@@ -10,13 +10,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleanery.functions.sentiment import Lexicon
+from gleanery.operators.terms import AnyLexicon, as_lexicon
 from gleanery.sources import schemas
 from gleanery.sources.access_log import read_log_lines
 from gleanery.sources.app_log import read_app_log
 from gleanery.sources.arc import read_arc
 from gleanery.sources.text_files import Reader, read_csv, read_json, read_tsv
 from gleanery.storage import files
+from gleanery.storage.lookups import is_lookup, read_lookup
 
 # Below this size on disk, one task parses an input sooner than a shuffle could share it out.
 _WORTH_SPREADING_BYTES = 512 * 1024
@@ -67,10 +68,15 @@ DATASETS = {
     "user_events": _json(schemas.USER_EVENTS),
 }
 
+# The datasets that jobs look rows up in, and the column by which they do.
+LOOKUP_KEYS = {"id_map": "id", "search_users": "user_id"}
+
 
 def load(spark: SparkSession, name: str, location: str) -> DataFrame:
     """Read a dataset from a file, folder or glob pattern, telling its format by the file names."""
     dataset = DATASETS[name]
+    if name in LOOKUP_KEYS and is_lookup(spark, location):
+        return read_lookup(spark, location)
     if is_parquet(spark, location):
         rows = spark.read.parquet(location)
     else:
@@ -107,9 +113,9 @@ def load_stream(
     return dataset.read_raw(reader, location)
 
 
-def load_lexicon(spark: SparkSession, location: str) -> Lexicon:
+def load_lexicon(spark: SparkSession, location: str) -> AnyLexicon:
     """Read the word lists from ``term`` and ``kind`` rows."""
-    return Lexicon.from_table(load(spark, "lexicon", location))
+    return as_lexicon(load(spark, "lexicon", location))
 
 
 def locate(spark: SparkSession, folder: str, name: str) -> str:
@@ -123,7 +129,7 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return load(spark, name, locate(spark, folder, name))
 
 
-def lexicon_table(spark: SparkSession, folder: str) -> Lexicon:
+def lexicon_table(spark: SparkSession, folder: str) -> AnyLexicon:
     """Read the word lists from a folder of datasets."""
     return load_lexicon(spark, locate(spark, folder, "lexicon"))
 

@@ -2,21 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.functions.numbers import percent
 from gleanery.functions.sentiment import Lexicon
-from gleanery.functions.text import contains_phrase
 from gleanery.functions.times import parse_post_time
 from gleanery.operators.columns import compute_once
+from gleanery.operators.terms import AnyLexicon, Terms, repeat_if_phrase
 from gleanery.plans.posts import city_posts
 from gleanery.plans.sentiment import mood
 from gleanery.sources.datasets import load_lexicon, load_stream
-from gleanery.storage.store import Table, latest_by
-from gleanery.streaming.runner import STATE_BY_PERIOD, keep_current
+from gleanery.storage.store import Table, TableStore, latest_by
+from gleanery.streaming.runner import STATE_BY_PERIOD, keep_current, stream_into
 
 TOPIC_SHARE = Table(
     "topic_share", "state STRING, hits BIGINT, posts BIGINT, pct DOUBLE", resolve=latest_by("state")
@@ -29,22 +27,20 @@ MOOD_WINDOWS = Table(
 )
 
 
-def distinct_topic_share(posts: DataFrame, phrases: Collection[str]) -> DataFrame:
+def distinct_topic_share(posts: DataFrame, phrases: Terms) -> DataFrame:
     """Count each state's distinct city posts and those on the topic, from a stream or a table.
 
     A post is on the topic if any of its copies is, so it enters each of the two tallies by itself.
     """
-    on_topic = contains_phrase(F.col("text"), phrases)
-    tallies = F.when(on_topic, F.lit(["posts", "hits"])).otherwise(F.lit(["posts"]))
     located = city_posts(posts.where("text IS NOT NULL AND id_str IS NOT NULL"))
-    entries = located.select("state", "id_str", F.explode(tallies).alias("tally")).dropDuplicates()
-    counts = (F.count_if(F.col("tally") == name).alias(name) for name in ("hits", "posts"))
-    shares = entries.groupBy("state").agg(*counts)
+    entries = repeat_if_phrase(located, "text", phrases, "hit").select("state", "id_str", "hit")
+    counts = F.count_if("hit").alias("hits"), F.count_if(~F.col("hit")).alias("posts")
+    shares = entries.dropDuplicates().groupBy("state").agg(*counts)
     return shares.withColumn("pct", percent(F.col("hits"), F.col("posts")))
 
 
 def sliding_mood(
-    posts: DataFrame, lexicon: Lexicon, length: str = "1 hour", step: str = "15 minutes"
+    posts: DataFrame, lexicon: AnyLexicon, length: str = "1 hour", step: str = "15 minutes"
 ) -> DataFrame:
     """Give the mood of each sliding window of posts, from a stream or a table."""
     timed = compute_once(posts, "created", parse_post_time(F.col("created_at")))
@@ -52,6 +48,17 @@ def sliding_mood(
     return windows.select(F.col("window.start").alias("window_start"), "*").drop("window")
 
 
+def add_mood(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """Return the windows of a batch's ``sliding_mood``, with their stored figures added."""
+    both = new.selectExpr("*", "true AS is_new").union(stored.selectExpr("*", "false"))
+    totals = both.groupBy("window_start").agg(
+        *(F.sum(name).alias(name) for name in ("posts", "positive", "negative")),
+        F.expr("sum(avg_score * posts) / sum(posts)").alias("avg_score"),
+        F.bool_or("is_new").alias("is_new"),
+    )
+    return totals.where("is_new").drop("is_new")
+
+
 def run_topic_share_stream(
     spark: SparkSession,
     input_path: str,
@@ -74,7 +81,20 @@ def run_mood_stream(
     files_per_batch: int | None = None,
     interval: str | None = None,
 ) -> DataFrame:
-    """Follow the mood of arriving posts over one-hour windows that advance every 15 minutes."""
-    posts = load_stream(spark, "posts", input_path, files_per_batch)
-    windows = sliding_mood(posts, load_lexicon(spark, lexicon_path))
-    return keep_current(windows, MOOD_WINDOWS, store_path, interval, STATE_BY_PERIOD)
+    """Follow the mood of arriving posts over one-hour windows that advance every 15 minutes.
+
+    A store belongs to one lexicon. Begin a new one when the lexicon changes.
+    """
+    posts = load_stream(spark, "posts", input_path, files_per_batch).select("created_at", "text")
+    lexicon = load_lexicon(spark, lexicon_path)
+    if isinstance(lexicon, Lexicon):
+        windows = sliding_mood(posts, lexicon)
+        return keep_current(windows, MOOD_WINDOWS, store_path, interval, STATE_BY_PERIOD)
+
+    # A stream cannot gather a post's words again after a join, so each batch is scored as a table.
+    def changes(batch: DataFrame) -> dict[Table, DataFrame]:
+        return {MOOD_WINDOWS: add_mood(store.read(MOOD_WINDOWS), sliding_mood(batch, lexicon))}
+
+    store = TableStore(spark, store_path)
+    stream_into(store, posts, changes, interval)
+    return store.read(MOOD_WINDOWS)

@@ -97,13 +97,9 @@ def test_sentiment_chains(spark):
     assert rows_of(scored) == list(cases.values())
 
 
-def test_lexicon_refuses_unknown_kinds_and_oversized_tables(spark):
+def test_lexicon_refuses_unknown_kinds():
     with pytest.raises(ValueError, match="neutral"):
-        LEXICON.has("x", "neutral")
-    terms = spark.createDataFrame([("a", "topic"), ("b", "other")], "term string, kind string")
-    assert Lexicon.from_table(terms) == Lexicon(topic=frozenset({"a"}))
-    with pytest.raises(ValueError, match="at most 1"):
-        Lexicon.from_table(terms, max_terms=1)
+        LEXICON.terms("neutral")
 
 
 def test_labels(spark):
