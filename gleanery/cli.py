@@ -15,6 +15,7 @@ from gleanery.incremental.posts import run_post_upsert
 from gleanery.incremental.sessions import run_sessions_merge
 from gleanery.incremental.traffic import run_traffic_upsert
 from gleanery.incremental.word_counts import run_word_counts_merge
+from gleanery.models.songs import run_similar_songs
 from gleanery.parameters import ParameterError, job_parameters, run_with_settings
 from gleanery.plans.all_reports import run_all_reports
 from gleanery.plans.books import run_dictionary, run_word_history
@@ -22,10 +23,12 @@ from gleanery.plans.conversions import run_conversion_sources, run_funnel
 from gleanery.plans.crawl import run_crawl_load, run_inbound_links, run_trending_words
 from gleanery.plans.file_profile import run_file_profile
 from gleanery.plans.flights import run_carrier_delays
+from gleanery.plans.lookups import run_store_lookup
 from gleanery.plans.posts import run_field_profile, run_trial_samples
 from gleanery.plans.searches import run_search_stats
 from gleanery.plans.sentiment import run_sentiment_split, run_sentiment_words
 from gleanery.plans.songs import run_densest_songs, run_hottest_songs
+from gleanery.plans.spelling import run_spelling_corrections
 from gleanery.plans.topics import run_topic_share
 from gleanery.plans.traffic import run_access_log_load, run_daily_traffic, run_daily_visitors
 from gleanery.plans.web_sessions import run_last_web_action
@@ -67,6 +70,9 @@ JOBS: dict[str, Callable[..., object]] = {
     "funnel": run_funnel,
     "conversion-sources": run_conversion_sources,
     "inbound-links": run_inbound_links,
+    "spelling-corrections": run_spelling_corrections,
+    "similar-songs": run_similar_songs,
+    "store-lookup": run_store_lookup,
     "access-log-load": run_access_log_load,
     "crawl-load": run_crawl_load,
     "daily-visitors": run_daily_visitors,

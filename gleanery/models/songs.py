@@ -1,4 +1,4 @@
-"""Models of how songs sound: their likely year, and kinds of sound."""
+"""Models of how songs sound: their likely year, kinds of sound, and songs that sound alike."""
 
 from __future__ import annotations
 
@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from gleanery.functions.labels import segment_density
 from gleanery.functions.numbers import clamp, finite, parse_finite
 from gleanery.functions.text import list_items
-from gleanery.sources.datasets import table
-from gleanery.storage.scratch import materialize
+from gleanery.operators.neighbours import nearest_neighbours
+from gleanery.sources.datasets import load, locate, table
+from gleanery.sources.sinks import write_outputs
+from gleanery.storage.scratch import fresh_folder, materialize
 
 _TERM_FEATURES = 2**14
 
@@ -104,6 +106,33 @@ def sound_clusters(songs: DataFrame, num_clusters: int = 8, seed: int = 1) -> Da
     return k_means.fit(points).transform(points).select("track_id", "density", "cluster")
 
 
+def sound_neighbours(songs: DataFrame, list_size: int = 10) -> DataFrame:
+    """Rank, for each fully measured song, the songs by other artists that sound most like it.
+
+    Distance is Euclidean in tempo, loudness and log segment density, each scaled to variance 1.
+    """
+    axes = ["tempo", "loudness", "log_density"]
+    tracks = materialize(sound_features(songs).select("track_id", "artist_id", *axes)).dropna()
+    point = _standard_scores(tracks, axes)
+    nearest = nearest_neighbours(tracks, "track_id", "artist_id", point, list_size)
+    return nearest.withColumnRenamed("neighbour", "similar_track_id")
+
+
+def run_similar_songs(
+    spark: SparkSession, input_path: str, output_path: str, list_size: int = 10
+) -> DataFrame:
+    """Recommend for every song the songs by other artists that sound most like it."""
+    lists = materialize(sound_neighbours(load(spark, "songs", input_path), list_size))
+    write_outputs({"similar_songs": lists}, output_path)
+    return lists
+
+
+def similar_songs(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the recommendation job and return ten songs for each song."""
+    output = fresh_folder(spark, "similar-songs")
+    return run_similar_songs(spark, locate(spark, folder, "songs"), output)
+
+
 def song_year_model(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate every song's year, so that undated songs can be given a decade."""
     return estimate_years(table(spark, folder, "songs"))

@@ -79,6 +79,8 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
     tables["id_map"] = [_pick(random, id=_USER_IDS[1:], email=_EMAILS[1:]) for _ in range(10)]
     for name in tables.keys() - {"lexicon", "songs", "access_log", "documents"}:
         tables[name] += random.sample(tables[name], len(tables[name]) // 5)
+    misspelt = "Watter!! stoen\twater's wheather  WATER aabbb zzzzzzz clowd-y"
+    tables["searches"] += [{"query": misspelt}, {"query": "w" * 5000}] * 2
     return write_tables(folder, tables)
 
 
