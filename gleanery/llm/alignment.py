@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.llm.batches import (
+    SMALL_BATCHES,
     Columns,
     byte_strings,
     joined_numbers,
@@ -34,7 +35,7 @@ from gleanery.session import session_settings
 from gleanery.storage.scratch import save_table
 
 _PACKED = ("a_ids", "b_ids", "path")
-_ENCODED_AT_ONCE = 2 * 1024 * 1024
+_ENCODED_AT_ONCE = 1536 * 1024
 _READ_AT_ONCE = 512 * 1024
 _PAIRS_AT_ONCE = 1_000_000
 
@@ -70,9 +71,7 @@ def align_tokens(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
     texts = docs.select("doc_id", utf8(F.try_validate_utf8("text")).alias("text"))
     schema = f"""doc_id {texts.schema["doc_id"].dataType.simpleString()}, n_a BIGINT, n_b BIGINT,
         n_groups BIGINT, n_links BIGINT, a_ids BINARY, b_ids BINARY, path BINARY"""
-    aligned = map_batches(texts, partial(_align_batches, paths=(a_path, b_path)), schema)
-    with session_settings(docs.sparkSession, _COMPACT):
-        return save_table(aligned, "alignment")
+    return _save(map_batches(texts, partial(_align_batches, paths=(a_path, b_path)), schema))
 
 
 def token_links(aligned: DataFrame) -> DataFrame:
@@ -97,11 +96,10 @@ def count_pairs(aligned: DataFrame) -> DataFrame:
     totals = parts.groupBy("pair").agg(F.sum("count").alias("n_documents"))
     a_id, b_id = F.shiftright("pair", _ID_BITS), F.col("pair") % 2**_ID_BITS
     named = totals.select(a_id.cast("int"), b_id.cast("int"), "n_documents")
-    counts = save_table(named.toDF("a_id", "b_id", "n_documents"), "token-pairs")
+    counts = _save(named.toDF("a_id", "b_id", "n_documents"))
     highest = counts.groupBy("a_id").agg(F.max("n_documents").alias("highest"))
     is_best = (F.col("n_documents") == F.col("highest")).alias("is_best")
-    marked = join_on_keys(counts, highest, ["a_id"]).select(*counts.columns, is_best)
-    return save_table(marked, "token-pairs")
+    return _save(join_on_keys(counts, highest, ["a_id"]).select(*counts.columns, is_best))
 
 
 def score_links(aligned: DataFrame, counts: DataFrame, max_shared: int = 1_000_000) -> DataFrame:
@@ -124,7 +122,7 @@ def score_links(aligned: DataFrame, counts: DataFrame, max_shared: int = 1_000_0
     found = map_columns(partial(_score_common, shared=shared), _PACKED, kind, _READ_AT_ONCE)
     rows = aligned.select(F.struct("*").alias("row"), found.alias("found"))
     narrow = rows.withColumn("row", F.col("row").dropFields(*_PACKED))
-    scored = save_table(narrow.withColumn("serial", F.monotonically_increasing_id()), "link-scores")
+    scored = _save(narrow.withColumn("serial", F.monotonically_increasing_id()))
 
     rare = join_on_keys(scored.select("serial", F.inline("found.rare")), pairs, ["pair"])
     rest = rare.groupBy("serial").agg(
@@ -135,6 +133,11 @@ def score_links(aligned: DataFrame, counts: DataFrame, max_shared: int = 1_000_0
     return scored.join(rest, "serial", "left").selectExpr("row.*", *sums)
 
 
+def _save(rows: DataFrame) -> DataFrame:
+    with session_settings(rows.sparkSession, _COMPACT | SMALL_BATCHES):
+        return save_table(rows, "alignment")
+
+
 class _Side:
     """One of the two tokenizers, with the bytes of its tokens."""
 

@@ -19,6 +19,9 @@ from gleanery.shipping import ship_library
 
 SLICE_BYTES = 256 * 1024
 
+# Spark holds several copies of a batch on its way to Python and back, outside the executor's heap.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * 1024 * 1024)}
+
 # What a row counts for beside its text, so that a slice of empty texts is bounded too.
 _ROW_BYTES = 256
 
