@@ -16,13 +16,14 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.llm.batches import Columns, map_batches, map_texts, slices, utf8
+from gleanery.llm.batches import SMALL_BATCHES, Columns, map_batches, map_texts, slices, utf8
 from gleanery.llm.toxicity import SPANS
 from gleanery.llm.words import find_words
 from gleanery.operators.joins import broadcast_if_small, join_on_keys
+from gleanery.session import session_settings
 from gleanery.storage.scratch import save_table, temporary_table
 
-_SLICE_BYTES = 4 * 1024 * 1024
+_SLICE_BYTES = 1536 * 1024
 _SHINGLE_WORDS = 5
 
 # Odd multipliers, each of which permutes the hashes for one minimum of a signature.
@@ -45,19 +46,28 @@ def mark_toxic_words(
     Labels meet documents by ``doc_id``, and one of 1 outweighs any of 0. Other labels, null ids and
     texts without a word give no row. Other columns are ignored, and no rows give no rows.
     """
-    examples = _weighted_examples(docs, labels)
+    with session_settings(docs.sparkSession, SMALL_BATCHES):
+        examples = _weighted_examples(docs, labels)
+        cues, num_tried = _strongest_cues(examples, min_toxic_share, max_cues)
+        marker = partial(_mark, cues=cues, beyond_chance=math.log(num_tried + 1))
+        toxic, clean = (examples.where(own).drop("toxic") for own in ("toxic", "NOT toxic"))
+        schema = f"text BINARY, spans {SPANS}, unsure {SPANS}, weight DOUBLE"
+        marked = save_table(map_batches(toxic, marker, schema), "toxic-examples")
+    both = marked.unionByName(clean.withColumns({"spans": F.array(), "unsure": F.array()}))
+    return both.withColumn("text", F.col("text").cast("string"))
+
+
+def _strongest_cues(examples: DataFrame, min_share: float, count: int) -> tuple[pa.Table, int]:
+    """Return each cue's ``form`` and ``evidence``, and how many forms could have been cues."""
     tallies = map_batches(examples, _tally_forms, "form STRING, toxic DOUBLE, total DOUBLE")
     sums = (F.round(F.sum(name), 6).alias(name) for name in ("toxic", "total"))
-    frequent = tallies.groupBy("form").agg(*sums).where(F.col("total") >= _LEAST_SUPPORT)
     toxic, total = F.col("toxic"), F.col("total")
+    frequent = tallies.groupBy("form").agg(*sums).where(total >= _LEAST_SUPPORT)
     with temporary_table(frequent, "toxic-forms") as forms:
         num_tried, rate = forms.agg(F.count("*"), (F.sum(toxic) + 1) / (F.sum(total) + 2)).first()
-        cues = forms.where((toxic >= _LEAST_SUPPORT) & (toxic >= min_toxic_share * total))
+        cues = forms.where((toxic >= _LEAST_SUPPORT) & (toxic >= min_share * total))
         weighed = cues.select("form", _evidence(toxic, total, F.lit(rate)).alias("evidence"))
-        strongest = weighed.orderBy(F.desc("evidence"), "form").limit(max_cues).toArrow()
-    marker = partial(_mark, cues=strongest, beyond_chance=math.log(num_tried + 1))
-    schema = f"text BINARY, spans {SPANS}, unsure {SPANS}, weight DOUBLE"
-    return map_batches(examples, marker, schema).withColumn("text", F.col("text").cast("string"))
+        return weighed.orderBy(F.desc("evidence"), "form").limit(count).toArrow(), num_tried
 
 
 def _weighted_examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -127,8 +137,8 @@ def _mark(
     evidence = np.append(0.0, cues["evidence"].to_numpy())
     for batch in batches:
         for part in slices(batch["text"], _SLICE_BYTES):
-            texts, toxic, weights = batch[part].columns
-            words = find_words(np.where(toxic.to_numpy(False), texts.to_numpy(False), b""))
+            texts, weights = batch[part].columns
+            words = find_words(texts.to_pylist())
             strength, strongest = evidence[words.look_up(forms)].max(axis=1), np.zeros(len(texts))
             np.maximum.at(strongest, words.row, strength)
             is_cue = strength > 0

@@ -31,7 +31,7 @@ from gleanery.llm.words import STEM_LENGTHS, find_words
 SPANS = "ARRAY<STRUCT<start: INT, end: INT>>"
 
 _SEQUENCE_WORDS = 8
-_SLICE_BYTES = 2 * 1024 * 1024
+_SLICE_BYTES = 1024 * 1024
 
 # A word of a training sequence: the numbers of its forms, and its tag.
 _TOKEN = np.dtype([("features", "<i4", len(STEM_LENGTHS) + 1), ("tag", "u1")])
