@@ -69,9 +69,10 @@ def nearest_neighbours(
 
 def _outline(points: DataFrame, num_axes: int, block_rows: int) -> Broadcast:
     """Broadcast a tree over a sample, whose leaves are the blocks."""
-    context = points.sparkSession.sparkContext
-    num_blocks = max(context.defaultParallelism, math.ceil(points.count() / block_rows))
-    sample = points.orderBy(F.xxhash64("id")).limit(LEAF_POINTS * min(num_blocks, _MAX_BLOCKS))
+    context, count = points.sparkSession.sparkContext, points.count()
+    num_blocks = max(context.defaultParallelism, math.ceil(count / block_rows))
+    size = LEAF_POINTS * min(num_blocks, _MAX_BLOCKS)
+    sample = points.where(F.pmod(F.xxhash64("id"), count + 1) < size).limit(size)
     drawn = sample.select("group", *(F.col("point")[axis] for axis in range(num_axes))).toArrow()
     groups, *coordinates = (column.to_numpy() for column in drawn.columns)
     return context.broadcast(KdTree(np.column_stack(coordinates), groups))
