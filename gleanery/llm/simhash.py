@@ -15,13 +15,14 @@ from itertools import cycle, islice, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.llm.batches import Columns, map_batches, map_texts
 from gleanery.llm.documents import document_key, keyed_rows
 from gleanery.operators.graphs import connected_components
-from gleanery.operators.joins import join_on_keys
+from gleanery.operators.joins import broadcast_if_small, join_on_keys, matching_rows
+from gleanery.operators.ranking import best_per_group
 from gleanery.storage.scratch import save_table
 
 MAX_RADIUS = 4
@@ -45,8 +46,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int =
 
     Every input row, repeated or not, gives a row of ``doc_id``, ``fingerprint`` and
     ``component_id``, the smallest id in its group, which is null only if all of them are. Null and
-    blank texts have fingerprint 0 and are linked like any other. Other columns are ignored, and no
-    rows give no rows.
+    blank texts have fingerprint 0 and are linked like any other. A text is read whole, in some
+    fifteen times its size of memory. Other columns are ignored, and no rows give no rows.
     """
     return _with_leaders(docs, shingle_words, radius).select(
         "document.doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id")
@@ -58,12 +59,15 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
 
     It is that with the smallest id, a null id coming last. Ties go by the rows' contents.
     """
-    leaders = _with_leaders(docs, shingle_words, radius).where("document = leader")
-    contents = F.xxhash64(F.to_json(F.col("row").dropFields("text")))
-    repeats = Window.partitionBy("document").orderBy(contents)
-    once = keyed_rows(docs).withColumn("copy", F.row_number().over(repeats)).where("copy = 1")
-    wanted = save_table(leaders.select("document").distinct(), "simhash-leaders")
-    return once.join(wanted, "document", "left_semi").select("row.*")
+    keys = _with_leaders(docs, shingle_words, radius).groupBy("document", "leader").count()
+    exceptions = save_table(keys.where("count > 1 OR document != leader"), "simhash-copies")
+    rows, repeated = keyed_rows(docs), exceptions.where("document = leader")
+    kept = rows.join(broadcast_if_small(exceptions.select("document")), "document", "left_anti")
+    if not repeated.isEmpty():
+        contents = F.xxhash64(F.to_json(F.col("row").dropFields("text")))
+        copies = matching_rows(rows, repeated, ["document"])
+        kept = kept.union(best_per_group(copies, ["document"], [contents]))
+    return kept.select("row.*")
 
 
 def covering_masks(radius: int, free_bits: int = _ALL_BITS) -> list[int]:
