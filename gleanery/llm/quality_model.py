@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from gleanery.llm.batches import Columns, map_batches, map_texts, sum_vectors
 from gleanery.llm.text_statistics import Statistics, measure
-from gleanery.operators.joins import join_on_keys
+from gleanery.operators.joins import fits_broadcast, join_on_keys
 from gleanery.storage.scratch import temporary_table
 
 _NUM_STATISTICS = len(Statistics._fields)
@@ -67,7 +67,10 @@ class QualityModel:
     curve: np.ndarray
 
     def score(self, text: Column | str) -> Column:
-        """Return the chance, from 0 to 1, that a text is good. A null or blank text scores 0."""
+        """Return the chance, from 0 to 1, that a text is good. A null or blank text scores 0.
+
+        A text is measured whole, in some forty times its size of memory.
+        """
         return map_texts(self._score, text, "DOUBLE")
 
     def _score(self, texts: list[bytes]) -> np.ndarray:
@@ -120,7 +123,11 @@ def isotonic_curve(steps: list[tuple[float, float, float]]) -> np.ndarray:
 
 
 def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    marks = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id")
+    usable = labels.where(F.col("quality").isin(0, 1))
+    marks, ids = usable.groupBy("doc_id"), usable.select("doc_id")
+    # With more labels than that, measuring every text costs less than shuffling the texts would.
+    if fits_broadcast(ids):
+        docs = docs.join(F.broadcast(ids), "doc_id", "left_semi")
     measured = docs.where(F.col("doc_id").isNotNull() & F.col("text").rlike(r"\S")).select(
         "doc_id",
         # Copies share a fold, as one would otherwise give away the other's label.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+import xxhash
 
 from gleanery.llm.quality_model import FourierFeatures, fit_quality_model, isotonic_curve
 from gleanery.llm.text_statistics import measure
@@ -59,6 +60,27 @@ def test_summed_equations_give_the_ridge_fit_and_unseen_texts_their_label(spark)
     assert sorted(verdicts) == LABELS[90:]
 
 
+def test_scores_equal_a_fit_and_calibration_in_one_process(spark):
+    labels = [(n, label ^ (n % 7 == 0)) for n, label in LABELS]
+    texts, truth = [text.encode() for _, text in EXAMPLES], np.array(labels)[:, 1]
+    statistics = np.column_stack(measure(texts))
+    spread = np.maximum(statistics.std(axis=0), 0.1)
+    mapped = FourierFeatures.draw(statistics.mean(axis=0), spread, 192, 3.0, seed=0)(statistics)
+
+    def ridge(rows):
+        own, penalties = mapped[rows], np.diag([0.1] * 192 + [1e-9])
+        return np.linalg.solve(own.T @ own + penalties, truth[rows] @ own)
+
+    hashes = np.array([xxhash.xxh64_intdigest(text, 42) for text in texts], np.uint64)
+    folds = hashes.view(np.int64) % 3
+    unseen = (mapped * np.array([ridge(folds != fold) for fold in range(3)])[folds]).sum(axis=1)
+    steps, places, counts = np.unique(unseen.round(3), return_inverse=True, return_counts=True)
+    curve = isotonic_curve(list(zip(steps, np.bincount(places, truth), counts)))
+    found = sorted(scores(spark, fit(spark, EXAMPLES, labels), EXAMPLES))
+    expected = np.interp(mapped @ ridge(folds >= 0), *curve.T)
+    assert [score for _, score in found] == pytest.approx(expected, abs=1e-6)
+
+
 def test_odd_rows(spark):
     odd_labels = [(1, 1), (2, 1), (None, 0), (4, 1), (4, 1), (4, None), (6, 0), (6, 1), (-5, 7)]
     model = fit(spark, odd_rows() + EXAMPLES, LABELS + odd_labels)
