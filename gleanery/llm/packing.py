@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.llm.packing_plan import Pattern, plan_sequences
-from gleanery.storage.scratch import save_table, temporary_table
+from gleanery.storage.scratch import save_table
 
 # Spark's increasing ids hold the partition above this many bits, and the row's number below.
 _ROW_BITS = 33
@@ -24,26 +24,29 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """Give each piece a ``sequence_id`` from 0 and its ``offset`` there, leaving no gaps.
 
     ``pieces`` has ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``; any other length
-    is refused. Other columns are carried along, but for earlier ones of the two new names. Pieces
-    of equal length take their slots in order of id, so the result does not depend on partitioning.
-    Repeated rows and null ids get a slot each, and no rows give no rows.
+    is refused. Other columns are carried along, but for earlier ones of the two new names, and are
+    shuffled once, to meet their slots. Pieces of equal length take their slots in order of id, so
+    the result does not depend on partitioning. Repeated rows and null ids get a slot each, and no
+    rows give no rows.
     """
     serial = F.monotonically_increasing_id().alias("serial")
-    whole = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row"), serial)
-    with temporary_table(whole, "pieces") as rows:
-        by_length = rows.groupBy(F.coalesce("row.length", F.lit(0))).count()
-        patterns = plan_sequences(dict(by_length.take(capacity + 1)), capacity)
-        numbered = _numbered(rows.orderBy("row.length", "row.doc_id", "row.piece", "serial"))
+    whole = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("whole"), serial)
+    rows = save_table(whole, "pieces")
+    by_length = rows.groupBy(F.coalesce("whole.length", F.lit(0))).count()
+    patterns = plan_sequences(dict(by_length.take(capacity + 1)), capacity)
+    keys = rows.select("whole.length", "whole.doc_id", "whole.piece", "serial")
+    in_order = keys.orderBy(*keys.columns).select(F.struct("length", "serial").alias("row"))
 
     length, times = F.col("length"), F.col("times")
     turn = F.col("number") - F.col("first_number")
     in_slot = (F.col("row.length") == length) & turn.between(0, F.col("uses") * times - 1)
-    placed = numbered.join(F.broadcast(_slots(pieces.sparkSession, patterns)), in_slot)
-    return placed.select(
-        "row.*",
+    slotted = _numbered(in_order).join(F.broadcast(_slots(pieces.sparkSession, patterns)), in_slot)
+    places = slotted.select(
+        "row.serial",
         (F.col("first_sequence") + F.call_function("div", turn, times)).alias("sequence_id"),
         (F.col("first_offset") + turn % times * length).alias("offset"),
     )
+    return rows.join(places.hint("merge"), "serial").select("whole.*", "sequence_id", "offset")
 
 
 def assemble(placed: DataFrame) -> DataFrame:

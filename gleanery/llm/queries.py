@@ -19,7 +19,12 @@ from gleanery.llm.line_chunks import remove_repeated_chunks
 from gleanery.llm.packing import pack
 from gleanery.llm.pii import pseudonymize
 from gleanery.llm.quality_model import QualityModel, fit_quality_model
-from gleanery.llm.quality_rules import apply_quality_rules, fit_line_labeller, weakly_labelled
+from gleanery.llm.quality_rules import (
+    apply_quality_rules,
+    fit_line_labeller,
+    recurring_lines,
+    weakly_labelled,
+)
 from gleanery.llm.repeated_strings import remove_repeated_strings
 from gleanery.llm.simhash import near_duplicate_groups
 from gleanery.llm.tokens import token_pieces
@@ -61,14 +66,17 @@ def quality_model(docs: DataFrame, folder: str) -> QualityModel:
     return fit_quality_model(docs.where(~held_out()), labels)
 
 
-def packed_pieces(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
-    """Pack documents, and list each piece's place with a checksum in the stead of its ids.
+def packed_pieces(
+    docs: DataFrame, tokenizer_folder: str | None = None, with_ids: bool = True
+) -> DataFrame:
+    """Pack documents, and list each piece with its place, its ``ids`` and their checksum.
 
     The tokenizer's folder defaults to the environment variable ``TOKENIZER_DIR``.
     """
     tokenizer = tokenizer_path(TOKENIZER_FILE, tokenizer_folder)
     pieces = token_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    checked = pieces.withColumn("ids_crc32", F.crc32("ids"))
+    return pack(checked if with_ids else checked.drop("ids"), SEQUENCE_TOKENS)
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,13 +93,16 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
-    """Measure what each document loses when all repeated strings of 400 bytes are removed."""
+    """Remove all repeated strings of 400 bytes, and give each document's loss and its rest."""
     return remove_repeated_strings(table(spark, folder, "documents")).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        (F.size("spans") > 0).alias("has_repeats"),
+        "spans",
+        "text",
     )
 
 
@@ -110,7 +121,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all documents into sequences of 2048 tokens, and list where each piece went."""
-    return packed_pieces(table(spark, folder, "documents"))
+    return packed_pieces(table(spark, folder, "documents"), with_ids=False)
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,8 +139,9 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Judge each document by the base rules and by its share of content lines."""
     docs = table(spark, folder, "documents")
-    labeller = fit_line_labeller(weakly_labelled(docs))
-    return apply_quality_rules(docs, labeller).drop("boilerplate", "content")
+    recurring = recurring_lines(docs)
+    labeller = fit_line_labeller(weakly_labelled(docs, recurring))
+    return apply_quality_rules(docs, labeller, recurring).drop("boilerplate", "content")
 
 
 def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:

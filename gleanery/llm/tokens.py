@@ -33,7 +33,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
     in the document, ``length``, and ``ids`` as little-endian unsigned 32-bit numbers.
 
     A null or empty text gives one piece of just ``end_id``. Ids are only passed on, so repeated
-    rows give repeated pieces. Other columns are ignored, and no rows give no rows.
+    rows give repeated pieces. A text is encoded whole, in some twenty times its size of memory.
+    Other columns are ignored, and no rows give no rows.
     """
     if capacity < 1:
         raise ValueError("capacity must be at least 1")

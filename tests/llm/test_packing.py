@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections import Counter, defaultdict
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from gleanery.llm.packing import assemble, pack
-from gleanery.llm.packing_plan import best_fit, plan_sequences
+from gleanery.llm.packing_plan import SumIndex, best_fit, plan_sequences
 from gleanery.llm.queries import TOKENIZER_FILE
 from gleanery.llm.tokens import ID_TYPE, WordwiseEncoder, token_pieces
 from tests.llm.corpus import documents, frame, odd_rows, prose, with_clashes
@@ -70,6 +71,21 @@ def test_best_fit_on_counts_equals_best_fit_piece_by_piece(counts):
     assert sorted(found) == sorted(rooms)
 
 
+@settings(deadline=None)
+@given(st.dictionaries(st.integers(1, 20), st.integers(1, 3)), st.integers(1, 3), st.data())
+def test_the_index_finds_a_complement_whenever_any_combination_is_one(counts, size, data):
+    index, left = SumIndex(counts, 40), Counter(counts)
+    for length, count in counts.items():
+        if taken := data.draw(st.integers(0, count)):
+            index.consume(length, taken)
+            left[length] -= taken
+    possible = [own for own in combinations_with_replacement(counts, size) if Counter(own) <= left]
+    for gap in range(41):
+        fitting = [sorted(own) for own in possible if sum(own) == gap]
+        found = index.complete((), gap, size)
+        assert sorted(found) in fitting if found else not fitting
+
+
 def test_exact_complements_beat_best_fit():
     counts = {51: 6, 27: 6, 26: 6, 23: 12, 24: 6}
     assert sum(pattern.uses for pattern in best_fit(counts, 100)) == 13

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from gleanery.llm import queries
+from gleanery.llm.packing import assemble
+from gleanery.llm.tokens import ID_TYPE
 from gleanery.storage.scratch import save_table
 from tests.llm.corpus import article, documents, frame, junk, odd_rows, prose
-from tests.support import rows_of
+from tests.support import assert_rows, rows_of
 
 ITEM, BLOCK, ONE_LINE = prose(1, 30), article(2, 16), prose(3, 400)
 CLEAN = {n: article(n, 1 + n % 24) for n in range(100, 170)} | {170: BLOCK, 171: ONE_LINE}
@@ -25,6 +30,20 @@ def with_sizes(docs):
     return docs.withColumn("n_chars", F.length("text").cast("long"))
 
 
+def decoded(sequences):
+    """Gather each document's pieces from the training sequences, and read its tokens as text."""
+    pieces = {}
+    for _, ids, parts in rows_of(sequences):
+        tokens = np.frombuffer(ids, ID_TYPE).tolist()
+        for part in parts:
+            own = tokens[part["offset"] :][: part["length"]]
+            pieces.setdefault(part["doc_id"], []).append((part["piece"], own))
+    tokenizer = Tokenizer.from_file(queries.tokenizer_path(queries.TOKENIZER_FILE))
+    whole = {key: [n for _, own in sorted(found) for n in own] for key, found in pieces.items()}
+    assert {ids[-1] for ids in whole.values()} == {queries.END_OF_DOCUMENT}
+    return {doc_id: tokenizer.decode(ids[:-1]) for doc_id, ids in whole.items()}
+
+
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory):
     path = tmp_path_factory.mktemp("corpus")
@@ -56,7 +75,16 @@ def test_each_stage_removes_its_own_case_and_nothing_clean(spark, folder, monkey
         assert texts.keys() == left and CLEAN.items() <= texts.items()
         assert docs.dtypes == columns and docs.where("n_chars != length(text)").isEmpty()
     assert texts[301].startswith(article(4)) and len(texts[301]) < len(PLANTED[301]) / 2
-    assert {doc_id for (doc_id,) in rows_of(placed.select("doc_id"))} == left
+    assert decoded(assemble(placed)) == texts
+
+
+def test_the_classifier_judges_odd_rows_by_what_it_learned(spark, folder):
+    rows = [*(CLEAN | JUNK).items(), *odd_rows(), (None, junk(1)), (8, junk(2)), (8, junk(2))]
+    kept = corpus_pipeline.keep_good_documents(spark, documents(spark, rows), folder)
+    # A single letter, a few marks and a whole book are unlike all examples, and may go either way.
+    judged = [row for row in rows_of(kept.select("doc_id", "text")) if row[0] not in (6, 7, 2**62)]
+    articles = [row for row in odd_rows() if row[0] in (None, 4, -5) and row[1]]
+    assert_rows(judged, [*CLEAN.items(), *articles])
 
 
 @pytest.mark.parametrize(

@@ -10,11 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from gleanery.llm import queries, queries_sql
+from gleanery.llm.quality_rules import fit_line_labeller, weakly_labelled
 from gleanery.sources.datasets import table
 from tests.llm import (
     test_alignment,
     test_decontamination,
     test_importance,
+    test_line_chunks,
     test_quality_rules,
     test_repeated_strings,
     test_simhash,
@@ -43,9 +45,14 @@ def test_contamination(spark, folder, texts):
 def test_removed_repeats(spark, folder, texts):
     expected = [
         (doc_id, size, size - len(kept), spans, hashlib.sha256(kept).hexdigest())
+        + (spans > 0, kept.decode(errors="replace"))
         for doc_id, size, spans, kept in test_repeated_strings.brute_force(texts, 400)
     ]
-    assert_rows(queries.repeated_strings(spark, folder), expected)
+    assert_rows(queries.repeated_strings(spark, folder).drop("spans"), expected)
+
+
+def test_deduplicated_lines(spark, folder, texts):
+    assert_rows(queries.deduplicated_lines(spark, folder), test_line_chunks.brute_force(texts))
 
 
 def test_simhash_groups(spark, folder, texts):
@@ -69,9 +76,13 @@ def test_archived_pages(spark, folder):
     assert assert_matches_sql(found, queries_sql.ARCHIVED_PAGES, folder)
 
 
-def test_base_counts(spark, folder, texts):
-    found = queries.quality_verdicts(spark, folder).drop("kept", "content_share")
-    assert_rows(found, [(doc_id, *test_quality_rules.base_counts(text)) for doc_id, text in texts])
+def test_quality_verdicts(spark, folder, texts):
+    found = queries.quality_verdicts(spark, folder)
+    counts = [(doc_id, *test_quality_rules.base_counts(text)) for doc_id, text in texts]
+    assert_rows(found.drop("kept", "content_share"), counts)
+    labeller = fit_line_labeller(weakly_labelled(table(spark, folder, "documents")))
+    verdicts = test_quality_rules.plain_verdicts(texts, labeller)
+    assert_rows(found.select("doc_id", "kept", "content_share"), verdicts)
 
 
 def test_verdicts_on_lines_agree_with_the_labels(spark):
