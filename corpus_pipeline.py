@@ -57,9 +57,11 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row into sequences of 2048 tokens, and list where each piece went.
+    """Pack every row into sequences of 2048 tokens, and list each piece's ``ids`` and place.
 
-    A null or empty text is just the end token, and repeated rows are packed as often as they come.
+    ``gleanery.llm.packing.assemble`` turns the result into one row of tokens per sequence. A null
+    or empty text is just the end token, and repeated rows are packed as often as they come. Pieces
+    of equal length take their places in order of id, a null id first, and then of piece.
     """
     return queries.packed_pieces(docs)
 
