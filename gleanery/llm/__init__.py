@@ -1,8 +1,8 @@
 """Operators that prepare text for training language models.
 
 They take DataFrames of documents, with the columns ``doc_id`` and ``text``, and ignore any other
-column whatever its name. Results are compared byte for byte or checked exactly wherever a hash only
-proposes them. ``queries`` applies each operator to a folder of tables.
+column whatever its name. A text is always read whole, by one task, so the memory of a task is the
+only limit on its length. ``queries`` applies each operator to a folder of tables.
 
 Nothing else in the library depends on this subpackage.
 """

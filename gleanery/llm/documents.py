@@ -27,19 +27,25 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(document_key().alias("document"), F.struct("*").alias("row"))
 
 
-def with_findings(rows: DataFrame, findings: DataFrame, keep_others: bool = True) -> DataFrame:
-    """Join rows by ``document`` to a saved table of findings, null for those that have none.
+def with_findings(
+    rows: DataFrame,
+    findings: DataFrame,
+    keep_others: bool = True,
+    key: str = "document",
+    hashed: str = "document.text_hash",
+) -> DataFrame:
+    """Join rows by ``key`` to a saved table of findings, which are null for those that have none.
 
     Findings grow with the corpus, so they are joined by shuffle however well they compress. If the
-    hashes of their documents are few enough to broadcast, no other text takes part in that shuffle.
+    ``hashed`` parts of their keys are few enough to broadcast, no other text is shuffled.
     """
     findings, how = findings.hint("merge"), "left" if keep_others else "inner"
-    hashes = findings.select(F.col("document.text_hash").alias("listed"))
+    hashes = findings.select(F.col(hashed).alias("listed"))
     if not fits_broadcast(hashes):
-        return rows.join(findings, "document", how)
+        return rows.join(findings, key, how)
     listed, others = (
-        rows.join(F.broadcast(hashes), F.col("document.text_hash") == F.col("listed"), kind)
+        rows.join(F.broadcast(hashes), F.col(hashed) == F.col("listed"), kind)
         for kind in ("left_semi", "left_anti")
     )
-    found = listed.join(findings, "document", how)
+    found = listed.join(findings, key, how)
     return found.unionByName(others, allowMissingColumns=True) if keep_others else found

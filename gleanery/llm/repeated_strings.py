@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.llm.batches import Columns, map_batches, slices, utf8
+from gleanery.llm.documents import with_findings
 from gleanery.llm.suffix_runs import RANGES, RUNS, cut_runs, sort_buckets
 from gleanery.operators.columns import let
 from gleanery.operators.joins import join_on_keys
@@ -26,6 +27,8 @@ from gleanery.storage.scratch import save_table, temporary_table
 
 _SPANS = "ARRAY<STRUCT<start: BIGINT, end: BIGINT>>"
 
+_by_source = partial(with_findings, key="source", hashed="source")
+
 
 def remove_repeated_strings(
     docs: DataFrame, length: int = 400, max_bucket_runs: int = 1024
@@ -39,7 +42,8 @@ def remove_repeated_strings(
     Every input row gives a row of ``doc_id``, ``n_bytes``, the maximal removed ``spans`` as byte
     offsets with the end excluded, the ``kept`` bytes, and those as ``text``, where U+FFFD stands
     for a character that was cut through. A null text is empty. Ids are only passed on, so a
-    repeated row is a copy like any other. Other columns are ignored, and no rows give no rows.
+    repeated row is a copy like any other. A text is cut into runs by one task, in time and memory
+    proportional to its length. Other columns are ignored, and no rows give no rows.
     """
     if length < 2 or max_bucket_runs < 1:
         raise ValueError("length must be at least 2, and max_bucket_runs at least 1")
@@ -51,7 +55,7 @@ def remove_repeated_strings(
     lists = ranges.groupBy("source").agg(
         F.sort_array(F.collect_list(F.array("start", "size"))).alias("ranges")
     )
-    marked = rows.join(save_table(lists, "repeated-strings"), "source", "left")
+    marked = _by_source(rows, save_table(lists, "repeated-strings"))
     id_type = rows.schema["doc_id"].dataType.simpleString()
     cut = map_batches(
         marked.select("doc_id", "text", "ranges"),
@@ -98,8 +102,9 @@ def _distinct_runs(runs: DataFrame, texts: DataFrame, length: int) -> DataFrame:
     # A text meets all its runs in one row. Joined one by one, each would copy the whole of it.
     about = F.struct("bucket", "run", "first.start", "size", "copies", "bucket_runs")
     by_text = join_on_keys(distinct, sizes, ["bucket"]).groupBy("first.source")
-    wanted = by_text.agg(F.collect_list(about).alias("runs"))
-    fetched = wanted.join(texts.select("source", "text").dropDuplicates(["source"]), "source")
+    wanted = save_table(by_text.agg(F.collect_list(about).alias("runs")), "suffix-runs")
+    once = texts.select("source", "text").dropDuplicates(["source"])
+    fetched = _by_source(once, wanted, keep_others=False)
 
     def cut_out(text: Column) -> Column:
         def with_text(run: Column) -> Column:
