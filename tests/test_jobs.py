@@ -90,6 +90,16 @@ def test_search_stats(run):
     assert read_lines(out / "searches_by_age") == [["20 - 29", "2", "1.5"]]
 
 
+def test_spelling_corrections(run):
+    searches = "u\t\tWatter stoen, watter STONE\n"
+    books = "water\t2005\t3\nWaiter\t2005\t9\nwatter\t1990\t1\nstone\t2008\t2\n"
+    out = run("spelling-corrections", input_path=searches, ngrams_path=books)
+    watter = ["watter", "2", "waiter", "1", "9"]
+    assert read_lines(out / "corrections") == [watter, ["stoen", "1", "stone", "2", "2"]]
+    run("spelling-corrections", input_path=searches, ngrams_path=books, max_distance=1)
+    assert read_lines(out / "corrections") == [watter, ["stoen", "1", "", "", ""]]
+
+
 def test_song_reports(run):
     def song(**values: object) -> str:
         return "\t".join(str(values.get(name, "")) for name in schemas.SONGS.split()[::2]) + "\n"

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from itertools import count
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
@@ -24,7 +25,7 @@ from gleanery.plans.traffic import content_requests, traffic_by
 from gleanery.sources.datasets import lexicon_table, locate, table
 from gleanery.storage import files
 from gleanery.streaming import errors, events, posts, traffic
-from gleanery.streaming.sessions import merge_spans
+from gleanery.streaming.sessions import _pool_events, merge_spans
 from tests.support import assert_rows, rows_of
 
 STREAMED = {"access_log", "app_log", "posts", "user_events"}
@@ -162,3 +163,13 @@ def test_spans_merge_into_the_sessions_of_all_events_and_only_changes_are_marked
         known, changed = merge_spans(known, np.array([[time, time, 1] for time in batch]), 3)
         assert known.tolist() == expected
         assert known[changed].tolist() == [own for own in expected if own not in before]
+
+
+def test_a_busy_key_reaches_its_state_as_one_row_per_slice():
+    times = np.arange(30_000)
+    robot = pa.table({"key": ["robot"] * len(times), "slice": times // 20_000, "time": times})
+    (spans,) = _pool_events(iter(robot.to_batches(7000)))
+    assert list(zip(*spans.to_pydict().values())) == [
+        ("robot", 0, 19_999, 20_000),
+        ("robot", 20_000, 29_999, 10_000),
+    ]
