@@ -13,7 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gleanery.llm.batches import SMALL_BATCHES
 from gleanery.llm.packing_plan import Pattern, plan_sequences
+from gleanery.session import session_settings
 from gleanery.storage.scratch import save_table
 
 # Spark's increasing ids hold the partition above this many bits, and the row's number below.
@@ -31,7 +33,8 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """
     serial = F.monotonically_increasing_id().alias("serial")
     whole = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("whole"), serial)
-    rows = save_table(whole, "pieces")
+    with session_settings(pieces.sparkSession, SMALL_BATCHES):
+        rows = save_table(whole, "pieces")
     by_length = rows.groupBy(F.coalesce("whole.length", F.lit(0))).count()
     patterns = plan_sequences(dict(by_length.take(capacity + 1)), capacity)
     keys = rows.select("whole.length", "whole.doc_id", "whole.piece", "serial")
