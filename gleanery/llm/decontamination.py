@@ -13,8 +13,10 @@ a level, the fewest leading bits at which it is a minimum, and one entry serves
 from __future__ import annotations
 
 import math
+from bisect import bisect
 from collections.abc import Callable
-from functools import partial
+from functools import partial, reduce
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,6 +35,9 @@ _RESOLUTIONS = range(-8, 32)
 # A shingle in more items than this, such as one of a question's template, is not searched for.
 _COMMON_IN_ITEMS = 32
 
+# The most hashes of items that are broadcast, at 8 bytes each.
+_MAX_PROBED_IN_PLACE = 4_000_000
+
 
 def find_contamination(
     docs: DataFrame,
@@ -40,6 +45,7 @@ def find_contamination(
     shingle_words: int = 5,
     min_containment: float = 0.8,
     miss_rate: float = 1e-6,
+    min_item_words: int = 1,
 ) -> DataFrame:
     """Pair each document with the items of which it holds at least ``min_containment``.
 
@@ -47,12 +53,16 @@ def find_contamination(
     ``containment``, the exact share of the item's distinct word shingles that are in the document.
     No pair is false, and one on the threshold is missed with a chance of about ``miss_rate``.
 
-    Words are runs of letters and digits, in lower case. A text of fewer words than a shingle is
-    one shingle, so such an item matches only a document of just those words. Null texts and texts
-    without words match nothing. Null ids are passed on, and rows that agree in id and text count
-    as one. Other columns are ignored, and an empty table on either side gives no rows.
+    Words are runs of letters and digits, in lower case. An item of fewer words than a shingle is
+    searched for as one shingle of its own length, at the cost of a pass for each such length. Raise
+    ``min_item_words`` to leave out items so short that many documents hold them by chance.
+
+    Null texts and texts without words match nothing. A text is shingled whole, in some ten times
+    its size of memory. Null ids are passed on, and rows that agree in id and text count as one.
+    Other columns are ignored, and an empty table on either side gives no rows.
     """
-    pairs = _verified_pairs(docs, benchmark, shingle_words, min_containment, miss_rate)
+    options = shingle_words, min_containment, miss_rate, min_item_words
+    pairs = _verified_pairs(docs, benchmark, *options)
     return pairs.join(_items(benchmark).select("item", "item_id").distinct(), "item").select(
         "document.doc_id", "item_id", "containment"
     )
@@ -93,12 +103,25 @@ def _verified_pairs(
     shingle_words: int = 5,
     min_containment: float = 0.8,
     miss_rate: float = 1e-6,
+    min_item_words: int = 1,
+) -> DataFrame:
+    if min(shingle_words, min_item_words) < 1 or not 0 < min_containment <= 1:
+        raise ValueError("both numbers of words must be positive, and min_containment at most 1")
+    if not 0 < miss_rate < 1:
+        raise ValueError("miss_rate must lie between 0 and 1")
+    num_words = F.regexp_count(F.lower("text"), F.lit(_WORD))
+    items = _items(benchmark).where(num_words >= min_item_words).dropDuplicates(["item"])
+    items = items.select("item", "text", F.least(num_words, F.lit(shingle_words)).alias("width"))
+    widths = [row.width for row in items.select("width").distinct().collect()] or [shingle_words]
+    search = partial(_matches, keyed_texts(docs), min_containment, miss_rate)
+    found = (search(items.where(F.col("width") == width), width) for width in widths)
+    return reduce(DataFrame.union, found)
+
+
+def _matches(
+    texts: DataFrame, min_containment: float, miss_rate: float, items: DataFrame, shingle_words: int
 ) -> DataFrame:
-    if shingle_words < 1 or not 0 < min_containment <= 1 or not 0 < miss_rate < 1:
-        raise ValueError("shingle_words must be positive, and both rates lie between 0 and 1")
-    texts = keyed_texts(docs)
     as_text = F.array_distinct(_shingles(shingle_words, partial(F.concat_ws, " ")))
-    items = _items(benchmark).select("item", "text").dropDuplicates(["item"])
     items = save_table(items.withColumn("size", F.array_size(as_text)), "benchmark-items")
     index = _index(items, shingle_words, min_containment, miss_rate)
     candidates = save_table(_candidates(texts, index, shingle_words), "benchmark-candidates")
@@ -182,9 +205,14 @@ def _resolution(shared: Column, threshold: float, miss_rate: float) -> Column:
 
 
 def _candidates(texts: DataFrame, index: DataFrame, shingle_words: int) -> DataFrame:
-    """Pair each ``document`` with every ``item`` whose signature agrees with its own in a bin."""
+    """Pair each ``document`` with every ``item`` whose signature agrees with its own in a bin.
+
+    Short items need nearly all of a document's hashes. So the hashes of the finest classes of items
+    are probed in place, and only as many of the others go on as the remaining classes need.
+    """
     index = broadcast_if_small(index)
-    finest = index.agg(F.coalesce(F.max("resolution"), F.lit(_RESOLUTIONS[0]))).first()[0]
+    finest, remaining = _class_limits(index)
+    fine = index.where(F.col("resolution") > remaining).selectExpr("hash", "true AS is_fine")
     hashes = F.col("hashes")
     ordered = compute_once(texts, "hashes", F.sort_array(_shingles(shingle_words, _hash)))
     sized = ordered.withColumn("partition", F.ceil(F.log2(F.array_size(hashes))))
@@ -192,6 +220,18 @@ def _candidates(texts: DataFrame, index: DataFrame, shingle_words: int) -> DataF
     each_hash = F.inline(neighbours).alias("hash", "next_lower")
     entries = sized.select("document", "partition", each_hash)
     level, partition = _level(F.col("hash"), F.col("next_lower")), F.col("partition")
-    signatures = entries.where(level <= partition + finest)
+    signatures = (
+        entries.where(level <= partition + finest)
+        .join(F.broadcast(fine.distinct()), "hash", "left")
+        .where(F.col("is_fine") | (level <= partition + remaining))
+    )
     in_both = F.greatest(level, "item_level") <= partition + F.col("resolution")
     return signatures.join(index, "hash").where(in_both).select("document", "item").distinct()
+
+
+def _class_limits(index: DataFrame) -> tuple[int, int]:
+    """Return the finest resolution of all, and the finest whose hashes are not probed in place."""
+    classes = sorted(index.groupBy("resolution").count().collect(), reverse=True)
+    resolutions = [*(resolution for resolution, _ in classes), -_HASH_BITS]
+    totals = list(accumulate(count for _, count in classes))
+    return resolutions[0], resolutions[bisect(totals, _MAX_PROBED_IN_PLACE)]

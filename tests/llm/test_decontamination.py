@@ -3,32 +3,49 @@
 from __future__ import annotations
 
 import re
+from functools import cache
 
 from pyspark.sql import functions as F
 
 from gleanery.llm import decontamination
 from gleanery.llm.decontamination import drop_contaminated, find_contamination, flag_contamination
 from gleanery.llm.documents import keyed_texts
+from gleanery.session import session_settings
 from tests.llm.corpus import article, documents, frame, odd_rows, prose, with_clashes
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, executed_steps, rows_of
 
 
 def benchmark(spark, items):
     return with_clashes(frame(spark, items, "item_id BIGINT, text STRING"))
 
 
-def shingles(text):
+@cache
+def shingles(text, width):
     words = re.findall(r"[^\W_]+", (text or "").lower())
-    return {tuple(words[first : first + 5]) for first in range(max(len(words) - 4, 1)) if words}
+    return {tuple(words[first : first + width]) for first in range(len(words) - width + 1)}
 
 
 def brute_force(docs, items, threshold=0.8):
-    held = [(doc_id, shingles(text)) for doc_id, text in set(docs)]
-    wanted = [(item_id, shingles(text)) for item_id, text in set(items)]
-    pairs = [(d, i, len(own & other) / len(own)) for d, other in held for i, own in wanted if own]
+    pairs = []
+    for item_id, item in set(items):
+        width = next((width for width in range(5, 0, -1) if shingles(item, width)), None)
+        for doc_id, text in set(docs) if width else ():
+            own = shingles(item, width)
+            pairs.append((doc_id, item_id, len(own & shingles(text, width)) / len(own)))
     return [pair for pair in pairs if pair[2] >= threshold]
 
 
+def test_items_shorter_than_a_shingle_are_found_in_long_documents(spark):
+    items = [(4, "Who wrote Moby Dick?"), (2, "Moby Dick"), (1, "Ishmael"), (9, prose(2, 9))]
+    quotes = ["who wrote MOBY-DICK", "Who wrote Dick? Moby!", "Call me Ishmael.", prose(2, 9)]
+    docs = [(n, f"{prose(10, 5000)} {quote} {prose(11)}") for n, quote in enumerate(quotes)]
+    tables = documents(spark, docs), benchmark(spark, items)
+    expected = [(0, 4, 1.0), (3, 9, 1.0), (0, 2, 1.0), (2, 1, 1.0)]
+    assert_rows(brute_force(docs, items), expected)
+    assert_rows(find_contamination(*tables), expected)
+    assert_rows(find_contamination(*tables, min_item_words=4), expected[:2])
+
+
 def test_items_of_all_sizes_are_found_in_documents_of_all_sizes(spark):
     items = [(size, prose(size, size)) for size in (5, 6, 9, 14, 29, 54, 204)]
     docs = []
@@ -67,6 +84,26 @@ def test_the_search_shingles_each_text_once(spark):
     assert search._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all") == 1
 
 
+def test_one_short_item_does_not_make_a_large_benchmark_shuffle_every_hash(spark, monkeypatch):
+    monkeypatch.setattr("gleanery.operators.joins.MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(decontamination, "_MAX_PROBED_IN_PLACE", 100)
+    items = [(0, prose(0, 6)), *((n, prose(n, 300)) for n in (1, 2, 3))]
+    docs = [(n, f"{prose(100 + n, 5000)} {text}") for n, text in items]
+    search, shuffled = decontamination._candidates, []
+
+    def recorded(*arguments):
+        for step in executed_steps(search(*arguments)):
+            if step.nodeName() == "Exchange":
+                shuffled.append(step.metrics().apply("shuffleRecordsWritten").value())
+        return search(*arguments)
+
+    monkeypatch.setattr(decontamination, "_candidates", recorded)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = find_contamination(documents(spark, docs), benchmark(spark, items))
+    assert_rows(found, brute_force(docs, items))
+    assert max(shuffled) < 0.25 * 5000 * len(docs)
+
+
 def test_longer_items_need_shorter_signatures(spark):
     counts = frame(spark, [(1,), (8,), (40,), (1000,)], "shared BIGINT").orderBy("shared")
     found = rows_of(counts.select(decontamination._resolution(F.col("shared"), 0.8, 1e-6)))
