@@ -12,7 +12,7 @@ import hashlib
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import lru_cache, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -29,6 +29,7 @@ MAX_LANGUAGES = 4096
 _CODE_POINT_BITS = 21
 _GAP = ord(" ")
 _BOUND_AT_ONCE = 1024
+_REMEMBERED_VECTORS = 2**16
 _TRAINING_SLICE_BYTES = 2 * 1024 * 1024
 
 
@@ -50,7 +51,8 @@ class LanguageModel:
         """Return a struct of the nearest language, ``lang_pred``, and its cosine as ``score``.
 
         A null text, or one without a letter, gets ``und`` and 0, as does any text if no language
-        was learned. A negative cosine counts as 0, and a tie goes to the first language.
+        was learned. A negative cosine counts as 0, and a tie goes to the first language. A text is
+        read whole, in some fifty times its size of memory.
         """
         return map_texts(self._predict, text, "STRUCT<lang_pred: STRING, score: DOUBLE>")
 
@@ -131,11 +133,16 @@ def _bind(codes: np.ndarray, dimensions: int) -> np.ndarray:
     for place in range(3):
         own = codes >> _CODE_POINT_BITS * place & (2**_CODE_POINT_BITS - 1)
         letters, which = np.unique(own, return_inverse=True)
-        vectors = np.array([letter_vector(letter, dimensions) for letter in letters.tolist()])
-        bits ^= np.packbits(np.roll(vectors, place, axis=1), axis=1)[which]
+        vectors = b"".join(_rotated(letter, place, dimensions) for letter in letters.tolist())
+        bits ^= np.frombuffer(vectors, np.uint8).reshape(len(letters), -1)[which]
     return (1 - 2 * np.unpackbits(bits, axis=1).view(np.int8)).astype(np.float32)
 
 
+@lru_cache(_REMEMBERED_VECTORS)
+def _rotated(letter: int, place: int, dimensions: int) -> bytes:
+    return np.packbits(np.roll(letter_vector(letter, dimensions), place)).tobytes()
+
+
 def _bundle_languages(batches: Iterator[pa.RecordBatch], dimensions: int) -> Iterator[Columns]:
     totals = defaultdict(float)
     for batch in batches:

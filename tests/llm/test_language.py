@@ -39,6 +39,25 @@ def test_short_unseen_texts_get_their_language(spark):
     assert all(0 < score <= 1 for *_, score in found)
 
 
+def test_scores_equal_cosines_to_prototypes_summed_in_one_process(spark):
+    def profile(text):
+        plain, total = f" {text.lower().replace('.', '')} ", np.zeros(2048)
+        for letters, count in Counter(zip(plain, plain[1:], plain[2:])).items():
+            signs = [1 - 2.0 * letter_vector(ord(letter), 2048) for letter in letters]
+            total += np.roll(signs[0], 2) * np.roll(signs[1], 1) * signs[2] * count**0.5
+        return total / (len(plain) - 2) ** 0.5
+
+    def cosine(text, language):
+        own, prototype = profile(text), sum(profile(t) for t, lang in taught if lang == language)
+        return own @ prototype / np.linalg.norm(own) / np.linalg.norm(prototype)
+
+    taught = [(prose(n, 10 * n, lang), lang) for lang in SYLLABLES for n in (1, 2, 3)]
+    texts = [f"{prose(9, 12, lang)} {prose(8, 3)}" for lang in SYLLABLES]
+    for doc_id, language, score in predictions(spark, fit(spark, taught), enumerate(texts)):
+        best = max((cosine(texts[doc_id], lang), lang) for lang in SYLLABLES)
+        assert (pytest.approx(score, abs=1e-5), language) == best
+
+
 def test_odd_rows(spark):
     unusable = [(None, "none"), ("12 !", "digits"), ("\u0301", "accent"), (prose(1, 9, "bb"), None)]
     model = fit(spark, [(text, "aa") for _, text in odd_rows()] + unusable)
