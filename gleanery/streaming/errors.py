@@ -23,6 +23,7 @@ from gleanery.plans.web_sessions import (
 from gleanery.sources.datasets import load, load_stream
 from gleanery.storage.scratch import materialize, save_table
 from gleanery.storage.store import Table, TableStore, days_of, sums_by, utc_day
+from gleanery.streaming.distinct import distinct_rows
 from gleanery.streaming.events import EVENTS
 from gleanery.streaming.runner import stream_into
 
@@ -123,7 +124,7 @@ def run_error_alerts(
     links = _saved_links(spark, id_map_path)
     app_log = load_stream(spark, "app_log", input_path, files_per_batch)
     requests = web_requests(_failed(app_log), marker)
-    new = requests.select("log_id", "received_at", "user_id", "path").dropDuplicates(["log_id"])
+    new = distinct_rows(requests.select("log_id", "received_at", "user_id", "path"), ["log_id"])
     stream_into(store, new, lambda failures: {ALERTS: with_addresses(failures, links)}, interval)
     return store.read(ALERTS)
 
@@ -150,5 +151,5 @@ def run_error_context(
         tracked_events(load_stream(spark, "user_events", events_path, files_per_batch)),
     )
     changes = partial(match_failures, store, links=links, reach=reach)
-    stream_into(store, arrivals.dropDuplicates(), changes, interval)
+    stream_into(store, distinct_rows(arrivals), changes, interval)
     return store.read(FAILURE_CONTEXT).drop("request_time")

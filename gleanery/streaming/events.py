@@ -9,6 +9,7 @@ from gleanery.incremental.sessions import session_table
 from gleanery.plans.web_sessions import tracked_events
 from gleanery.sources.datasets import load_stream
 from gleanery.storage.store import Table, utc_day
+from gleanery.streaming.distinct import distinct_rows
 from gleanery.streaming.runner import keep_current
 from gleanery.streaming.sessions import session_updates
 
@@ -52,7 +53,7 @@ def run_event_ingest(
 ) -> DataFrame:
     """Land arriving events in a table exactly once, without anonymous or unnamed ones."""
     events = tracked_events(load_stream(spark, "user_events", input_path, files_per_batch))
-    return keep_current(events.dropDuplicates(), EVENTS, store_path, interval)
+    return keep_current(distinct_rows(events), EVENTS, store_path, interval)
 
 
 def run_session_stream(
@@ -64,7 +65,7 @@ def run_session_stream(
 ) -> DataFrame:
     """Keep users' 30-minute sessions current as events arrive out of order."""
     events = tracked_events(load_stream(spark, "user_events", input_path, files_per_batch))
-    sessions = session_updates(events.dropDuplicates(), "user_email", "event_time", "num_events")
+    sessions = session_updates(distinct_rows(events), "user_email", "event_time", "num_events")
     return keep_current(sessions, EVENT_SESSIONS, store_path, interval)
 
 

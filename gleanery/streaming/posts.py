@@ -14,6 +14,7 @@ from gleanery.plans.posts import city_posts
 from gleanery.plans.sentiment import mood
 from gleanery.sources.datasets import load_lexicon, load_stream
 from gleanery.storage.store import Table, TableStore, latest_by
+from gleanery.streaming.distinct import distinct_rows
 from gleanery.streaming.runner import STATE_BY_PERIOD, keep_current, stream_into
 
 TOPIC_SHARE = Table(
@@ -35,7 +36,7 @@ def distinct_topic_share(posts: DataFrame, phrases: Terms) -> DataFrame:
     located = city_posts(posts.where("text IS NOT NULL AND id_str IS NOT NULL"))
     entries = repeat_if_phrase(located, "text", phrases, "hit").select("state", "id_str", "hit")
     counts = F.count_if("hit").alias("hits"), F.count_if(~F.col("hit")).alias("posts")
-    shares = entries.dropDuplicates().groupBy("state").agg(*counts)
+    shares = distinct_rows(entries).groupBy("state").agg(*counts)
     return shares.withColumn("pct", percent(F.col("hits"), F.col("posts")))
 
 
