@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 from gleanery.incremental.compaction import run_compaction
 from gleanery.incremental.flights import run_flights_reload
 from gleanery.incremental.posts import run_post_upsert
+from gleanery.incremental.reports import run_session_report, run_traffic_report
 from gleanery.incremental.sessions import run_sessions_merge
 from gleanery.incremental.traffic import run_traffic_upsert
 from gleanery.incremental.word_counts import run_word_counts_merge
@@ -38,6 +39,7 @@ from gleanery.streaming.errors import run_error_alerts, run_error_context
 from gleanery.streaming.events import run_event_ingest, run_last_action_stream, run_session_stream
 from gleanery.streaming.posts import run_mood_stream, run_topic_share_stream
 from gleanery.streaming.traffic import run_traffic_stream
+from gleanery.streaming.web_sessions import run_last_action_report, run_web_session_stream
 
 
 def run_query(spark: SparkSession, name: str, input_path: str, output_path: str) -> None:
@@ -94,6 +96,10 @@ JOBS: dict[str, Callable[..., object]] = {
     "session-stream": run_session_stream,
     "topic-share-stream": run_topic_share_stream,
     "traffic-stream": run_traffic_stream,
+    "web-session-stream": run_web_session_stream,
+    "last-action-report": run_last_action_report,
+    "session-report": run_session_report,
+    "traffic-report": run_traffic_report,
     "compact": run_compaction,
     "query": run_query,
 }

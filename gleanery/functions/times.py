@@ -7,7 +7,7 @@ calendar, so malformed and impossible times give null.
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -117,6 +117,12 @@ def utc_date(instant: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86400).cast("int"))
 
 
+def within_days(day: Column, first: Column | date | None, last: Column | date | None) -> Column:
+    """Tell whether a date lies from ``first`` to ``last``, both included. None sets no limit."""
+    after = F.lit(True) if first is None else day >= first
+    return after if last is None else after & (day <= last)
+
+
 def month_number(year: Column, month: Column) -> Column:
     """Number the calendar months, so that December and the next January differ by one."""
     return year.cast("long") * 12 + month.cast("long") - 1

@@ -14,10 +14,12 @@ from gleanery.streaming.errors import ALERTS, FAILURE_CONTEXT, FAILURES
 from gleanery.streaming.events import EVENT_SESSIONS, EVENTS, LAST_ACTIONS
 from gleanery.streaming.posts import MOOD_WINDOWS, TOPIC_SHARE
 from gleanery.streaming.traffic import DAILY_TRAFFIC
+from gleanery.streaming.web_sessions import LOGGED_SESSIONS, TRACKED_SESSIONS
 
 STORED_TABLES = (
     *(CURRENT_POSTS, FLIGHT_MONTHS, LOADED_FILES, RESOURCE_TRAFFIC, WORD_COUNTS),
     *(REQUESTS, REQUEST_SESSIONS, EVENTS, EVENT_SESSIONS, LAST_ACTIONS),
+    *(LOGGED_SESSIONS, TRACKED_SESSIONS),
     *(ALERTS, FAILURES, FAILURE_CONTEXT, DAILY_TRAFFIC, MOOD_WINDOWS, TOPIC_SHARE),
 )
 

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleanery.functions.times import shift
+from gleanery.functions.times import shift, utc_date, within_days
 from gleanery.operators.joins import join_on_keys, matching_rows
 from gleanery.operators.sessions import (
     SESSION_GAP,
@@ -27,18 +27,20 @@ from gleanery.storage.store import Table, TableStore, days_of, utc_day
 _LONG_SESSION = timedelta(hours=12)
 
 
-def session_table(name: str, key: str, size: str) -> Table:
+def session_table(name: str, key: str, size: str, label: str | None = None) -> Table:
     """Declare a table of ``key``, ``session_start``, ``session_end`` and the number of events.
 
     A batch appends the sessions that it changes, whole. They supersede those that they contain.
+    ``label`` names a further column, for the text that tells how a session ends.
     """
+    schema = f"{key} STRING, session_start TIMESTAMP, session_end TIMESTAMP, {size} BIGINT"
     seconds = "unix_seconds(session_end) - unix_seconds(session_start)"
     last_day = f"if({seconds} < {_LONG_SESSION.total_seconds()}, {utc_day('session_end')}, NULL)"
     return Table(
         name,
-        f"{key} STRING, session_start TIMESTAMP, session_end TIMESTAMP, {size} BIGINT",
+        f"{schema}, {label} STRING" if label else schema,
         partitions={"last_day": last_day},
-        resolve=partial(current_sessions, key=key, size=size),
+        resolve=partial(current_sessions, key=key, size=size, label=label),
     )
 
 
@@ -51,6 +53,27 @@ REQUESTS = Table(
 REQUEST_SESSIONS = session_table("request_sessions", "user_id", "num_requests")
 
 
+def sessions_begun(
+    store: TableStore, table: Table, first_day: date | None = None, last_day: date | None = None
+) -> DataFrame:
+    """Read the current sessions that began on some UTC days, from the folders that can hold them.
+
+    What supersedes a session contains it, and so reaches into the same days. It is therefore read
+    too, whether it began earlier, ends on the next day or has grown long.
+    """
+
+    def folder_of(day: date | None, later: timedelta) -> Column | None:
+        if day is None:
+            return None
+        seconds = (day - date(1970, 1, 1) + later) // timedelta(seconds=1)
+        return F.expr(utc_day(f"timestamp_seconds({seconds})"))
+
+    folders = folder_of(first_day, timedelta(0)), folder_of(last_day, timedelta(1) + _LONG_SESSION)
+    near = store.scan(table).where(within_days(F.col("last_day"), *folders) | F.isnull("last_day"))
+    begun = utc_date(F.col("session_start"))
+    return table.current(near).where(within_days(begun, first_day, last_day))
+
+
 def add_requests(
     store: TableStore, batch: str, requests: DataFrame, gap: timedelta = SESSION_GAP
 ) -> None:

@@ -88,17 +88,28 @@ def merge_sessions(
     return _numbered(spans, key, gap).groupBy(key, "session_id").agg(*_combined(measures))
 
 
-def current_sessions(versions: DataFrame, key: str, size: str) -> DataFrame:
+def current_sessions(
+    versions: DataFrame, key: str, size: str, label: str | None = None
+) -> DataFrame:
     """Of all that a key's sessions have been while events arrived, keep what they are now.
 
     Sessions only grow and join, so a version is superseded exactly if a larger one contains it.
+    A session's ``label`` is the smallest among its versions that end where it does.
     """
     in_order = Window.partitionBy(key).orderBy("session_start", F.desc(size))
     reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     marked = versions.withColumn("_reached", reached)
+    if label:
+        marked = marked.withColumn(label, F.min(label).over(Window.partitionBy(key, "session_end")))
     return marked.where("_reached IS NULL OR _reached < session_end").drop("_reached")
 
 
+def number_sessions(bounds: DataFrame, key: str) -> DataFrame:
+    """Give whole sessions the ``session_id`` that :func:`session_bounds` would."""
+    place = F.row_number().over(Window.partitionBy(key).orderBy("session_start"))
+    return bounds.withColumn("session_id", place.cast("long"))
+
+
 def sessionize(
     events: DataFrame,
     key: str,

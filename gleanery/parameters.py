@@ -5,6 +5,7 @@ from __future__ import annotations
 import inspect
 import typing
 from collections.abc import Callable, Iterable, Sequence
+from datetime import date
 from typing import Any, TypeVar
 
 from pyspark.sql import SparkSession
@@ -43,7 +44,7 @@ def parse_settings(lines: Iterable[str]) -> dict[str, str]:
 def bind_settings(job: Callable[..., Any], settings: dict[str, str]) -> dict[str, Any]:
     """Check settings against a job's arguments and convert them to the declared types.
 
-    A tuple is written as its items with commas between them.
+    A tuple is written as its items with commas between them, and a date as ``2013-05-18``.
     """
     parameters = job_parameters(job)
     unknown = sorted(settings.keys() - parameters.keys())
@@ -78,6 +79,8 @@ def _converted(name: str, text: str, annotation: Any) -> Any:
     if typing.get_origin(annotation) is tuple:
         return tuple(_converted(name, item.strip(), kind) for item in text.split(","))
     try:
+        if kind is date:
+            return date.fromisoformat(text)
         return _TRUTH_VALUES[text.lower()] if kind is bool else kind(text)
     except (KeyError, ValueError):
         raise ParameterError(f"{name} must be of type {kind.__name__}, not {text!r}") from None

@@ -51,12 +51,23 @@ def top_resources(
     requests: DataFrame, ordering: str = "num_requests", list_size: int = 10
 ) -> DataFrame:
     """Rank each day's resources by ``num_requests`` or ``num_bytes``, beside the day's totals."""
+    return rank_resources(traffic_by(requests, "day", "uri"), "day", ordering, list_size)
+
+
+def rank_resources(traffic: DataFrame, period: str, ordering: str, list_size: int) -> DataFrame:
+    """Rank resources as :func:`top_resources` does, given their traffic in each ``period``."""
     if ordering not in _DAILY_TOTALS:
         raise ValueError(f"ordering must be {' or '.join(_DAILY_TOTALS)}, not {ordering!r}")
-    resources = traffic_by(requests, "day", "uri").withColumnsRenamed(_DAILY_TOTALS)
+    resources = traffic.withColumnsRenamed(_DAILY_TOTALS)
     order = [F.desc(_DAILY_TOTALS[ordering]), "uri"]
-    ranked = totals_with_top_k(resources, ["day"], order, list_size, _DAILY_TOTALS)
-    return ranked.select("day", "rank", "uri", *_DAILY_TOTALS.values(), *_DAILY_TOTALS)
+    ranked = totals_with_top_k(resources, [period], order, list_size, _DAILY_TOTALS)
+    return ranked.select(period, "rank", "uri", *_DAILY_TOTALS.values(), *_DAILY_TOTALS)
+
+
+def resource_lists(ranked: DataFrame, period: str) -> DataFrame:
+    """Fold ranked resources into a line per period, in order: its totals and its ``top_uris``."""
+    entry = F.struct("uri", *(F.col(part).alias(name) for name, part in _DAILY_TOTALS.items()))
+    return ranked_lists(ranked, [period, *_DAILY_TOTALS], entry, "top_uris").orderBy(period)
 
 
 def visits(requests: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
@@ -159,9 +170,7 @@ def run_daily_traffic(
     """Report each day's requests, bytes and top non-image resources, from access logs."""
     requests = content_requests(load(spark, "access_log", input_path), compat)
     ranked = materialize(top_resources(requests, ordering, list_size))
-    entry = F.struct("uri", *(F.col(part).alias(name) for name, part in _DAILY_TOTALS.items()))
-    days = ranked_lists(ranked, ["day", *_DAILY_TOTALS], entry, "top_uris")
-    write_outputs({"daily_traffic": days.orderBy("day")}, output_path)
+    write_outputs({"daily_traffic": resource_lists(ranked, "day")}, output_path)
     return ranked
 
 

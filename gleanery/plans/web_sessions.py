@@ -73,14 +73,21 @@ def matching_sessions(
 
     With ``compat``, as in earlier reports, sessions that start at the same instant do not match.
     """
+    logged = sessions.session_bounds(requests, "user_id", "request_time", gap)
+    tracked = sessions.session_bounds(events, "user_email", "event_time", gap, event_measures)
+    return pair_sessions(logged, tracked, links, compat)
+
+
+def pair_sessions(
+    logged: DataFrame, tracked: DataFrame, links: DataFrame, compat: bool = False
+) -> DataFrame:
+    """Pair sessions as :func:`matching_sessions` does, given their numbered bounds."""
 
     def named(bounds: DataFrame, key: str, side: str) -> Intervals:
         start, end = f"{side}_start", f"{side}_end"
         names = {"session_id": f"{side}_session", "session_start": start, "session_end": end}
         return Intervals(bounds.withColumnsRenamed(names), key, start, end)
 
-    logged = sessions.session_bounds(requests, "user_id", "request_time", gap)
-    tracked = sessions.session_bounds(events, "user_email", "event_time", gap, event_measures)
     sides = named(logged, "user_id", "log"), named(tracked, "user_email", "event")
     return overlap_join(*sides, links, equal_starts=not compat)
 
@@ -97,9 +104,13 @@ def last_actions(
     Each session carries its last event along, so the events are never joined back.
     """
     last = sessions.latest("last", "event_time", "event")
-    confirmed = matching_sessions(requests, events, links, gap, compat, [last]).select(
-        "user_email", "last.event", "event_end", "event_session"
-    )
+    pairs = matching_sessions(requests, events, links, gap, compat, [last])
+    return last_confirmed_events(pairs.withColumn("event", F.col("last.event")))
+
+
+def last_confirmed_events(pairs: DataFrame) -> DataFrame:
+    """Reduce paired sessions, each with its last tracked ``event``, to each user's latest one."""
+    confirmed = pairs.select("user_email", "event", "event_end", "event_session")
     return latest_per_key(confirmed, "user_email", "event_end").select(
         "user_email",
         "event",

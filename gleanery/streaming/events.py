@@ -65,7 +65,7 @@ def run_session_stream(
 ) -> DataFrame:
     """Keep users' 30-minute sessions current as events arrive out of order."""
     events = tracked_events(load_stream(spark, "user_events", input_path, files_per_batch))
-    sessions = session_updates(distinct_rows(events), "user_email", "event_time", "num_events")
+    sessions = session_updates(distinct_rows(events), ["user_email"], "event_time", "num_events")
     return keep_current(sessions, EVENT_SESSIONS, store_path, interval)
 
 

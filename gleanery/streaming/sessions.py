@@ -7,53 +7,69 @@ per gap. A late event extends one of them or joins two, and the session is emitt
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from datetime import timedelta
 from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from gleanery.functions.times import time_slice
+from gleanery.functions.times import micros, time_slice
 from gleanery.operators.sessions import SESSION_GAP
 from gleanery.shipping import ship_library
 
-_BOUNDS = "start BIGINT, end BIGINT, size BIGINT"
+_SPAN = "start BIGINT, end BIGINT, size BIGINT, label BINARY"
 _POOLED_AT_ONCE = 500_000
 
 
 def session_updates(
-    events: DataFrame, key: str, time: str, size: str, gap: timedelta = SESSION_GAP
+    events: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    size: str,
+    gap: timedelta = SESSION_GAP,
+    label: str | None = None,
 ) -> DataFrame:
     """Turn a stream of events into one of the sessions that each batch begins, extends or joins.
 
-    The columns are ``key``, ``session_start``, ``session_end`` and ``size``, the number of events,
+    The columns are ``keys``, ``session_start``, ``session_end`` and ``size``, the number of events,
     and ``current_sessions`` reduces all the updates to the sessions of all the events. A pause of
     exactly ``gap`` does not end a session, and events without a time belong to none.
 
+    ``label`` names a text column that tells how a session ends. An update has its smallest value
+    among the batch's own events at ``session_end``, or null, so labels take no room in the state.
+
     Each task first pools its events by key and slice of time, so the task that holds a busy key's
     state is sent summaries, not events.
     """
     if gap <= timedelta(0):
         raise ValueError(f"the gap between sessions must be positive, not {gap}")
     ship_library(events.sparkSession)
+    names = [f"key_{place}" for place in range(len(keys))]
+    text = (F.col(label) if label else F.lit(None)).cast("binary")
     timed = events.where(F.col(time).isNotNull())
-    instants = timed.select(key, time_slice(F.col(time), gap), F.unix_micros(time))
-    schema = f"key {events.schema[key].dataType.simpleString()}, {_BOUNDS}"
-    spans = instants.toDF("key", "slice", "time").mapInArrow(_pool_events, schema)
-    sessions = spans.groupBy("key").applyInPandasWithState(
-        partial(_update_sessions, gap=gap // timedelta(microseconds=1)),
+    instants = timed.select(*keys, time_slice(F.col(time), gap), F.unix_micros(time), text)
+    instants = instants.toDF(*names, "slice", "time", "label")
+    schema = f"{instants.select(names).schema.toNullable().toDDL()}, {_SPAN}"
+    spans = instants.mapInArrow(partial(_pool_events, keys=names), schema)
+    sessions = spans.groupBy(names).applyInPandasWithState(
+        partial(_update_sessions, keys=names, gap=micros(gap)),
         outputStructType=schema,
         stateStructType="sessions BINARY",
         outputMode="update",
         timeoutConf=GroupStateTimeout.NoTimeout,
     )
-    bounds = sessions.select("key", F.timestamp_micros("start"), F.timestamp_micros("end"), "size")
-    return bounds.toDF(key, "session_start", "session_end", size)
+    return sessions.select(
+        *(F.col(name).alias(key) for name, key in zip(names, keys)),
+        *(F.timestamp_micros(bound).alias(f"session_{bound}") for bound in ("start", "end")),
+        F.col("size").alias(size),
+        *([F.col("label").cast("string").alias(label)] if label else []),
+    )
 
 
 def merge_spans(known: np.ndarray, new: np.ndarray, gap: int) -> tuple[np.ndarray, np.ndarray]:
@@ -67,12 +83,16 @@ def merge_spans(known: np.ndarray, new: np.ndarray, gap: int) -> tuple[np.ndarra
     return np.column_stack(sessions), np.maximum.reduceat(order, opens) >= len(known)
 
 
-def _pool_events(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pool_events(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.RecordBatch]:
     def pooled() -> list[pa.RecordBatch]:
-        slices = pa.Table.from_batches(held).group_by(["key", "slice"], use_threads=False)
-        spans = slices.aggregate([("time", "min"), ("time", "max"), ("time", "count")])
+        last_first = [("time", "descending"), ("label", "ascending")]
+        events = pa.Table.from_batches(held).sort_by(last_first)
+        last_label = "label", "first", pc.ScalarAggregateOptions(skip_nulls=False)
+        slices = events.group_by([*keys, "slice"], use_threads=False)
+        spans = slices.aggregate([("time", "min"), ("time", "max"), ("time", "count"), last_label])
         names = {"time_min": "start", "time_max": "end", "time_count": "size"}
-        return spans.select(["key", *names]).rename_columns(names).to_batches()
+        names["label_first"] = "label"
+        return spans.select([*keys, *names]).rename_columns(names).to_batches()
 
     held = []
     for batch in batches:
@@ -85,14 +105,19 @@ def _pool_events(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _update_sessions(
-    key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState, *, gap: int
+    key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState, *, keys: list[str], gap: int
 ) -> Iterator[pd.DataFrame]:
     known = np.frombuffer(state.get[0] if state.exists else b"", "<i8").reshape(-1, 3)
-    new = known[:0]
+    new, labels = known[:0], {}
     for spans in arrivals:
-        columns = [spans[name].to_numpy() for name in ("start", "end", "size")]
-        new, _ = merge_spans(new, np.column_stack(columns), gap)
+        start, end, size = (spans[name].to_numpy() for name in ("start", "end", "size"))
+        new, _ = merge_spans(new, np.column_stack([start, end, size]), gap)
+        for time, label in zip(end, spans["label"].to_numpy()):
+            if label is not None:
+                labels[time] = min(label, labels.get(time, label))
+        labels = {time: labels[time] for time in new[:, 1] if time in labels}
     sessions, changed = merge_spans(known, new, gap)
     state.update((sessions.astype("<i8").tobytes(),))
     start, end, size = sessions[changed].T
-    yield pd.DataFrame({"key": key[0], "start": start, "end": end, "size": size})
+    found = {"start": start, "end": end, "size": size, "label": list(map(labels.get, end))}
+    yield pd.DataFrame(dict(zip(keys, key)) | found)

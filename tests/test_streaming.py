@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from gleanery.functions.text import contains_phrase
 from gleanery.incremental.compaction import run_compaction
 from gleanery.operators.ranking import latest_per_key, match_rate
-from gleanery.operators.sessions import count_as, session_bounds
+from gleanery.operators.sessions import count_as, latest, session_bounds
 from gleanery.plans import web_sessions
 from gleanery.plans.posts import city_posts
 from gleanery.plans.traffic import content_requests, traffic_by
@@ -26,7 +26,8 @@ from gleanery.sources.datasets import lexicon_table, locate, table
 from gleanery.storage import files
 from gleanery.streaming import errors, events, posts, traffic
 from gleanery.streaming.sessions import _pool_events, merge_spans
-from tests.support import assert_rows, rows_of
+from gleanery.streaming.web_sessions import run_last_action_report, run_web_session_stream
+from tests.support import assert_rows, read_lines, rows_of
 
 STREAMED = {"access_log", "app_log", "posts", "user_events"}
 
@@ -135,6 +136,47 @@ def test_errors_meet_events_from_other_batches(run_with_stops, failures, tracked
     assert_rows(found, near.groupBy("log_id", "event").count())
 
 
+def test_last_web_actions(spark, awkward_folder, tmp_path, run_with_stops, tracked, links):
+    exits = [latest("last", "event_time", "event")]
+    expected = session_bounds(tracked, "user_email", "event_time", measures=exits)
+    stored = run_with_stops(run_web_session_stream, "app_log", "user_events").drop("deliveries")
+    assert_rows(stored, expected.select("user_email", "session_start", "session_end", "last.event"))
+    requests = web_sessions.user_requests(table(spark, awkward_folder, "app_log"))
+    paths = f"{tmp_path}/store", locate(spark, awkward_folder, "id_map"), f"{tmp_path}/out"
+    for compat in (False, True):
+        found = run_last_action_report(spark, *paths, compat)
+        assert not found.isEmpty()
+        assert_rows(found, web_sessions.last_actions(requests, tracked, links, compat=compat))
+
+
+def test_late_rows_and_a_new_id_map_revise_the_last_web_action(spark, tmp_path):
+    log, inbox, id_map = (tmp_path / name for name in ("log", "events", "ids.csv"))
+    store, names = f"{tmp_path}/store", count()
+    inbox.mkdir()
+
+    def arrive(requests: list[int], *events: tuple[int, str]) -> None:
+        # Made-up requests and events, at seconds of the first minute of 1970 or later.
+        payload = 'web_request{"user_id"\t"7", "timestamp"\t"1970-01-01T00:00:%02dZ"}'
+        rows = spark.createDataFrame([(payload % own,) for own in requests], "message STRING")
+        rows.coalesce(1).write.mode("append").parquet(str(log))
+        lines = (f'{{"_p": "a@x.example", "_n": "{name}", "_t": {t}}}\n' for t, name in events)
+        (inbox / f"{next(names)}.json").write_text("".join(lines))
+        run_web_session_stream(spark, str(log), str(inbox), store)
+
+    def report(link: str) -> list[tuple]:
+        id_map.write_text(link)
+        run_last_action_report(spark, store, str(id_map), f"{tmp_path}/out")
+        return [(row[1], row[2], row[4]) for row in read_lines(tmp_path / "out/last_actions")]
+
+    arrive([5], (0, "open"), (9, "save"), (9000, "unconfirmed"))
+    assert report("a@x.example,8") == []
+    assert report("a@x.example,7") == [("save", "9000", "1")]
+    # A tie at the session's end, an event within it, and a whole session before it.
+    arrive([], (9, "pay"), (9, "zoom"))
+    arrive([], (8, "add"), (-9000, "open"))
+    assert report("a@x.example,7") == [("pay", "9000", "2")]
+
+
 def test_raw_files_are_picked_up_run_after_run(spark, tmp_path):
     (tmp_path / "inbox").mkdir()
 
@@ -166,10 +208,10 @@ def test_spans_merge_into_the_sessions_of_all_events_and_only_changes_are_marked
 
 
 def test_a_busy_key_reaches_its_state_as_one_row_per_slice():
-    times = np.arange(30_000)
-    robot = pa.table({"key": ["robot"] * len(times), "slice": times // 20_000, "time": times})
-    (spans,) = _pool_events(iter(robot.to_batches(7000)))
-    assert list(zip(*spans.to_pydict().values())) == [
-        ("robot", 0, 19_999, 20_000),
-        ("robot", 20_000, 29_999, 10_000),
+    times, labels = np.arange(30_000), [b"open"] * 19_999 + [None] + [b"open"] * 9_999 + [b"quit"]
+    robot = {"key": ["robot"] * len(times), "slice": times // 20_000, "time": times}
+    (spans,) = _pool_events(iter(pa.table(robot | {"label": labels}).to_batches(7000)), ["key"])
+    assert sorted(zip(*spans.to_pydict().values())) == [
+        ("robot", 0, 19_999, 20_000, None),
+        ("robot", 20_000, 29_999, 10_000, b"quit"),
     ]
