@@ -17,6 +17,9 @@ from gleanery.storage.scratch import save_table
 
 BLOCK_LINES = 100_000
 
+MAX_RECORD_SETTING = "spark.gleanery.csv.maxRecordBytes"
+_MAX_RECORD_BYTES = 64 * 1024 * 1024
+
 # A quote opens text only at the beginning of a field. Elsewhere, as in 5" disk, it is a character.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+'
@@ -33,6 +36,9 @@ def read_csv_records(
     Lines end in LF, CR or both. A blank line is a record without fields. A quote that is never
     closed runs to the end of its file. In a file whose first line ends in CR LF, that pair is one
     LF inside quotes too. ``block_lines`` bounds what a task sorts, and does not change the result.
+
+    A stray quote could thus bring a whole file into one task. So a record of several lines and over
+    64 MiB is an error that names its place; ``spark.gleanery.csv.maxRecordBytes`` allows more.
     """
     return _split_records(_record_texts(reader, path, block_lines))
 
@@ -86,8 +92,19 @@ def _join_quoted_lines(lines: DataFrame, block_lines: int) -> DataFrame:
     text = F.when(F.col("crlf"), F.replace("line", F.lit("\r\n"), F.lit("\n")))
     parts = F.collect_list(F.struct("line_no", F.coalesce(text, "line").alias("text")))
     joined = F.array_join(F.sort_array(parts)["text"], "")
-    several = placed.where(~is_whole).groupBy("file", "record").agg(joined)
-    return placed.where(is_whole).select(*lines.columns).union(several)
+    several = placed.where(~is_whole).groupBy("file", "record")
+    _refuse_runaways(several.agg(F.sum(F.octet_length("line")).alias("bytes")))
+    return placed.where(is_whole).select(*lines.columns).union(several.agg(joined))
+
+
+def _refuse_runaways(sizes: DataFrame) -> None:
+    allowed = int(sizes.sparkSession.conf.get(MAX_RECORD_SETTING, str(_MAX_RECORD_BYTES)))
+    found = sizes.where(F.col("bytes") > allowed).orderBy("file", "record").first()
+    if found:
+        raise ValueError(
+            f"the record on line {found.record} of {found.file} has {found.bytes} bytes; "
+            f"close its quote, or raise {MAX_RECORD_SETTING} from {allowed}"
+        )
 
 
 def _guess_records(lines: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from gleanery.functions.json_text import members_as_written
 from gleanery.operators.columns import running
 from gleanery.session import session_settings
-from gleanery.sources.csv_records import read_csv_records, read_csv_with_headers
+from gleanery.sources.csv_records import MAX_RECORD_SETTING, read_csv_records, read_csv_with_headers
 from gleanery.sources.text_files import read_csv
 from tests.support import assert_rows, evaluate, rows_of
 
@@ -95,6 +95,16 @@ def test_any_run_of_quotes_is_read_as_pythons_reader_does(spark, tmp_path, block
     assert found == [["first"], *csv.reader(io.StringIO(text, newline=""))]
 
 
+def test_a_runaway_quote_is_reported_before_any_task_gathers_it(spark, tmp_path):
+    runaway = '2,"stray\n' + "3,sound\n" * 1000
+    (tmp_path / "broken.csv").write_text(f'n,note\n1,"two\nlines"\n{runaway}')
+    with session_settings(spark, SMALL_BLOCKS | {MAX_RECORD_SETTING: str(len(runaway) - 1)}):
+        with pytest.raises(ValueError, match=f"line 4 of .*broken.csv has {len(runaway)} bytes"):
+            read_csv_records(spark.read, str(tmp_path), block_lines=50)
+    with session_settings(spark, {MAX_RECORD_SETTING: str(len(runaway))}):
+        assert read_csv_records(spark.read, str(tmp_path)).count() == 3
+
+
 def test_each_file_has_its_own_header_whatever_its_names(spark, tmp_path):
     (tmp_path / "1.csv").write_text("﻿a,b\n1,2\na,b\n", "utf-8")
     (tmp_path / "2.csv").write_text("\nb,,1,b,b_3,`c.d`\n3,4,5,6,7,8")
