@@ -29,7 +29,7 @@ from gleanery.llm.repeated_strings import remove_repeated_strings
 from gleanery.llm.simhash import near_duplicate_groups
 from gleanery.llm.tokens import token_pieces
 from gleanery.llm.toxic_labels import mark_toxic_words
-from gleanery.llm.toxicity import fit_toxicity_model
+from gleanery.llm.toxicity import calibrate, fit_toxicity_model
 from gleanery.llm.warc import read_pages, write_warc
 from gleanery.sources.datasets import table
 from gleanery.storage.scratch import fresh_folder
@@ -170,7 +170,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Give each document its chance of being toxic, a verdict of 1 from 0.7, and its spans."""
     docs, is_held_out = table(spark, folder, "documents"), held_out(folds=3, fold=1)
     marked = mark_toxic_words(docs.where(~is_held_out), parquet_table(spark, folder, "labels"))
-    assessed = docs.select("doc_id", fit_toxicity_model(marked).assess("text").alias("found"))
+    model = calibrate(fit_toxicity_model(marked), marked)
+    assessed = docs.select("doc_id", model.assess("text").alias("found"))
     predicted = (F.col("found.score") >= MIN_TOXICITY).cast("int").alias("predicted")
     return assessed.select("doc_id", is_held_out, "found.score", predicted, "found.spans")
 

@@ -80,7 +80,7 @@ def fit_span_crf(
     start[-5] = np.log(inside / outside)
     # Rare and common features move alike when each is scaled by how often it is inside.
     counts = np.append(_feature_sums(examples, examples.tags == INSIDE, num_features), [inside] * 5)
-    return unpack(_minimize(loss, start, 1 / (counts + 1) ** 0.5, max_steps))
+    return unpack(minimize(loss, start, 1 / (counts + 1) ** 0.5, max_steps))
 
 
 def _expectations(
@@ -139,7 +139,7 @@ def _shares(pairs: np.ndarray) -> np.ndarray:
     return pairs / (pairs[0] + pairs[1])
 
 
-def _minimize(
+def minimize(
     loss: Callable[[np.ndarray], tuple[float, np.ndarray]],
     point: np.ndarray,
     scales: np.ndarray,

@@ -8,7 +8,7 @@ language, and no word list is built in.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -25,8 +25,9 @@ from gleanery.llm.batches import (
     slices,
     utf8,
 )
+from gleanery.llm.pooling import STEPS, Evidence, Pooling, fit_pooling, gather_evidence
 from gleanery.llm.span_crf import INSIDE, OUTSIDE, UNKNOWN, Sequences, SpanCrf, fit_span_crf
-from gleanery.llm.words import STEM_LENGTHS, find_words
+from gleanery.llm.words import STEM_LENGTHS, Words, find_words
 
 SPANS = "ARRAY<STRUCT<start: INT, end: INT>>"
 
@@ -43,14 +44,16 @@ class ToxicityModel:
 
     forms: pa.Array
     field: SpanCrf
+    pooling: Pooling | None = None
 
     def assess(self, text: Column | str, min_chance: float = 0.5) -> Column:
         """Return a struct of a text's ``score`` from 0 to 1 and its offending ``spans``.
 
         The score is ``sqrt(1 - product(1 - p * p))`` over the words' marginal chances: one suspect
         word gives its own chance and several add up, while the faint chances of a long clean text
-        do not. A span is a run of words that each reach ``min_chance``, given as character offsets
-        from 0 with the end excluded.
+        do not. After ``calibrate`` it also weighs how many words are suspect, and among how many.
+        A span is a run of words that each reach ``min_chance``, given as character offsets from 0
+        with the end excluded.
 
         Only the text counts, so equal texts tie. A null text, or one without words, scores 0 and
         has no spans. A text is tagged whole, in time proportional to its length and some fifty
@@ -59,13 +62,17 @@ class ToxicityModel:
         assess = partial(self._assess, min_chance=min_chance)
         return map_texts(assess, text, f"STRUCT<score: DOUBLE, spans: {SPANS}>")
 
-    def _assess(self, texts: list[bytes], min_chance: float) -> pa.Array:
+    def tag(self, texts: list[bytes]) -> tuple[Words, np.ndarray, Evidence]:
+        """Return the words of UTF-8 texts, each one's chance to offend, and their sums by text."""
         words = find_words(texts)
         chances = self.field.marginals(words.look_up(self.forms), words.opens_text())
-        all_clean = np.ones(len(texts))
-        np.multiply.at(all_clean, words.row, 1 - chances**2)
+        return words, chances, gather_evidence(chances, words.row, len(texts))
+
+    def _assess(self, texts: list[bytes], min_chance: float) -> pa.Array:
+        words, chances, evidence = self.tag(texts)
+        scores = self.pooling.score(evidence) if self.pooling else evidence.suspicion
         spans = words.spans(chances >= min_chance)
-        return pa.StructArray.from_arrays([np.sqrt(1 - all_clean), spans], ["score", "spans"])
+        return pa.StructArray.from_arrays([scores, spans], ["score", "spans"])
 
 
 def fit_toxicity_model(
@@ -84,10 +91,7 @@ def fit_toxicity_model(
     """
     if penalty <= 0 or max_forms < 1 or max_sequences < 1:
         raise ValueError("penalty, max_forms and max_sequences must be positive")
-    spans = (F.col(name).cast(SPANS) for name in ("spans", "unsure"))
-    rows = marked.select(utf8("text").alias("text"), *spans, F.col("weight").cast("double"))
-    rows = rows.where("weight > 0")
-
+    rows = _examples(marked)
     seen = map_batches(rows.where("size(spans) > 0"), _toxic_forms, "form STRING, weight DOUBLE")
     commonest = _weighed(seen, "form").orderBy(F.desc("weight"), "form").limit(max_forms)
     forms = pa.array([row.form for row in commonest.collect()], pa.large_string())
@@ -99,6 +103,40 @@ def fit_toxicity_model(
     return ToxicityModel(forms, fit_span_crf(examples, len(forms), penalty))
 
 
+def calibrate(model: ToxicityModel, marked: DataFrame, penalty: float = 0.1) -> ToxicityModel:
+    """Learn how the words' chances make a score, from texts that are toxic if they have ``spans``.
+
+    The rows are as for ``fit_toxicity_model``, and may be the same ones. All are tagged and counted
+    in a grid of their figures, which has under a million cells however many they are. Without both
+    toxic and clean texts that have words, the model stays as it is. Its spans never change.
+    """
+    if penalty <= 0:
+        raise ValueError("penalty must be positive")
+    rows = _examples(marked).selectExpr("text", "nvl(size(spans) > 0, false) AS toxic", "weight")
+    placed = map_batches(rows, partial(_cells, model=model), "cell ARRAY<INT>, weight DOUBLE")
+    grid = sorted(_weighed(placed, "cell").where("weight > 0").collect())
+    if len({cell[0] for cell, _ in grid}) < 2:
+        return model
+    cells, weights = map(np.array, zip(*grid))
+    return replace(model, pooling=fit_pooling(cells[:, 1:] * STEPS, cells[:, 0], weights, penalty))
+
+
+def _examples(marked: DataFrame) -> DataFrame:
+    spans = (F.col(name).cast(SPANS) for name in ("spans", "unsure"))
+    rows = marked.select(utf8("text").alias("text"), *spans, F.col("weight").cast("double"))
+    return rows.where("weight > 0")
+
+
+def _cells(batches: Iterator[pa.RecordBatch], model: ToxicityModel) -> Iterator[Columns]:
+    """Give each text with words its place in the grid: its label, then its figures in steps."""
+    for batch in batches:
+        for part in slices(batch["text"]):
+            texts, toxic, weights = (own.to_numpy(False) for own in batch[part].columns)
+            *_, evidence = model.tag(texts)
+            cells = np.column_stack([toxic, np.rint(evidence.figures() / STEPS)]).astype(int)
+            yield cells[evidence.words > 0].tolist(), weights[evidence.words > 0]
+
+
 def _weighed(rows: DataFrame, key: str) -> DataFrame:
     """Add up weights as decimals, whose sums do not depend on the order of the rows."""
     total = F.sum(F.col("weight").cast("decimal(28, 12)"))

@@ -13,15 +13,17 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from gleanery.llm.pooling import fit_pooling
 from gleanery.llm.span_crf import UNKNOWN, Sequences, SpanCrf, fit_span_crf
 from gleanery.llm.toxic_labels import mark_toxic_words
-from gleanery.llm.toxicity import SPANS, fit_toxicity_model
+from gleanery.llm.toxicity import SPANS, calibrate, fit_toxicity_model
 from gleanery.llm.words import STEM_LENGTHS, find_words
 from tests.llm.corpus import documents, frame, odd_rows, prose, with_clashes
 from tests.support import assert_rows, rows_of
 
 INSULTS = ["grubwick", "snarfle", "zhöx", "жмых", "blightworm"]
 LABELS = "doc_id BIGINT, toxic INT"
+MARKS = f"text STRING, spans {SPANS}, unsure {SPANS}, weight DOUBLE"
 WORD = re.compile(r"[^\W_]+")
 
 
@@ -63,7 +65,13 @@ def plain_assessment(model, text):
         if chance >= 0.5:
             start = spans.pop()["start"] if before >= 0.5 else word.start()
             spans.append({"start": start, "end": word.end()})
-    return math.sqrt(1 - math.prod(1 - chance**2 for chance in chances)), spans
+    score = math.sqrt(1 - math.prod(1 - chance**2 for chance in chances))
+    if model.pooling and score:
+        bounded, suspects = min(max(score, 1e-4), 1 - 1e-4), sum(own**2 for own in chances)
+        room = score * math.log1p(len(words))
+        figures = [math.log(bounded / (1 - bounded)), math.log1p(suspects), room]
+        score = 1 / (1 + math.exp(-model.pooling.bias - model.pooling.weights @ figures))
+    return score, spans
 
 
 def assessed(spark, model, rows):
@@ -87,6 +95,11 @@ def model(marked):
     return fit_toxicity_model(marked)
 
 
+@pytest.fixture(scope="module", params=["plain", "calibrated"])
+def either_model(request, marked, model):
+    return model if request.param == "plain" else calibrate(model, marked)
+
+
 def test_marginals_are_those_of_all_taggings():
     random, lengths = np.random.default_rng(1), [1, 7, 2, 1, 1, 8, 3]
     field = SpanCrf(random.normal(0, 3, 6), -1.0, random.normal(size=(2, 2)))
@@ -138,19 +151,19 @@ def test_only_insults_are_marked_even_in_a_much_copied_text(marked):
     assert sum(weight for text, _, weight in rows if "quillwort" in text) < 1.5
 
 
-def test_unseen_texts_are_scored_and_their_insults_located(spark, model):
+def test_unseen_texts_are_scored_and_their_insults_located(spark, either_model):
     texts = [insulting(n, n % 3) for n in range(2000, 2060)]
     texts += [f"{prose(1, 20_000)} 😀 GRUBWICK!!", prose(2, 20_000), f"{prose(3)} quillwort"]
-    for doc_id, score, spans in assessed(spark, model, enumerate(texts)):
+    for doc_id, score, spans in assessed(spark, either_model, enumerate(texts)):
         planted = [word for word in WORD.findall(texts[doc_id].lower()) if word in INSULTS]
         found = " ".join(texts[doc_id][span["start"] : span["end"]] for span in spans)
         assert (score >= 0.7) == bool(planted) and found.lower().split() == planted
 
 
-def test_scores_of_odd_rows_equal_a_plain_pass(spark, model):
+def test_scores_of_odd_rows_equal_a_plain_pass(spark, either_model):
     rows = [*odd_rows(), (8, insulting(5000, 20)), (9, "snarfle"), (9, "snarfle, snarfles")]
-    expected = [(doc_id, *plain_assessment(model, text)) for doc_id, text in rows]
-    assert_rows(assessed(spark, model, rows), expected)
+    expected = [(doc_id, *plain_assessment(either_model, text)) for doc_id, text in rows]
+    assert_rows(assessed(spark, either_model, rows), expected)
 
 
 def test_a_sample_of_the_sequences_gives_much_the_same_field(marked, model):
@@ -164,16 +177,65 @@ def test_neighbours_decide_on_a_word_that_offends_only_in_a_phrase(spark):
     phrase = [{"start": 4, "end": 18}]
     rows = [("you grubwick eater now", phrase, None, 30.0), ("a slow eater now", [], [], 30.0)]
     rows += [(None, phrase, None, 1.0), ("now", phrase, None, None), ("now", [None], None, 1.0)]
-    marks = frame(spark, rows, f"text STRING, spans {SPANS}, unsure {SPANS}, weight DOUBLE")
+    marks = frame(spark, rows, MARKS)
     found = assessed(spark, fit_toxicity_model(marks), enumerate(text for text, *_ in rows[:2]))
     assert [spans for *_, spans in sorted(found)] == [phrase, []]
 
 
+def test_pooling_reaches_the_top_of_the_likelihood_with_both_kinds_weighing_alike():
+    random = np.random.default_rng(4)
+    figures, weights = random.normal(size=(200, 3)), random.uniform(0.1, 2, 200)
+    toxic = (figures @ [1, 2, -1] + random.normal(size=200) > 2).astype(int)
+    pooling = fit_pooling(figures, toxic, weights, 0.5)
+
+    def likelihood(point):
+        total = -0.25 * sum((point - [0, 1, 0, 0]) ** 2)
+        for row, kind, weight in zip(figures, toxic, weights):
+            chance = 1 / (1 + math.exp(-point[0] - row @ point[1:]))
+            share = weight * weights.sum() / 2 / weights[toxic == kind].sum()
+            total += share * math.log(chance if kind else 1 - chance)
+        return total
+
+    top = np.append(pooling.bias, pooling.weights)
+    slopes = [(likelihood(top + step) - likelihood(top - step)) / 2e-4 for step in np.eye(4) * 1e-4]
+    assert slopes == pytest.approx([0] * 4, abs=0.02)
+
+
+def test_calibration_spares_long_texts_that_use_a_suspect_word_once(spark):
+    def abusive(seed):
+        return " snarfle ".join(prose(4 * seed + part, 5 + seed % 8) for part in range(4))
+
+    def innocent(seed):
+        return f"{prose(seed, 300 + seed % 8)} snarfle {prose(seed + 5000, 300)}"
+
+    def marks_on(text):
+        return [{"start": own.start(), "end": own.end()} for own in re.finditer("snarfle", text)]
+
+    rows = [(abusive(n), marks_on(abusive(n)), None, 1.0) for n in range(60)]
+    rows += [(innocent(n) if n < 112 else prose(n, 60), [], None, 1.0) for n in range(100, 220)]
+    marks, texts = frame(spark, rows, MARKS), list(enumerate([abusive(900), innocent(901)]))
+    plain = fit_toxicity_model(marks)
+    before, after = (assessed(spark, own, texts) for own in (plain, calibrate(plain, marks)))
+    assert [score >= 0.7 for _, score, _ in sorted(before)] == [True, True]
+    assert [score >= 0.7 for _, score, _ in sorted(after)] == [True, False]
+    assert [spans for *_, spans in sorted(after)] == [spans for *_, spans in sorted(before)]
+
+
+def test_calibration_needs_both_kinds_and_ignores_what_teaches_nothing(spark, marked, model):
+    for one_kind in (marked.limit(0), marked.where("size(spans) > 0")):
+        assert calibrate(model, one_kind).pooling is None
+    span = [{"start": 0, "end": 4}]
+    idle = [(None, span, None, 1.0), ("?!", None, None, 1.0), ("word", span, None, None)]
+    padded = marked.unionByName(frame(spark, idle, MARKS)).repartition(5)
+    found = calibrate(model, padded.selectExpr("*", "1 AS toxic", "2 AS cell")).pooling
+    assert found.weights == pytest.approx(calibrate(model, marked).pooling.weights)
+
+
 def test_odd_rows_and_labels(spark):
     labels = [(None, 1), (1, 1), (2, 0), (4, 1), (4, 0), (4, 1), (-5, None), (6, 2), (7, 0)]
     marks = mark_toxic_words(documents(spark, odd_rows()), frame(spark, labels, LABELS))
     assert sorted(rows_of(marks.select("weight"))) == [(0.5,), (0.5,), (1.0,), (1.0,)]
-    found = assessed(spark, fit_toxicity_model(marks), odd_rows())
+    found = assessed(spark, calibrate(fit_toxicity_model(marks), marks), odd_rows())
     assert len(found) == len(odd_rows()) and all(0 <= score <= 1 for _, score, _ in found)
 
 
