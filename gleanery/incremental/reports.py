@@ -36,8 +36,8 @@ def stored_traffic(
     """
     if period not in PERIODS:
         raise ParameterError(f"PERIOD must be one of {', '.join(PERIODS)}, not {period!r}")
-    day = F.col("day")
-    days = store.scan(RESOURCE_TRAFFIC).where(within_days(day, first_day, last_day))
+    stored, day = store.holding(RESOURCE_TRAFFIC).scan(RESOURCE_TRAFFIC), F.col("day")
+    days = stored.where(within_days(day, first_day, last_day))
     periods = days.withColumn("period", day if period == "day" else F.trunc(day, period))
     # Sums of sums need no step between, so batches and days are added up by the same shuffle.
     return sums_by(["period", "uri"], "num_requests", "num_bytes")(periods)
@@ -88,7 +88,8 @@ def run_session_report(
     if source not in _SESSIONS:
         raise ParameterError(f"SOURCE must be {' or '.join(_SESSIONS)}, not {source!r}")
     table, key, size = _SESSIONS[source]
-    sessions = sessions_begun(TableStore(spark, store_path), table, first_day, last_day)
+    store = TableStore(spark, store_path).holding(table)
+    sessions = sessions_begun(store, table, first_day, last_day)
     figures = materialize(daily_session_figures(sessions, key, size))
     write_outputs({"daily_sessions": figures.orderBy("day")}, output_path)
     return figures

@@ -95,6 +95,12 @@ class TableStore:
         """Tell whether the batch of this name was finished."""
         return files.exists(self.spark, self._marker(_file_name(batch)))
 
+    def holding(self, table: Table) -> TableStore:
+        """Return this store if a batch of the table is finished, so a wrong path is noticed."""
+        if not self._finished_folders(table):
+            raise FileNotFoundError(f"{self.location} holds no table {table.name}")
+        return self
+
     def append(self, batch: str, changes: Mapping[Table, DataFrame]) -> None:
         """Add a batch's rows to its tables, unless it was finished before.
 

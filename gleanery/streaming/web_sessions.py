@@ -80,8 +80,9 @@ def run_last_action_report(
 
     The stream may be running meanwhile, and the id map may differ from one report to the next.
     """
+    store = TableStore(spark, store_path).holding(TRACKED_SESSIONS)
     links = identity_links(load(spark, "id_map", id_map_path))
-    actions = materialize(stored_last_actions(TableStore(spark, store_path), links, compat))
+    actions = materialize(stored_last_actions(store, links, compat))
     write_outputs({"last_actions": actions}, output_path)
     return actions
 

@@ -14,6 +14,7 @@ from gleanery.parameters import ParameterError, run_with_settings
 from gleanery.plans.traffic import content_requests, run_daily_traffic, traffic_by
 from gleanery.sources.datasets import locate, table
 from gleanery.storage.store import TableStore
+from gleanery.streaming.web_sessions import run_last_action_report
 from tests.support import assert_rows, data_folder, executed_steps, read_lines, rows_of
 
 DAY = 86_400
@@ -108,3 +109,14 @@ def test_wrong_settings_are_named(spark, tmp_path, job, setting):
     paths = f"STORE_PATH={tmp_path}", f"OUTPUT_PATH={tmp_path}/out"
     with pytest.raises(ParameterError, match=setting.partition("=")[0]):
         run_with_settings(spark, job, overrides=[*paths, setting])
+
+
+def test_the_wrong_store_gives_an_error_and_no_empty_report(spark, traffic_store, tmp_path):
+    output = f"{tmp_path}/out"
+    with pytest.raises(FileNotFoundError, match="resource_traffic"):
+        reports.run_traffic_report(spark, f"{tmp_path}/mistyped", output)
+    with pytest.raises(FileNotFoundError, match="request_sessions"):
+        reports.run_session_report(spark, traffic_store.location, output)
+    with pytest.raises(FileNotFoundError, match="tracked_sessions"):
+        run_last_action_report(spark, traffic_store.location, "ids.csv", output)
+    assert not list(tmp_path.iterdir())
