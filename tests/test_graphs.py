@@ -9,7 +9,8 @@ import pytest
 
 from gleanery.operators import graphs
 from gleanery.plans import posts, posts_sql
-from tests.support import assert_rows, data_folder, rows_of, run_sql
+from gleanery.storage.scratch import WorkArea
+from tests.support import assert_rows, data_folder, final_plan, rows_of, run_sql
 
 EDGES = "src string, dst string"
 
@@ -47,6 +48,22 @@ def test_mention_influence(spark, awkward_folder):
         assert_page_ranks(found, run_sql(posts_sql.MENTION_EDGES, folder)[1])
 
 
+def test_page_rank_sends_no_ranks_or_edges_through_a_broadcast(spark, monkeypatch):
+    save, steps = WorkArea.save, []
+
+    def recorded_save(work, rows, **figures):
+        steps.extend(final_plan(rows))
+        return save(work, rows, **figures)
+
+    monkeypatch.setattr(WorkArea, "save", recorded_save)
+    edges = [*chain("c", 3), *((f"fan{n}", "c0") for n in range(30))]
+    ranked = graphs.page_rank(spark.createDataFrame(edges, EDGES))
+    rows = rows_of(ranked.select("node", "rank", "in_degree", "out_degree"))
+    assert_page_ranks({row[0]: row[1:] for row in rows}, edges)
+    assert [step for step in steps if "Join" in step]
+    assert not [step for step in steps if step.startswith("Broadcast")]
+
+
 def test_page_rank_of_nothing(spark):
     assert graphs.page_rank(spark.createDataFrame([], EDGES)).isEmpty()
 
