@@ -16,7 +16,7 @@ from gleanery.operators.columns import running
 from gleanery.session import session_settings
 from gleanery.sources.csv_records import MAX_RECORD_SETTING, read_csv_records, read_csv_with_headers
 from gleanery.sources.text_files import read_csv
-from tests.support import assert_rows, evaluate, rows_of
+from tests.support import assert_rows, evaluate, final_plan, rows_of
 
 SMALL_BLOCKS = {"spark.sql.files.maxPartitionBytes": "2000"}
 
@@ -118,3 +118,24 @@ def test_each_file_has_its_own_header_whatever_its_names(spark, tmp_path):
             (3, ["b", "1_", "1", "b_3_", "b_3", "`c.d`"], list("345678")),
         ],
     )
+
+
+@pytest.mark.parametrize("text", ["one line", "two\nlines"])
+def test_headers_are_found_without_sorting_the_records(spark, tmp_path, monkeypatch, text):
+    frame_class, steps = type(spark.range(0)), []
+    checkpoint = frame_class.checkpoint
+
+    def recorded_checkpoint(frame):
+        steps.extend(final_plan(frame))
+        return checkpoint(frame)
+
+    monkeypatch.setattr(frame_class, "checkpoint", recorded_checkpoint)
+    (tmp_path / "early.csv").write_text("id,text\n" + f'1,"{text}"\n' * 50)
+    (tmp_path / "late.csv").write_text("\n" * 20 + f'"{text}"\nx\n')
+    (tmp_path / "blank.csv").write_text("\n\n")
+    records = read_csv_with_headers(spark.read, str(tmp_path))
+    expected = [(["id", "text"], ["id", "text"], True), ([text], [text], True)]
+    expected += [(["id", "text"], ["1", text], False)] * 50 + [([text], ["x"], False)]
+    assert_rows(records.select("names", "fields", "is_header"), expected)
+    steps.extend(final_plan(records))
+    assert not [step for step in steps if step.startswith("SortAggregate")]
